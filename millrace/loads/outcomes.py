@@ -1,0 +1,19 @@
+"""How an entity's turn in a run can end."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from millrace.errors import LoadError
+
+LOADED, BLOCKED, FAILED = "loaded", "blocked", "failed"
+
+# What fails one entity and lets the run go on: a refusal, or an error that Spark reports.
+# Anything else, such as losing the session, stops the run so that it can be restarted.
+ENTITY_FAILURES = (LoadError, PySparkException, Py4JJavaError)
+
+
+def reason(error: Exception) -> str:
+    """One line that says why an entity failed."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    first_line = message.strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"
