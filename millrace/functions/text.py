@@ -1,6 +1,8 @@
-"""Expressions for the text in which settings and metrics are kept."""
+"""Column names that come from settings, and the text in which settings and metrics are kept."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,7 +13,12 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """The column called exactly ``name``."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def only(rows: DataFrame, names: Iterable[str], *expressions: str) -> DataFrame:
+    """The columns called exactly ``names``, followed by any SQL ``expressions``."""
+    return rows.selectExpr(*map(quoted, names), *expressions)
 
 
 def is_yes(flag: Column) -> Column:
@@ -31,7 +38,7 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def comma_items(text: Column) -> Column:
     """The items of a comma-separated list, trimmed of spaces, without the empty ones."""
-    return F.array_remove(F.transform(F.split(text, ","), lambda item: F.trim(item)), "")
+    return F.array_remove(F.split(F.trim(text), " *, *"), "")
 
 
 def after_last(text: Column, separator: str) -> Column:

@@ -4,7 +4,7 @@ The second run of each drill gets new objects, so it knows only what the first l
 """
 
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from millrace.jobs.probes import chunked_cte
 from millrace.jobs.runs import set_up_raw_layer
 from millrace.jobs.workspace import NIGHT_RUN, SAMPLE_KEYS, STAMPS, Workspace
 from millrace.loads.backfill import backfill
-from millrace.loads.configuration import ENTITIES_TABLE, Configuration
+from millrace.loads.configuration import COMPLETIONS_TABLE, Configuration
 from millrace.loads.loader import Loader
 from millrace.loads.log import AUDIT_TABLE, LoadLog
-from millrace.loads.outcomes import LOADED
 from millrace.loads.raw import run_raw_layer
 from millrace.loads.spec import Split
+from millrace.loads.turns import LOADED
 from millrace.operators.chunks import Chunks
 from millrace.operators.columns import in_load_order
 from millrace.plans.entities import COMPLETED
@@ -32,32 +32,30 @@ class Stopped(BaseException):
     """The process has died; like an interrupt, this passes every handler of ordinary errors."""
 
 
+@dataclass
 class StoppingStore(TableStore):
-    """A store that lets some writes to one table through and stops the process at the next.
+    """A store that lets some appends to one table through and stops the process at the next.
 
-    Of a stopped append, the rows that meet ``torn`` still arrive, as in a commit cut short.
+    Of the stopped append, the rows that meet ``torn`` still arrive, as in a commit cut short.
     """
 
-    def __init__(self, store: TableStore, table: str, after_writes: int, torn: Column | None = None):
-        super().__init__(store.spark, store.database)
-        self._table, self._writes_left, self._torn = table, after_writes, torn
+    table: str
+    appends_left: int
+    torn: Column | None = None
 
-    def append(self, name: str, rows: DataFrame, *, rebalance: bool = True) -> None:
-        if self._stops_at(name):
-            if self._torn is not None:
-                super().append(name, rows.where(self._torn), rebalance=rebalance)
-            raise Stopped
-        super().append(name, rows, rebalance=rebalance)
+    @classmethod
+    def over(cls, store: TableStore, table: str, after_appends: int, torn: Column | None = None) -> "StoppingStore":
+        """A stopping view of the tables of ``store``."""
+        return cls(store.spark, store.database, table, after_appends, torn)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        if self._stops_at(name):
-            raise Stopped
-        super().overwrite(name, rows, partition_by)
-
-    def _stops_at(self, name: str) -> bool:
-        if name == self._table:
-            self._writes_left -= 1
-        return self._writes_left < 0
+    def append(self, name: str, rows: DataFrame, *, clustered: bool = False) -> int:
+        if name == self.table:
+            self.appends_left -= 1
+        if self.appends_left >= 0:
+            return super().append(name, rows, clustered=clustered)
+        if self.torn is not None:
+            super().append(name, rows.where(self.torn), clustered=clustered)
+        raise Stopped
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     half = chunks.count // 2
     split = Split("insert_dt", "monthly", chunks_per_write=max(half, 1))
     torn = (chunks.number_of(F.col("insert_dt")) == half) & _some_payments()
-    first_run = work.loader(targets=StoppingStore(work.raw, PAYMENTS.target, min(half, 1), torn))
+    first_run = work.loader(targets=StoppingStore.over(work.raw, PAYMENTS.target, min(half, 1), torn))
     with suppress(Stopped):
         backfill(first_run, "history", source, PAYMENTS, split)
 
@@ -93,10 +91,11 @@ FROM chunked GROUP BY chunk_no"""
 
 def batched_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a ten-batch append of the payments inside its sixth batch, resume it, and read the target."""
-    work, spec = Workspace(spark, data_dir), replace(PAYMENTS, batch_from_rows=0)
+    work, spec = Workspace(spark, data_dir), replace(PAYMENTS, batch_order=("insert_dt",), batch_from_rows=0)
     source = work.source("src_payments")
+    first_run = work.loader(targets=StoppingStore.over(work.raw, spec.target, 5, _some_payments()))
     with suppress(Stopped):
-        work.loader(targets=StoppingStore(work.raw, spec.target, 5, _some_payments())).load("payments", source, spec)
+        first_run.load("payments", source, spec)
     work.loader().load("payments", source, spec)
     return in_load_order(work.raw.read(spec.target))
 
@@ -106,10 +105,10 @@ BATCHED_APPEND_RESTART_SQL = f"SELECT *, {STAMPS} FROM src_payments"
 
 def merge_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an incremental merge between its write and its audit row, resume it, and read the audit."""
-    work, spec = Workspace(spark, data_dir), replace(ORDER_LINES, batch_order=())
+    work, spec = Workspace(spark, data_dir), ORDER_LINES
     work.copy_target(spec.target)
     source = work.source("src_order_lines")
-    first_run = Loader(work.raw, LoadLog(StoppingStore(work.control, AUDIT_TABLE, after_writes=0), NIGHT_RUN))
+    first_run = Loader(work.raw, LoadLog(StoppingStore.over(work.control, AUDIT_TABLE, after_appends=0), NIGHT_RUN))
     with suppress(Stopped):
         first_run.load("order lines", source, spec, ORDER_LINE_CHANGES)
 
@@ -133,10 +132,9 @@ def raw_run_restart(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS
     """Stop a raw run between its third load and that load's status update, and restart it."""
     work = Workspace(spark, data_dir)
     config, open_source = set_up_raw_layer(work)
-    # The entities table is written once as the run starts, and once after each load.
-    stopping = Configuration(StoppingStore(work.control, ENTITIES_TABLE, after_writes=3))
+    stopping = Configuration(StoppingStore.over(work.control, COMPLETIONS_TABLE, after_appends=2))
     with suppress(Stopped):
-        run_raw_layer(stopping, work.raw, open_source, NIGHT_RUN, keys)
+        run_raw_layer(stopping, work.raw, open_source, NIGHT_RUN, keys, parallel_loads=1)
     at_stop = pin(config.entities().select("job_id", F.col("status").alias("status_at_stop")))
 
     outcomes = run_raw_layer(config, work.raw, open_source, NIGHT_RUN, keys)

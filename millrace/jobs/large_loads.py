@@ -16,7 +16,7 @@ from millrace.operators.columns import MONTH, in_load_order
 from millrace.operators.ordering import with_batch_numbers
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
 
-BATCHED_ORDER_LINES = replace(ORDER_LINES, batch_from_rows=0)
+BATCHED_ORDER_LINES = replace(ORDER_LINES, batch_order=("insert_dt", *ORDER_LINES.key), batch_from_rows=0)
 
 
 def backfill_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ FROM chunked WHERE insert_dt IS NOT NULL"""
 def backfill_yearly_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the payment history year by year in overwrite mode, keeping every year's rows."""
     work, spec = Workspace(spark, data_dir), replace(PAYMENTS, mode=OVERWRITE)
-    work.copy_target(spec.target)
+    work.copy_target(spec.target, by_month=False)
     done = backfill(work.loader(), "history", work.source("src_payments"), spec, Split("insert_dt", "yearly"))
     return in_load_order(work.raw.read(spec.target)).withColumn("chunk_no", done.chunks.number_of(F.col("insert_dt")))
 
@@ -68,7 +68,7 @@ SELECT * EXCLUDE (chunk_no, chunk_start, chunk_end), {STAMPS}, chunk_no FROM chu
 def batched_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the order-line target in ten ordered batches: the first overwrites, the others append."""
     work, spec = Workspace(spark, data_dir), replace(BATCHED_ORDER_LINES, mode=OVERWRITE)
-    work.copy_target(spec.target)
+    work.copy_target(spec.target, by_month=False)
     loader = work.loader()
     loader.load("order lines", work.source("src_order_lines"), spec)
     spans = (

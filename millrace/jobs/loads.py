@@ -11,24 +11,18 @@ from millrace.loads.bronze import publish_table
 from millrace.loads.loader import Loader
 from millrace.loads.spec import Increment, LoadSpec
 from millrace.operators.columns import MONTH, in_load_order
-from millrace.operators.merge import apply_merge, match_keys, one_row_per_key, partition_changes
+from millrace.operators.merge import partition_changes
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
 from millrace.sources.tables import FrameSource
 from millrace.tables.literal import literal_rows
 from millrace.tables.scratch import pin
 
 # How the data set's targets are loaded.
-ORDER_LINES = LoadSpec(
-    "raw_order_lines",
-    MERGE,
-    key=("order_id", "line_no"),
-    month_from="insert_dt",
-    batch_order=("insert_dt", "order_id", "line_no"),
-)
+ORDER_LINES = LoadSpec("raw_order_lines", MERGE, key=("order_id", "line_no"), month_from="insert_dt")
 ORDER_LINE_CHANGES = Increment("insert_dt", "insert_dt >= {} or update_dt >= {}", lookback_days=2)
-PAYMENTS = LoadSpec("raw_payments", APPEND, month_from="insert_dt", batch_order=("insert_dt",))
+PAYMENTS = LoadSpec("raw_payments", APPEND, month_from="insert_dt")
 NEW_PAYMENTS = Increment("insert_dt", "insert_dt >= {}", lookback_days=1)
-SERIALS = LoadSpec("raw_serials", MERGE, key=("serial_no",))
+SERIALS = LoadSpec("raw_serials", MERGE, key=("serial_no",), latest_by=("change_id",))
 
 ORDER_WATERMARK_CTE = """mark AS (
     SELECT (max(insert_dt) AT TIME ZONE 'UTC')::DATE AS newest_day,
@@ -85,9 +79,8 @@ def first_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one merge load twice: first it creates its target, then it is a normal increment."""
     work, runs = Workspace(spark, data_dir), []
     loader, source = work.loader(), work.source("src_order_lines")
-    in_one_write = replace(ORDER_LINES, batch_order=())
     for run_no in (1, 2):
-        result = loader.load(f"run {run_no}", source, in_one_write, ORDER_LINE_CHANGES)
+        result = loader.load(f"run {run_no}", source, ORDER_LINES, ORDER_LINE_CHANGES)
         stored = work.raw.read(ORDER_LINES.target).count(), loader.log.audit_rows().count()
         runs.append((run_no, result.rows_read, result.inserted, result.updated, *stored))
     columns = "run_no int, rows_read bigint, inserted bigint, updated bigint, target_rows bigint, audit_rows bigint"
@@ -133,17 +126,14 @@ def protected_merge_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE
 
 def merge_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an increment into a target kept by month, and report what happened to each month."""
-    work, key = Workspace(spark, data_dir), ORDER_LINES.key
-    target = work.copy_target(ORDER_LINES.target)
+    work, spec = Workspace(spark, data_dir), ORDER_LINES
+    work.copy_target(spec.target)
+    loader, target = work.loader(), work.raw.read(spec.target)
     increment = ORDER_LINE_CHANGES.narrow(work.source("src_order_lines"), target)
-    rows = pin(work.loader().prepare(increment.read(), ORDER_LINES))
-    matches = pin(match_keys(rows, target, key, MONTH))
-    before = pin(target.groupBy(MONTH).agg(F.count("*").alias("rows_before")))
-    apply_merge(work.raw, ORDER_LINES.target, rows, matches, key)
-    after = work.raw.read(ORDER_LINES.target).groupBy(MONTH).agg(F.count("*").alias("rows_after"))
-    figures = before
-    for more in (partition_changes(rows, matches, key, MONTH), after):
-        figures = figures.unionByName(more, allowMissingColumns=True)
+    changes = pin(partition_changes(loader.prepare(increment.read(), spec), target, spec.key, MONTH))
+    loader.load("order lines", increment, spec)
+    after = work.raw.read(spec.target).groupBy(MONTH).agg(F.count("*").alias("rows_after"))
+    figures = changes.unionByName(after, allowMissingColumns=True)
     return figures.groupBy(MONTH).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]])
 
 
@@ -175,8 +165,7 @@ TABLE_TO_BRONZE_SQL = "SELECT * FROM raw_payments"
 
 def _merge_extracts(loader: Loader, changes: DataFrame, spec: LoadSpec) -> DataFrame:
     """One load per extract, in the order of delivery; within one, a serial's latest change counts."""
-    for (number,) in changes.select("extract_no").distinct().orderBy("extract_no").toLocalIterator():
-        extract = one_row_per_key(changes.where(F.col("extract_no") == number), spec.key, ["change_id"])
-        loader.load(f"extract {number}", FrameSource(extract), spec)
+    for (number,) in sorted(changes.select("extract_no").distinct().collect()):
+        loader.load(f"extract {number}", FrameSource(changes.where(F.col("extract_no") == number)), spec)
     loader.targets.create(spec.target, loader.prepare(changes, spec).schema)
     return loader.targets.read(spec.target)

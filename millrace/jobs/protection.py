@@ -85,7 +85,8 @@ def token_vault_extend(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_K
     """The vault after issuing tokens for the sources' values that lacked one, with each value's use."""
     work = Workspace(spark, data_dir)
     uses = pin(vault.value_counts((work.inputs.read(table), columns) for table, columns in SENSITIVE_COLUMNS.items()))
-    known = work.control.stage("token_vault", work.inputs.read("token_vault"))
+    work.control.stage("token_vault", work.inputs.read("token_vault"))
+    known = work.control.read("token_vault")
     issued = pin(vault.issue_by_key(vault.missing_entries(uses, known), ["email", "phone"], keys.token))
     work.control.append("token_vault", issued.withColumn("issued_at", F.lit(NIGHT_RUN)))
     return (

@@ -60,9 +60,9 @@ class Workspace:
         """An input table as the source of a load."""
         return FrameSource(self.inputs.read(table))
 
-    def copy_target(self, table: str, name: str | None = None) -> DataFrame:
-        """Put a copy of an input table into the raw layer, partitioned by month."""
-        return self.raw.stage(name or table, self.inputs.read(table), partition_by=MONTH)
+    def copy_target(self, table: str, name: str | None = None, *, by_month: bool = True) -> None:
+        """Put a copy of an input table into the raw layer, as the target that earlier loads left."""
+        self.raw.stage(name or table, self.inputs.read(table), MONTH if by_month else None)
 
     def copy_configuration(self, *tables: str) -> Configuration:
         """Store copies of the named configuration tables, or of both."""

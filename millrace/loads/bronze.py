@@ -1,37 +1,27 @@
 """The bronze run: publish the tables and stream the landing files of every ready flow."""
 
-import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, groupby
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from millrace.functions.crypto import Keys
-from millrace.functions.text import after_last
 from millrace.loads import settings
 from millrace.loads.configuration import Configuration
-from millrace.loads.outcomes import ENTITY_FAILURES, FAILED, LOADED, reason
+from millrace.loads.turns import OUTCOME_COLUMNS, take_turns
 from millrace.plans.flows import matching
-from millrace.plans.runs import bronze_entities
+from millrace.plans.runs import FILE_ROUTE, bronze_turns
 from millrace.sources.archives import Packaging, aes_zip
 from millrace.streaming.files import load_files
 from millrace.streaming.sinks import StreamSink
 from millrace.tables.literal import literal_rows
 from millrace.tables.store import TableStore
 
-logger = logging.getLogger(__name__)
-
-OUTCOME_COLUMNS = "job_id bigint, target_table_name string, outcome string, target_rows bigint, reason string"
-
 ReadTable = Callable[[str], DataFrame]
 
 
-def publish_table(read_table: ReadTable, source: str, bronze: TableStore, target: str) -> None:
-    """Create a bronze table as an exact copy of a source table, or replace it whole."""
-    bronze.overwrite(target, read_table(source))
+def publish_table(read_table: ReadTable, source: str, bronze: TableStore, target: str) -> int:
+    """Create a bronze table as an exact copy of a source table, or replace it whole; returns its rows."""
+    return bronze.overwrite(target, read_table(source))
 
 
 def run_bronze_layer(
@@ -54,27 +44,14 @@ def run_bronze_layer(
     Flow statuses are left alone: ``Configuration.complete_bronze`` closes the flows.
     """
 
-    def load(entity: Row) -> tuple:
-        try:
-            target = settings.required(entity, "target_table_name")
-            if entity.route == "files":
-                feed = settings.file_feed(entity, landing_root, lambda: encrypted or aes_zip(keys.file))
-                load_files(feed, StreamSink(bronze, target, progress_root), keys.column)
-            else:
-                publish_table(read_table, settings.required(entity, "source_table_name"), bronze, target)
-            return entity.job_id, target, LOADED, bronze.read(target).count(), None
-        except ENTITY_FAILURES as error:
-            logger.warning("Entity %s failed: %s", entity.job_id, reason(error))
-            return entity.job_id, entity.target_table_name, FAILED, None, reason(error)
-
-    entities = bronze_entities(config.flows().where(matching(data_group)), config.entities())
-    ordered = entities.withColumn("table", F.lower(after_last(F.col("target_table_name"), "."))).orderBy("table", "job_id")
-    turns = (list(sharing) for _, sharing in groupby(ordered.toLocalIterator(), lambda entity: entity.table))
-    with ThreadPoolExecutor(parallel_loads) as pool:
-        # Each thread gets its own copy of the caller's job group and scheduler pool.
-        started = [
-            pool.submit(inheritable_thread_target(bronze.spark)(lambda turn: list(map(load, turn))), turn)
-            for turn in turns
-        ]
-        outcomes = list(chain.from_iterable(future.result() for future in started))
-    return literal_rows(bronze.spark, outcomes, OUTCOME_COLUMNS)
+    def load(entity: Row) -> tuple[None, int]:
+        target = settings.required(entity, "target_table_name")
+        if entity.route != FILE_ROUTE:
+            return None, publish_table(read_table, settings.required(entity, "source_table_name"), bronze, target)
+        feed = settings.file_feed(entity, landing_root, lambda: encrypted or aes_zip(keys.file))
+        load_files(feed, StreamSink(bronze, target, progress_root), keys.column)
+        return None, bronze.read(target).count()
+
+    entities = bronze_turns(config.flows().where(matching(data_group)), config.entities())
+    outcomes = [outcome for _, outcome in take_turns(entities, load, parallel_loads)]
+    return literal_rows(bronze.spark, outcomes, OUTCOME_COLUMNS).drop("rows_read")

@@ -1,24 +1,31 @@
 """The two stored configuration tables, and the status updates that runs make in them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named
+from millrace.functions.text import named, only
 from millrace.operators.skew import lookup_join
 from millrace.plans.entities import COMPLETED, RUNNING
 from millrace.plans.flows import BRONZE, GOLD, READY, SILVER, flow_key
+from millrace.tables.literal import literal_rows
 from millrace.tables.store import TableStore
 
 FLOWS_TABLE, ENTITIES_TABLE = "load_control", "load_entities"
+COMPLETIONS_TABLE = "load_completions"
 
 
+@dataclass(frozen=True)
 class Configuration:
-    """The flows and entities in ``store``. An update replaces its table, so read again after one."""
+    """The flows and entities in ``store``. An update replaces its table, so read again after one.
 
-    def __init__(self, store: TableStore):
-        self.store = store
+    A run completes its entities one by one. Rewriting the table each time would be quadratic, so
+    completions are appended to a side table, which readers see at once and the run folds in at its end.
+    """
+
+    store: TableStore
 
     def flows(self) -> DataFrame:
         """The control table."""
@@ -26,7 +33,10 @@ class Configuration:
 
     def entities(self) -> DataFrame:
         """The entities table."""
-        return self.store.read(ENTITIES_TABLE)
+        rows = self.store.read(ENTITIES_TABLE)
+        if not self.store.exists(COMPLETIONS_TABLE):
+            return rows
+        return _updated(rows, "status", COMPLETED, self.store.read(COMPLETIONS_TABLE))
 
     def start_flows(self, flows: DataFrame) -> None:
         """Turn all entities of these flows 'Running'."""
@@ -34,11 +44,20 @@ class Configuration:
 
     def set_entity_status(self, status: str, chosen: DataFrame) -> None:
         """Set the status of the entities that ``chosen`` lists by ``data_flow_fk`` or by ``job_id``."""
-        self._update(ENTITIES_TABLE, "status", status, F.lit(True), chosen)
+        self.fold_completions()
+        self.store.overwrite(ENTITIES_TABLE, _updated(self.entities(), "status", status, chosen))
+
+    def complete_job(self, job_id: int) -> None:
+        """Turn one entity 'Completed'."""
+        completion = literal_rows(self.store.spark, [(job_id,)], "job_id bigint")
+        self.store.create(COMPLETIONS_TABLE, completion.schema)
+        self.store.append(COMPLETIONS_TABLE, completion, clustered=True)
 
-    def set_job_status(self, status: str, job_id: int) -> None:
-        """Set the status of one entity."""
-        self._update(ENTITIES_TABLE, "status", status, F.col("job_id") == job_id)
+    def fold_completions(self) -> None:
+        """Write the completions into the entities table, which changes nothing for readers."""
+        if self.store.exists(COMPLETIONS_TABLE):
+            self.store.overwrite(ENTITIES_TABLE, self.entities())
+            self.store.drop(COMPLETIONS_TABLE)
 
     def release_downstream(self, finished: DataFrame) -> None:
         """After a raw run: make the later layers of the ``finished`` flows' groups ready."""
@@ -50,14 +69,12 @@ class Configuration:
 
     def set_group_status(self, status: str, groups: DataFrame, layers: Sequence[str]) -> None:
         """Set the status of the flows in some layers whose ``data_flow_group`` is in ``groups``."""
-        in_layers = F.col("target_layer").isin(*layers)
-        self._update(FLOWS_TABLE, "data_flow_status", status, in_layers, groups.select("data_flow_group"))
-
-    def _update(self, table: str, column: str, value: str, condition: Column, chosen: DataFrame | None = None) -> None:
-        rows = self.store.read(table)
-        columns = [named(name) for name in rows.columns]
-        if chosen is not None:
-            rows = lookup_join(rows, chosen.distinct().withColumn("_chosen", F.lit(True)), chosen.columns)
-            condition &= F.col("_chosen")
-        updated = rows.withColumn(column, F.when(condition, value).otherwise(named(column)))
-        self.store.overwrite(table, updated.select(*columns))
+        chosen, in_layers = groups.select("data_flow_group"), F.col("target_layer").isin(*layers)
+        self.store.overwrite(FLOWS_TABLE, _updated(self.flows(), "data_flow_status", status, chosen, in_layers))
+
+
+def _updated(rows: DataFrame, column: str, value: str, chosen: DataFrame, condition: Column | bool = True) -> DataFrame:
+    """``rows`` with a new value in those that equal a ``chosen`` row in its columns and meet a condition."""
+    marked = lookup_join(rows, chosen.distinct().withColumn("_chosen", F.lit(True)), chosen.columns)
+    new_value = F.when(F.col("_chosen") & condition, value).otherwise(named(column))
+    return only(marked.withColumn(column, new_value), rows.columns)

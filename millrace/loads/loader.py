@@ -1,36 +1,31 @@
 """One load from a source into a target: prepare, stage, plan, write and audit.
 
-The source is read once, into a staging table, already protected. The steps to write and their
-counts are then journalled. From there on a load that is started again with the same id and load
-time ignores the source and the watermark, and only carries out its unfinished steps.
+The source is fetched once and staged, already protected. The steps to write and their counts are
+then journalled. From there on a load that is started again with the same id and load time ignores
+the source and the watermark, and only carries out its unfinished steps.
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.errors import AmbiguousMergeError
 from millrace.functions.crypto import Keys
-from millrace.functions.text import named
-from millrace.loads.log import CREATE, LoadLog, Write
+from millrace.loads.log import LoadLog, Write
 from millrace.loads.spec import Increment, LoadSpec
-from millrace.operators.columns import ENRICHMENTS, LOAD_TIME, Enrichments, enrich, stamp
-from millrace.operators.merge import SOURCE_ROWS, TARGET_ROWS, apply_merge, match_keys
-from millrace.operators.ordering import POSITION, Batch, batch_number, cut_batches, in_order
+from millrace.loads.staging import Staging, Step
+from millrace.operators.columns import ENRICHMENTS, Enrichments, enrich, stamp
+from millrace.operators.merge import one_row_per_key
 from millrace.operators.protection import encrypt_columns, tokenize_columns
-from millrace.operators.skew import rows_lacking
-from millrace.plans.entities import APPEND, MERGE, OVERWRITE
+from millrace.plans.entities import OVERWRITE
 from millrace.sources.tables import Source
 from millrace.tables.schema import conform, require_columns
 from millrace.tables.store import TableStore, short_name
 
 Tokenizer = Callable[[DataFrame, Mapping[str, str]], DataFrame]
 
-MATCHES_SUFFIX = "_matches"
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -47,29 +42,8 @@ class LoadResult:
         return cls(sum(w.rows_read for w in writes), sum(w.inserted for w in writes), sum(w.updated for w in writes))
 
 
-@dataclass(frozen=True)
-class Step(Write):
-    """A planned write. A batch has the ``first`` and ``last`` position of its staged rows."""
-
-    first: int | None = None
-    last: int | None = None
-
-    def part_of(self, staged: DataFrame) -> DataFrame:
-        """This step's rows. Staged files are sorted by position, so the scan skips all others."""
-        if self.first is None:
-            return staged
-        return staged.where(F.col(POSITION).between(self.first, self.last)).drop(POSITION)
-
-
-def step_mode(mode: str, is_first: bool, target_existed: bool) -> str:
-    """Only a load's first step overwrites its target, or creates it for a merge."""
-    if mode == OVERWRITE and not is_first:
-        return APPEND
-    return CREATE if mode == MERGE and is_first and not target_existed else mode
-
-
 class Loader:
-    """Loads tables of ``targets`` at the load time of ``log``.
+    """Loads tables of ``targets`` at the load time of ``log``. Different targets may load at once.
 
     Tokens are computed from the token key, unless a ``tokenizer`` gets them from a vault or a
     service. ``enrichments`` are the ones that a load's settings may name.
@@ -87,7 +61,7 @@ class Loader:
         self.targets = targets
         self.log = log
         self._keys = keys
-        self._tokenizer = tokenizer or (lambda rows, classes: tokenize_columns(rows, classes, keys.token))
+        self._tokenizer = tokenizer
         self._enrichments = enrichments
 
     def load(
@@ -98,112 +72,56 @@ class Loader:
         With an ``increment``, only the rows that are new to an existing target are read.
         ``first_step`` numbers the audit rows of a load that is one part of a longer one.
         """
-        staging = self._staging_name(load_id, first_step, spec)
-        steps = self.planned_steps(load_id, first_step)
+        staging, steps = self._staging(load_id, first_step, spec), self.planned_steps(load_id, first_step)
         resumed = bool(steps)
         if not resumed:
             if increment and self.targets.exists(spec.target):
                 spec.require_clear(increment.column)
                 source = increment.narrow(source, self.targets.read(spec.target))
-            try:
-                steps = self._plan(staging, source, spec, first_step)
-            except Exception:
-                self._discard(staging)
-                raise
-            self.log.remember(load_id, f"planned from step {first_step}", [asdict(step) for step in steps])
+            steps = self._plan(staging, source, spec, first_step)
+            self.log.remember(load_id, f"planned from step {first_step}", [step.to_journal() for step in steps])
         unfinished = [step for step in steps if step.number not in self.log.finished(load_id)]
         for step in unfinished:
-            self._write(staging, spec, step, maybe_begun=resumed and step is unfinished[0])
+            staging.write(step, maybe_begun=resumed and step is unfinished[0])
             self.log.finish(load_id, spec.target, [step])
-        self._discard(staging)
+        staging.discard()
         return LoadResult.of(steps)
 
     def planned_steps(self, load_id: str, first_step: int = 1) -> list[Step]:
         """The journalled steps of a load; none if it has not got as far as changing its target."""
-        return [Step(**step) for step in self.log.recall(load_id, f"planned from step {first_step}") or []]
+        return list(map(Step.from_journal, self.log.recall(load_id, f"planned from step {first_step}") or []))
 
     def prepare(self, rows: DataFrame, spec: LoadSpec) -> DataFrame:
         """Rows as the target stores them: enriched, tokenised, encrypted, stamped and checked."""
-        rows = enrich(rows, spec.enrichment, self._enrichments)
-        if spec.tokenize:
-            rows = self._tokenizer(rows, spec.tokenize)
+        if spec.latest_by:
+            require_columns(rows, (*spec.key, *spec.latest_by), "to pick each key's latest row by")
+            rows = one_row_per_key(rows, spec.key, spec.latest_by)
+        rows = self._tokenize(enrich(rows, spec.enrichment, self._enrichments), spec.tokenize)
         rows = stamp(encrypt_columns(rows, spec.encrypt, self._keys.column), self.log.load_time, spec.month_from)
         require_columns(rows, (*spec.key, *spec.batch_order), "to match or order rows by")
         if spec.mode != OVERWRITE and self.targets.exists(spec.target):
             return conform(rows, self.targets.read(spec.target).schema)
         return rows
 
-    def _plan(self, staging: str, source: Source, spec: LoadSpec, first_step: int) -> list[Step]:
-        existed, rows = self.targets.exists(spec.target), self.prepare(source.read(), spec)
-        batches = []
-        if spec.batch_order and (spec.batch_from_rows == 0 or source.count() >= spec.batch_from_rows):
-            batches = cut_batches(self.targets.stage(staging, in_order(rows, spec.batch_order)), spec.batch_count)
-        if batches:
-            steps = [
-                Step(first_step + index, step_mode(spec.mode, index == 0, existed), b.rows, b.rows, 0, b.first, b.last)
-                for index, b in enumerate(batches)
-            ]
-        else:
-            mode = step_mode(spec.mode, True, existed)
-            # Rows that will be the whole target are staged in its layout, and then only renamed.
-            size = self.targets.stage(staging, rows, spec.partition if mode in (OVERWRITE, CREATE) else None).count()
-            steps = [Step(first_step, mode, size, size)]
-        if spec.mode == MERGE and existed and steps[0].rows_read:
-            return self._count_matches(staging, spec, steps, batches)
+    def _tokenize(self, rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
+        if classes and self._tokenizer:
+            return self._tokenizer(rows, classes)
+        return tokenize_columns(rows, classes, self._keys.token)
+
+    def _plan(self, staging: Staging, source: Source, spec: LoadSpec, first_step: int) -> list[Step]:
+        batched = bool(spec.batch_order) and (spec.batch_from_rows == 0 or source.count() >= spec.batch_from_rows)
+        # Sorting samples the rows first, and a tokenizer looks at their values first.
+        scanned_again = batched or bool(spec.tokenize and self._tokenizer)
+        try:
+            with source.held() if scanned_again else nullcontext(source.read()) as rows:
+                steps = staging.fill(self.prepare(rows, spec), batched, first_step)
+            if spec.mode != OVERWRITE and self.log.has_written(spec.target):
+                staging.note_lookalikes()
+        except Exception:
+            staging.discard()
+            raise
         return steps
 
-    def _count_matches(self, staging: str, spec: LoadSpec, steps: list[Step], batches: list[Batch]) -> list[Step]:
-        """Match the keys of all steps against the target at once, and store the matches."""
-        store = self.targets
-        found = match_keys(
-            store.read(staging),
-            store.read(spec.target),
-            spec.key,
-            store.partition_column(spec.target),
-            carry=[POSITION] if batches else [],
-        )
-        per_step = store.stage(staging + MATCHES_SUFFIX, found).groupBy(batch_number(batches).alias("batch_no"))
-        counted = list(steps)
-        for number, keys, updated, rivals in per_step.agg(F.count("*"), F.sum(TARGET_ROWS), F.max(SOURCE_ROWS)).collect():
-            if rivals > 1:
-                raise AmbiguousMergeError(f"{rivals} source rows share a key {spec.key} that {spec.target} holds")
-            step = steps[number - 1]
-            counted[number - 1] = replace(step, inserted=step.rows_read - keys, updated=updated)
-        return counted
-
-    def _write(self, staging: str, spec: LoadSpec, step: Step, maybe_begun: bool) -> None:
-        """Bring a step's rows into the target, in a way that is safe to repeat."""
-        store, replaces = self.targets, step.mode in (OVERWRITE, CREATE)
-        if replaces and step.first is None:
-            if store.exists(staging):
-                store.swap_in(staging, spec.target)
-            return
-        rows = step.part_of(store.read(staging))
-        if replaces:
-            store.overwrite(spec.target, rows, spec.partition)
-        elif step.updated:
-            apply_merge(store, spec.target, rows, step.part_of(store.read(staging + MATCHES_SUFFIX)), spec.key)
-        else:
-            store.create(spec.target, rows.schema, spec.partition)
-            if step.rows_read:
-                store.append(spec.target, self._not_yet_appended(staging, spec, step) if maybe_begun else rows)
-
-    def _not_yet_appended(self, staging: str, spec: LoadSpec, step: Step) -> DataFrame:
-        """The rows of a step that a stopped attempt did not get into the target."""
-        wanted = self.targets.read(staging)
-        present = self.targets.read(spec.target).where(F.col(LOAD_TIME) == self.log.load_time)
-        if step.first is not None:
-            # Earlier batches matter only where they tie with this one, and so may hold equal rows.
-            order = F.struct(*map(named, spec.batch_order))
-            from_this_batch_on = order >= step.part_of(wanted).agg(F.min(order)).scalar()
-            wanted = wanted.where(from_this_batch_on & (F.col(POSITION) <= step.last)).drop(POSITION)
-            present = present.where(from_this_batch_on)
-        return rows_lacking(wanted, present)
-
-    def _staging_name(self, load_id: str, first_step: int, spec: LoadSpec) -> str:
-        identity = f"{self.log.load_time.isoformat()} {first_step} {load_id}"
-        return f"{short_name(spec.target)}__staging_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-
-    def _discard(self, staging: str) -> None:
-        self.targets.drop(staging)
-        self.targets.drop(staging + MATCHES_SUFFIX)
+    def _staging(self, load_id: str, first_step: int, spec: LoadSpec) -> Staging:
+        identity = hashlib.sha256(f"{self.log.load_time.isoformat()} {first_step} {load_id}".encode()).hexdigest()
+        return Staging(self.targets, f"{short_name(spec.target)}__staging_{identity[:16]}", spec, self.log.load_time)

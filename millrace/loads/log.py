@@ -7,10 +7,10 @@ partitioned by day, and a run reads only its own entries, once.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -20,15 +20,15 @@ from pyspark.sql.types import StructType
 from millrace.functions.times import in_utc
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
 from millrace.tables.literal import literal_rows
-from millrace.tables.store import TableStore
+from millrace.tables.store import TableStore, short_name
 
 AUDIT_TABLE, JOURNAL_TABLE = "load_audit", "load_journal"
-AUDIT_COLUMNS = (
-    "table_name string, data_time timestamp, action_type string, source_records_count bigint, "
+COLUMNS = {
+    AUDIT_TABLE: "table_name string, data_time timestamp, action_type string, source_records_count bigint, "
     "insert_record_count bigint, update_record_count bigint, overall_health double, "
-    "load_id string, step_no int, load_day date"
-)
-JOURNAL_COLUMNS = "subject string, event string, detail string, data_time timestamp, load_day date"
+    "load_id string, step_no int, load_day date",
+    JOURNAL_TABLE: "subject string, event string, detail string, data_time timestamp, load_day date",
+}
 
 # How the audit table spells each write mode.
 ACTION_TYPES = {OVERWRITE: "Overwrite", APPEND: "append", MERGE: "Merge"}
@@ -55,11 +55,19 @@ class Write:
 
 
 class LoadLog:
-    """The record of the run that has this ``load_time``, kept in the tables of ``store``."""
+    """The record of the run that has this ``load_time``, kept in the tables of ``store``.
+
+    Loads in several threads may share it.
+    """
 
     def __init__(self, store: TableStore, load_time: datetime):
         self.store = store
         self.load_time = in_utc(load_time)
+        self._writing = {table: Lock() for table in COLUMNS}
+        self._journal: dict[tuple[str, str], Any] = {}
+        self._finished: dict[str, dict[int, Write]] = defaultdict(dict)
+        self._written_tables: set[str] = set()
+        self._read_back()
 
     def recall(self, subject: str, event: str) -> Any:
         """The detail that this run journalled for an event, or None."""
@@ -67,43 +75,46 @@ class LoadLog:
 
     def remember(self, subject: str, event: str, detail: Any = True) -> None:
         """Journal an event with a detail that JSON can hold."""
-        entry = (subject, event, json.dumps(detail), self.load_time, self.load_time.date())
-        journal = self._journal
-        self._append(JOURNAL_TABLE, [entry], JOURNAL_COLUMNS)
-        journal[subject, event] = detail
+        self._append(JOURNAL_TABLE, [(subject, event, json.dumps(detail), self.load_time, self.load_time.date())])
+        self._journal[subject, event] = detail
 
     def finished(self, load_id: str) -> dict[int, Write]:
         """The finished writes of a load, by number."""
-        creation = self.recall(load_id, "created target")
-        return {**({creation["number"]: Write(**creation)} if creation else {}), **self._audited[load_id]}
+        return dict(self._finished[load_id])
+
+    def has_written(self, table: str) -> bool:
+        """Whether any load of this run has finished a write to the table."""
+        return short_name(table).lower() in self._written_tables
 
     def finish(self, load_id: str, table: str, writes: Sequence[Write]) -> None:
         """Record that writes have reached their target."""
-        known = self._audited[load_id]
         for write in writes:
             if write.mode == CREATE:
-                self.remember(load_id, "created target", asdict(write))
-        audited = {write.number: write for write in writes if write.mode != CREATE}
-        if audited:
-            self._append(AUDIT_TABLE, [self._audit_row(load_id, table, w) for w in audited.values()], AUDIT_COLUMNS)
-            known.update(audited)
+                self.remember(load_id, CREATE, {"table": table, "number": write.number, "rows": write.rows_read})
+        if audit_rows := [self._audit_row(load_id, table, write) for write in writes if write.mode != CREATE]:
+            self._append(AUDIT_TABLE, audit_rows)
+        for write in writes:
+            self._note(load_id, table, write)
 
     def audit_rows(self) -> DataFrame:
         """The audit table, of all runs."""
-        self._create(AUDIT_TABLE, AUDIT_COLUMNS)
+        self._create(AUDIT_TABLE)
         return self.store.read(AUDIT_TABLE)
 
-    @cached_property
-    def _journal(self) -> dict[tuple[str, str], Any]:
-        return {(row.subject, row.event): json.loads(row.detail) for row in self._own_rows(JOURNAL_TABLE)}
-
-    @cached_property
-    def _audited(self) -> dict[str, dict[int, Write]]:
-        modes, writes = {action: mode for mode, action in ACTION_TYPES.items()}, defaultdict(dict)
+    def _read_back(self) -> None:
+        for entry in self._own_rows(JOURNAL_TABLE):
+            detail = self._journal[entry.subject, entry.event] = json.loads(entry.detail)
+            if entry.event == CREATE:
+                creation = Write(detail["number"], CREATE, detail["rows"], detail["rows"])
+                self._note(entry.subject, detail["table"], creation)
+        modes = {action: mode for mode, action in ACTION_TYPES.items()}
         for row in self._own_rows(AUDIT_TABLE):
             counts = row.source_records_count, row.insert_record_count, row.update_record_count
-            writes[row.load_id][row.step_no] = Write(row.step_no, modes[row.action_type], *counts)
-        return writes
+            self._note(row.load_id, row.table_name, Write(row.step_no, modes[row.action_type], *counts))
+
+    def _note(self, load_id: str, table: str, write: Write) -> None:
+        self._finished[load_id][write.number] = write
+        self._written_tables.add(short_name(table).lower())
 
     def _own_rows(self, table: str) -> list[Row]:
         if not self.store.exists(table):
@@ -115,10 +126,13 @@ class LoadLog:
         counts = write.rows_read, write.inserted, write.updated, write.health
         return table, self.load_time, ACTION_TYPES[write.mode], *counts, load_id, write.number, self.load_time.date()
 
-    def _create(self, table: str, columns: str) -> None:
-        self.store.create(table, StructType.fromDDL(columns), partition_by="load_day")
+    def _create(self, table: str) -> None:
+        if not self.store.exists(table):
+            self.store.create(table, StructType.fromDDL(COLUMNS[table]), partition_by="load_day")
 
-    def _append(self, table: str, rows: Iterable[tuple], columns: str) -> None:
-        self._create(table, columns)
+    def _append(self, table: str, rows: Sequence[tuple]) -> None:
         # In one file, these few rows appear together or not at all.
-        self.store.append(table, literal_rows(self.store.spark, rows, columns).coalesce(1), rebalance=False)
+        entries = literal_rows(self.store.spark, rows, COLUMNS[table]).coalesce(1)
+        with self._writing[table]:
+            self._create(table)
+            self.store.append(table, entries, clustered=True)

@@ -25,6 +25,7 @@ class LoadSpec:
         target: The table to write; audit rows carry the name as given here.
         mode: 'overwrite', 'append' or 'merge'.
         key: The columns that a merge matches on.
+        latest_by: The columns whose greatest value picks among a merge source's rows with one key.
         month_from: The time column that gives the month code, by which a new target is partitioned.
         enrichment: The name of an enrichment to apply first.
         tokenize: The columns that get a token, with their data classes.
@@ -37,6 +38,7 @@ class LoadSpec:
     target: str
     mode: str
     key: tuple[str, ...] = ()
+    latest_by: tuple[str, ...] = ()
     month_from: str | None = None
     enrichment: str | None = None
     tokenize: Mapping[str, str] = field(default_factory=dict)
@@ -50,7 +52,7 @@ class LoadSpec:
             raise SettingError("a load needs a target table")
         if self.mode not in WRITE_MODES:
             raise SettingError(f"the write mode is {self.mode!r}, not one of {WRITE_MODES}")
-        if self.mode == MERGE and not self.key:
+        if (self.mode == MERGE or self.latest_by) and not self.key:
             raise SettingError("a merge needs key columns")
         self.require_clear(*self.key, *self.batch_order, self.month_from)
 

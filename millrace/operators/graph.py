@@ -2,165 +2,149 @@
 
 A graph is a DataFrame of edges ``(node, parent)``: the node depends on, or is fed by, the parent.
 
-Each pass also lets edges skip every parent that has a single parent itself. That halves all
-chains without adding an edge, so a chain of n nodes takes about log n passes. Both sides of each
-join are stored tables: Spark knows their true size, and adaptive execution splits the edges of a
-parent on which very many nodes depend.
+All algorithms repeat one pass over a table of *paths* ``(node, parent, origin, length)``. A path
+with an origin is a finished *label*; one with a parent is still *open*. A pass hands labels down
+the open paths. It also closes the paths to parents that have no open path, and extends those to
+parents that have just one. That halves every chain without adding a row, so a chain of n nodes
+takes about log n passes.
+
+Each pass is stored, which cuts its lineage and tells Spark its true size. Adaptive execution
+splits the paths to a parent on which very many nodes depend.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.tables.scratch import pin
 
-# Edges on a cycle would double in length for ever; no path without a cycle is this long.
+# Paths on a cycle would double in length for ever; no path without a cycle is this long.
 LONGEST_PATH = 2**31 - 1
 
 
+class _Pass(NamedTuple):
+    paths: DataFrame
+    open_paths: int
+    better_labels: int
+
+
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` in or below ``origins``: its nearest ``origin`` (ties: least) and ``distance``."""
-    return _spread(_own_labels(origins), _simple(edges, length=1), per=["node"])
+    return _shortest(origins.selectExpr("node", "node AS origin"), edges, step=1, per_origin=False)
 
 
 def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` and each ``origin`` that it is or lies below: the ``distance`` in edges."""
-    return _spread(_own_labels(origins), _simple(edges, length=1), per=["node", "origin"])
+    return _shortest(origins.selectExpr("node", "node AS origin"), edges, step=1, per_origin=True)
 
 
 def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` in or below ``origins``."""
-    return _least_labels(origins.select("node", F.lit(0).alias("origin")), edges).select("node")
+    return _least_labels(origins.selectExpr("node", "0 AS origin"), edges).select("node")
 
 
 def levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``level``, the longest path above it; no row on or below a cycle.
+    """Each ``node`` with its ``level``, the longest path above it; null on or below a cycle.
 
-    A node's level is the greatest of its ``level`` so far and of what its open edges will bring.
-    Each pass settles the nodes without open edges and closes the edges that lead to them.
+    Only the paths that lead into a cycle never close, so the work ends with a pass that closes none.
     """
-    no_parent = F.lit(None).cast(nodes.schema["node"].dataType).alias("parent")
-    paths = edges.select("node", "parent", F.lit(1).cast("bigint").alias("length")).unionByName(
-        nodes.select("node", no_parent, F.lit(0).alias("length"))
-    )
-    is_open, settled = F.col("parent").isNotNull(), []
-    while True:
-        paths = pin(paths.groupBy("node", "parent").agg(F.max("length").alias("length")))
-        summary = pin(
-            paths.groupBy(F.col("node").alias("via")).agg(
-                F.max(F.when(~is_open, F.col("length"))).alias("level"),
-                F.count("parent").alias("open_edges"),
-                F.max("parent").alias("next_parent"),
-                F.max(F.when(is_open, F.col("length"))).alias("next_length"),
-            )
-        )
-        settled.append(summary.where("open_edges = 0").select(F.col("via").alias("node"), F.col("level").cast("int")))
-        if settled[-1].isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        skips = F.col("open_edges") == 1
-        brought = F.struct(no_parent, _joined_length("length", "level").alias("length"))
-        remaining = F.struct(
-            F.when(skips, F.col("next_parent")).otherwise(F.col("parent")).alias("parent"),
-            F.when(skips, _joined_length("length", "next_length")).otherwise(F.col("length")).alias("length"),
-        )
-        followed = paths.join(summary, F.col("parent") == F.col("via")).select(
-            "node", F.inline(F.when(F.col("open_edges") > 0, F.array(brought, remaining)).otherwise(F.array(brought)))
-        )
-        paths = followed.union(summary.where("open_edges > 0").select("via", no_parent, "level"))
+    open_before = None
+    for paths, open_paths, _ in _passes(nodes.selectExpr("node", "0 AS origin"), edges, 1, F.max, per_origin=True):
+        if open_paths in (0, open_before):
+            return paths.groupBy("node").agg(F.expr("if(count(parent) = 0, int(max(length)), NULL) AS level"))
+        open_before = open_paths
 
 
 def cycles(edges: DataFrame) -> DataFrame:
-    """Each integer ``node`` on a cycle, with the least node and the size of its strong component.
+    """Each integer ``node`` on a cycle, with the ``least_node`` and ``size`` of its strong component.
 
     Nodes take the colour of the best-ranked node below them; the nodes of a colour that also lie
     below that node are its component. Those and the edges between colours are removed, and the
     rest is coloured anew. Ranking by id is quickest where edges mostly lead to lesser ids;
     ranking by hash, every other time, breaks up whatever resists that.
     """
-    loops = edges.where("node = parent").select("node").distinct()
-    members = [loops.select("node", F.lit(-1).alias("attempt"), F.col("node").cast("bigint").alias("origin"))]
-    edges = pin(edges.where("node != parent").select("node", "parent").distinct())
-    for attempt in count():
-        if not _may_hold_cycle(edges):
-            break
-        rank = F.xxhash64(F.lit(attempt), "node") if attempt & 1 else F.col("node").cast("bigint")
-        upward = edges.select(F.col("parent").alias("node"), F.col("node").alias("parent"))
-        colours = _least_labels(edges.select("node", rank.alias("origin")).distinct(), upward)
-        edges = pin(
-            edges.join(colours, "node")
-            .join(colours.withColumnRenamed("node", "parent"), ["parent", "origin"])
-            .select("node", "parent")
-        )
-        roots = colours.where(F.col("origin") == rank).join(edges.select("node").distinct(), "node")
-        found = _least_labels(roots, edges)
-        members.append(found.select("node", F.lit(attempt).alias("attempt"), "origin"))
-        edges = pin(
-            edges.join(found, "node", "left_anti").join(found.withColumnRenamed("node", "parent"), "parent", "left_anti")
-        )
+    edges, may_hold_cycle = _pin_edges(edges)
+    # Until a larger component claims it, a node with an edge to itself is a component of its own.
+    members = [edges.where("node = parent").selectExpr("node", "-1 AS attempt", "bigint(node) AS origin")]
+    edges, attempts = edges.where("node != parent"), count()
+    while may_hold_cycle:
+        attempt = next(attempts)
+        rank = f"xxhash64({attempt}, node)" if attempt & 1 else "bigint(node)"
+        upward = edges.selectExpr("parent AS node", "node AS parent")
+        colours = _least_labels(edges.selectExpr("node", f"{rank} AS origin"), upward)
+        edges, may_hold_cycle = _pin_edges(edges.join(colours, "node").join(_as_parents(colours), ["parent", "origin"]))
+        if may_hold_cycle:
+            found = _least_labels(colours.where(f"origin = {rank}"), edges)
+            members.append(found.selectExpr("node", f"{attempt} AS attempt", "origin"))
+            outside = edges.join(found, "node", "left_anti").join(_as_parents(found), "parent", "left_anti")
+            edges, may_hold_cycle = _pin_edges(outside)
     placed = pin(
         reduce(DataFrame.unionByName, members)
         .groupBy("node")
-        .agg(F.max(F.struct("attempt", "origin")).alias("component"), (F.min("attempt") < 0).alias("has_loop"))
-    )
-    sizes = pin(placed.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size")))
-    return placed.join(sizes, "component").where("size > 1 OR has_loop").select("node", "least_node", "size")
-
-
-def _spread(labels: DataFrame, edges: DataFrame, per: list[str]) -> DataFrame:
-    """Pass labels down the edges until each group ``per`` has its least distance and origin."""
-    labels, edges = labels.withColumn("fresh", F.lit(False)), pin(edges)
-    while True:
-        offers = edges.join(labels.withColumnRenamed("node", "parent"), "parent").select(
-            "node", "origin", (F.col("distance") + F.col("length")).alias("distance"), F.lit(True).alias("fresh")
-        )
-        labels = pin(
-            offers.unionByName(labels.withColumn("fresh", F.lit(False)))
-            .groupBy(per)
-            .agg(F.min(F.struct("distance", "origin", "fresh")).alias("best"))
-            .select("node", "best.*")
-        )
-        if labels.where("fresh").isEmpty():
-            return labels.select("node", "origin", F.col("distance").cast("int"))
-        edges = pin(_skip_chain_links(edges))
-
-
-def _skip_chain_links(edges: DataFrame) -> DataFrame:
-    links = pin(
-        edges.groupBy(F.col("node").alias("via"))
-        .agg(F.count("*").alias("parents"), F.min("parent").alias("next_parent"), F.min("length").alias("next_length"))
-        .where("parents = 1")
+        .agg(F.expr("max(struct(attempt, origin)) AS component"), F.expr("min(attempt) < 0 AS has_loop"))
     )
-    return (
-        edges.join(links, F.col("parent") == F.col("via"), "left")
-        .fillna({"next_length": 0})
-        .groupBy("node", F.coalesce("next_parent", "parent").alias("parent"))
-        .agg(F.min(_joined_length("length", "next_length")).alias("length"))
-        .where("node != parent")
+    components = pin(
+        placed.groupBy("component")
+        .agg(F.min("node").alias("least_node"), F.count("*").alias("size"), F.bool_or("has_loop").alias("has_loop"))
+        .where("size > 1 OR has_loop")
     )
+    return placed.join(components, "component").select("node", "least_node", "size")
 
 
 def _least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least ``origin`` label on or above it, however far away."""
-    at_no_distance = labels.withColumn("distance", F.lit(0).cast("bigint"))
-    return _spread(at_no_distance, _simple(edges, length=0), per=["node"]).drop("distance")
+    return _shortest(labels, edges, step=0, per_origin=False).drop("distance")
 
 
-def _own_labels(origins: DataFrame) -> DataFrame:
-    return origins.select("node", F.col("node").alias("origin"), F.lit(0).cast("bigint").alias("distance"))
+def _shortest(labels: DataFrame, edges: DataFrame, step: int, per_origin: bool) -> DataFrame:
+    passes = _passes(labels, edges.where("node != parent"), step, F.min, per_origin)
+    last = next(done for done in passes if done.open_paths == 0 or done.better_labels == 0)
+    return last.paths.where("parent IS NULL").selectExpr("node", "origin", "int(length) AS distance")
 
 
-def _simple(edges: DataFrame, length: int) -> DataFrame:
-    distinct = edges.where("node != parent").select("node", "parent").distinct()
-    return distinct.withColumn("length", F.lit(length).cast("bigint"))
+def _passes(
+    labels: DataFrame, edges: DataFrame, step: int, best: Callable[[Column], Column], per_origin: bool
+) -> Iterator[_Pass]:
+    """Pass after pass, keeping the ``best`` path per node and parent, and per origin if asked."""
+    paths = edges.selectExpr("node", "parent", f"bigint({step}) AS length").unionByName(
+        labels.selectExpr("node", "origin", "bigint(0) AS length"), allowMissingColumns=True
+    )
+    onward = [F.expr("if(count(*) = 1, min(parent), node)"), F.expr("NULL"), F.expr("if(count(*) = 1, min(length), 0)")]
+    groups = ["node", "parent", "origin"] if per_origin else ["node", "parent"]
+    winner = best(F.struct("length", "origin", "is_new")).alias("winner")
+    figures = F.expr("count(parent) AS open_paths"), F.expr("count_if(parent IS NULL AND is_new) AS better_labels")
+    while True:
+        known, unfinished = paths.where("parent IS NULL"), paths.where("parent IS NOT NULL")
+        offers = known.selectExpr("node AS via", "parent", "origin", "length AS further").union(
+            unfinished.groupBy("node").agg(*onward)
+        )
+        followed = (
+            unfinished.selectExpr("node", "parent AS via", "length")
+            .join(offers, "via")
+            .selectExpr("node", "parent", "origin", f"least(length + further, {LONGEST_PATH})", "true")
+        )
+        observed = Observation()
+        paths = pin(
+            known.selectExpr("node", "parent", "origin", "length", "false AS is_new")
+            .union(followed)
+            .groupBy(groups)
+            .agg(winner)
+            .selectExpr("node", "parent", "winner.*")
+            .observe(observed, *figures)
+        )
+        yield _Pass(paths, **observed.get)
 
 
-def _joined_length(first: str, second: str):
-    return F.least(F.col(first) + F.col(second), F.lit(LONGEST_PATH))
+def _pin_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Store edges, and tell if they may form a cycle: that needs one to a greater id and one to a lesser."""
+    observed = Observation()
+    both_ways = F.expr("bool_or(parent > node) AND bool_or(parent < node) AS both_ways")
+    return pin(edges.select("node", "parent").observe(observed, both_ways)), bool(observed.get["both_ways"])
 
 
-def _may_hold_cycle(edges: DataFrame) -> bool:
-    """A cycle needs an edge to a greater id and one to a lesser id."""
-    rises = F.col("parent") > F.col("node")
-    return bool(edges.agg(F.bool_or(rises) & F.bool_or(~rises)).first()[0])
+def _as_parents(labels: DataFrame) -> DataFrame:
+    return labels.withColumnRenamed("node", "parent")

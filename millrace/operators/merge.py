@@ -3,26 +3,44 @@
 Every target row whose key is in the source takes all of the source row's values; other source
 rows are inserted. A null in a key matches nothing.
 
-A merge has two parts. ``match_keys`` reads only the key and partition columns and records what
-the target holds of each source key. ``apply_merge`` rewrites the partitions concerned from that
-record, so repeating it gives the same table however many of them a stopped attempt had replaced.
+``match_keys`` reads only the key and partition columns and records what the target holds of each
+source key. ``merge_effects`` sums that record up, so a merge's counts are known before any change.
+``apply_merge`` then rewrites just the partitions concerned.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from millrace.functions.text import named
+from millrace.errors import AmbiguousMergeError
+from millrace.functions.text import named, only, quoted
 from millrace.operators.skew import latest_per_key, repeat_rows
 from millrace.tables.store import TableStore, in_partitions
 
-SOURCE_ROWS = "_source_rows"
-TARGET_ROWS = "_target_rows"
-HOMES = "_homes"
+
+@dataclass(frozen=True)
+class MergeEffect:
+    """What merging some source rows will do to their target.
+
+    Attributes:
+        matched: The source rows whose key the target holds; the others are inserted.
+        updated: The target rows that they replace.
+        most_copies: How often the target holds its most repeated matched key.
+        partitions: The partitions that gain or lose rows.
+    """
+
+    matched: int
+    updated: int
+    most_copies: int
+    partitions: list
+
+
+def has_key(key: Sequence[str]) -> Column:
+    """Whether a row can match another: no part of its key is null."""
+    return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in key))
 
 
 def match_keys(
@@ -30,60 +48,94 @@ def match_keys(
 ) -> DataFrame:
     """One row per key that both sides hold.
 
-    It has the key's row count on each side, the source's ``carry`` columns, and in ``HOMES`` the
-    target partitions that hold the key with its row count in each. Both sides are reduced to
-    their keys before the join, so a key repeated very often costs one row per partition.
+    It has the key's row count on each side, the target partitions that hold it, and the source's
+    ``carry`` columns. One aggregation over both sides takes the place of a join, so a key that is
+    repeated very often is reduced before the shuffle.
     """
-    keys = [named(column) for column in key]
-    home = named(partition) if partition else F.lit(None).cast("string")
-    stored = _in_key_range(target, source, key).groupBy(*keys, home.alias("_home")).agg(F.count("*").alias("_rows"))
-    offered = source.groupBy(*keys).agg(
-        F.count("*").alias(SOURCE_ROWS), *[F.min(named(column)).alias(column) for column in carry]
-    )
-    homes = F.collect_list(F.struct(F.col("_home").alias("home"), F.col("_rows").alias("rows")))
+    home = quoted(partition) if partition else "NULL"
+    stored = only(_in_key_range(target, source, key), key, f"{home} AS _home", "true AS _is_stored")
+    offered = only(source, [*key, *carry], "false AS _is_stored")
+    homes = "flatten(collect_set(array(_home)) FILTER (WHERE _is_stored))" if partition else "array(string(NULL))"
     return (
-        stored.join(offered, list(key))
-        .groupBy(*map(named, offered.columns))
-        .agg(F.sum("_rows").alias(TARGET_ROWS), homes.alias(HOMES))
+        stored.unionByName(offered, allowMissingColumns=True)
+        .where(has_key(key))
+        .groupBy(*map(named, key))
+        .agg(
+            F.expr("count_if(NOT _is_stored) AS _source_rows"),
+            F.expr("count_if(_is_stored) AS _target_rows"),
+            F.expr(f"{homes} AS _homes"),
+            *[F.min(named(column)).alias(column) for column in carry],
+        )
+        .where("_source_rows > 0 AND _target_rows > 0")
     )
 
 
-def apply_merge(store: TableStore, table: str, source: DataFrame, matches: DataFrame, key: Sequence[str]) -> None:
-    """Write ``source`` into a table, given its stored ``match_keys`` from before any change."""
-    target, partition = store.read(table), store.partition_column(table)
-    kept = target.join(matches.select(*map(named, key)), list(key), "left_anti")
-    repeats = matches.where(F.col(TARGET_ROWS) > 1).select(*map(named, key), (F.col(TARGET_ROWS) - 1).alias("_more"))
-    incoming = source.unionByName(repeat_rows(source.join(repeats, list(key)), "_more"))
-    if partition is None:
-        store.overwrite(table, incoming.unionByName(kept).select(*map(named, target.columns)))
-        return
-    receiving, only_losing = _touched_partitions(source, matches, partition)
-    emptied = only_losing - _occupied_partitions(kept, partition, only_losing)
-    kept = kept.where(in_partitions(partition, receiving | only_losing))
-    store.replace_partitions(table, incoming.unionByName(kept), emptied)
-
-
-def partition_changes(source: DataFrame, matches: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
-    """What a merge does to each partition: rows inserted, updated in place, moved in and out."""
-    arrivals = (
-        source.select(*map(named, key), named(partition).alias("_new"))
-        .join(matches.select(*map(named, key), HOMES), list(key), "left")
-        .select("_new", F.inline_outer(HOMES))
+def merge_effects(source: DataFrame, matches: DataFrame, partition: str | None, part: Column) -> dict[int, MergeEffect]:
+    """The effect of merging each ``part`` of a source, given its ``match_keys``.
+
+    Raises ``AmbiguousMergeError`` if several source rows would update the same target row.
+    """
+    arriving = source.select(part.alias("part"), (named(partition) if partition else F.lit(None)).alias("home"))
+    leaving = matches.select(
+        part.alias("part"), "_source_rows", "_target_rows", F.expr("posexplode(_homes) AS (nth, home)")
+    )
+    figures = (
+        leaving.unionByName(arriving, allowMissingColumns=True)
+        .groupBy("part")
+        .agg(
+            F.expr("max(coalesce(_source_rows, 1)) AS rivals"),
+            F.expr("count_if(nth = 0) AS matched"),
+            F.expr("sum(if(nth = 0, _target_rows, 0)) AS updated"),
+            F.expr("max(coalesce(_target_rows, 0)) AS most_copies"),
+            F.expr("flatten(collect_set(array(home))) AS partitions"),
+        )
+        .collect()
     )
-    is_new = F.col("rows").isNull()
-    moves = ~is_new & ~F.col("home").eqNullSafe(F.col("_new"))
+    rivals = max((row.rivals for row in figures), default=1)
+    if rivals > 1:
+        raise AmbiguousMergeError(f"{rivals} source rows share a key that the target holds")
+    return {row.part: MergeEffect(row.matched, row.updated, row.most_copies, row.partitions) for row in figures}
+
+
+def apply_merge(
+    store: TableStore, table: str, source: DataFrame, matches: DataFrame, key: Sequence[str], effect: MergeEffect
+) -> None:
+    """Replace the matched rows of a table by ``source``.
+
+    ``matches`` must have been stored before any change. Matched rows may then be written any
+    number of times, whichever partitions a stopped attempt had already replaced.
+    """
+    target, partition = store.read(table), store.partition_column(table)
+    touched = target.where(in_partitions(partition, effect.partitions)) if partition else target
+    merged = source.unionByName(touched.join(only(matches, key), list(key), "left_anti"))
+    if effect.most_copies > 1:
+        repeated = only(matches.where("_target_rows > 1"), key, "_target_rows - 1 AS _more")
+        merged = merged.unionByName(repeat_rows(source.join(repeated, list(key)), "_more", effect.most_copies))
+    if partition:
+        store.replace_partitions(table, merged, outdated=effect.partitions)
+    else:
+        store.overwrite(table, only(merged, target.columns))
+
+
+def partition_changes(source: DataFrame, target: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
+    """Each partition's rows before a merge, and those it will insert, update in place and move."""
+    stored = target.groupBy(*map(named, key), named(partition).alias("_home")).agg(F.count("*").alias("_rows"))
+    pairs = only(source, key, f"{quoted(partition)} AS _new").join(stored, list(key), "left")
+    is_new = F.col("_rows").isNull()
+    moves = ~is_new & ~F.col("_home").eqNullSafe(F.col("_new"))
     arrival = F.when(is_new, "inserted").when(moves, "moved_in").otherwise("updated_in_place")
-    effects = F.array(
-        F.struct(F.col("_new").alias(partition), arrival.alias("effect")),
-        F.struct(F.col("home").alias(partition), F.when(moves, "moved_out").alias("effect")),
+    both_ends = F.array(
+        F.struct(F.col("_new").alias(partition), arrival.alias("figure")),
+        F.struct(F.col("_home").alias(partition), F.when(moves, "moved_out").alias("figure")),
     )
     totals = [
-        F.sum(F.when(F.col("effect") == effect, F.col("rows")).otherwise(0)).alias(effect)
-        for effect in ("inserted", "updated_in_place", "moved_in", "moved_out")
+        F.sum(F.when(F.col("figure") == figure, F.col("_rows")).otherwise(0)).alias(figure)
+        for figure in ("rows_before", "inserted", "updated_in_place", "moved_in", "moved_out")
     ]
     return (
-        arrivals.select(F.inline(effects), F.coalesce("rows", F.lit(1)).alias("rows"))
-        .where(F.col("effect").isNotNull())
+        pairs.select(F.inline(both_ends), F.coalesce("_rows", F.lit(1)).alias("_rows"))
+        .where("figure IS NOT NULL")
+        .unionByName(only(target, [partition], "'rows_before' AS figure", "1 AS _rows"))
         .groupBy(named(partition))
         .agg(*totals)
     )
@@ -94,17 +146,12 @@ def upsert_latest(store: TableStore, table: str, rows: DataFrame, key: Sequence[
 
     An older row never replaces a newer one, so rows may come in any order and any number of times.
     """
-    target, changed = store.read(table), rows.select(*map(named, key)).distinct()
+    target, changed = store.read(table), only(rows, key).distinct()
     rivals = rows.unionByName(target.join(changed, list(key), "left_semi"))
     untouched = target.join(changed, list(key), "left_anti")
     store.overwrite(table, latest_per_key(rivals, key, version).unionByName(untouched))
 
 
-def has_key(key: Sequence[str]) -> Column:
-    """Whether a row can match another: no part of its key is null."""
-    return reduce(and_, (named(column).isNotNull() for column in key))
-
-
 def one_row_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Make a source fit for a merge: the latest row of each key, and every row without a key."""
     return latest_per_key(rows.where(has_key(key)), key, version).unionByName(rows.where(~has_key(key)))
@@ -118,7 +165,7 @@ def key_conflicts(changes: DataFrame, key: Sequence[str], delivery: str, change:
     """
     keys = [named(column) for column in key]
     per_delivery = (
-        changes.dropna(subset=list(key))
+        changes.where(has_key(key))
         .groupBy(named(delivery), *keys)
         .agg(
             F.count("*").alias("row_count"),
@@ -126,30 +173,14 @@ def key_conflicts(changes: DataFrame, key: Sequence[str], delivery: str, change:
             F.max(named(change)).alias(f"latest_{change}"),
         )
     )
+    # By now a key has one row per delivery, however often it was changed.
     first_delivery = F.min(named(delivery)).over(Window.partitionBy(*keys))
-    return per_delivery.withColumn("in_target", first_delivery < named(delivery)).where(F.col("row_count") > 1)
+    return per_delivery.withColumn("in_target", first_delivery < named(delivery)).where("row_count > 1")
 
 
 def _in_key_range(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let the scan skip the row groups whose numeric keys all lie outside the source's."""
-    numeric = [named(column) for column in key if isinstance(source.schema[column].dataType, IntegralType | DecimalType)]
-    if numeric:
-        spans = source.agg(*[F.array(F.min(column), F.max(column)) for column in numeric]).first()
-        for column, span in zip(numeric, spans):
-            target = target.where(column.between(*span))
-    return target
-
-
-def _touched_partitions(source: DataFrame, matches: DataFrame, partition: str) -> tuple[set, set]:
-    """The partitions that receive rows, and those that only lose some."""
-    arriving = source.select(named(partition).alias("home"), F.lit(True).alias("receives"))
-    leaving = matches.select(F.explode(f"{HOMES}.home").alias("home"), F.lit(False).alias("receives"))
-    touched = arriving.unionByName(leaving).groupBy("home").agg(F.bool_or("receives")).collect()
-    receiving = {home for home, receives in touched if receives}
-    return receiving, {home for home, _ in touched} - receiving
-
-
-def _occupied_partitions(rows: DataFrame, partition: str, among: set) -> set:
-    if not among:
-        return set()
-    return {row[0] for row in rows.where(in_partitions(partition, among)).select(named(partition)).distinct().collect()}
+    """Let the scan skip the row groups whose leading numeric keys all lie outside the source's."""
+    if not isinstance(source.schema[key[0]].dataType, IntegralType | DecimalType):
+        return target
+    leading = named(key[0])
+    return target.where(leading.between(*source.agg(F.min(leading), F.max(leading)).first()))

@@ -65,7 +65,7 @@ def cut_batches(stored: DataFrame, count: int) -> list[Batch]:
 
 def batch_number(batches: Sequence[Batch]) -> Column:
     """The number of the batch that a stored row belongs to."""
-    return sum(((F.col(POSITION) >= batch.first).cast("int") for batch in batches[1:]), F.lit(1))
+    return F.expr(" + ".join(["1", *(f"int({POSITION} >= {batch.first})" for batch in batches[1:])]))
 
 
 def with_batch_numbers(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

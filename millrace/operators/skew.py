@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named, quoted
+from millrace.functions.text import named, only, quoted
+from millrace.session import shuffle_width
 
 PROBE_FRACTION = 0.05
 MIN_PROBE_HITS = 20
 MAX_SALTED_KEYS = 256
-SALTS = 512
 COPIES_PER_BLOCK = 50_000
 
 _SALT = "_salt"
@@ -23,53 +23,45 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     entries repeated once per salt. The sample only decides where a row is joined, never whether.
     ``how`` is 'left' or 'inner'.
     """
-    key_hash = F.xxhash64(*map(named, on))
+    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
     frequent = _frequent_values(rows, key_hash)
     if not frequent:
         return rows.join(table, list(on), how)
-    is_frequent = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({', '.join(map(str, frequent))})")
+    salts = f"if({key_hash} IN ({', '.join(map(str, frequent))}), {shuffle_width(rows.sparkSession)}, 1)"
     # Salting by input partition also spreads exact copies, and is the same when a task is rerun.
-    salt = F.when(is_frequent, F.pmod(F.spark_partition_id(), SALTS)).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_frequent, SALTS - 1).otherwise(0))
-    salted_table = table.withColumn(_SALT, F.explode(salts))
-    return rows.withColumn(_SALT, salt).join(salted_table, [*on, _SALT], how).drop(_SALT)
+    salted_rows = rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS {_SALT}")
+    salted_table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {_SALT}")
+    return salted_rows.join(salted_table, [*on, _SALT], how).drop(_SALT)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key one row with the greatest version, reduced before the shuffle."""
-    winner = F.max_by(F.struct(*map(named, rows.columns)), F.struct(*map(named, version)))
+    winner = F.max_by(F.struct("*"), F.struct(*map(named, version)))
     return rows.groupBy(*map(named, key)).agg(winner.alias("_winner")).select("_winner.*")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, at_most: int | None = None) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 
-    The copies are made in blocks that are spread over the cluster first.
+    Unless the numbers are known to be small (``at_most``), the copies are made in blocks that are
+    spread over the cluster first.
     """
-    wanted = rows.where(named(times) > 0)
-    starts = F.sequence(F.lit(1).cast("bigint"), named(times), F.lit(COPIES_PER_BLOCK))
-    blocks = wanted.withColumn("_start", F.explode(starts))
-    block_end = F.least(F.col("_start") + (COPIES_PER_BLOCK - 1), named(times))
-    return (
-        blocks.repartition(shuffle_width(rows))
-        .withColumn("_copy", F.explode(F.sequence("_start", block_end)))
-        .drop(times, "_start", "_copy")
-    )
+    wanted = quoted(times)
+    blocks = rows.where(f"{wanted} > 0").selectExpr("*", f"explode(sequence(1, {wanted}, {COPIES_PER_BLOCK})) AS _start")
+    if at_most is None or at_most > COPIES_PER_BLOCK:
+        blocks = blocks.repartition(shuffle_width(rows.sparkSession))
+    copies = f"explode(sequence(_start, least(_start + {COPIES_PER_BLOCK - 1}, {wanted}))) AS _copy"
+    return blocks.selectExpr("*", copies).drop(times, "_start", "_copy")
 
 
 def rows_lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """What ``wanted.exceptAll(present)`` returns, without making a row's copies in one task."""
-    columns = [named(column) for column in wanted.columns]
-    tally = wanted.withColumn("_lacking", F.lit(1)).unionByName(present.withColumn("_lacking", F.lit(-1)))
-    return repeat_rows(tally.groupBy(*columns).agg(F.sum("_lacking").alias("_lacking")), "_lacking")
+    columns = wanted.columns
+    tally = only(wanted, columns, "1 AS _lacking").union(only(present, columns, "-1 AS _lacking"))
+    return repeat_rows(tally.groupBy(*map(named, columns)).agg(F.sum("_lacking").alias("_lacking")), "_lacking")
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of shuffle partitions that the session asks for."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    counts = rows.select(value.alias("value")).sample(PROBE_FRACTION, seed=0).groupBy("value").count()
-    top = counts.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    counts = rows.selectExpr(f"{expression} AS value").sample(PROBE_FRACTION, seed=0).groupBy("value").count()
+    top = counts.where(f"count >= {MIN_PROBE_HITS}").orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
     return [row.value for row in top.collect()]

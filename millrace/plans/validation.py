@@ -9,7 +9,7 @@ from millrace.operators.protection import NO_COLUMNS
 from millrace.operators.skew import lookup_join
 from millrace.plans.entities import MERGE, WRITE_MODES, is_active, table_size, with_flow
 from millrace.plans.flows import DATABASE, RAW
-from millrace.plans.runs import FULL_REFRESH
+from millrace.plans.runs import FULL_REFRESH_TYPE
 
 
 def problems(flows: DataFrame, entities: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def problems(flows: DataFrame, entities: DataFrame) -> DataFrame:
         "bad_mode": ~is_one_of(mode, *WRITE_MODES),
         "no_key": (mode == MERGE) & F.get(comma_items(F.col("primary_key")), 0).isNull(),
         "bad_split": (table_size() == "huge") & ~sound_split,
-        "bad_lookback": ~F.col("load_type").eqNullSafe(FULL_REFRESH) & ~sound_lookback,
+        "bad_lookback": ~F.col("load_type").eqNullSafe(FULL_REFRESH_TYPE) & ~sound_lookback,
         "no_token_columns": is_yes(F.col("tokenization_flag")) & F.get(F.map_keys("tokenization_details"), 0).isNull(),
     }
     is_database_load = (F.col("target_layer") == RAW) & (F.col("source_format") == DATABASE)

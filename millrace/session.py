@@ -1,13 +1,14 @@
 """A Spark session with the settings that suit the loads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits overfull months on write and overfull keys in merges.
+    # Adaptive execution splits overfull months on write and overfull keys in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,20 +16,40 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keys are binary literals in query plans; keep them out of explain output and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{32,}",
+    # Recording the call site of every column expression slows a run of many small loads.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine, where listing files needs no Spark job of its own."""
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session: on this machine if ``local_cores`` is given, else as submitted."""
+    chosen = {**SETTINGS, **(_local_settings(local_cores) if local_cores else {}), **(settings or {})}
+    return SparkSession.builder.appName("millrace").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session's owner left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session asks for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # On one machine, listing files needs no Spark job of its own.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
-
-
-def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session: on this machine if ``local_cores`` is given, else as submitted."""
-    chosen = {**SETTINGS, **(local_settings(local_cores) if local_cores else {}), **(settings or {})}
-    return SparkSession.builder.appName("millrace").config(map=chosen).getOrCreate()

@@ -1,5 +1,6 @@
 """What a load asks of its source, and the sources that Spark reads by itself."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -24,6 +25,9 @@ class Source(Protocol):
     def read(self) -> DataFrame:
         """The rows."""
 
+    def held(self) -> AbstractContextManager[DataFrame]:
+        """The rows, for work that scans them more than once."""
+
     def layout(self) -> DataFrame:
         """The columns, without rows."""
 
@@ -49,6 +53,9 @@ class FrameSource:
     def read(self) -> DataFrame:
         return self.rows
 
+    def held(self) -> AbstractContextManager[DataFrame]:
+        return nullcontext(self.rows)
+
     def layout(self) -> DataFrame:
         return self.rows.where(F.lit(False))
 

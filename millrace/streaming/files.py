@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import SettingError
 from millrace.operators.protection import encrypt_columns
-from millrace.operators.skew import shuffle_width
+from millrace.session import shuffle_width
 from millrace.sources.archives import PLAIN, UNREADABLE, Packaging, list_members, member_blocks
 from millrace.sources.delimited import LINE, parse_lines, rejected_lines, split_lines, valid_records
 from millrace.sources.tables import escape_glob, exact_glob
@@ -120,7 +120,7 @@ def _load_archives(feed: FileFeed, sink: StreamSink, column_key: bytes | None) -
         wanted = _new_members(ledger.store.read(ledger.table), batch_id)
         blocks = member_blocks(feed.packaging.decrypt(batch.join(wanted, "file_path")))
         if not wanted.where(F.col("unpacked_bytes") > LARGE_ARCHIVE_BYTES).isEmpty():
-            blocks = blocks.repartition(shuffle_width(blocks), "member_name", "block_no")
+            blocks = blocks.repartition(shuffle_width(blocks.sparkSession), "member_name", "block_no")
         sink.put_batch(records(blocks), batch_id)
 
     sink.create_for_batches(records(files.toDF("member_name", "block")).schema)

@@ -1,6 +1,7 @@
 """Writing a stream to a table exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from millrace.session import preferring
 from millrace.tables.schema import conform
 from millrace.tables.store import TableStore, short_name
 
 BATCH = "ingest_batch"
 
+ProcessBatch = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamSink:
@@ -34,12 +38,14 @@ class StreamSink:
         """Append a stream's new rows through Spark's file sink, which commits each batch once."""
         self.store.create(self.table, stream.schema)
         rows = conform(stream, self.store.read(self.table).schema)
-        self._writer(rows).format("parquet").toTable(self.store.qualified(self.table)).awaitTermination()
+        with self._listing_in_few_tasks():
+            self._writer(rows).format("parquet").toTable(self.store.qualified(self.table)).awaitTermination()
         self.store.refresh(self.table)
 
-    def process_available(self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def process_available(self, stream: DataFrame, process: ProcessBatch, mode: str = "append") -> None:
         """Hand each new batch to ``process``, which a restart may give the last batch again."""
-        self._writer(stream).outputMode(mode).foreachBatch(process).start().awaitTermination()
+        with self._listing_in_few_tasks():
+            self._writer(stream).outputMode(mode).foreachBatch(process).start().awaitTermination()
 
     def create_for_batches(self, schema: StructType) -> None:
         """Create the table that ``put_batch`` writes, with a partition per batch."""
@@ -48,7 +54,12 @@ class StreamSink:
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch as its own partition, so that writing it again doubles nothing."""
         numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        self.store.replace_partitions(self.table, numbered, rebalance=False)
+        self.store.replace_partitions(self.table, numbered, clustered=True)
+
+    def _listing_in_few_tasks(self) -> AbstractContextManager[None]:
+        """Left to itself, Spark looks up each file of a batch in a task of its own."""
+        cores = self.store.spark.sparkContext.defaultParallelism
+        return preferring(self.store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         progress = f"{self.progress_root}/{short_name(self.table).lower()}"

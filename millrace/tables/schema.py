@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaMismatchError, SettingError
-from millrace.functions.text import named
+from millrace.functions.text import only
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> None:
@@ -35,4 +35,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if list(offered) == list(stored):
         return rows
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in offered}
-    return rows.withColumns(absent).select(*map(named, stored))
+    return only(rows.withColumns(absent), stored)

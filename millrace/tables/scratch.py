@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import SettingError
 
+# Everything that this process stores lies in one folder of its own.
+_OWN_FOLDER = f"millrace_{uuid.uuid4().hex}"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder, not yet used, under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/millrace/{purpose}_{uuid.uuid4().hex}"
+    return f"{_own_root(spark)}/{purpose}_{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -29,17 +32,21 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+def release(spark: SparkSession) -> None:
+    """Remove the working files that this process made, once no DataFrame needs them any more."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(_own_root(spark))
+    root.getFileSystem(spark._jsc.hadoopConfiguration()).delete(root, True)
+
+
+def _own_root(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
         raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
-    return _own_local_root()
+    return f"{(shared or _local_root()).rstrip('/')}/{_OWN_FOLDER}"
 
 
 @cache
-def _own_local_root() -> str:
+def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="millrace-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return f"file:{Path(folder).as_posix()}"

@@ -1,35 +1,50 @@
 """Reading and writing the managed Parquet tables of one catalog database."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import MissingTableError
 from millrace.functions.text import named, quoted
+from millrace.session import preferring
 from millrace.tables.schema import conform
 
 DRAFT_SUFFIX = "__draft"
 RETIRED_SUFFIX = "__retired"
 
+# Opening a file per partition, not the rows, is what a small write spends its time on.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def short_name(name: str) -> str:
     """The last piece of a dotted name, which identifies a table within its layer."""
     return name.rpartition(".")[2]
 
 
+def in_partitions(column: str, values: Collection) -> Column:
+    """A filter that Spark prunes partitions with; null is a value like any other."""
+    listed = named(column).isin(sorted(value for value in values if value is not None))
+    return listed | named(column).isNull() if None in values else listed
+
+
+@dataclass
 class TableStore:
     """The tables of one layer of the lake. Each table may have one writer at a time.
 
     No write removes old rows before the new ones are completely stored, so a Spark job that
     fails leaves its table as it was.
+
+    Rows for a partitioned table are rebalanced, which gathers small partitions into one file and
+    splits large ones over many tasks. ``clustered`` saves that shuffle for rows that already come
+    grouped by partition.
     """
 
-    def __init__(self, spark: SparkSession, database: str):
-        self.spark = spark
-        self.database = database
+    spark: SparkSession
+    database: str
 
     @classmethod
     def at(cls, spark: SparkSession, database: str, location: str) -> "TableStore":
@@ -62,7 +77,7 @@ class TableStore:
 
     def partition_column(self, name: str) -> str | None:
         """The column by which the table is partitioned, if it is."""
-        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()
+        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
         return next(iter(json.loads(description).get("partition_columns", [])), None)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -72,21 +87,21 @@ class TableStore:
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout}")
 
-    def append(self, name: str, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Add rows to a table, matching columns by name.
-
-        Rebalancing gives a partitioned table few, even files; without it each task writes its own.
-        """
-        self._laid_out(name, rows, rebalance).write.insertInto(self.qualified(name))
+    def append(self, name: str, rows: DataFrame, *, clustered: bool = False) -> int:
+        """Add rows to a table, matching columns by name, and return how many they were."""
+        written = Observation()
+        rows = self._laid_out(name, rows, None if clustered else self.partition_column(name))
+        with preferring(rows.sparkSession, {} if clustered else _SPREAD_SMALL_WRITES):
+            rows.observe(written, F.expr("count(*) AS total")).write.insertInto(self.qualified(name))
         self.refresh(name)
+        return written.get["total"]
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Fill a working table, discarding what a stopped attempt left in it, and read it back."""
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Fill a working table, discarding what a stopped attempt left in it; returns its row count."""
         self.drop(name)
         # Created before it is filled, so that even the files of a stopped write belong to a table.
         self.create(name, rows.schema, partition_by)
-        self.append(name, rows, rebalance=partition_by is not None)
-        return self.read(name)
+        return self.append(name, rows, clustered=partition_by is None)
 
     def swap_in(self, draft: str, name: str) -> None:
         """Make the table ``draft`` the table ``name``, by renaming."""
@@ -97,35 +112,36 @@ class TableStore:
         self._rename(draft, name)
         self.drop(retired)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Create the table or replace it whole. ``rows`` may be derived from the table itself."""
-        self.stage(name + DRAFT_SUFFIX, rows, partition_by)
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Create the table or replace it whole, and return its row count. ``rows`` may read from it."""
+        total = self.stage(name + DRAFT_SUFFIX, rows, partition_by)
         self.swap_in(name + DRAFT_SUFFIX, name)
-
-    def replace_partitions(self, name: str, rows: DataFrame, emptied: Iterable = (), *, rebalance: bool = True) -> None:
-        """Replace the partitions that ``rows`` fall in, drop the ``emptied`` ones, keep the rest."""
-        table = self.qualified(name)
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}",
-            rows=self._laid_out(name, rows, rebalance),
-        )
-        for value in emptied:
-            column = quoted(self.partition_column(name))
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = ?)", args=[value])
+        return total
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, outdated: Collection = (), *, clustered: bool = False
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and drop the ``outdated`` ones that get no row."""
+        table, column, written = self.qualified(name), self.partition_column(name), Observation()
+        rows = self._laid_out(name, rows, None if clustered else column)
+        if outdated:
+            # Wrapped in arrays, because a set would leave out null.
+            rows = rows.observe(written, F.flatten(F.collect_set(F.array(named(column)))).alias("filled"))
+        with preferring(rows.sparkSession, {} if clustered else _SPREAD_SMALL_WRITES):
+            statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows)
+        for value in set(outdated) - set(written.get["filled"]) if outdated else ():
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({quoted(column)} = ?)", args=[value])
         self.refresh(name)
 
     def delete_where(self, name: str, condition: Column) -> None:
         """Delete the rows that meet a condition, rewriting only the partitions that hold any."""
         rows, column = self.read(name), self.partition_column(name)
-        doomed = condition.eqNullSafe(True)
+        kept = rows.where(~condition.eqNullSafe(True))
         if column is None:
-            self.overwrite(name, rows.where(~doomed))
-            return
-        shares = rows.groupBy(named(column)).agg(F.bool_or(doomed).alias("any"), F.bool_and(doomed))
-        emptied = {value: whole for value, _, whole in shares.where("any").collect()}
-        if emptied:
-            kept = rows.where(in_partitions(column, emptied) & ~doomed)
-            self.replace_partitions(name, kept, [value for value, whole in emptied.items() if whole])
+            self.overwrite(name, kept)
+        elif holders := {value for (value,) in rows.where(condition).select(named(column)).distinct().collect()}:
+            self.replace_partitions(name, kept.where(in_partitions(column, holders)), holders, clustered=True)
 
     def truncate(self, name: str) -> None:
         """Remove all rows, keeping the table's columns."""
@@ -143,20 +159,12 @@ class TableStore:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def _laid_out(self, name: str, rows: DataFrame, rebalance: bool) -> DataFrame:
-        """Rows ready to insert. Rebalancing gathers small partitions and splits large ones."""
-        rows, column = conform(rows, self.read(name).schema), rebalance and self.partition_column(name)
-        return rows.hint("rebalance", column) if column else rows
+    def _laid_out(self, name: str, rows: DataFrame, rebalance_by: str | None) -> DataFrame:
+        rows = conform(rows, self.read(name).schema)
+        return rows.hint("rebalance", rebalance_by) if rebalance_by else rows
 
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
         if self.partition_column(new):
             # Spark's in-memory catalog leaves the partitions pointing at the old folder.
             self.spark.sql(f"REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
-
-
-def in_partitions(column: str, values: Iterable) -> Column:
-    """A filter that Spark prunes partitions with; null is a value like any other."""
-    values = set(values)
-    listed = named(column).isin(sorted(values - {None}))
-    return listed | named(column).isNull() if None in values else listed
