@@ -1,8 +1,33 @@
 """Ready-made jobs for an order-management data set, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the tables described in the README and is only read. A job that writes works in
-fresh databases under the cluster's shared folder and returns what it stored there.
+a fresh lake under the cluster's shared folder and returns what it stored there.
 
 Where SQL can state a job's result, a constant ``<JOB>_SQL`` beside it does, in DuckDB's dialect.
 The tests hold each job to it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of this package by name: its public functions of ``(spark, data_dir)`` that return rows."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -1,7 +1,6 @@
 """What the jobs share: their default clocks and keys, and a place to write."""
 
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from millrace.loads.log import LoadLog
 from millrace.operators.columns import MONTH
 from millrace.sources.tables import FrameSource, ParquetFolder
 from millrace.streaming.sinks import StreamSink
+from millrace.tables.lake import Lake
 from millrace.tables.scratch import new_folder
 from millrace.tables.store import TableStore
 
@@ -31,30 +31,14 @@ SAMPLE_KEYS = Keys(
 )
 
 
-class Workspace:
+class Workspace(Lake):
     """A job's input tables, and an empty lake of its own."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        folder = new_folder(spark, "job")
+        super().__init__(spark, folder.rpartition("/")[2], folder)
         self.inputs = ParquetFolder(spark, data_dir)
-        self.folder = new_folder(spark, "job")
         self.landing_root = f"{self.folder}/files"
-        self.progress_root = f"{self.folder}/progress"
-
-    @cached_property
-    def control(self) -> TableStore:
-        """The database of the configuration, audit and journal tables."""
-        return self._layer("control")
-
-    @cached_property
-    def raw(self) -> TableStore:
-        """The raw layer."""
-        return self._layer("raw")
-
-    @cached_property
-    def bronze(self) -> TableStore:
-        """The bronze layer."""
-        return self._layer("bronze")
 
     def source(self, table: str) -> FrameSource:
         """An input table as the source of a load."""
@@ -77,6 +61,3 @@ class Workspace:
     def sink(self, table: str) -> StreamSink:
         """A bronze table for a stream to fill."""
         return StreamSink(self.bronze, table, self.progress_root)
-
-    def _layer(self, layer: str) -> TableStore:
-        return TableStore.at(self.spark, f"{self.folder.rpartition('/')[2]}_{layer}", f"{self.folder}/{layer}")

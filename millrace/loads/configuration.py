@@ -38,6 +38,12 @@ class Configuration:
             return rows
         return _updated(rows, "status", COMPLETED, self.store.read(COMPLETIONS_TABLE))
 
+    def replace(self, flows: DataFrame, entities: DataFrame) -> None:
+        """Store a whole configuration in place of the present one."""
+        self.fold_completions()
+        self.store.overwrite(FLOWS_TABLE, flows)
+        self.store.overwrite(ENTITIES_TABLE, entities)
+
     def start_flows(self, flows: DataFrame) -> None:
         """Turn all entities of these flows 'Running'."""
         self.set_entity_status(RUNNING, flows.select(flow_key().alias("data_flow_fk")))

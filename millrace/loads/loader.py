@@ -6,11 +6,12 @@ the source and the watermark, and only carries out its unfinished steps.
 """
 
 import hashlib
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from millrace.functions.crypto import Keys
 from millrace.loads.log import LoadLog, Write
@@ -18,6 +19,7 @@ from millrace.loads.spec import Increment, LoadSpec
 from millrace.loads.staging import Staging, Step
 from millrace.operators.columns import ENRICHMENTS, Enrichments, enrich, stamp
 from millrace.operators.merge import one_row_per_key
+from millrace.operators.ordering import POSITION, in_order
 from millrace.operators.protection import encrypt_columns, tokenize_columns
 from millrace.plans.entities import OVERWRITE
 from millrace.sources.tables import Source
@@ -91,31 +93,42 @@ class Loader:
         """The journalled steps of a load; none if it has not got as far as changing its target."""
         return list(map(Step.from_journal, self.log.recall(load_id, f"planned from step {first_step}") or []))
 
-    def prepare(self, rows: DataFrame, spec: LoadSpec) -> DataFrame:
-        """Rows as the target stores them: enriched, tokenised, encrypted, stamped and checked."""
+    def prepare(self, rows: DataFrame, spec: LoadSpec, *, ordered: bool = False) -> DataFrame:
+        """Rows as the target stores them: enriched, tokenised, encrypted, stamped and checked.
+
+        If ``ordered``, they also have their position in the batch order. The costly expressions come
+        after that sort, so that its sampling skips them and all of its tasks share them.
+        """
         if spec.latest_by:
             require_columns(rows, (*spec.key, *spec.latest_by), "to pick each key's latest row by")
             rows = one_row_per_key(rows, spec.key, spec.latest_by)
-        rows = self._tokenize(enrich(rows, spec.enrichment, self._enrichments), spec.tokenize)
-        rows = stamp(encrypt_columns(rows, spec.encrypt, self._keys.column), self.log.load_time, spec.month_from)
+        rows = enrich(rows, spec.enrichment, self._enrichments)
         require_columns(rows, (*spec.key, *spec.batch_order), "to match or order rows by")
-        if spec.mode != OVERWRITE and self.targets.exists(spec.target):
-            return conform(rows, self.targets.read(spec.target).schema)
-        return rows
-
-    def _tokenize(self, rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
-        if classes and self._tokenizer:
-            return self._tokenizer(rows, classes)
-        return tokenize_columns(rows, classes, self._keys.token)
+        if self._tokenizer and spec.tokenize:
+            rows = self._tokenizer(rows, spec.tokenize)
+        if ordered:
+            rows = in_order(rows, spec.batch_order)
+        if not self._tokenizer:
+            rows = tokenize_columns(rows, spec.tokenize, self._keys.token)
+        rows = stamp(encrypt_columns(rows, spec.encrypt, self._keys.column), self.log.load_time, spec.month_from)
+        if spec.mode == OVERWRITE or not self.targets.exists(spec.target):
+            return rows
+        stored = self.targets.read(spec.target).schema
+        return conform(rows, StructType([*stored, rows.schema[POSITION]]) if ordered else stored)
+
+    @contextmanager
+    def fetch(self, source: Source, spec: LoadSpec, *, ordered: bool = False) -> Iterator[DataFrame]:
+        """A source's prepared rows, fetched once even if a sort or a tokenizer looks at them first."""
+        scanned_again = ordered or bool(self._tokenizer and spec.tokenize)
+        with source.held() if scanned_again else nullcontext(source.read()) as rows:
+            yield self.prepare(rows, spec, ordered=ordered)
 
     def _plan(self, staging: Staging, source: Source, spec: LoadSpec, first_step: int) -> list[Step]:
         batched = bool(spec.batch_order) and (spec.batch_from_rows == 0 or source.count() >= spec.batch_from_rows)
-        # Sorting samples the rows first, and a tokenizer looks at their values first.
-        scanned_again = batched or bool(spec.tokenize and self._tokenizer)
         try:
-            with source.held() if scanned_again else nullcontext(source.read()) as rows:
-                steps = staging.fill(self.prepare(rows, spec), batched, first_step)
-            if spec.mode != OVERWRITE and self.log.has_written(spec.target):
+            with self.fetch(source, spec, ordered=batched) as rows:
+                steps = staging.fill(rows, first_step)
+            if spec.mode != OVERWRITE and self.log.has_written(spec.target) and any(step.inserted for step in steps):
                 staging.note_lookalikes()
         except Exception:
             staging.discard()

@@ -11,11 +11,14 @@ from millrace.loads.log import CREATE, Write
 from millrace.loads.spec import LoadSpec
 from millrace.operators.columns import LOAD_TIME
 from millrace.operators.merge import MergeEffect, apply_merge, has_key, match_keys, merge_effects
-from millrace.operators.ordering import POSITION, Batch, batch_number, cut_batches, in_order
+from millrace.operators.ordering import POSITION, Batch, batch_number, cut_batches
 from millrace.operators.skew import rows_lacking
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
 from millrace.tables.store import TableStore
 
+# The modes of a step whose rows become the whole target.
+REPLACING = (OVERWRITE, CREATE)
+
 
 @dataclass(frozen=True)
 class Step(Write):
@@ -55,12 +58,15 @@ class Staging:
         self._store, self._spec, self._load_time = store, spec, load_time
         self._rows, self._matches, self._lookalikes = name, f"{name}_matches", f"{name}_lookalikes"
 
-    def fill(self, rows: DataFrame, batched: bool, first_step: int) -> list[Step]:
-        """Store the rows and plan the steps that bring them into the target, which is not changed."""
+    def fill(self, rows: DataFrame, first_step: int) -> list[Step]:
+        """Store the rows and plan the steps that bring them into the target, which is not changed.
+
+        Rows that have a position are cut into batches.
+        """
         store, spec = self._store, self._spec
         existed, batches = store.exists(spec.target), []
-        if batched:
-            store.stage(self._rows, in_order(rows, spec.batch_order))
+        if POSITION in rows.columns:
+            store.stage(self._rows, rows)
             batches = cut_batches(store.read(self._rows), spec.batch_count)
         if batches:
             steps = [
@@ -70,7 +76,7 @@ class Staging:
         else:
             mode = step_mode(spec.mode, True, existed)
             # Rows that will be the whole target are staged in its layout, and then only renamed.
-            total = store.stage(self._rows, rows, spec.partition if mode in (OVERWRITE, CREATE) else None)
+            total = store.stage(self._rows, rows.drop(POSITION), spec.partition if mode in REPLACING else None)
             steps = [Step(first_step, mode, total, total)]
         return self._matched(steps) if spec.mode == MERGE and existed and steps[0].rows_read else steps
 
@@ -85,7 +91,7 @@ class Staging:
     def write(self, step: Step, maybe_begun: bool) -> None:
         """Bring a step's rows into the target. If it was ``maybe_begun``, any part may be there already."""
         store, spec = self._store, self._spec
-        if step.mode in (OVERWRITE, CREATE):
+        if step.mode in REPLACING:
             self._replace_target(step)
             return
         rows = step.part_of(store.read(self._rows))
@@ -95,7 +101,8 @@ class Staging:
         elif maybe_begun:
             store.append(spec.target, self._not_yet_written(step))
         elif step.rows_read:
-            store.append(spec.target, rows)
+            sorted_by_month = step.batch is not None and spec.batch_order[0] == spec.month_from
+            store.append(spec.target, rows, clustered=sorted_by_month)
 
     def discard(self) -> None:
         """Drop the working tables."""

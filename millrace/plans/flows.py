@@ -22,6 +22,11 @@ def flow_key() -> Column:
     return F.concat_ws("-", *FLOW_IDS)
 
 
+def start_of_schedule_hour(moment: datetime) -> datetime:
+    """When the schedule's hour around ``moment`` began: one clock for a run and its restarts."""
+    return (in_utc(moment) + SCHEDULE_OFFSET).replace(minute=0, second=0, microsecond=0) - SCHEDULE_OFFSET
+
+
 def due(flows: DataFrame, clock: datetime) -> DataFrame:
     """The raw flows, active or not, that start in the hour of ``clock``."""
     hour = str((in_utc(clock) + SCHEDULE_OFFSET).hour)

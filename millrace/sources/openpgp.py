@@ -51,10 +51,10 @@ class RsaKey:
         return message.to_bytes(((self.p * self.q).bit_length() + 7) // 8)
 
 
-def openpgp_zip(spark: SparkSession, armored_key: str, passphrase: str) -> Packaging:
-    """'.zip.gpg' deliveries for the holder of a private key. A wrong passphrase is refused here."""
+def openpgp_zip(spark: SparkSession, private_key: str, passphrase: str) -> Packaging:
+    """'.zip.gpg' deliveries for the holder of an armored private key. A wrong passphrase is refused here."""
     try:
-        secrets = [body for tag, body in _packets(_dearmor(armored_key)) if tag in (SECRET_KEY, SECRET_SUBKEY)]
+        secrets = [body for tag, body in _packets(_dearmor(private_key)) if tag in (SECRET_KEY, SECRET_SUBKEY)]
         keys = [_unlock(spark, body, passphrase) for body in secrets if body[0] == 4 and body[5] in RSA]
     except MALFORMED as error:
         raise SettingError("the OpenPGP private key cannot be read") from error

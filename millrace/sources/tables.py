@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.errors import MissingTableError, SettingError
 from millrace.functions.text import named
 from millrace.functions.times import from_micros
+from millrace.tables.files import HadoopPath
 from millrace.tables.schema import require_columns
 from millrace.tables.store import short_name
 
@@ -89,12 +90,9 @@ class ParquetFolder:
 
     def read(self, table: str) -> DataFrame:
         """A table, found by the last piece of its dotted name."""
-        try:
-            return self.spark.read.parquet(self._location(table))
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingTableError(f"there is no table {table!r} in {self.path}") from error
-            raise
+        if not HadoopPath(self.spark, self._location(table)).exists():
+            raise MissingTableError(f"there is no table {table!r} in {self.path}")
+        return self.spark.read.parquet(self._location(table))
 
     def stream(self, table: str) -> DataFrame:
         """A growing table as a stream of its files."""
