@@ -19,6 +19,7 @@ from millrace.sources.archives import PLAIN, UNREADABLE, Packaging, list_members
 from millrace.sources.delimited import LINE, parse_lines, rejected_lines, split_lines, valid_records
 from millrace.sources.tables import escape_glob, exact_glob
 from millrace.streaming.sinks import BATCH, StreamSink
+from millrace.tables.files import HadoopPath
 
 DELIMITED = "csv"
 LINE_FORMATS = (DELIMITED, "json")
@@ -161,14 +162,18 @@ def _lines(spark: SparkSession, feed: FileFeed) -> DataFrame:
 
 
 def _open(reader: DataStreamReader, feed: FileFeed) -> DataFrame:
-    rows = reader.load(
+    # Without the recursive lookup, Spark reads a batch once more for each name like 'claims[1].dat'.
+    files = reader.load(
         exact_glob(feed.root + feed.folder),
         pathGlobFilter=_name_glob(feed.pattern, feed.packaging.suffix),
         maxFilesPerTrigger=feed.files_per_batch,
         maxFileAge=MAX_FILE_AGE,
-        recursiveFileLookup=feed.subfolders,
+        recursiveFileLookup=True,
     )
-    return rows.select(_path_below(feed.root).alias("file_path"), "*")
+    folder = feed.folder.rstrip("/")
+    below = _path_below(HadoopPath(files.sparkSession, feed.root + feed.folder).qualified())
+    chosen = files if feed.subfolders else files.where(~below.contains("/"))
+    return chosen.select(F.concat(F.lit(f"{folder}/"), below).alias("file_path"), "*")
 
 
 def _name_glob(pattern: str, suffix: str) -> str:
@@ -180,8 +185,8 @@ def _name_glob(pattern: str, suffix: str) -> str:
     return f"*{{{','.join(endings)}}}"
 
 
-def _path_below(root: str) -> Column:
-    """A file's path without the root. Spark reports it as a URI, in which '+' stands for itself."""
+def _path_below(folder: str) -> Column:
+    """A file's path within a folder. Spark reports it as a URI, in which '+' stands for itself."""
     encoded = F.regexp_replace("_metadata.file_path", URI_HEAD, "")
-    skipped = len(re.sub(URI_HEAD, "", root).rstrip("/"))
+    skipped = len(re.sub(URI_HEAD, "", folder).rstrip("/") + "/")
     return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(skipped + 1))
