@@ -22,12 +22,16 @@ from millrace.operators.merge import one_row_per_key
 from millrace.operators.ordering import POSITION, in_order
 from millrace.operators.protection import encrypt_columns, tokenize_columns
 from millrace.plans.entities import OVERWRITE
+from millrace.session import shuffle_width
 from millrace.sources.tables import Source
 from millrace.tables.schema import conform, require_columns
 from millrace.tables.store import TableStore, short_name
 
 Tokenizer = Callable[[DataFrame, Mapping[str, str]], DataFrame]
 
+# Fewer rows are not worth a task and a file.
+MIN_SLICE_ROWS = 16_000
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -93,11 +97,11 @@ class Loader:
         """The journalled steps of a load; none if it has not got as far as changing its target."""
         return list(map(Step.from_journal, self.log.recall(load_id, f"planned from step {first_step}") or []))
 
-    def prepare(self, rows: DataFrame, spec: LoadSpec, *, ordered: bool = False) -> DataFrame:
+    def prepare(self, rows: DataFrame, spec: LoadSpec, sorted_slices: int = 0) -> DataFrame:
         """Rows as the target stores them: enriched, tokenised, encrypted, stamped and checked.
 
-        If ``ordered``, they also have their position in the batch order. The costly expressions come
-        after that sort, so that its sampling skips them and all of its tasks share them.
+        With ``sorted_slices``, they also have their position in the batch order. The costly expressions
+        come after that sort, so that its sampling skips them and all of its tasks share them.
         """
         if spec.latest_by:
             require_columns(rows, (*spec.key, *spec.latest_by), "to pick each key's latest row by")
@@ -106,27 +110,26 @@ class Loader:
         require_columns(rows, (*spec.key, *spec.batch_order), "to match or order rows by")
         if self._tokenizer and spec.tokenize:
             rows = self._tokenizer(rows, spec.tokenize)
-        if ordered:
-            rows = in_order(rows, spec.batch_order)
+        if sorted_slices:
+            rows = in_order(rows, spec.batch_order, sorted_slices)
         if not self._tokenizer:
             rows = tokenize_columns(rows, spec.tokenize, self._keys.token)
         rows = stamp(encrypt_columns(rows, spec.encrypt, self._keys.column), self.log.load_time, spec.month_from)
         if spec.mode == OVERWRITE or not self.targets.exists(spec.target):
             return rows
         stored = self.targets.read(spec.target).schema
-        return conform(rows, StructType([*stored, rows.schema[POSITION]]) if ordered else stored)
+        return conform(rows, StructType([*stored, rows.schema[POSITION]]) if sorted_slices else stored)
 
     @contextmanager
-    def fetch(self, source: Source, spec: LoadSpec, *, ordered: bool = False) -> Iterator[DataFrame]:
+    def fetch(self, source: Source, spec: LoadSpec, sorted_slices: int = 0) -> Iterator[DataFrame]:
         """A source's prepared rows, fetched once even if a sort or a tokenizer looks at them first."""
-        scanned_again = ordered or bool(self._tokenizer and spec.tokenize)
+        scanned_again = sorted_slices or (self._tokenizer and spec.tokenize)
         with source.held() if scanned_again else nullcontext(source.read()) as rows:
-            yield self.prepare(rows, spec, ordered=ordered)
+            yield self.prepare(rows, spec, sorted_slices)
 
     def _plan(self, staging: Staging, source: Source, spec: LoadSpec, first_step: int) -> list[Step]:
-        batched = bool(spec.batch_order) and (spec.batch_from_rows == 0 or source.count() >= spec.batch_from_rows)
         try:
-            with self.fetch(source, spec, ordered=batched) as rows:
+            with self.fetch(source, spec, self._slices_for_batches(source, spec)) as rows:
                 steps = staging.fill(rows, first_step)
             if spec.mode != OVERWRITE and self.log.has_written(spec.target) and any(step.inserted for step in steps):
                 staging.note_lookalikes()
@@ -135,6 +138,12 @@ class Loader:
             raise
         return steps
 
+    def _slices_for_batches(self, source: Source, spec: LoadSpec) -> int:
+        """Enough slices for each batch to occupy the cluster by itself; 0 if the load is not batched."""
+        if not spec.batch_order or (size := source.count()) < spec.batch_from_rows:
+            return 0
+        return min(size // MIN_SLICE_ROWS + 1, shuffle_width(self.targets.spark) * spec.batch_count)
+
     def _staging(self, load_id: str, first_step: int, spec: LoadSpec) -> Staging:
         identity = hashlib.sha256(f"{self.log.load_time.isoformat()} {first_step} {load_id}".encode()).hexdigest()
         return Staging(self.targets, f"{short_name(spec.target)}__staging_{identity[:16]}", spec, self.log.load_time)

@@ -31,19 +31,15 @@ class Batch:
     last: int
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` sorted by ``order``, nulls first, with their position.
+def in_order(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """``rows`` sorted by ``order``, nulls first, with their position; Spark picks ``slices`` if not given.
 
     Ties are broken by input partition, which lets one very frequent value span many slices.
     """
     sort_key = [*map(named, order), F.col("_origin")]
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn(POSITION, F.monotonically_increasing_id())
-        .drop("_origin")
-    )
+    rows = rows.withColumn("_origin", F.spark_partition_id())
+    sliced = rows.repartitionByRange(slices, *sort_key) if slices else rows.repartitionByRange(*sort_key)
+    return sliced.sortWithinPartitions(*sort_key).withColumn(POSITION, F.monotonically_increasing_id()).drop("_origin")
 
 
 def cut_batches(stored: DataFrame, count: int) -> list[Batch]:

@@ -38,13 +38,13 @@ class StreamSink:
         """Append a stream's new rows through Spark's file sink, which commits each batch once."""
         self.store.create(self.table, stream.schema)
         rows = conform(stream, self.store.read(self.table).schema)
-        with self._listing_in_few_tasks():
+        with self._tuned_for_small_files():
             self._writer(rows).format("parquet").toTable(self.store.qualified(self.table)).awaitTermination()
         self.store.refresh(self.table)
 
     def process_available(self, stream: DataFrame, process: ProcessBatch, mode: str = "append") -> None:
         """Hand each new batch to ``process``, which a restart may give the last batch again."""
-        with self._listing_in_few_tasks():
+        with self._tuned_for_small_files():
             self._writer(stream).outputMode(mode).foreachBatch(process).start().awaitTermination()
 
     def create_for_batches(self, schema: StructType) -> None:
@@ -56,10 +56,14 @@ class StreamSink:
         numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         self.store.replace_partitions(self.table, numbered, clustered=True)
 
-    def _listing_in_few_tasks(self) -> AbstractContextManager[None]:
-        """Left to itself, Spark looks up each file of a batch in a task of its own."""
-        cores = self.store.spark.sparkContext.defaultParallelism
-        return preferring(self.store.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)})
+    def _tuned_for_small_files(self) -> AbstractContextManager[None]:
+        """Left to itself, Spark starts a task to look up each file, and a task and output file per 32."""
+        spark = self.store.spark
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        return preferring(spark, settings)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         progress = f"{self.progress_root}/{short_name(self.table).lower()}"

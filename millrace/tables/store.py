@@ -101,7 +101,11 @@ class TableStore:
         self.drop(name)
         # Created before it is filled, so that even the files of a stopped write belong to a table.
         self.create(name, rows.schema, partition_by)
-        return self.append(name, rows, clustered=partition_by is None)
+        try:
+            return self.append(name, rows, clustered=partition_by is None)
+        except Exception:
+            self.drop(name)
+            raise
 
     def swap_in(self, draft: str, name: str) -> None:
         """Make the table ``draft`` the table ``name``, by renaming."""
