@@ -15,6 +15,10 @@ class MissingTableError(LoadError):
     """A table that the load reads does not exist."""
 
 
+class DamagedTableError(LoadError):
+    """A table lacks files that its catalog entry promises, and has to be repaired by hand."""
+
+
 class AmbiguousMergeError(LoadError):
     """Several source rows would update the same target row."""
 

@@ -35,7 +35,8 @@ CLAIM_LINES_CTE = r"""files AS (
     WHERE regexp_full_match(file_path, '/landing/claims/[^/]*CLAIM[^/]*[.]dat')),
 lines AS (
     SELECT *, string_split(line_text, chr(28)) AS f
-    FROM (SELECT file_path, modified_at, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line_text FROM files)
+    FROM (SELECT file_path, modified_at, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line_text
+          FROM files)
     WHERE line_text <> ''),
 judged AS (
     SELECT *, CASE WHEN len(f) <> 7 THEN 'field_count'

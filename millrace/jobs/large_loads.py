@@ -95,9 +95,8 @@ def batched_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work.copy_target(BATCHED_ORDER_LINES.target)
     loader = work.loader()
     loader.load("order lines", work.source("src_order_lines"), BATCHED_ORDER_LINES)
-    return _audited_batches(loader, BATCHED_ORDER_LINES).select(
-        "batch_no", "source_records_count", "insert_record_count", "update_record_count", "overall_health", "target_rows"
-    )
+    counts = ["source_records_count", "insert_record_count", "update_record_count"]
+    return _audited_batches(loader, BATCHED_ORDER_LINES).select("batch_no", *counts, "overall_health", "target_rows")
 
 
 BATCHED_MERGE_LOAD_SQL = f"""
@@ -107,7 +106,8 @@ batches AS (
            coalesce(sum(copies), 0)::BIGINT AS update_record_count
     FROM ({BATCH_NUMBERS_SQL}) LEFT JOIN stored USING (order_id, line_no) GROUP BY batch_no)
 SELECT *, (insert_record_count + update_record_count) / source_records_count AS overall_health,
-       ((SELECT count(*) FROM raw_order_lines) + sum(insert_record_count) OVER (ORDER BY batch_no))::BIGINT AS target_rows
+       ((SELECT count(*) FROM raw_order_lines)
+        + sum(insert_record_count) OVER (ORDER BY batch_no))::BIGINT AS target_rows
 FROM batches"""
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.crypto import Keys, decrypt
-from millrace.jobs.workspace import SAMPLE_KEYS, STAMPS, Workspace
+from millrace.jobs.workspace import NIGHT_RUN, SAMPLE_KEYS, STAMPS, Workspace
 from millrace.loads.bronze import publish_table
 from millrace.loads.loader import Loader
 from millrace.loads.spec import Increment, LoadSpec
@@ -90,7 +90,8 @@ def first_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_MERGE_LOAD_SQL = """
 WITH mark AS (SELECT ((max(insert_dt) AT TIME ZONE 'UTC')::DATE - 2)::TIMESTAMP AT TIME ZONE 'UTC' AS start
               FROM src_order_lines),
-counts AS (SELECT count(*) AS total, count(*) FILTER (start IS NULL OR insert_dt >= start OR update_dt >= start) AS again
+counts AS (SELECT count(*) AS total,
+                  count(*) FILTER (start IS NULL OR insert_dt >= start OR update_dt >= start) AS again
            FROM src_order_lines, mark)
 SELECT 1 AS run_no, total AS rows_read, total AS inserted, 0 AS updated, total AS target_rows,
        0::BIGINT AS audit_rows FROM counts
@@ -129,7 +130,7 @@ def merge_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work, spec = Workspace(spark, data_dir), ORDER_LINES
     work.copy_target(spec.target)
     loader, target = work.loader(), work.raw.read(spec.target)
-    increment = ORDER_LINE_CHANGES.narrow(work.source("src_order_lines"), target)
+    increment = ORDER_LINE_CHANGES.narrow(work.source("src_order_lines"), target, NIGHT_RUN)
     changes = pin(partition_changes(loader.prepare(increment.read(), spec), target, spec.key, MONTH))
     loader.load("order lines", increment, spec)
     after = work.raw.read(spec.target).groupBy(MONTH).agg(F.count("*").alias("rows_after"))

@@ -22,7 +22,8 @@ def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_HEALTH_REPORT_SQL = """
-WITH loads AS (SELECT DISTINCT *, insert_record_count + update_record_count - source_records_count AS gap FROM load_stats)
+WITH loads AS (SELECT DISTINCT *, insert_record_count + update_record_count - source_records_count AS gap
+               FROM load_stats)
 SELECT table_name, action_type, count(*) AS load_count, count(*) FILTER (source_records_count = 0) AS empty_loads,
        min(data_time) AS first_load, max(data_time) AS last_load,
        sum(if(gap IS NULL, 0, source_records_count))::BIGINT AS source_total,

@@ -66,7 +66,8 @@ WHERE start IS NOT NULL AND (insert_dt >= start OR update_dt >= start) IS NOT TR
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial numbers that occur more than once in an extract and so make its merge ambiguous."""
-    return key_conflicts(ParquetFolder(spark, data_dir).read("serial_extracts"), ["serial_no"], "extract_no", "change_id")
+    extracts = ParquetFolder(spark, data_dir).read("serial_extracts")
+    return key_conflicts(extracts, ["serial_no"], delivery="extract_no", change="change_id")
 
 
 MERGE_KEY_CONFLICTS_SQL = """

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named, only
+from millrace.functions.names import named, only
 from millrace.operators.skew import lookup_join
 from millrace.plans.entities import COMPLETED, RUNNING
 from millrace.plans.flows import BRONZE, GOLD, READY, SILVER, flow_key

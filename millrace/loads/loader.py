@@ -83,7 +83,7 @@ class Loader:
         if not resumed:
             if increment and self.targets.exists(spec.target):
                 spec.require_clear(increment.column)
-                source = increment.narrow(source, self.targets.read(spec.target))
+                source = increment.narrow(source, self.targets.read(spec.target), self.log.load_time)
             steps = self._plan(staging, source, spec, first_step)
             self.log.remember(load_id, f"planned from step {first_step}", [step.to_journal() for step in steps])
         unfinished = [step for step in steps if step.number not in self.log.finished(load_id)]

@@ -119,6 +119,7 @@ class LoadLog:
     def _own_rows(self, table: str) -> list[Row]:
         if not self.store.exists(table):
             return []
+        self.store.settle(table)
         of_this_run = (F.col("load_day") == self.load_time.date()) & (F.col("data_time") == self.load_time)
         return self.store.read(table).where(of_this_run).collect()
 

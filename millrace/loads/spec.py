@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ from millrace.sources.tables import Source
 # A load of this many rows or more is written in this many batches.
 BATCH_FROM_ROWS = 1_000_000
 BATCH_COUNT = 10
+# A target that is loaded at least monthly has rows of this age or less.
+USUAL_AGE = timedelta(days=45)
 
 
 @dataclass(frozen=True)
@@ -80,13 +83,13 @@ class Increment:
     condition: str | None
     lookback_days: int | None = 0
 
-    def narrow(self, source: Source, target: DataFrame) -> Source:
+    def narrow(self, source: Source, target: DataFrame, load_time: datetime) -> Source:
         """The part of the source to read: all of it while the target gives no watermark."""
         if not self.column or not self.condition or self.lookback_days is None:
             if target.isEmpty():
                 return source
             raise SettingError(f"an incremental load needs a column, a condition and a look-back: {self}")
-        start = watermark(target, self.column, self.lookback_days)
+        start = watermark(target, self.column, self.lookback_days, recent=load_time - USUAL_AGE)
         return source if start is None else source.changed_since(self.condition, start)
 
 

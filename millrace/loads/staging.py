@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named, only
+from millrace.functions.names import named, only
 from millrace.loads.log import CREATE, Write
 from millrace.loads.spec import LoadSpec
 from millrace.operators.columns import LOAD_TIME
-from millrace.operators.merge import MergeEffect, apply_merge, has_key, match_keys, merge_effects
+from millrace.operators.merge import MergeEffect, apply_merge, has_key, match_keys, merge_effects, possible_matches
 from millrace.operators.ordering import POSITION, Batch, batch_number, cut_batches
 from millrace.operators.skew import rows_lacking
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
@@ -96,6 +96,8 @@ class Staging:
             return
         rows = step.part_of(store.read(self._rows))
         store.create(spec.target, rows.schema, spec.partition)
+        if maybe_begun:
+            store.settle(spec.target)
         if step.updated:
             self._merge(step, rows, maybe_begun)
         elif maybe_begun:
@@ -115,7 +117,8 @@ class Staging:
         rows, partition = store.read(self._rows), store.partition_column(spec.target)
         batches = [step.batch for step in steps if step.batch]
         carry = [POSITION] if batches else []
-        store.stage(self._matches, match_keys(rows, store.read(spec.target), spec.key, partition, carry))
+        candidates = possible_matches(store.read(spec.target), rows, spec.key, sum(step.rows_read for step in steps))
+        store.stage(self._matches, match_keys(rows, candidates, spec.key, partition, carry))
         effects = merge_effects(rows, store.read(self._matches), partition, batch_number(batches))
         return [
             replace(step, inserted=step.rows_read - effect.matched, updated=effect.updated, effect=effect)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingError
-from millrace.functions.text import after_last, named
+from millrace.functions.names import named
+from millrace.functions.text import after_last
 from millrace.functions.times import in_utc, month_code
 from millrace.tables.schema import require_columns
 

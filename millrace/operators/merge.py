@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from millrace.errors import AmbiguousMergeError
-from millrace.functions.text import named, only, quoted
+from millrace.functions.names import named, only, quoted
 from millrace.operators.skew import latest_per_key, repeat_rows
 from millrace.tables.store import TableStore, in_partitions
 
+# The most source rows whose key hashes, of eight bytes each, are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class MergeEffect:
@@ -43,6 +46,21 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in key))
 
 
+def possible_matches(target: DataFrame, source: DataFrame, key: Sequence[str], source_rows: int) -> DataFrame:
+    """The target without rows that are cheaply known to match none of the ``source_rows``.
+
+    The range of a numeric leading key lets the scan skip row groups. The key hashes of a small
+    source then keep nearly all other rows out of the shuffle.
+    """
+    if isinstance(source.schema[key[0]].dataType, IntegralType | DecimalType):
+        leading = named(key[0])
+        target = target.where(leading.between(*source.agg(F.min(leading), F.max(leading)).first()))
+    if source_rows > MAX_BROADCAST_KEYS:
+        return target
+    key_hash = F.xxhash64(*map(named, key))
+    return target.join(F.broadcast(source.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+
+
 def match_keys(
     source: DataFrame, target: DataFrame, key: Sequence[str], partition: str | None, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -53,7 +71,7 @@ def match_keys(
     repeated very often is reduced before the shuffle.
     """
     home = quoted(partition) if partition else "NULL"
-    stored = only(_in_key_range(target, source, key), key, f"{home} AS _home", "true AS _is_stored")
+    stored = only(target, key, f"{home} AS _home", "true AS _is_stored")
     offered = only(source, [*key, *carry], "false AS _is_stored")
     homes = "flatten(collect_set(array(_home)) FILTER (WHERE _is_stored))" if partition else "array(string(NULL))"
     return (
@@ -176,11 +194,3 @@ def key_conflicts(changes: DataFrame, key: Sequence[str], delivery: str, change:
     # By now a key has one row per delivery, however often it was changed.
     first_delivery = F.min(named(delivery)).over(Window.partitionBy(*keys))
     return per_delivery.withColumn("in_target", first_delivery < named(delivery)).where("row_count > 1")
-
-
-def _in_key_range(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let the scan skip the row groups whose leading numeric keys all lie outside the source's."""
-    if not isinstance(source.schema[key[0]].dataType, IntegralType | DecimalType):
-        return target
-    leading = named(key[0])
-    return target.where(leading.between(*source.agg(F.min(leading), F.max(leading)).first()))

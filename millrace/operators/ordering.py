@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.tables.scratch import pin
 
 POSITION = "_position"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named
+from millrace.functions.names import named
 
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 10_000

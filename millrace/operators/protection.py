@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import SettingError
 from millrace.functions import crypto
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.tables.schema import require_columns
 
 NO_COLUMNS = "NA"

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.functions.times import utc_day
 from millrace.operators.columns import LOAD_TIME, MONTH
 from millrace.operators.skew import lookup_join

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named, only, quoted
+from millrace.functions.names import named, only, quoted
 from millrace.session import shuffle_width
 
 PROBE_FRACTION = 0.05
@@ -47,7 +47,8 @@ def repeat_rows(rows: DataFrame, times: str, at_most: int | None = None) -> Data
     spread over the cluster first.
     """
     wanted = quoted(times)
-    blocks = rows.where(f"{wanted} > 0").selectExpr("*", f"explode(sequence(1, {wanted}, {COPIES_PER_BLOCK})) AS _start")
+    starts = f"explode(sequence(1, {wanted}, {COPIES_PER_BLOCK})) AS _start"
+    blocks = rows.where(f"{wanted} > 0").selectExpr("*", starts)
     if at_most is None or at_most > COPIES_PER_BLOCK:
         blocks = blocks.repartition(shuffle_width(rows.sparkSession))
     copies = f"explode(sequence(_start, least(_start + {COPIES_PER_BLOCK - 1}, {wanted}))) AS _copy"

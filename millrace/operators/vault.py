@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.crypto import token
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.operators.protection import TOKEN_SUFFIX, require_data_classes
 from millrace.operators.skew import lookup_join
 from millrace.tables.scratch import pin

@@ -6,16 +6,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.functions.times import from_micros, utc_day, utc_midnight
 from millrace.tables.schema import require_columns
 
 
-def watermark(target: DataFrame, column: str, lookback_days: int) -> datetime | None:
-    """Midnight UTC, ``lookback_days`` before the column's newest time; None asks for a full read."""
+def watermark(target: DataFrame, column: str, lookback_days: int, recent: datetime | None = None) -> datetime | None:
+    """Midnight UTC, ``lookback_days`` before the column's newest time; None asks for a full read.
+
+    The rows since ``recent`` are searched first, which lets the scan skip a long history.
+    """
     require_columns(target, [column], "to take the watermark from")
-    start = utc_midnight(_watermark_day(F.max(named(column)), F.lit(lookback_days)))
-    return from_micros(target.agg(F.unix_micros(start)).first()[0])
+    start = F.unix_micros(utc_midnight(_watermark_day(F.max(named(column)), F.lit(lookback_days))))
+    if recent and (found := from_micros(target.where(named(column) >= recent).agg(start).first()[0])):
+        return found
+    return from_micros(target.agg(start).first()[0])
 
 
 def watermarks(target: DataFrame, lookbacks: Mapping[str, int]) -> DataFrame:

@@ -45,7 +45,8 @@ def resolve(entities: DataFrame, flows: DataFrame) -> DataFrame:
         "is_active",
     )
     counted = running(resolved, ["data_flow_fk"], ["job_id"], "load_position", F.sum)
-    return counted.withColumn("load_position", F.when(is_active(), F.col("load_position").cast("int"))).drop("is_active")
+    position = F.when(is_active(), F.col("load_position").cast("int"))
+    return counted.withColumn("load_position", position).drop("is_active")
 
 
 def lineage(entities: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def lineage(entities: DataFrame) -> DataFrame:
         F.col("target_table_name").alias("node"),
         F.coalesce("source_table_name", F.col("volume_details")["working_dir"]).alias("parent"),
     ).dropna()
-    origins = links.select(F.col("parent").alias("node")).distinct().join(links.select("node").distinct(), "node", "left_anti")
+    inputs = links.select(F.col("parent").alias("node")).distinct()
+    origins = inputs.join(links.select("node").distinct(), "node", "left_anti")
     return (
         graph.distances_from(origins, links)
         .where("distance > 0")

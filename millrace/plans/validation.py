@@ -17,9 +17,8 @@ def problems(flows: DataFrame, entities: DataFrame) -> DataFrame:
     active = entities.where(is_active())
     shared = active.groupBy("target_table_name").agg(F.count("*").alias("writers")).where("writers > 1")
     split, mode = F.col("split_load_configurations"), F.col("cdc_logic")
-    sound_split = F.col("split_load").eqNullSafe("N") | (
-        is_yes(F.col("split_load")) & split["splitColumn"].isNotNull() & is_one_of(split["recurrence"], *MONTHS_PER_CHUNK)
-    )
+    can_split = split["splitColumn"].isNotNull() & is_one_of(split["recurrence"], *MONTHS_PER_CHUNK)
+    sound_split = F.col("split_load").eqNullSafe("N") | (is_yes(F.col("split_load")) & can_split)
     sound_lookback = matches_whole(F.col("cdc_configuration")["Delta"], "[0-9]+")
     of_database_loads = {
         "bad_size": ~is_one_of(table_size(), "small", "huge"),
@@ -53,9 +52,8 @@ def encryption_verdicts(entities: DataFrame) -> DataFrame:
     setting, no_names = F.col("setting"), F.array().cast("array<string>")
     lacking = F.array_except(F.split(setting, ","), F.coalesce(F.split("table_schema", ","), no_names))
     unknown = F.when(setting != NO_COLUMNS, F.sort_array(lacking)).otherwise(no_names)
-    verdict = (
-        F.when(setting == NO_COLUMNS, "none").when(setting.isNull() | (F.size(unknown) > 0), "refuse").otherwise("encrypt")
-    )
+    unusable = setting.isNull() | (F.size(unknown) > 0)
+    verdict = F.when(setting == NO_COLUMNS, "none").when(unusable, "refuse").otherwise("encrypt")
     return entities.select("job_id", "table_schema", F.inline(F.array_compact(F.array(*settings)))).select(
         "job_id", "setting_name", verdict.alias("verdict"), unknown.alias("unknown_columns")
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType, TimestampType
 
-from millrace.functions.text import matches_whole, named
+from millrace.functions.names import named
+from millrace.functions.text import matches_whole
 
 FIELD_SEPARATOR = "\x1c"
 LINE = "line_text"

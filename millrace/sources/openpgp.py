@@ -101,7 +101,8 @@ def _open(message: bytes, keys: Sequence[RsaKey]) -> tuple[bytes | None, bytes |
     try:
         packets = list(_packets(message))
         wrapped = [body for tag, body in packets if tag == SESSION_KEY and body[9] in RSA]
-        tries = (_session_key(body, key) for body in wrapped for key in keys if body[1:9] in (key.key_id, ANY_RECIPIENT))
+        ours = [(body, key) for body in wrapped for key in keys if body[1:9] in (key.key_id, ANY_RECIPIENT)]
+        tries = (_session_key(body, key) for body, key in ours)
         return next(filter(None, tries), None), dict(packets)[PROTECTED_DATA][1:]
     except MALFORMED:
         return None, None

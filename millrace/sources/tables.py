@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import MissingTableError, SettingError
-from millrace.functions.text import named
+from millrace.functions.names import named
 from millrace.functions.times import from_micros
 from millrace.tables.files import HadoopPath
 from millrace.tables.schema import require_columns

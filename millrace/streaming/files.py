@@ -180,7 +180,7 @@ def _name_glob(pattern: str, suffix: str) -> str:
     """Names that contain the pattern and end in the suffix, also where the two overlap."""
     if pattern in suffix:
         return f"*{escape_glob(suffix)}"
-    overlapping = [pattern + suffix[length:] for length in range(1, len(suffix) + 1) if pattern.endswith(suffix[:length])]
+    overlapping = [pattern + suffix[cut:] for cut in range(1, len(suffix) + 1) if pattern.endswith(suffix[:cut])]
     endings = [f"{escape_glob(pattern)}*{escape_glob(suffix)}", *map(escape_glob, overlapping)]
     return f"*{{{','.join(endings)}}}"
 

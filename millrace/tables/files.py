@@ -14,6 +14,10 @@ class HadoopPath:
         """Whether there is a file or folder."""
         return self._system.exists(self._path)
 
+    def child_names(self) -> set[str]:
+        """The names of what lies directly in the folder."""
+        return {status.getPath().getName() for status in self._system.listStatus(self._path)}
+
     def qualified(self) -> str:
         """The whole path with its scheme and host."""
         return self._system.makeQualified(self._path).toString()

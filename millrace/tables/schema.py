@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaMismatchError, SettingError
-from millrace.functions.text import only
+from millrace.functions.names import only
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.errors import MissingTableError
-from millrace.functions.text import named, quoted
+from millrace.errors import DamagedTableError, MissingTableError
+from millrace.functions.names import named, quoted
 from millrace.session import preferring
+from millrace.tables.files import HadoopPath
 from millrace.tables.schema import conform
 
 DRAFT_SUFFIX = "__draft"
@@ -77,8 +78,7 @@ class TableStore:
 
     def partition_column(self, name: str) -> str | None:
         """The column by which the table is partitioned, if it is."""
-        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
-        return next(iter(json.loads(description).get("partition_columns", [])), None)
+        return next(iter(self._description(name).get("partition_columns", [])), None)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless it exists."""
@@ -134,7 +134,8 @@ class TableStore:
         with preferring(rows.sparkSession, {} if clustered else _SPREAD_SMALL_WRITES):
             statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=rows)
-        for value in set(outdated) - set(written.get["filled"]) if outdated else ():
+        emptied = set(outdated) - set(written.get["filled"]) if outdated else set()
+        for value in emptied:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({quoted(column)} = ?)", args=[value])
         self.refresh(name)
 
@@ -147,6 +148,23 @@ class TableStore:
         elif holders := {value for (value,) in rows.where(condition).select(named(column)).distinct().collect()}:
             self.replace_partitions(name, kept.where(in_partitions(column, holders)), holders, clustered=True)
 
+    def settle(self, name: str) -> None:
+        """Make visible whatever the write of a killed application left in a table.
+
+        Otherwise the next write would bring it to light, as a second copy: it commits the finished
+        tasks of the dead job along with its own, and registers partition folders that already hold files.
+        """
+        self.read(name).limit(0).write.insertInto(self.qualified(name))
+        if self.partition_column(name):
+            known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
+            location = self._description(name)["location"]
+            stored = {child for child in HadoopPath(self.spark, location).child_names() if "=" in child}
+            if lost := sorted(known - stored):
+                raise DamagedTableError(f"{lost} were being replaced; move them back from {location}/.spark-staging-*")
+            if stored != known:
+                self.spark.sql(f"REPAIR TABLE {self.qualified(name)}")
+        self.refresh(name)
+
     def truncate(self, name: str) -> None:
         """Remove all rows, keeping the table's columns."""
         self.spark.sql(f"TRUNCATE TABLE {self.qualified(name)}")
@@ -163,6 +181,10 @@ class TableStore:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def _description(self, name: str) -> dict:
+        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
+        return json.loads(description)
+
     def _laid_out(self, name: str, rows: DataFrame, rebalance_by: str | None) -> DataFrame:
         rows = conform(rows, self.read(name).schema)
         return rows.hint("rebalance", rebalance_by) if rebalance_by else rows

@@ -29,7 +29,12 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         local_cores=4,
-        settings={"spark.checkpoint.dir": str(folder / "shared"), "spark.sql.warehouse.dir": str(folder / "warehouse")},
+        settings={
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4,2]",
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

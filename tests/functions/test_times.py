@@ -21,7 +21,8 @@ def test_month_codes_follow_utc(frame):
 
 def test_month_steps_clamp_the_day_and_keep_the_time(frame):
     start = F.lit(utc("2024-01-31 02:30:00.5"))
-    expected = [(1, utc("2024-02-29 02:30:00.5")), (2, utc("2024-03-31 02:30:00.5")), (13, utc("2025-02-28 02:30:00.5"))]
+    days = {1: "2024-02-29", 2: "2024-03-31", 13: "2025-02-28"}
+    expected = [(months, utc(f"{day} 02:30:00.5")) for months, day in days.items()]
     rows = frame(expected, "months int, time timestamp")
     assert bag(rows.select("months", times.plus_months(start, F.col("months")))) == bag(expected)
 

@@ -8,11 +8,9 @@ from millrace.jobs import all_jobs
 from tests.support import assert_same_as_sql
 
 JOBS = all_jobs()
-STATEMENTS = {
-    name: sql for name, job in JOBS.items() if (sql := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
-}
+STATEMENTS = {name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
 def test_a_job_agrees_with_its_sql(spark, data_dir, name):
     assert_same_as_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)

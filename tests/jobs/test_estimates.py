@@ -7,7 +7,8 @@ from tests.support import sql_over
 
 
 def test_approx_batch_boundaries(spark, data_dir):
-    times = [time for (time,) in sql_over(data_dir).sql("SELECT epoch_us(insert_dt) FROM src_order_lines").fetchall() if time]
+    dated = sql_over(data_dir).sql("SELECT epoch_us(insert_dt) FROM src_order_lines WHERE insert_dt IS NOT NULL")
+    times = [time for (time,) in dated.fetchall()]
     cuts = probes.approx_batch_boundaries(spark, data_dir).selectExpr("cut_no", "unix_micros(boundary)", "dated_rows")
     assert [cut.cut_no for cut in cuts.collect()] == list(range(1, 10))
     for number, boundary, total in cuts.collect():
@@ -29,7 +30,7 @@ def test_approx_token_cardinality(spark, data_dir):
 
 def test_config_inventory(spark, data_dir):
     tables, inventory = sql_over(data_dir), control.config_inventory(spark, data_dir).collect()
-    assert len(inventory) == len(tables.sql("FROM load_control").columns) + len(tables.sql("FROM load_entities").columns)
+    assert len(inventory) == sum(len(tables.view(name).columns) for name in ("load_control", "load_entities"))
     for row in inventory:
         exact = tables.sql(f"SELECT count({row.column_name}), count(*) FROM {row.table_name}").fetchall()
         assert [(row.filled_rows, row.table_rows)] == exact

@@ -52,7 +52,7 @@ def test_health_is_a_ratio_only_for_merges():
     assert [write.health for write in writes] == [1.5, 0, 1]
 
 
-def test_a_merge_that_creates_its_target_reads_everything_and_is_not_audited(store, new_loader, source, loaded, audited):
+def test_a_first_merge_reads_everything_and_is_not_audited(store, new_loader, source, loaded, audited):
     new_loader().load("a", source(NEW), MERGING, Increment("insert_dt", "insert_dt >= {}"))
     assert bag(loaded()) == bag(NEW)
     assert store.partition_column("t") == MONTH
@@ -65,7 +65,9 @@ def test_an_increment_starts_at_midnight_before_the_newest_row(target, new_loade
     assert bag(loaded()) == bag([*OLD, rows[0]])
 
 
-@pytest.mark.parametrize("size, steps", [(4, [("Overwrite", 4)]), (5, [("Overwrite", 2), ("append", 2), ("append", 1)])])
+@pytest.mark.parametrize(
+    "size, steps", [(4, [("Overwrite", 4)]), (5, [("Overwrite", 2), ("append", 2), ("append", 1)])]
+)
 def test_batches_start_at_the_threshold(target, store, new_loader, source, loaded, audited, size, steps):
     rows = [(n, "new", JAN if n else None) for n in range(size)]
     spec = replace(MERGING, mode="overwrite", batch_order=("insert_dt",), batch_from_rows=5, batch_count=3)

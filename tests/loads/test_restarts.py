@@ -1,16 +1,22 @@
 """A load that is stopped at any of its writes and started again ends as an unbroken one does."""
 
+import shutil
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from millrace.jobs.drills import Stopped, StoppingStore
+from millrace.loads.backfill import backfill
 from millrace.loads.log import AUDIT_TABLE, JOURNAL_TABLE
-from millrace.loads.spec import Increment, LoadSpec
+from millrace.loads.spec import Increment, LoadSpec, Split
 from millrace.operators.columns import MONTH, stamp
+from millrace.sources.tables import FrameSource
+from millrace.tables.scratch import new_folder
 from millrace.tables.store import TableStore
 from tests.support import bag, table_names, utc
 
@@ -34,6 +40,31 @@ class HalfReplacingStore(TableStore):
         raise Stopped
 
 
+@dataclass
+class KilledStore(TableStore):
+    """Leaves an append's files in ``folder`` without telling the catalog, as a killed application does."""
+
+    table: str
+    folder: Path
+
+    def append(self, name, rows, **options):
+        if name != self.table:
+            return super().append(name, rows, **options)
+        written = Path(new_folder(self.spark, "killed"))
+        rows.write.partitionBy(self.partition_column(name)).parquet(str(written))
+        shutil.copytree(written, self.folder, dirs_exist_ok=True)
+        raise Stopped
+
+
+@pytest.fixture(params=["_temporary/0/task_202406302045_0001_m_000000", ""], ids=["before commit", "after commit"])
+def killed(request, lake):
+    def store_of(layer, table):
+        folder = Path(lake.folder.removeprefix("file:"), layer, table, request.param)
+        return KilledStore(lake.spark, getattr(lake, layer).database, table, folder)
+
+    return store_of
+
+
 @pytest.fixture
 def target(store, source):
     store.stage("t", stamp(source(OLD).read(), FEB, "insert_dt"), MONTH)
@@ -111,3 +142,36 @@ def test_what_a_stopped_load_leaves_holds_no_clear_value(lake, new_loader, sourc
     stored = [layer.read(table).collect() for layer in (lake.raw, lake.control) for table in table_names(layer)]
     assert len(table_names(lake.raw)) == 2
     assert "private" not in str(stored)
+
+
+@pytest.mark.parametrize("as_backfill", [False, True])
+def test_the_files_of_a_killed_append_are_not_written_again(killed, new_loader, source, loaded, as_backfill):
+    def load(loader):
+        if as_backfill:
+            backfill(loader, "a", source(NEW), APPENDING, Split("insert_dt", "monthly"))
+        else:
+            loader.load("a", source(NEW), APPENDING)
+
+    with pytest.raises(Stopped):
+        load(new_loader(targets=killed("raw", "t")))
+    load(new_loader())
+    assert bag(loaded()) == bag(NEW)
+
+
+def test_the_file_of_a_killed_audit_row_is_not_written_again(killed, new_loader, source, audited):
+    with pytest.raises(Stopped):
+        new_loader(control=killed("control", AUDIT_TABLE)).load("a", source(NEW), APPENDING)
+    new_loader().load("a", source(NEW), APPENDING)
+    assert audited() == [(1, "append", 5, 5, 0)]
+
+
+def test_a_task_that_is_lost_halfway_doubles_no_row_and_no_count(new_loader, source, loaded, audited):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    rows = source(NEW).read()
+    new_loader().load("a", FrameSource(rows.mapInArrow(fail_once, rows.schema)), APPENDING)
+    assert bag(loaded()) == bag(NEW)
+    assert audited() == [(1, "append", 5, 5, 0)]

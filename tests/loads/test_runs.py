@@ -26,6 +26,11 @@ INCREMENTAL = {
     "cdc_logic": "append",
     "cdc_configuration": {"ColumnName": "insert_dt", "cdcCondition": "insert_dt >= {}", "Delta": "0"},
 }
+YEARLY_BACKFILL = {
+    "table_properties": {"tablesize": "huge"},
+    "split_load": "Y",
+    "split_load_configurations": {"splitColumn": "insert_dt", "recurrence": "yearly"},
+}
 
 
 @pytest.fixture
@@ -59,7 +64,6 @@ def flow_statuses(config):
 
 
 def test_a_raw_run_loads_blocks_and_fails_entities_one_by_one(lake, configure, open_source):
-    yearly = {"splitColumn": "insert_dt", "recurrence": "yearly"}
     cases = [
         (entity(1, native_encryption_flag="Y", native_encryption_columns="note"), "loaded", 3, 3),
         (entity(2, source_table_name="erp.absent"), "failed", None, None),
@@ -69,9 +73,10 @@ def test_a_raw_run_loads_blocks_and_fails_entities_one_by_one(lake, configure, o
         (entity(6, source_table_name="erp.broken", target_table_name="lake.raw.t4"), "failed", None, None),
         (entity(7, native_encryption_flag="Y"), "failed", None, None),
         (entity(8, table_properties={"tablesize": "medium"}), "failed", None, None),
-        (entity(9, table_properties={"tablesize": "huge"}, split_load="Y", split_load_configurations=yearly), "loaded", 2, 2),
+        (entity(9, **YEARLY_BACKFILL), "loaded", 2, 2),
     ]
-    config = configure(RAW_FLOWS, [*(case[0] for case in cases), entity(10, is_active="N"), entity(11, data_flow_fk=None)])
+    without_turn = [entity(10, is_active="N"), entity(11, data_flow_fk=None)]
+    config = configure(RAW_FLOWS, [case[0] for case in cases] + without_turn)
 
     outcomes = run_raw_layer(config, lake.raw, open_source, LOAD_TIME, KEYS)
 
@@ -129,7 +134,8 @@ def test_independent_entities_load_side_by_side_and_others_wait(frame):
 def test_a_bronze_run_copies_tables_and_loads_each_file_once(lake, configure, source, tmp_path):
     def files(job_id, encrypted_col, **volume):
         volume = {"working_dir": "/in", "file_pattern": "A", "file_format": "csv", **volume}
-        return entity(job_id, data_flow_fk="G-F-2", table_schema="id,note", volume_details=volume, encrypted_col=encrypted_col)
+        settings = {"table_schema": "id,note", "volume_details": volume, "encrypted_col": encrypted_col}
+        return entity(job_id, data_flow_fk="G-F-2", **settings)
 
     def run():
         options = {"data_group": "G", "landing_root": str(tmp_path)}

@@ -19,7 +19,10 @@ def test_health_counts_repeats_once_and_totals_only_complete_rows(frame):
     unbalanced = ("t", ago(days=2), "Merge", 10, 4, 8)
     rows = [unbalanced, unbalanced, ("t", None, "Merge", 0, 0, 0), ("t", ago(days=1), "Merge", 99, None, 1)]
     assert bag(audit.health(frame([*rows, ("u", None, "append", None, 1, 1)], AUDIT))) == bag(
-        [("t", "Merge", 3, 1, ago(days=2), ago(days=1), 10, 4, 8, 1, 1.2), ("u", "append", 1, 0, None, None, 0, 0, 0, 0, 1)]
+        [
+            ("t", "Merge", 3, 1, ago(days=2), ago(days=1), 10, 4, 8, 1, 1.2),
+            ("u", "append", 1, 0, None, None, 0, 0, 0, 0, 1),
+        ]
     )
 
 

@@ -33,8 +33,9 @@ def test_stamps_follow_the_source_columns(frame, far_time_zone):
 
 def test_a_watermark_is_a_utc_midnight_or_absent(frame, far_time_zone):
     target = frame([(utc("2024-03-07 01:00"), None), (None, None)], "added timestamp, changed timestamp")
-    assert watermark(target, "added", 2) == utc("2024-03-05")
-    assert watermark(target, "changed", 2) is None
+    for recent in (None, utc("2024-03-01"), utc("2024-04-01")):
+        assert watermark(target, "added", 2, recent) == utc("2024-03-05")
+        assert watermark(target, "changed", 2, recent) is None
     assert bag(watermarks(target, {"added": 2, "changed": 0})) == bag(
         [("added", 2, utc("2024-03-07 01:00"), utc("2024-03-05"), "05-MAR-24"), ("changed", 0, None, None, None)]
     )

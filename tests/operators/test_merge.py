@@ -68,12 +68,16 @@ def test_rival_updates_are_refused_but_rival_inserts_are_not(store, frame):
     assert (effect.matched, effect.updated) == (0, 0)
 
 
-def test_matching_reads_only_keys_in_the_range_of_the_source(store, frame):
+@pytest.mark.parametrize("source_rows", [merge.MAX_BROADCAST_KEYS, merge.MAX_BROADCAST_KEYS + 1])
+def test_matching_reads_only_keys_and_broadcasts_only_a_small_source(store, frame, source_rows):
     store.stage("t", frame(TARGET, COLUMNS), "month")
-    plan = plan_of(merge.match_keys(frame(SOURCE, COLUMNS), store.read("t"), KEY, "month"))
+    source, target = frame(SOURCE, COLUMNS), store.read("t")
+    matches = merge.match_keys(source, merge.possible_matches(target, source, KEY, source_rows), KEY, "month")
+    plan = plan_of(matches)
     assert "ReadSchema: struct<a:int,b:string>" in plan
     assert "GreaterThanOrEqual(a,1), LessThanOrEqual(a,2)" in plan
-    assert "Join" not in plan
+    assert ("Join" in plan) == (source_rows <= merge.MAX_BROADCAST_KEYS)
+    assert bag(matches.drop("_homes")) == bag([(1, "x", 1, 3), (2, "x", 1, 1)])
 
 
 def test_partition_changes_add_up_to_the_merged_table(frame):
@@ -99,5 +103,6 @@ def test_one_row_per_key_keeps_every_row_without_a_key(frame):
 
 def test_key_conflicts_tell_repeats_from_rivals(frame):
     rows = [(1, "s", 1), (1, "s", 1), (2, "s", 2), (2, "s", 3), (2, "S", 4), (2, None, 5), (2, None, 6)]
-    conflicts = merge.key_conflicts(frame(rows, "delivery int, serial string, change int"), ["serial"], "delivery", "change")
+    changes = frame(rows, "delivery int, serial string, change int")
+    conflicts = merge.key_conflicts(changes, ["serial"], "delivery", "change")
     assert bag(conflicts) == bag([(1, "s", 2, 1, 1, False), (2, "s", 2, 2, 3, True)])

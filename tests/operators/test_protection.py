@@ -16,7 +16,8 @@ VALUES = ["ann@example.org", "ann@example.org", "Ann@example.org", " ann@example
 
 @pytest.fixture
 def rows(frame):
-    return frame([(n, value, Decimal(n) / 2) for n, value in enumerate(VALUES)], "id int, email string, fee decimal(14,2)")
+    values = [(n, value, Decimal(n) / 2) for n, value in enumerate(VALUES)]
+    return frame(values, "id int, email string, fee decimal(14,2)")
 
 
 def token_by_hand(value, data_class):
@@ -37,7 +38,7 @@ def test_token_columns_exist_without_rows_and_can_replace_the_clear_ones(rows):
 
 def test_ciphertext_decrypts_to_the_text_of_any_type(rows):
     encrypted = encrypt_columns(rows, ["fee", "email"], KEYS.column)
-    restored = encrypted.select("id", *[decrypt(F.col(column), KEYS.column).alias(column) for column in ("email", "fee")])
+    restored = encrypted.withColumns({column: decrypt(F.col(column), KEYS.column) for column in ("email", "fee")})
     assert encrypted.columns == rows.columns
     assert bag(restored) == bag((n, value, f"{n / 2:.2f}") for n, value in enumerate(VALUES))
 

@@ -14,7 +14,8 @@ def test_each_key_gets_the_first_finding_that_applies(frame):
 
 
 def test_only_wrong_rows_before_the_watermark_are_missed(frame):
-    target = frame([(1, "old", MAY, None), (2, "old", MAY, None), (3, "same", MAY, None), (4, "x", JUNE, None)], COLUMNS)
+    stored = [(1, "old", MAY, None), (2, "old", MAY, None), (3, "same", MAY, None), (4, "x", JUNE, None)]
+    target = frame(stored, COLUMNS)
     source = [
         (1, "new", MAY, None),
         (2, "new", MAY, utc("2024-06-08")),

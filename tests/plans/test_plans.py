@@ -18,7 +18,8 @@ def test_only_the_exact_hour_and_layer_are_due(spark):
 
 
 def test_a_run_and_its_retry_share_a_clock():
-    assert {start_of_schedule_hour(utc(f"2024-06-30 {time}")) for time in ("20:30", "21:29:59")} == {utc("2024-06-30 20:30")}
+    for time in ("20:30", "21:29:59"):
+        assert start_of_schedule_hour(utc(f"2024-06-30 {time}")) == utc("2024-06-30 20:30")
 
 
 def test_lookup_values_are_matched_and_never_parsed(spark):
@@ -100,7 +101,12 @@ def test_validation_finds_each_kind_of_problem(spark):
 
 
 def test_encryption_lists_must_name_source_columns_exactly(spark):
-    verdicts = {"NA": ("none", []), "b,a": ("encrypt", []), "a, b,A,,A": ("refuse", ["", " b", "A"]), None: ("refuse", [])}
+    verdicts = {
+        "NA": ("none", []),
+        "b,a": ("encrypt", []),
+        "a, b,A,,A": ("refuse", ["", " b", "A"]),
+        None: ("refuse", []),
+    }
     rows = [
         entity(job_id, table_schema="a,b", native_encryption_flag="Y", native_encryption_columns=setting)
         for job_id, setting in enumerate(verdicts)

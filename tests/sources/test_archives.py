@@ -41,7 +41,7 @@ def test_no_damaged_byte_fails_the_job(frame):
 
 def test_only_authentic_files_are_decrypted(spark, frame):
     (sealed,) = spark.range(1).select(F.aes_encrypt(F.lit(SOUND), F.lit(KEYS.file))).first()
-    files = {"a.zip.aes": sealed, "altered.zip.aes": flipped(sealed, 20), "short.zip.aes": sealed[:5], "plain.zip": SOUND}
+    files = {"a.zip.aes": sealed, "bad.zip.aes": flipped(sealed, 20), "short.zip.aes": sealed[:5], "plain.zip": SOUND}
     opened = archives.aes_zip(KEYS.file).decrypt(frame(files.items(), FILES))
     assert bag(opened) == bag(zip(files, [SOUND, None, None, SOUND]))
 

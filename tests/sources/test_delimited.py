@@ -23,12 +23,12 @@ def test_missing_fields_are_null_and_extra_ones_dropped(frame):
 
 def test_every_line_is_either_typed_or_rejected(frame, far_time_zone):
     # These lines are deliberately broken for the test.
-    bad_times = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-1-01 00:00:00", "2024-01-01", "2024-01-01T00:00:00"]
+    times = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-1-01 00:00:00", "2024-01-01", "2024-01-01T00:00:00"]
     broken = {
         "field_count": [" ", claim("x") + "\x1c"],
         "claim_id": [claim(text, amount="x") for text in ("", "-1", " 1", "1.0", "9" * 19)],
         "amount": [claim(amount=text) for text in ("1.234", "1.", ".5", "+1", "1e3", "1,5", "9" * 13)],
-        "opened_at": [claim(opened_at=text) for text in bad_times],
+        "opened_at": [claim(opened_at=text) for text in times],
     }
     rejected = [(line, reason) for reason, lines in broken.items() for line in lines]
     sound = [claim("007", "-999999999999.5", "2024-03-10 02:30:00"), claim()]

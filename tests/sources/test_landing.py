@@ -13,7 +13,7 @@ def test_files_are_selected_as_by_testing_every_pair(spark, frame):
     names = ["AAA1.dat", "A.DAT", "a_*é.zip", "ab1.zip", "A.zip.aes", "A.dat.tmp", ".dat"]
     paths = [f"{folder}/{name}" for folder in ("/in", "/in/A") for name in names]
     entities = [
-        entity(n, volume_details={"working_dir": folder, "file_pattern": pattern, "is_encrypted": aes, "is_zipped": zips})
+        entity(n, volume_details=dict(working_dir=folder, file_pattern=pattern, is_encrypted=aes, is_zipped=zips))
         for n, (folder, pattern, (aes, zips)) in enumerate(rules)
     ]
     expected = [

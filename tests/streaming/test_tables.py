@@ -38,17 +38,21 @@ def test_daily_totals_count_late_rows_and_no_row_twice(sink, grown, stop_before_
     load([january, (utc("2024-06-01"), "append", 0, 0, 0), (None, "Merge", 9, 9, 9)])
     stop_before_commit(lambda: load([january]))
     load([january])
-    assert bag(sink.read()) == bag([(date(2024, 1, 1), "Merge", 3, 0, 15, 9, 0), (date(2024, 6, 1), "append", 1, 1, 0, 0, 0)])
+    assert bag(sink.read()) == bag(
+        [(date(2024, 1, 1), "Merge", 3, 0, 15, 9, 0), (date(2024, 6, 1), "append", 1, 1, 0, 0, 0)]
+    )
 
 
 def test_a_protected_copy_keeps_every_row_once(sink, grown, frame, stop_before_commit):
+    tokens = [("T", "email", "a"), ("P", "phone", "b")]
+
     def load(rows):
         load_protected(
             grown(rows, "email string, account string, at timestamp"),
             sink,
             month_from="at",
             tokenize={"email": "email"},
-            vault=frame([("T", "email", "a"), ("P", "phone", "b")], "token_value string, data_class string, clear_value string"),
+            vault=frame(tokens, "token_value string, data_class string, clear_value string"),
             encrypt=["account"],
             column_key=KEYS.column,
         )

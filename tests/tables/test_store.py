@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.errors import MissingTableError, SchemaMismatchError
+from millrace.errors import DamagedTableError, MissingTableError, SchemaMismatchError
 from millrace.session import preferring
 from millrace.tables.store import RETIRED_SUFFIX, in_partitions
 from tests.support import bag, plan_of, table_names
@@ -81,6 +81,16 @@ def test_replacing_partitions_drops_the_emptied_and_leaves_the_rest(store, frame
     assert untouched and set(untouched) <= set(store.read("t").inputFiles())
 
 
+def test_a_month_that_a_killed_write_took_away_is_reported(store, frame):
+    store.stage("t", frame(ROWS, COLUMNS), "month")
+    store.settle("t")
+    assert bag(store.read("t")) == bag(ROWS)
+    table = Path(store.read("t").inputFiles()[0].removeprefix("file://")).parents[1]
+    (table / "month=02").rename(table / ".spark-staging-1")
+    with pytest.raises(DamagedTableError, match="month=02"):
+        store.settle("t")
+
+
 def test_a_partition_filter_prunes_the_scan(store, frame):
     store.stage("t", frame(ROWS, COLUMNS), "month")
     chosen = store.read("t").where(in_partitions("month", {"02", None}))
@@ -89,7 +99,7 @@ def test_a_partition_filter_prunes_the_scan(store, frame):
 
 
 def test_an_overfull_partition_is_written_by_several_tasks(store, spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "sha2(string(id), 256) AS note", "if(id < 9, 'few', 'many') AS month")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("sha2(string(id), 256) note", "if(id < 9, 'few', 'many') month")
     with preferring(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         store.stage("t", rows, "month")
     folders = [Path(path).parent.name for path in store.read("t").inputFiles()]
