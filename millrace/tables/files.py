@@ -18,6 +18,11 @@ class HadoopPath:
         """The names of what lies directly in the folder."""
         return {status.getPath().getName() for status in self._system.listStatus(self._path)}
 
+    def rename_child(self, old: str, new: str) -> None:
+        """Give something in the folder another name."""
+        if not self._system.rename(self._path.suffix(f"/{old}"), self._path.suffix(f"/{new}")):
+            raise OSError(f"cannot rename {old} to {new} in {self.qualified()}")
+
     def qualified(self) -> str:
         """The whole path with its scheme and host."""
         return self._system.makeQualified(self._path).toString()

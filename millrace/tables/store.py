@@ -51,7 +51,9 @@ class TableStore:
     def at(cls, spark: SparkSession, database: str, location: str) -> "TableStore":
         """The store for ``database``, which is created at ``location`` unless it exists."""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", args=[location])
-        return cls(spark, database)
+        store = cls(spark, database)
+        store._undo_cut_renames(HadoopPath(spark, location))
+        return store
 
     def qualified(self, name: str) -> str:
         """The table's name as Spark SQL spells it."""
@@ -189,6 +191,14 @@ class TableStore:
         rows = conform(rows, self.read(name).schema)
         return rows.hint("rebalance", rebalance_by) if rebalance_by else rows
 
+    def _undo_cut_renames(self, location: HadoopPath) -> None:
+        """A metastore moves a folder before it records the table's new name, and may die in between."""
+        if folders := location.exists() and location.child_names():
+            tables = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()}
+            for table in tables - folders:
+                for new_name in {table + RETIRED_SUFFIX, table.rpartition("__")[0]} & (folders - tables):
+                    location.rename_child(new_name, table)
+
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
         if self.partition_column(new):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import DamagedTableError, MissingTableError, SchemaMismatchError
 from millrace.session import preferring
-from millrace.tables.store import RETIRED_SUFFIX, in_partitions
+from millrace.tables.store import DRAFT_SUFFIX, RETIRED_SUFFIX, TableStore, in_partitions
 from tests.support import bag, plan_of, table_names
 
 COLUMNS = "id int, note string, month string"
@@ -59,6 +59,14 @@ def test_a_swap_that_stopped_halfway_is_undone(filled, spark):
     assert bag(filled.read("t")) == bag(ROWS)
 
 
+@pytest.mark.parametrize("table, new_name", [("t", "t" + RETIRED_SUFFIX), ("t" + DRAFT_SUFFIX, "t")])
+def test_a_rename_that_only_moved_the_folder_is_undone(spark, store, frame, table, new_name):
+    store.stage(table, frame(ROWS, COLUMNS))
+    folder = Path(store.read(table).inputFiles()[0].removeprefix("file://")).parent
+    folder.rename(folder.with_name(new_name))
+    assert bag(TableStore.at(spark, store.database, str(folder.parent)).read(table)) == bag(ROWS)
+
+
 def test_delete_keeps_rows_whose_condition_is_null(filled):
     filled.delete_where("t", F.col("note") == "a")
     assert bag(filled.read("t")) == bag(ROWS[2:])
