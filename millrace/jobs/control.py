@@ -32,7 +32,11 @@ def read_configuration(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def due_flows(spark: SparkSession, data_dir: str, clock: datetime = MORNING_RUN) -> DataFrame:
-    """The raw flows that are due at a clock time, with their flow key and connection settings."""
+    """The raw flows that are due at a clock time, with their flow key and connection settings.
+
+    The hour must be written exactly, so a flow with '06' or '6:00' never runs. Inactive flows are
+    listed too, because a run does not skip them.
+    """
     connection = F.col("source_connection_details")
     return due(ParquetFolder(spark, data_dir).read(FLOWS_TABLE), clock).select(
         *FLOW_IDS,
@@ -55,7 +59,10 @@ FROM flows WHERE is_due"""
 
 
 def control_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five lookups of flows by optional ids, among active flows or all, answered by one scan."""
+    """Five lookups of flows by optional ids, among active flows or all, answered by one scan.
+
+    Each row is a flow with the name of a lookup that finds it.
+    """
     lookups = {
         "active": matching(active_only=True),
         "active_group": matching("CORE", active_only=True),
@@ -81,7 +88,11 @@ UNION ALL SELECT 'one_flow', * FROM f
 
 
 def config_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the two configuration tables, with its type and how many rows fill it."""
+    """Every column of the two configuration tables, with its type and how many rows fill it.
+
+    The tables are kept by hand; this shows at a glance which settings are in use and which are often
+    left out.
+    """
     flows, entities = (
         column_fill(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in zip((FLOWS_TABLE, ENTITIES_TABLE), read_configuration(spark, data_dir))
@@ -90,7 +101,11 @@ def config_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity with its flow, its place in the flow's load order, its table names and its key."""
+    """Every entity with its flow, its place in the flow's load order, its table names and its key.
+
+    Only active entities have a place. Entities that name no flow are left out;
+    ``entity_config_validation`` reports them.
+    """
     flows, entities = read_configuration(spark, data_dir)
     return resolve(entities, flows)
 
@@ -108,7 +123,11 @@ FROM load_entities e JOIN flows ON data_flow_fk = flow_key"""
 
 
 def raw_run_plan(spark: SparkSession, data_dir: str, clock: datetime = MORNING_RUN) -> DataFrame:
-    """For each active entity of a due flow: read route, write mode, protection and dependency state."""
+    """For each active entity of a due flow: read route, write mode, protection and dependency state.
+
+    A dry run: nothing is loaded, and dependencies are judged by the stored statuses. ``raw_run_gating``
+    also follows the statuses as the run would change them.
+    """
     return runs.raw_plan(*read_configuration(spark, data_dir), clock)
 
 
@@ -130,7 +149,10 @@ WHERE is_due AND e.is_active = 'Y'"""
 
 
 def bronze_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each entity of a ready bronze flow: whether it copies a table or streams files, and how."""
+    """For each entity of a ready bronze flow: whether it copies a table or streams files, and how.
+
+    A dry run. Like the bronze run itself, it includes inactive entities and ignores dependencies.
+    """
     return runs.bronze_plan(*read_configuration(spark, data_dir))
 
 
@@ -148,7 +170,10 @@ FROM planned"""
 
 
 def entity_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settings of active entities that would make a load fail, load nothing or clash."""
+    """The settings of active entities that would make a load fail, load nothing or clash.
+
+    One row per entity and problem, so that they can be repaired before a run meets them.
+    """
     return validation.problems(*read_configuration(spark, data_dir))
 
 
@@ -173,7 +198,11 @@ UNION ALL SELECT job_id, 'no_token_columns' FROM db
 
 
 def encryption_config_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each encryption list checked against its source's columns, so no load writes clear text."""
+    """Each encryption list checked against its source's columns, so no load writes clear text.
+
+    Names must match exactly, as in a load. A list is refused if it is null or names a column that the
+    source lacks; those names are returned.
+    """
     return validation.encryption_verdicts(ParquetFolder(spark, data_dir).read(ENTITIES_TABLE))
 
 
@@ -194,7 +223,10 @@ FROM checked"""
 
 
 def entity_status_update(spark: SparkSession, data_dir: str, clock: datetime = MORNING_RUN) -> DataFrame:
-    """Store a run's first status updates: due entities start, and those without dependencies finish."""
+    """Store a run's first status updates: due entities start, and those without dependencies finish.
+
+    Returns every entity as stored afterwards, beside its earlier status.
+    """
     flows, entities = read_configuration(spark, data_dir)
     config = Workspace(spark, data_dir).copy_configuration(ENTITIES_TABLE)
     config.start_flows(due(flows, clock))
@@ -213,7 +245,11 @@ FROM load_entities e LEFT JOIN flows ON data_flow_fk = flow_key"""
 
 
 def flow_status_update(spark: SparkSession, data_dir: str, clock: datetime = MORNING_RUN) -> DataFrame:
-    """After a raw run, store that the later layers of its flow groups are ready."""
+    """After a raw run, store that the later layers of its flow groups are ready.
+
+    This is the signal that the bronze run waits for. Returns every flow as stored afterwards, beside
+    its earlier status.
+    """
     work = Workspace(spark, data_dir)
     flows, config = work.inputs.read(FLOWS_TABLE), work.copy_configuration(FLOWS_TABLE)
     config.release_downstream(due(flows, clock))
@@ -230,7 +266,11 @@ FROM flows"""
 
 
 def bronze_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a bronze run, store that the bronze flows of its flow groups are completed."""
+    """After a bronze run, store that the bronze flows of its flow groups are completed.
+
+    The next bronze run then skips them until a raw run releases them again. Returns every flow as
+    stored afterwards, beside its earlier status.
+    """
     work = Workspace(spark, data_dir)
     flows, config = work.inputs.read(FLOWS_TABLE), work.copy_configuration(FLOWS_TABLE)
     config.complete_bronze(ready(flows))

@@ -21,7 +21,11 @@ upstream AS (SELECT * FROM edges
 
 
 def dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every entity, whether any and whether all of its dependencies are completed."""
+    """For every entity, whether any and whether all of its dependencies are completed.
+
+    One completed dependency lets an entity load, so the entities with ``may_load`` but without
+    ``all_completed`` are those that start on incomplete inputs.
+    """
     entities = _entities(spark, data_dir)
     return dependencies.gate(entities, entities)
 
@@ -39,7 +43,11 @@ GROUP BY e.job_id"""
 
 
 def raw_run_gating(spark: SparkSession, data_dir: str, clock: datetime = MORNING_RUN) -> DataFrame:
-    """Which due entities a raw run will load and which stay blocked, as earlier loads complete."""
+    """Which due entities a raw run will load and which stay blocked, as earlier loads complete.
+
+    Assumes that no load fails. A due entity can only be unlocked by one with a lesser id, or by a
+    completed one outside the run; ``unlocked_by`` names the least of those.
+    """
     return raw_gating(*read_configuration(spark, data_dir), clock)
 
 
@@ -60,7 +68,11 @@ FROM takers t LEFT JOIN edges e ON t.job_id = e.job_id GROUP BY t.job_id"""
 
 
 def dependency_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All entities in waves that can load in parallel, each after all of its dependencies."""
+    """All entities in waves that can load in parallel, each after all of its dependencies.
+
+    The number of waves is the shortest possible schedule. Entities on or behind a cycle can never start
+    and have no wave.
+    """
     return dependencies.waves(_entities(spark, data_dir))
 
 
@@ -74,7 +86,11 @@ SELECT job_id, max(depth) AS wave FROM load_entities LEFT JOIN depths USING (job
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of entities that wait for each other, so that their lists can be repaired."""
+    """The groups of entities that wait for each other, so that their lists can be repaired.
+
+    One row per entity on a cycle, with its group's least job id and size. Cycles that share an entity
+    are one group.
+    """
     return dependencies.cycles(_entities(spark, data_dir))
 
 
@@ -85,7 +101,11 @@ FROM upstream a JOIN upstream b ON a.awaited = b.job_id AND b.awaited = a.job_id
 
 
 def unfinished_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entity downstream of an unfinished load, with the nearest one, to know what to rerun."""
+    """Every entity downstream of an unfinished load, with the nearest one, to know what to rerun.
+
+    ``distance`` counts dependency steps and is 0 for the unfinished entities themselves. Among equally
+    near causes the least job id is named.
+    """
     return dependencies.unfinished_impact(_entities(spark, data_dir))
 
 
@@ -100,7 +120,11 @@ SELECT * FROM reached"""
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded table traced back through the layers to the tables and folders that feed it."""
+    """Each loaded table traced back through the layers to the tables and folders that feed it.
+
+    It tells whose data is in a table, and which tables a bad source has reached. One row per table and
+    origin, with the fewest loads between them.
+    """
     return lineage(_entities(spark, data_dir))
 
 

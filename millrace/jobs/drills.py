@@ -59,7 +59,11 @@ class StoppingStore(TableStore):
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a monthly backfill halfway, inside a chunk, and resume it; one row per chunk."""
+    """Stop a monthly backfill halfway, inside a chunk, and resume it; one row per chunk.
+
+    It shows which run finished each chunk, the chunk's rows and amount in the final target, and that it
+    has exactly one audit row.
+    """
     work = Workspace(spark, data_dir)
     source = work.source("src_payments")
     chunks = Chunks(*source.time_range("insert_dt"), "monthly")
@@ -90,7 +94,11 @@ FROM chunked GROUP BY chunk_no"""
 
 
 def batched_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a ten-batch append of the payments inside its sixth batch, resume it, and read the target."""
+    """Stop a ten-batch append of the payments inside its sixth batch, resume it, and read the target.
+
+    Payments have no key and may repeat, so the restart counts the copies that arrived instead of
+    removing duplicates.
+    """
     work, spec = Workspace(spark, data_dir), replace(PAYMENTS, batch_order=("insert_dt",), batch_from_rows=0)
     source = work.source("src_payments")
     first_run = work.loader(targets=StoppingStore.over(work.raw, spec.target, 5, _some_payments()))
@@ -104,7 +112,11 @@ BATCHED_APPEND_RESTART_SQL = f"SELECT *, {STAMPS} FROM src_payments"
 
 
 def merge_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an incremental merge between its write and its audit row, resume it, and read the audit."""
+    """Stop an incremental merge between its write and its audit row, resume it, and read the audit.
+
+    By then the watermark has moved and the new rows look like old ones. The one audit row must still
+    carry the counts of the original merge.
+    """
     work, spec = Workspace(spark, data_dir), ORDER_LINES
     work.copy_target(spec.target)
     source = work.source("src_order_lines")
@@ -129,7 +141,11 @@ SELECT 1::BIGINT AS audit_rows, (SELECT count(*) FROM changes) AS source_records
 
 
 def raw_run_restart(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Stop a raw run between its third load and that load's status update, and restart it."""
+    """Stop a raw run between its third load and that load's status update, and restart it.
+
+    One row per entity gives its outcome and final status, the run that completed it, and the size of
+    its target, which must be that of an unbroken run.
+    """
     work = Workspace(spark, data_dir)
     config, open_source = set_up_raw_layer(work)
     stopping = Configuration(StoppingStore.over(work.control, COMPLETIONS_TABLE, after_appends=2))

@@ -53,23 +53,39 @@ def claim_feed(work: Workspace, **settings) -> FileFeed:
 
 
 def dat_file_stream(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Stream the delimited claim files into a bronze table, encrypting the e-mail on the way."""
+    """Stream the delimited claim files into a bronze table, encrypting the e-mail on the way.
+
+    Fields stay text, and no line is judged. Returns the table, with the e-mail as the key's holder
+    reads it.
+    """
     return _with_clear_email(_stream_claims(spark, data_dir, keys, encrypt=("customer_email",)), keys)
 
 
 def zip_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the zipped claim deliveries into a bronze table, setting corrupt archives aside."""
+    """Stream the zipped claim deliveries into a bronze table, setting corrupt archives aside.
+
+    A resent archive keeps its member names, so loading each name once keeps it from doubling the
+    claims. Returns the table.
+    """
     return _stream_claims(spark, data_dir, Keys(), packaging=ZIP)
 
 
 def encrypted_zip_file_stream(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Stream the encrypted claim archives: decrypt, unpack, parse, and encrypt the e-mail again."""
+    """Stream the encrypted claim archives: decrypt, unpack, parse, and encrypt the e-mail again.
+
+    Files that fail authentication are recorded and give no rows. Returns the table, with the e-mail as
+    the key's holder reads it.
+    """
     claims = _stream_claims(spark, data_dir, keys, packaging=aes_zip(keys.file), encrypt=("customer_email",))
     return _with_clear_email(claims, keys)
 
 
 def file_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the claim stream three times as files arrive, and tell which run loaded each file."""
+    """Run the claim stream three times as files arrive, and tell which run loaded each file.
+
+    The first run sees the first quarter's files, the second all of them, and the third nothing new.
+    Only saved progress tells a run what to skip.
+    """
     work = Workspace(spark, data_dir)
     sink, early = work.sink("claims"), F.col("modified_at") < datetime(2024, 4, 1, tzinfo=UTC)
     for run_no, arrivals in enumerate([early, ~early, None], start=1):
@@ -86,7 +102,10 @@ FROM lines GROUP BY ALL"""
 
 
 def typed_claims_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delimited claim files into a typed table, and lines that break it into quarantine."""
+    """Stream the delimited claim files into a typed table, and lines that break it into quarantine.
+
+    Every non-empty line ends up in exactly one of the two. Returns the typed table.
+    """
     work = Workspace(spark, data_dir)
     _deliver_claims(work, F.lit(True))
     load_checked_files(claim_feed(work, schema=TYPED_CLAIM), work.sink("claims"))
@@ -102,7 +121,10 @@ FROM judged WHERE reason IS NULL"""
 
 
 def rejected_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim line that breaks the schema, with its place and reason, for the sender to correct."""
+    """Every claim line that breaks the schema, with its place and reason, for the sender to correct.
+
+    Lines are numbered as an editor shows them, empty ones included. Returns the quarantine table.
+    """
     work = Workspace(spark, data_dir)
     files = work.inputs.read("landing_files").where(landing.is_selected(CLAIM_FOLDER, CLAIM_PATTERN, PLAIN.suffix))
     rejected = rejected_lines(numbered_lines(files), TYPED_CLAIM)
@@ -115,7 +137,10 @@ WITH {CLAIM_LINES_CTE} SELECT file_path, line_no, reason, line_text FROM judged
 
 
 def landing_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landing files matched to the entities that would load them, by folder, pattern and suffix."""
+    """All landing files matched to the entities that would load them, by folder, pattern and suffix.
+
+    A file with no row is loaded by nobody, and one with several rows by several entities.
+    """
     tables = ParquetFolder(spark, data_dir)
     return landing.files_by_entity(tables.read(ENTITIES_TABLE), tables.read("landing_files"))
 
@@ -133,13 +158,21 @@ WHERE contains(string_split(file_path, '/')[-1], pattern) AND ends_with(file_pat
 
 
 def archive_inventory(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Every delivered archive, plain or encrypted: whether it is readable and what it holds."""
+    """Every delivered archive, plain or encrypted: whether it is readable and what it holds.
+
+    An archive is 'undecryptable', 'corrupt', 'empty' or 'ok'. The first two are the ones to ask the
+    sender for again.
+    """
     files = ParquetFolder(spark, data_dir).read("landing_files")
     return inventory(aes_zip(keys.file).decrypt(files.where(landing.handling().isin("unzip", "decrypt"))))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """The deliveries that repeat an earlier file's payload under another path."""
+    """The deliveries that repeat an earlier file's payload under another path.
+
+    Plain files are known by their path, so these would be loaded twice. Encrypted files are compared
+    after decryption, because their bytes differ each time.
+    """
     files = ParquetFolder(spark, data_dir).read("landing_files")
     return landing.redeliveries(aes_zip(keys.file).decrypt(files.where(landing.handling().isNotNull())))
 

@@ -20,7 +20,11 @@ BATCHED_ORDER_LINES = replace(ORDER_LINES, batch_order=("insert_dt", *ORDER_LINE
 
 
 def backfill_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the order-line history month by month into the emptied target; one row per chunk."""
+    """Reload the order-line history month by month into the emptied target; one row per chunk.
+
+    Each chunk comes with its range, and with the rows and net amount that the target holds in it. Lines
+    without an insert time belong to no chunk and are left out.
+    """
     work, spec = Workspace(spark, data_dir), replace(ORDER_LINES, mode=APPEND)
     work.copy_target(spec.target)
     done = backfill(work.loader(), "history", work.source("src_order_lines"), spec, Split("insert_dt", "monthly"))
@@ -35,7 +39,10 @@ FROM chunked GROUP BY ALL"""
 
 
 def backfill_quarterly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the customer history quarter by quarter by key, adding each customer's domain."""
+    """Reload the customer history quarter by quarter by key, adding each customer's domain.
+
+    Returns each loaded customer with its chunk, month code and domain.
+    """
     work = Workspace(spark, data_dir)
     loader, source = work.loader(), work.source("src_customers")
     spec = LoadSpec("raw_customers", MERGE, key=("customer_id",), month_from="insert_dt", enrichment="add_domain_field")
@@ -53,7 +60,11 @@ FROM chunked WHERE insert_dt IS NOT NULL"""
 
 
 def backfill_yearly_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the payment history year by year in overwrite mode, keeping every year's rows."""
+    """Reload the payment history year by year in overwrite mode, keeping every year's rows.
+
+    Only the first chunk replaces the old contents; otherwise each year would erase the one before.
+    Returns the target with each row's chunk.
+    """
     work, spec = Workspace(spark, data_dir), replace(PAYMENTS, mode=OVERWRITE)
     work.copy_target(spec.target, by_month=False)
     done = backfill(work.loader(), "history", work.source("src_payments"), spec, Split("insert_dt", "yearly"))
@@ -66,7 +77,11 @@ SELECT * EXCLUDE (chunk_no, chunk_start, chunk_end), {STAMPS}, chunk_no FROM chu
 
 
 def batched_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the order-line target in ten ordered batches: the first overwrites, the others append."""
+    """Replace the order-line target in ten ordered batches: the first overwrites, the others append.
+
+    Batches bound the work that a stop loses. One row per batch gives its write mode, size and time
+    span, and the target's size after it.
+    """
     work, spec = Workspace(spark, data_dir), replace(BATCHED_ORDER_LINES, mode=OVERWRITE)
     work.copy_target(spec.target, by_month=False)
     loader = work.loader()
@@ -90,7 +105,11 @@ FROM ({BATCH_NUMBERS_SQL}) GROUP BY batch_no"""
 
 
 def batched_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all order lines into their target in ten ordered batches; one audit row each."""
+    """Upsert all order lines into their target in ten ordered batches; one audit row each.
+
+    The target ends as after a single merge. Health exceeds 1 where a batch updates keys that the target
+    holds more than once.
+    """
     work = Workspace(spark, data_dir)
     work.copy_target(BATCHED_ORDER_LINES.target)
     loader = work.loader()
@@ -112,7 +131,11 @@ FROM batches"""
 
 
 def batched_protected_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Load the order lines in ten batches with the e-mail tokenised and the remarks encrypted."""
+    """Load the order lines in ten batches with the e-mail tokenised and the remarks encrypted.
+
+    Tokens depend on the value alone, so they agree across batches. Returns each stored line, with its
+    remarks as the key's holder reads them.
+    """
     work = Workspace(spark, data_dir)
     spec = replace(BATCHED_ORDER_LINES, mode=APPEND, tokenize={"ship_to_email": "email"}, encrypt=("remarks",))
     work.loader(keys).load("order lines", work.source("src_order_lines"), spec)

@@ -36,7 +36,11 @@ merged AS (SELECT c.* FROM changes c LEFT JOIN raw_order_lines t USING (order_id
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Reload the customers whole: add the domain, tokenise, encrypt, replace the target and audit."""
+    """Reload the customers whole: add the domain, tokenise, encrypt, replace the target and audit.
+
+    E-mail and phone keep their values and gain tokens; tax id and credit limit are stored only as
+    ciphertext. Returns the target.
+    """
     work = Workspace(spark, data_dir)
     spec = LoadSpec(
         "raw_customers",
@@ -50,7 +54,11 @@ def full_refresh_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KE
 
 
 def incremental_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the order lines that are new or changed since the target's watermark."""
+    """Upsert the order lines that are new or changed since the target's watermark.
+
+    Looking two days back catches rows that were committed late. A line whose insert time changed moves
+    to its new month, and lines deleted at the source stay. Returns the target.
+    """
     work = Workspace(spark, data_dir)
     work.copy_target(ORDER_LINES.target)
     work.loader().load("order lines", work.source("src_order_lines"), ORDER_LINES, ORDER_LINE_CHANGES)
@@ -61,7 +69,11 @@ INCREMENTAL_MERGE_LOAD_SQL = f"WITH {MERGED_ORDER_LINES_CTE} SELECT * FROM merge
 
 
 def incremental_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the payments since the target's watermark, with month code and load time."""
+    """Append the payments since the target's watermark, with month code and load time.
+
+    Payments have no key, so those within the day of look-back arrive a second time;
+    ``append_overlap_cleanup`` removes such copies. Returns the target.
+    """
     work = Workspace(spark, data_dir)
     work.copy_target(PAYMENTS.target)
     work.loader().load("payments", work.source("src_payments"), PAYMENTS, NEW_PAYMENTS)
@@ -76,7 +88,11 @@ UNION ALL SELECT s.*, {STAMPS} FROM src_payments s, mark WHERE start IS NULL OR
 
 
 def first_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one merge load twice: first it creates its target, then it is a normal increment."""
+    """Run one merge load twice: first it creates its target, then it is a normal increment.
+
+    A new entity needs no separate initial load. One row per run gives its counts, and the sizes of the
+    target and the audit table afterwards.
+    """
     work, runs = Workspace(spark, data_dir), []
     loader, source = work.loader(), work.source("src_order_lines")
     for run_no in (1, 2):
@@ -99,7 +115,11 @@ UNION ALL SELECT 2, again, 0, again, total, 1 FROM counts"""
 
 
 def extract_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge successive serial-number extracts into one table, which has no month code."""
+    """Merge successive serial-number extracts into one table, which has no month code.
+
+    A later extract wins even if it brings an older change. Rows without a serial match nothing and are
+    all inserted. Returns the target.
+    """
     work = Workspace(spark, data_dir)
     return _merge_extracts(work.loader(), work.inputs.read("serial_extracts"), SERIALS)
 
@@ -110,7 +130,11 @@ QUALIFY serial_no IS NULL OR row_number() OVER (PARTITION BY serial_no ORDER BY
 
 
 def protected_merge_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Merge successive extracts with the owner's e-mail tokenised and encrypted before any write."""
+    """Merge successive extracts with the owner's e-mail tokenised and encrypted before any write.
+
+    The token stays the same from extract to extract, so owners can be linked although no clear address
+    is stored. Returns one row per serial, with the address as the key's holder reads it.
+    """
     work = Workspace(spark, data_dir)
     spec = replace(SERIALS, tokenize={"owner_email": "email"}, encrypt=("owner_email",))
     changes = work.inputs.read("serial_extracts").where(F.col("serial_no").isNotNull())
@@ -126,7 +150,11 @@ def protected_merge_load(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE
 
 
 def merge_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge an increment into a target kept by month, and report what happened to each month."""
+    """Merge an increment into a target kept by month, and report what happened to each month.
+
+    The figures show which months a merge has to rewrite, and why. For every month, the rows before plus
+    those inserted and moved in, less those moved out, are the rows found afterwards.
+    """
     work, spec = Workspace(spark, data_dir), ORDER_LINES
     work.copy_target(spec.target)
     loader, target = work.loader(), work.raw.read(spec.target)
@@ -154,7 +182,10 @@ FROM facts GROUP BY 1"""
 
 
 def table_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw payments as a bronze table and refresh it, which replaces its contents."""
+    """Publish the raw payments as a bronze table and refresh it, which replaces its contents.
+
+    The copy is exact: nothing is added, filtered or protected. Returns the bronze table.
+    """
     work = Workspace(spark, data_dir)
     for _ in ("publish", "refresh"):
         publish_table(work.inputs.read, "raw_payments", work.bronze, "payments")

@@ -17,7 +17,11 @@ FORECAST_DAY = datetime(2024, 7, 31, tzinfo=UTC)
 
 
 def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volumes, empty loads and unbalanced loads per target and write mode."""
+    """Volumes, empty loads and unbalanced loads per target and write mode.
+
+    A load is unbalanced if it inserted and updated a different number of rows than it read. The ratio
+    is computed anew, because the stored health is 0 for every sound overwrite and append.
+    """
     return audit.health(ParquetFolder(spark, data_dir).read("load_stats"))
 
 
@@ -35,7 +39,11 @@ FROM loads GROUP BY table_name, action_type"""
 
 
 def target_freshness(spark: SparkSession, data_dir: str, clock: datetime = NIGHT_RUN) -> DataFrame:
-    """When each active raw entity's target last got a load and last got rows, and whether it is stale."""
+    """When each active raw entity's target last got a load and last got rows, and whether it is stale.
+
+    A target is stale after a week without a load. One that is fresh but long without rows points to a
+    source that has gone quiet.
+    """
     flows, entities = read_configuration(spark, data_dir)
     raw_entities = with_flow(entities.where(is_active()), flows.where(F.col("target_layer") == RAW))
     return audit.freshness(raw_entities, ParquetFolder(spark, data_dir).read("load_stats"), clock)
@@ -53,7 +61,11 @@ WHERE e.is_active = 'Y' AND target_layer = 'Raw' GROUP BY job_id, target_table_n
 
 
 def load_volume_forecast(spark: SparkSession, data_dir: str, horizon: datetime = FORECAST_DAY) -> DataFrame:
-    """Each target's growth in load size, and whether its loads will need batches by ``horizon``."""
+    """Each target's growth in load size, and whether its loads will need batches by ``horizon``.
+
+    The growth is a least-squares line through the non-empty loads. Targets with fewer than ten are left
+    out.
+    """
     forecast = audit.volume_forecast(ParquetFolder(spark, data_dir).read("load_stats"), horizon)
     return forecast.withColumn("needs_batches", F.col("predicted_rows") >= BATCH_FROM_ROWS)
 
@@ -69,7 +81,11 @@ FROM training GROUP BY table_name HAVING count(*) >= 10 AND count(DISTINCT data_
 
 
 def latest_commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each table's newest overwrite and newest append wrote."""
+    """How many rows each table's newest overwrite and newest append wrote.
+
+    Newest means the greatest version. If that commit has no usable count the answer is null, not an
+    older commit's.
+    """
     return commits.latest_writes(ParquetFolder(spark, data_dir).read("table_commits"))
 
 
@@ -82,7 +98,11 @@ QUALIFY row_number() OVER (PARTITION BY table_name, operation_name ORDER BY comm
 
 
 def audit_commit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each audit row checked against the newest matching commit of its table at that time."""
+    """Each audit row checked against the newest matching commit of its table at that time.
+
+    The loader writes the audit row and the table writes its history, so a mismatch shows that one of
+    them is wrong about a load.
+    """
     tables = ParquetFolder(spark, data_dir)
     return commits.reconcile(tables.read("load_stats"), tables.read("table_commits"))
 

@@ -40,7 +40,10 @@ chunked AS (
 
 
 def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next incremental watermark of each target, from its newest time and look-back days."""
+    """The next incremental watermark of each target, from its newest time and look-back days.
+
+    A null watermark means that the next load reads its whole source.
+    """
     tables = ParquetFolder(spark, data_dir)
     per_table = [
         watermarks(tables.read(table), lookbacks).select(F.lit(table).alias("table_name"), "*")
@@ -60,7 +63,10 @@ FROM (SELECT *, (max_value AT TIME ZONE 'UTC')::DATE - lookback_days AS first_da
 
 
 def source_size_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's row count and time range, and whether a load of it would be batched."""
+    """Each source's row count and time range, and whether a load of it would be batched.
+
+    ``undated_rows`` are those that a backfill would leave out.
+    """
     tables = ParquetFolder(spark, data_dir)
     per_table = [
         profile.size_and_range(tables.read(table), column).select(
@@ -80,7 +86,10 @@ SOURCE_SIZE_PROBE_SQL = "\nUNION ALL\n".join(
 
 
 def backfill_chunk_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines' monthly, quarterly and yearly chunks with their sizes, before loading any."""
+    """The order lines' monthly, quarterly and yearly chunks with their sizes, before loading any.
+
+    It helps to pick a recurrence. The last chunk has no end, so it can span up to two steps.
+    """
     lines = ParquetFolder(spark, data_dir).read("src_order_lines")
     chunks = compare_chunkings(lines, "insert_dt", *FrameSource(lines).time_range("insert_dt"))
     return chunks.select("recurrence", "chunk_no", "chunk_start", "chunk_end", "row_count")
@@ -95,7 +104,10 @@ FROM chunked GROUP BY ALL)"""
 
 
 def batch_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line's batch: ten exactly equal batches in the order of insert time and key."""
+    """Each order line's batch: ten exactly equal batches in the order of insert time and key.
+
+    The result is that of ``ntile(10)``, without moving all rows to one task.
+    """
     lines = ParquetFolder(spark, data_dir).read("src_order_lines").select("order_id", "line_no", "insert_dt")
     return with_batch_numbers(lines, ["insert_dt", "order_id", "line_no"], BATCH_COUNT)
 
@@ -107,12 +119,19 @@ FROM src_order_lines"""
 
 
 def approx_batch_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine times that cut the order lines into ten near-equal parts, found without sorting them."""
+    """The nine times that cut the order lines into ten near-equal parts, found without sorting them.
+
+    Each boundary is a time that occurs, and its rank is off by at most one row in ten thousand. Undated
+    rows are ignored.
+    """
     return profile.approximate_cuts(ParquetFolder(spark, data_dir).read("src_order_lines"), "insert_dt", BATCH_COUNT)
 
 
 def approx_token_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each sensitive column holds, to size a token service's work."""
+    """About how many distinct values each sensitive column holds, to size a token service's work.
+
+    'all_emails' counts an address once across all tables, as the service would.
+    """
     tables, columns, emails = ParquetFolder(spark, data_dir), {}, []
     for table, classes in SENSITIVE_COLUMNS.items():
         rows = tables.read(table)

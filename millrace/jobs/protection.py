@@ -26,7 +26,10 @@ ORDER_LINE_CLASSES = {"ship_to_email": "email", "customer_id": "customer_number"
 
 
 def email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's e-mail domain, added by the enrichment that a load's settings can name."""
+    """Each customer's e-mail domain, added by the enrichment that a load's settings can name.
+
+    The domain is whatever follows the last '@', or the whole value without one; nothing is cleaned.
+    """
     customers = ParquetFolder(spark, data_dir).read("src_customers")
     return enrich(customers, "add_domain_field").select("customer_id", "cust_hier5_name", "domain")
 
@@ -36,7 +39,10 @@ SELECT customer_id, cust_hier5_name, string_split(cust_hier5_name, '@')[-1] AS d
 
 
 def load_stamp_columns(spark: SparkSession, data_dir: str, clock: datetime = NIGHT_RUN) -> DataFrame:
-    """The payments as a load would write them: with their month code and one load time."""
+    """The payments as a load would write them: with their month code and one load time.
+
+    The month code decides a row's partition, and the load time tells which load wrote it.
+    """
     return stamp(ParquetFolder(spark, data_dir).read("src_payments"), clock, month_from="insert_dt")
 
 
@@ -44,13 +50,20 @@ LOAD_STAMP_COLUMNS_SQL = f"SELECT *, {STAMPS} FROM src_payments"
 
 
 def tokenize_columns(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Tokens for each order line's e-mail and customer number, computed without a shuffle."""
+    """Tokens for each order line's e-mail and customer number, computed without a shuffle.
+
+    Equal values of a class get equal tokens in every table and load that uses the same key. The
+    originals stay.
+    """
     lines = ParquetFolder(spark, data_dir).read("src_order_lines").select("order_id", "line_no", *ORDER_LINE_CLASSES)
     return protection.tokenize_columns(lines, ORDER_LINE_CLASSES, keys.token)
 
 
 def encrypt_columns(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """The payments with account and amount encrypted in place, and as the key's holder restores them."""
+    """The payments with account and amount encrypted in place, and as the key's holder restores them.
+
+    Equal values get different ciphertext, so use tokens for columns that have to be joined.
+    """
     payments = ParquetFolder(spark, data_dir).read("src_payments")
     encrypted = protection.encrypt_columns(payments, protection.encryption_list("payer_account,amount"), keys.column)
     return encrypted.select(
@@ -61,7 +74,10 @@ def encrypt_columns(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS
 
 
 def token_vault_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line with the token that the vault holds for its e-mail, if it holds one."""
+    """Each order line with the token that the vault holds for its e-mail, if it holds one.
+
+    ``token_state`` tells a missing token from a missing e-mail. The vault is only read.
+    """
     tables = ParquetFolder(spark, data_dir)
     lines = tables.read("src_order_lines").select("order_id", "line_no", "ship_to_email")
     state = (
@@ -82,7 +98,10 @@ FROM src_order_lines LEFT JOIN (
 
 
 def token_vault_extend(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """The vault after issuing tokens for the sources' values that lacked one, with each value's use."""
+    """The vault after issuing tokens for the sources' values that lacked one, with each value's use.
+
+    A value gets one token per class however many tables hold it, and existing tokens never change.
+    """
     work = Workspace(spark, data_dir)
     uses = pin(vault.value_counts((work.inputs.read(table), columns) for table, columns in SENSITIVE_COLUMNS.items()))
     work.control.stage("token_vault", work.inputs.read("token_vault"))
@@ -100,7 +119,11 @@ def token_vault_extend(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_K
 
 
 def tokenized_join(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Customers linked to their order lines through stored tokens alone, without any clear e-mail."""
+    """Customers linked to their order lines through stored tokens alone, without any clear e-mail.
+
+    The two tables are tokenised and stored separately. Lines are summed per token before the join, so
+    an address that many customers share makes no pairs.
+    """
     work = Workspace(spark, data_dir)
 
     def protected(table: str, column: str) -> DataFrame:

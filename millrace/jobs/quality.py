@@ -28,7 +28,11 @@ compared AS (
 
 
 def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order-line keys that are missing, deleted, changed or repeated in the target."""
+    """The order-line keys that are missing, deleted, changed or repeated in the target.
+
+    Incremental loads see neither deletions nor changes that leave no time; this full comparison finds
+    what has drifted, and in which columns.
+    """
     tables = ParquetFolder(spark, data_dir)
     return reconcile.findings(tables.read("src_order_lines"), tables.read(ORDER_LINES.target), ORDER_LINES.key)
 
@@ -43,7 +47,11 @@ FROM compared WHERE finding IS NOT NULL"""
 
 
 def rows_missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and silently changed order lines that the next increment will miss, and the look-back they need."""
+    """Late and silently changed order lines that the next increment will miss, and the look-back they need.
+
+    The greatest look-back in the result is what one catch-up load would need. Rows without any time
+    need a full read.
+    """
     tables = ParquetFolder(spark, data_dir)
     return reconcile.missed_by_watermark(
         tables.read("src_order_lines"),
@@ -65,7 +73,11 @@ WHERE start IS NOT NULL AND (insert_dt >= start OR update_dt >= start) IS NOT TR
 
 
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serial numbers that occur more than once in an extract and so make its merge ambiguous."""
+    """The serial numbers that occur more than once in an extract and so make its merge ambiguous.
+
+    One row per extract and serial tells mere repeats from rival changes, and whether the target would
+    already hold the serial.
+    """
     extracts = ParquetFolder(spark, data_dir).read("serial_extracts")
     return key_conflicts(extracts, ["serial_no"], delivery="extract_no", change="change_id")
 
@@ -78,7 +90,11 @@ FROM serial_extracts s WHERE serial_no IS NOT NULL GROUP BY extract_no, serial_n
 
 
 def append_overlap_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw payments without the copies that overlapping incremental appends added."""
+    """Store the raw payments without the copies that overlapping incremental appends added.
+
+    Equal rows of one load are the source's own and stay; those that a later load brought again go.
+    Returns the cleaned table.
+    """
     work = Workspace(spark, data_dir)
     work.raw.overwrite(PAYMENTS.target, reconcile.without_reloaded_rows(work.inputs.read(PAYMENTS.target)))
     return work.raw.read(PAYMENTS.target)

@@ -9,7 +9,11 @@ from millrace.streaming.tables import keep_daily_totals, load_protected
 
 
 def stream_table_protect(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
-    """Stream the payments into a bronze table with month code, vault token and encrypted account."""
+    """Stream the payments into a bronze table with month code, vault token and encrypted account.
+
+    An e-mail that the vault lacks gets a null token. Returns the table, with the account as the key's
+    holder reads it.
+    """
     work = Workspace(spark, data_dir)
     sink = work.sink("payments")
     load_protected(
@@ -25,7 +29,10 @@ def stream_table_protect(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE
 
 
 def stream_load_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily load totals per write mode current as audit rows stream in, late ones included."""
+    """Keep daily load totals per write mode current as audit rows stream in, late ones included.
+
+    Rows without a time are left out. Returns the stored totals.
+    """
     work = Workspace(spark, data_dir)
     sink = work.sink("daily_load_totals")
     keep_daily_totals(work.inputs.stream("load_stats"), sink)

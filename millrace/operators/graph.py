@@ -75,7 +75,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         attempt = next(attempts)
         rank = f"xxhash64({attempt}, node)" if attempt & 1 else "bigint(node)"
         upward = edges.selectExpr("parent AS node", "node AS parent")
-        colours = _least_labels(edges.selectExpr("node", f"{rank} AS origin"), upward)
+        colours = _least_labels(edges.selectExpr("node", f"{rank} AS origin").distinct(), upward)
         edges, may_hold_cycle = _pin_edges(edges.join(colours, "node").join(_as_parents(colours), ["parent", "origin"]))
         if may_hold_cycle:
             found = _least_labels(colours.where(f"origin = {rank}"), edges)

@@ -1,16 +1,21 @@
 """Every job that SQL can state returns what DuckDB computes from that SQL."""
 
-import sys
+import inspect
 
 import pytest
 
 from millrace.jobs import all_jobs
-from tests.support import assert_same_as_sql
+from tests.support import assert_same_as_sql, started_together
 
-JOBS = all_jobs()
-STATEMENTS = {name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
+STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in all_jobs().items()}
 
 
-@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
-def test_a_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_as_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with started_together(request, all_jobs(), spark, data_dir) as started:
+        yield started
+
+
+@pytest.mark.parametrize("job", [name for name, sql in STATEMENTS.items() if sql])
+def test_a_job_agrees_with_its_sql(results, data_dir, job):
+    assert_same_as_sql(results[job].result(), STATEMENTS[job], data_dir)

@@ -23,13 +23,12 @@ def linked_rings(count):
     return [*pairs, *[(b, a) for a, b in pairs], *zip(ids[::2], ids[2::2])]
 
 
-GRAPHS = {
-    "no edges": [],
-    "ladder": [(node, node - step) for node in range(2, 9) for step in (1, 2)],
-    "tangle": tangle(1),
-    "dense tangle": tangle(2, size=12),
-    "linked rings": linked_rings(6),
-}
+def side_by_side(*graphs):
+    return [(node + 200 * n, parent + 200 * n) for n, edges in enumerate(graphs) for node, parent in edges]
+
+
+LADDER = [(node, node - step) for node in range(2, 9) for step in (1, 2)]
+GRAPHS = {"no edges": [], "many shapes": side_by_side(linked_rings(6), LADDER, tangle(1), tangle(2, size=12))}
 each_graph = pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 
 
@@ -99,3 +98,9 @@ def test_a_long_ring_takes_few_passes(spark, passes):
     edges = spark.range(1_000).selectExpr("id AS node", "(id + 7) % 1000 AS parent")
     assert bag(graph.cycles(edges)) == bag((node, 0, 1_000) for node in range(1_000))
     assert len(passes) <= 30
+
+
+def test_a_node_with_very_many_parents_makes_no_pairs(spark):
+    star = spark.range(1, 100_000).selectExpr("0L AS node", "id AS parent")
+    edges = star.union(spark.range(1).selectExpr("7L", "0L"))
+    assert bag(graph.cycles(edges)) == bag([(0, 0, 2), (7, 0, 2)])

@@ -3,15 +3,19 @@
 import io
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from millrace.functions.crypto import Keys
+from millrace.jobs import Job
 from millrace.tables.store import TableStore
 
 # Made up for the tests.
@@ -69,6 +73,15 @@ def assert_same_as_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert bag(rows) == bag(expected)
 
 
+@contextmanager
+def started_together(request: pytest.FixtureRequest, jobs: Mapping[str, Job], *args) -> Iterator[dict[str, Future]]:
+    """Start the jobs that a module's selected tests name as ``job``; one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    names = [item.callspec.params["job"] for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(jobs[name], *args) for name in names}
+
+
 def _comparable(value):
     if isinstance(value, tuple | list):
         return tuple(map(_comparable, value))
