@@ -20,9 +20,9 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
-def utc_day(time: Column) -> Column:
-    """The date of a timestamp in UTC."""
-    micros = F.unix_micros(time.cast("timestamp"))
+def utc_day(time: Column, day_start: timedelta = timedelta()) -> Column:
+    """The date of a timestamp in UTC, if days begin ``day_start`` after midnight."""
+    micros = F.unix_micros(time.cast("timestamp")) - day_start // timedelta.resolution
     return F.date_from_unix_date(((micros - F.pmod(micros, MICROS_PER_DAY)) / MICROS_PER_DAY).cast("int"))
 
 
@@ -39,7 +39,8 @@ def wall_time_as_utc(wall_time: Column) -> Column:
 
 def month_code(time: Column) -> Column:
     """The UTC year and month of a timestamp as six digits."""
-    return F.date_format(utc_day(time), "yyyyMM")
+    day = utc_day(time)
+    return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
 
 
 def plus_months(time: Column, months: Column) -> Column:
@@ -48,8 +49,9 @@ def plus_months(time: Column, months: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(midnight) + F.pmod(F.unix_micros(time), MICROS_PER_DAY))
 
 
-def whole_months_since(start: Column, time: Column) -> Column:
-    """The greatest n for which ``plus_months(start, n)`` is not after ``time``."""
-    first, last = utc_day(start), utc_day(time)
-    months = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    return months - (time < plus_months(start, months)).cast("int")
+def whole_months_since(start: datetime, time: Column) -> Column:
+    """The greatest n for which n months after ``start``, as in ``plus_months``, is not after ``time``."""
+    start = in_utc(start)
+    day = utc_day(time, day_start=(start - EPOCH) % timedelta(days=1))
+    is_incomplete = (F.dayofmonth(day) < start.day) & (day != F.last_day(day))
+    return F.year(day) * 12 + F.month(day) - (start.year * 12 + start.month) - is_incomplete.cast("int")

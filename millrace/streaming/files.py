@@ -20,6 +20,7 @@ from millrace.sources.delimited import LINE, parse_lines, rejected_lines, split_
 from millrace.sources.tables import escape_glob, exact_glob
 from millrace.streaming.sinks import BATCH, StreamSink
 from millrace.tables.files import HadoopPath
+from millrace.tables.scratch import cached
 
 DELIMITED = "csv"
 LINE_FORMATS = (DELIMITED, "json")
@@ -89,8 +90,9 @@ def load_checked_files(feed: FileFeed, sink: StreamSink, column_key: bytes | Non
         return encrypt_columns(rejected_lines(rows, feed.schema), [LINE] if feed.encrypt else [], column_key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink.put_batch(accepted(batch), batch_id)
-        rejects.put_batch(rejected(batch), batch_id)
+        with cached(batch):
+            sink.put_batch(accepted(batch), batch_id)
+            rejects.put_batch(rejected(batch), batch_id)
 
     sink.create_for_batches(accepted(lines).schema)
     rejects.create_for_batches(rejected(lines).schema)

@@ -4,9 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import SettingError
@@ -32,6 +35,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, keep ``rows`` on the executors; what a lost one held is computed again."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def release(spark: SparkSession) -> None:
     """Remove the working files that this process made, once no DataFrame needs them any more."""
     root = spark._jvm.org.apache.hadoop.fs.Path(_own_root(spark))

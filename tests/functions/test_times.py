@@ -29,7 +29,7 @@ def test_month_steps_clamp_the_day_and_keep_the_time(frame):
 
 def test_a_month_is_whole_only_at_the_start_time(frame):
     expected = [(utc("2024-02-29 08:14:59"), 0), (utc("2024-02-29 08:15"), 1), (utc("2024-03-30 23:00"), 1)]
-    months = times.whole_months_since(F.lit(utc("2024-01-31 08:15")), F.col("time"))
+    months = times.whole_months_since(utc("2024-01-31 08:15"), F.col("time"))
     assert bag(frame(expected, "time timestamp, months int").select("time", months)) == bag(expected)
 
 
