@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from millrace.functions.crypto import Keys
 from millrace.loads.log import LoadLog, Write
 from millrace.loads.spec import Increment, LoadSpec
-from millrace.loads.staging import Staging, Step
+from millrace.loads.staging import Staging
+from millrace.loads.steps import Step, as_one, write_groups
 from millrace.operators.columns import ENRICHMENTS, Enrichments, enrich, stamp
 from millrace.operators.merge import one_row_per_key
 from millrace.operators.ordering import POSITION, in_order
@@ -87,9 +88,9 @@ class Loader:
             steps = self._plan(staging, source, spec, first_step)
             self.log.remember(load_id, f"planned from step {first_step}", [step.to_journal() for step in steps])
         unfinished = [step for step in steps if step.number not in self.log.finished(load_id)]
-        for step in unfinished:
-            staging.write(step, maybe_begun=resumed and step is unfinished[0])
-            self.log.finish(load_id, spec.target, [step])
+        for index, group in enumerate(write_groups(unfinished)):
+            staging.write(as_one(group), maybe_begun=resumed and index == 0)
+            self.log.finish(load_id, spec.target, group)
         staging.discard()
         return LoadResult.of(steps)
 

@@ -1,56 +1,26 @@
 """A load's working tables, from which each of its steps can be written again after a stop."""
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import named, only
-from millrace.loads.log import CREATE, Write
+from millrace.loads.log import CREATE
 from millrace.loads.spec import LoadSpec
+from millrace.loads.steps import Step, step_mode
 from millrace.operators.columns import LOAD_TIME
-from millrace.operators.merge import MergeEffect, apply_merge, has_key, match_keys, merge_effects, possible_matches
-from millrace.operators.ordering import POSITION, Batch, batch_number, cut_batches
+from millrace.operators.merge import apply_merge, has_key, match_keys, merge_effects, possible_matches
+from millrace.operators.ordering import POSITION, batch_number, cut_batches
 from millrace.operators.skew import rows_lacking
-from millrace.plans.entities import APPEND, MERGE, OVERWRITE
+from millrace.plans.entities import MERGE, OVERWRITE
 from millrace.tables.store import TableStore
 
 # The modes of a step whose rows become the whole target.
 REPLACING = (OVERWRITE, CREATE)
 
 
-@dataclass(frozen=True)
-class Step(Write):
-    """A planned write: its counts, the ``batch`` of staged rows that it takes, and a merge's effect."""
-
-    batch: Batch | None = None
-    effect: MergeEffect | None = None
-
-    def to_journal(self) -> dict:
-        """The step as plain values."""
-        return asdict(self)
-
-    @classmethod
-    def from_journal(cls, entry: dict) -> "Step":
-        """The step that ``to_journal`` gave these values for."""
-        batch, effect = entry["batch"], entry["effect"]
-        return cls(**{**entry, "batch": batch and Batch(**batch), "effect": effect and MergeEffect(**effect)})
-
-    def part_of(self, staged: DataFrame) -> DataFrame:
-        """This step's rows. Staged files are sorted by position, so the scan skips all others."""
-        if self.batch is None:
-            return staged
-        return staged.where(f"{POSITION} BETWEEN {self.batch.first} AND {self.batch.last}").drop(POSITION)
-
-
-def step_mode(mode: str, is_first: bool, target_existed: bool) -> str:
-    """Only a load's first step overwrites its target, or creates it for a merge."""
-    if mode == OVERWRITE and not is_first:
-        return APPEND
-    return CREATE if mode == MERGE and is_first and not target_existed else mode
-
-
 class Staging:
     """The prepared rows of one load, kept beside its target until the load is finished."""
 

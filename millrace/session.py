@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keys are binary literals in query plans; keep them out of explain output and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{32,}",
+    # Row counts of writes arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the call site of every column expression slows a run of many small loads.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,9 +18,6 @@ from millrace.tables.schema import conform
 DRAFT_SUFFIX = "__draft"
 RETIRED_SUFFIX = "__retired"
 
-# Opening a file per partition, not the rows, is what a small write spends its time on.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
 
 def short_name(name: str) -> str:
     """The last piece of a dotted name, which identifies a table within its layer."""
@@ -93,7 +91,7 @@ class TableStore:
         """Add rows to a table, matching columns by name, and return how many they were."""
         written = Observation()
         rows = self._laid_out(name, rows, None if clustered else self.partition_column(name))
-        with preferring(rows.sparkSession, {} if clustered else _SPREAD_SMALL_WRITES):
+        with nullcontext() if clustered else _evenly_spread(rows.sparkSession):
             rows.observe(written, F.expr("count(*) AS total")).write.insertInto(self.qualified(name))
         self.refresh(name)
         return written.get["total"]
@@ -133,7 +131,7 @@ class TableStore:
         if outdated:
             # Wrapped in arrays, because a set would leave out null.
             rows = rows.observe(written, F.flatten(F.collect_set(F.array(named(column)))).alias("filled"))
-        with preferring(rows.sparkSession, {} if clustered else _SPREAD_SMALL_WRITES):
+        with nullcontext() if clustered else _evenly_spread(rows.sparkSession):
             statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=rows)
         emptied = set(outdated) - set(written.get["filled"]) if outdated else set()
@@ -204,3 +202,14 @@ class TableStore:
         if self.partition_column(new):
             # Spark's in-memory catalog leaves the partitions pointing at the old folder.
             self.spark.sql(f"REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
+
+
+def _evenly_spread(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size a rebalanced write's tasks: a few cores should all get work, and a cluster write large files."""
+    megabytes = min(max(spark.sparkContext.defaultParallelism, 8), 256)
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{megabytes}m",
+        # Opening a file per partition, not the rows, is what a small write spends its time on.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+    return preferring(spark, settings)

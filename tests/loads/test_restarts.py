@@ -91,15 +91,24 @@ def test_a_merge_stopped_between_two_months(target, store, new_loader, source, l
     assert audited() == [(1, "Merge", 5, 3, 3)]
 
 
-@pytest.mark.parametrize("mode, rows", [("overwrite", NEW), ("append", OLD + NEW), ("merge", MERGED)])
-def test_batches_stopped_before_every_audit_row(target, lake, new_loader, source, loaded, audited, mode, rows):
-    spec = replace(MERGING, mode=mode, batch_order=("insert_dt",), batch_from_rows=0, batch_count=3)
+@pytest.mark.parametrize(
+    "mode, order, writes, rows",
+    [
+        ("overwrite", ("insert_dt",), 3, NEW),
+        ("append", ("insert_dt",), 3, OLD + NEW),
+        ("merge", ("id",), 3, MERGED),
+        # In this order the first two batches both rewrite February, and so share a write.
+        ("merge", ("note", "id"), 2, MERGED),
+    ],
+)
+def test_a_stop_before_each_batch_audit(target, lake, new_loader, source, loaded, audited, mode, order, writes, rows):
+    spec = replace(MERGING, mode=mode, batch_order=order, batch_from_rows=0, batch_count=3)
     for attempt in count():
         with suppress(Stopped):
             control = StoppingStore.over(lake.control, AUDIT_TABLE, after_appends=min(attempt, 1))
             new_loader(control=control).load("a", source(NEW), spec)
             break
-    assert attempt == 3
+    assert attempt == writes
     assert bag(loaded()) == bag(rows)
     assert [(step, read) for step, _, read, *_ in audited()] == [(1, 2), (2, 2), (3, 1)]
     assert table_names(lake.raw) == {"t"}
