@@ -46,7 +46,10 @@ class Workspace(Lake):
 
     def copy_target(self, table: str, name: str | None = None, *, by_month: bool = True) -> None:
         """Put a copy of an input table into the raw layer, as the target that earlier loads left."""
-        self.raw.stage(name or table, self.inputs.read(table), MONTH if by_month else None)
+        rows = self.inputs.read(table)
+        # A partition folder would turn an empty month code, which no load writes, into null.
+        by_month = by_month and rows.where(rows[MONTH] == "").isEmpty()
+        self.raw.stage(name or table, rows, MONTH if by_month else None)
 
     def copy_configuration(self, *tables: str) -> Configuration:
         """Store copies of the named configuration tables, or of both."""

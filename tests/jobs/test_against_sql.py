@@ -1,11 +1,12 @@
-"""Every job that SQL can state returns what DuckDB computes from that SQL."""
+"""Every job that SQL can state returns what DuckDB computes from that SQL, by a plan that can scale."""
 
 import inspect
+import re
 
 import pytest
 
 from millrace.jobs import all_jobs
-from tests.support import assert_same_as_sql, started_together
+from tests.support import assert_same_as_sql, plan_of, started_together
 
 STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in all_jobs().items()}
 
@@ -18,4 +19,6 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("job", [name for name, sql in STATEMENTS.items() if sql])
 def test_a_job_agrees_with_its_sql(results, data_dir, job):
-    assert_same_as_sql(results[job].result(), STATEMENTS[job], data_dir)
+    rows = results[job].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    assert_same_as_sql(rows, STATEMENTS[job], data_dir)
