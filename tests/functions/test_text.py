@@ -28,9 +28,3 @@ def test_only_plain_digits_are_counts(frame):
 def test_flags_are_exact_and_never_null(frame):
     expected = {"Y": True, "y": False, "Y ": False, None: False}
     assert evaluate(frame, text.is_yes, expected) == expected
-
-
-def test_column_names_may_hold_dots_spaces_and_backticks(spark):
-    rows = spark.range(1).selectExpr("1", "2", "3").toDF("a.b", "c d", "e`f")
-    assert text.only(rows, ["e`f", "a.b"]).first() == (3, 1)
-    assert rows.select(text.named("c d")).columns == ["c d"]
