@@ -16,6 +16,7 @@ from tests.configuration import entity, flow, tables
 from tests.support import KEYS, LOAD_TIME, bag, table_names, utc, zipped
 
 ITEMS = [(1, "a", utc("2023-01-01")), (2, "b", utc("2024-06-01")), (3, "c", None)]
+TURNS = "job_id bigint, target_table_name string, may_load boolean, dependencies array<string>"
 RAW_FLOWS = [
     flow("G-SALES-1"),
     flow("H-SALES-2", target_layer="Gold", data_flow_status="Completed"),
@@ -115,10 +116,7 @@ def test_a_later_update_overrides_a_completion(configure):
 
 
 def test_independent_entities_load_side_by_side_and_others_wait(frame):
-    entities = frame(
-        [(1, "a", True, []), (2, "b", True, []), (3, "x.A", True, []), (4, "c", False, ["3"])],
-        "job_id bigint, target_table_name string, may_load boolean, dependencies array<string>",
-    )
+    entities = frame([(1, "a", True, []), (2, "b", True, []), (3, "x.A", True, []), (4, "c", False, ["3"])], TURNS)
     both_running, finished = Barrier(2, timeout=30), []
 
     def load(entity):
@@ -131,6 +129,13 @@ def test_independent_entities_load_side_by_side_and_others_wait(frame):
     assert [job_id for job_id in finished if job_id != 2] == [1, 3, 4]
 
 
+def test_an_unforeseen_error_fails_only_its_entity(frame):
+    turns = take_turns(frame([(0, "a", True, []), (1, "a", True, [])], TURNS), lambda row: (1 // row.job_id, 1), 2)
+    first, second = (outcome for _, outcome in turns)
+    assert (first.outcome, second.outcome) == ("failed", "loaded")
+    assert first.reason.startswith("ZeroDivisionError: ")
+
+
 def test_a_bronze_run_copies_tables_and_loads_each_file_once(lake, configure, source, tmp_path):
     def files(job_id, encrypted_col, **volume):
         volume = {"working_dir": "/in", "file_pattern": "A", "file_format": "csv", **volume}
