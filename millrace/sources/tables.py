@@ -94,9 +94,10 @@ class ParquetFolder:
             raise MissingTableError(f"there is no table {table!r} in {self.path}")
         return self.spark.read.parquet(self._location(table))
 
-    def stream(self, table: str) -> DataFrame:
-        """A growing table as a stream of its files."""
-        return self.spark.readStream.schema(self.read(table).schema).parquet(exact_glob(self._location(table)))
+    def stream(self, table: str, files_per_batch: int = 10_000) -> DataFrame:
+        """A growing table as a stream of its files; a backlog comes in several batches."""
+        reader = self.spark.readStream.schema(self.read(table).schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(exact_glob(self._location(table)))
 
     def _location(self, table: str) -> str:
         return f"{self.path}/{short_name(table)}.parquet"

@@ -9,6 +9,7 @@ from millrace.operators.columns import with_month_code
 from millrace.operators.merge import has_key, upsert_latest
 from millrace.operators.protection import encrypt_columns
 from millrace.operators.vault import attach_tokens
+from millrace.session import preferring
 from millrace.streaming.sinks import StreamSink
 from millrace.tables.literal import literal_rows
 from millrace.tables.scratch import pin
@@ -66,4 +67,6 @@ def keep_daily_totals(audit: DataFrame, sink: StreamSink) -> None:
         upsert_latest(sink.store, sink.table, pin(changed), ["load_day", "action_type"], ["load_count"])
 
     sink.store.create(sink.table, totals.schema)
-    sink.process_available(totals, merge, mode="update")
+    # Each shuffle partition saves state files with every batch, and so small a state needs few.
+    with preferring(sink.store.spark, {"spark.sql.shuffle.partitions": "4"}):
+        sink.process_available(totals, merge, mode="update")
