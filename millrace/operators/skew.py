@@ -16,15 +16,18 @@ COPIES_PER_BLOCK = 50_000
 _SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` of any size, spreading their frequent keys over many tasks.
 
-    A sample finds the most frequent keys, null included. Their rows are salted and their table
-    entries repeated once per salt. The sample only decides where a row is joined, never whether.
-    ``how`` is 'left' or 'inner'.
+    A sample finds the keys, null included, that would fill half a task by themselves. Their rows are
+    salted and their table entries repeated once per salt. The sample only decides where a row is
+    joined, never whether. Where ``rows`` are costly to compute, give as ``probe`` something cheaper
+    with the same keys, to be sampled instead. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-    frequent = _frequent_values(rows, key_hash)
+    frequent = _frequent_values(rows if probe is None else probe, key_hash)
     if not frequent:
         return rows.join(table, list(on), how)
     salts = f"if({key_hash} IN ({', '.join(map(str, frequent))}), {shuffle_width(rows.sparkSession)}, 1)"
@@ -63,6 +66,8 @@ def rows_lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:
 
 
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
-    counts = rows.selectExpr(f"{expression} AS value").sample(PROBE_FRACTION, seed=0).groupBy("value").count()
-    top = counts.where(f"count >= {MIN_PROBE_HITS}").orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row.value for row in top.collect()]
+    counts = rows.selectExpr(f"{expression} AS value").sample(PROBE_FRACTION, seed=0).rollup("value").count()
+    top = counts.where(f"count >= {MIN_PROBE_HITS}").orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1)
+    hits = dict(top.collect())
+    half_a_task = hits.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
+    return [value for value, count in hits.items() if count >= half_a_task]

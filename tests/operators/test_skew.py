@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import skew
-from tests.support import bag
+from tests.support import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -18,7 +18,7 @@ def lopsided(spark):
     return spark.range(0, 20_000, 1, 16).selectExpr(key, "id")
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(lopsided, frame, how):
     table = frame([("hot", 1), ("hot", 2), ("9", 3), (None, 4), ("unused", 5)], "key string, value int")
     assert bag(skew.lookup_join(lopsided, table, ["key"], how)) == bag(lopsided.join(table, "key", how))
@@ -30,6 +30,16 @@ def test_a_lookup_spreads_exact_copies_of_a_frequent_key(lopsided, frame):
     assert largest_task_share(skew.lookup_join(copies, table, ["key"], "inner")) < 0.8
 
 
+def test_keys_with_many_rows_but_a_small_share_are_not_salted(spark):
+    even = spark.range(100_000).selectExpr("id % 100 AS key")
+    assert "_salt" not in plan_of(skew.lookup_join(even, even.distinct(), ["key"]))
+
+
+def test_a_probe_is_sampled_in_place_of_the_rows(lopsided):
+    costly = lopsided.where("assert_true(id < 0) IS NULL")
+    assert "_salt" in plan_of(skew.lookup_join(costly, lopsided.select("key").distinct(), ["key"], probe=lopsided))
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(frame):
     many = 4 * skew.COPIES_PER_BLOCK + 1
     copies = skew.repeat_rows(frame([("many", many), ("one", 1), ("none", 0), ("less", -2)], "name string, n int"), "n")
