@@ -16,6 +16,8 @@ _STEP_SETTINGS = {
     # Once a step is stored its shuffle files are of no more use, so scratch space is one step's at most.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work in blocks of a few megabytes, so larger batches would only fill memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 
