@@ -3,6 +3,9 @@
 A signature is cut into m chunks. Two signatures that differ in fewer than m * (e + 1) symbols differ
 in at most e symbols of some chunk. So each chunk is indexed once for every way of blanking e of its
 symbols, and every pair within that radius is certain to meet in a bucket.
+
+Similar signatures meet in many buckets. To compare them once rather than in each, every bucket names
+one member as its *pivot*, and the buckets of one pivot are searched together, as its *neighbourhood*.
 """
 
 from collections.abc import Callable
@@ -86,10 +89,10 @@ class HammingJoin:
 
         self._is_near = is_near
         self._rows = rows.select("id", F.struct("*").alias("row"))
-        self._buckets = _buckets(rows, index)
+        self._neighbourhoods = _neighbourhoods(rows, index)
 
     def pivot_pairs(self) -> DataFrame:
-        """Some of the pairs, in linear time: each bucket's members against its most central one."""
+        """Some of the pairs, in linear time: each neighbourhood's members against its pivot."""
         is_near = self._is_near
 
         def compare(batches: Batches) -> Batches:
@@ -98,7 +101,7 @@ class HammingJoin:
                 near = is_near(left, right)
                 yield pa.record_batch({"a": left["id"][near], "b": right["id"][near]})
 
-        pairs = stored(self._buckets.where("id != pivot").select("id", "pivot").distinct())
+        pairs = self._neighbourhoods.where("id != pivot")
         pivots = self._rows.toDF("pivot", "pivot_row")
         sides = lookup_join(pairs.join(self._rows, "id"), pivots, ["pivot"], "inner", probe=pairs)
         return sides.select("row", "pivot_row").mapInArrow(compare, "a long, b long")
@@ -106,8 +109,8 @@ class HammingJoin:
     def pairs_across(self, known: DataFrame) -> DataFrame:
         """Every pair, ``a < b``, but those inside one of the ``known`` components ``(id, component)``.
 
-        The members of a bucket that are not in its pivot's component are its *outsiders*. Only they
-        are compared, with each other and with the rest, in tiles that spread over the cluster.
+        The members of a neighbourhood that are not in its pivot's component are its *outsiders*. Only
+        they are compared, with each other and with the rest, in tiles that spread over the cluster.
         """
         is_near = self._is_near
 
@@ -123,13 +126,13 @@ class HammingJoin:
             a, b = rows["id"][lefts[found_left]], right["id"][found_right]
             return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-        tiles = _tiles(self._buckets, known).join(self._rows, "id")
-        tiles = tiles.selectExpr("key", "part", "component", "row", "explode(tiles) AS tile")
-        return tiles.groupBy("key", "tile").applyInArrow(compare, "a long, b long").distinct()
+        tiles = _tiles(self._neighbourhoods, known).join(self._rows, "id")
+        tiles = tiles.selectExpr("pivot", "part", "component", "row", "explode(tiles) AS tile")
+        return tiles.groupBy("pivot", "tile").applyInArrow(compare, "a long, b long").distinct()
 
 
-def _buckets(rows: DataFrame, index: MultiIndex) -> DataFrame:
-    """``(key, id, pivot)`` for the buckets with several members; of those with the same members, one.
+def _neighbourhoods(rows: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each ``id`` with the ``pivot`` of each bucket that it shares with others.
 
     The pivot is the member that shares most keys with anyone: among variations of a text, the original.
     """
@@ -142,37 +145,32 @@ def _buckets(rows: DataFrame, index: MultiIndex) -> DataFrame:
     held = shared_keys(rows.select("id", "signature"), emit, "key long, id long")
     held = stored(held.groupBy("id").agg(F.collect_set("key").alias("keys")))
     members = held.selectExpr("id", "size(keys) AS centrality", "explode(keys) AS key")
-    distinct = stored(
-        members.groupBy("key")
-        .agg(F.expr("bit_xor(xxhash64(id)) AS membership"), F.expr("max(struct(centrality, id)).id AS pivot"))
-        .groupBy("membership", "pivot")
-        .agg(F.min("key").alias("key"))
-    )
-    return stored(lookup_join(members, distinct, ["key"], "inner").select("key", "id", "pivot"))
+    pivots = stored(members.groupBy("key").agg(F.expr("max(struct(centrality, id)).id AS pivot")))
+    return stored(lookup_join(members, pivots, ["key"], "inner").select("id", "pivot").distinct())
 
 
-def _tiles(buckets: DataFrame, known: DataFrame) -> DataFrame:
-    """The members of buckets with outsiders, each with its ``component``, its ``part`` and that part's ``tiles``.
+def _tiles(neighbourhoods: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with outsiders, each with its ``component``, ``part`` and ``tiles``.
 
-    Outsiders fill a bucket's first parts. A tile is two parts, the first of which holds outsiders.
+    Outsiders fill a neighbourhood's first parts. A tile is two parts, the first of which holds outsiders.
     """
     pivots = known.toDF("pivot", "inside")
     members = stored(
-        lookup_join(buckets.join(known, "id", "left"), pivots, ["pivot"], probe=buckets)
+        lookup_join(neighbourhoods.join(known, "id", "left"), pivots, ["pivot"], probe=neighbourhoods)
         .withColumn("component", F.coalesce("component", "id"))
-        .selectExpr("key", "id", "component", "component != coalesce(inside, pivot) AS is_outsider")
+        .selectExpr("pivot", "id", "component", "component != coalesce(inside, pivot) AS is_outsider")
     )
-    parts = members.groupBy("key").agg(
+    parts = members.groupBy("pivot").agg(
         F.expr(f"ceil(count_if(is_outsider) / {TILE_ROWS}) AS outer_parts"),
         F.expr(f"ceil(count_if(NOT is_outsider) / {TILE_ROWS}) AS inner_parts"),
     )
     part = "if(is_outsider, pmod(xxhash64(id), outer_parts), outer_parts + pmod(xxhash64(id), inner_parts))"
     others = "sequence(0, outer_parts + if(is_outsider, inner_parts, 0) - 1)"
     return (
-        lookup_join(members, parts.where("outer_parts > 0"), ["key"], "inner")
+        lookup_join(members, parts.where("outer_parts > 0"), ["pivot"], "inner")
         .withColumn("part", F.expr(part))
         .withColumn("tiles", F.expr(f"transform({others}, other -> array(least(part, other), greatest(part, other)))"))
-        .select("key", "id", "component", "part", "tiles")
+        .select("pivot", "id", "component", "part", "tiles")
     )
 
 
