@@ -5,8 +5,9 @@ The second run of each drill gets new objects, so it knows only what the first l
 
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.crypto import Keys
@@ -15,15 +16,19 @@ from millrace.jobs.probes import chunked_cte
 from millrace.jobs.runs import set_up_raw_layer
 from millrace.jobs.workspace import NIGHT_RUN, SAMPLE_KEYS, STAMPS, Workspace
 from millrace.loads.backfill import backfill
+from millrace.loads.bronze import run_bronze_layer
 from millrace.loads.configuration import COMPLETIONS_TABLE, Configuration
 from millrace.loads.loader import Loader
 from millrace.loads.log import AUDIT_TABLE, LoadLog
 from millrace.loads.raw import run_raw_layer
 from millrace.loads.spec import Split
-from millrace.loads.turns import LOADED
+from millrace.loads.turns import LOADED, Outcome
 from millrace.operators.chunks import Chunks
 from millrace.operators.columns import in_load_order
 from millrace.plans.entities import COMPLETED
+from millrace.plans.runs import FILE_ROUTE
+from millrace.sources.landing import deliver
+from millrace.tables.literal import literal_rows
 from millrace.tables.scratch import pin
 from millrace.tables.store import TableStore
 
@@ -58,6 +63,19 @@ class StoppingStore(TableStore):
         raise Stopped
 
 
+@dataclass
+class BatchLosingStore(TableStore):
+    """A store whose stream dies once a batch's rows are written, before its progress is saved."""
+
+    has_died: bool = False
+
+    def replace_partitions(self, name: str, rows: DataFrame, *outdated, **options) -> None:
+        super().replace_partitions(name, rows, *outdated, **options)
+        if "archive_state" not in rows.columns and not self.read(name).isEmpty():
+            self.has_died = True
+            raise OSError("stopped for the drill")
+
+
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a monthly backfill halfway, inside a chunk, and resume it; one row per chunk.
 
@@ -68,7 +86,7 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     source = work.source("src_payments")
     chunks = Chunks(*source.time_range("insert_dt"), "monthly")
     half = chunks.count // 2
-    split = Split("insert_dt", "monthly", chunks_per_write=max(half, 1))
+    split = Split("insert_dt", "monthly", months_per_write=max(half, 1))
     torn = (chunks.number_of(F.col("insert_dt")) == half) & _some_payments()
     first_run = work.loader(targets=StoppingStore.over(work.raw, PAYMENTS.target, min(half, 1), torn))
     with suppress(Stopped):
@@ -163,6 +181,37 @@ def raw_run_restart(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS
     )
 
 
+def bronze_run_restart(spark: SparkSession, data_dir: str, keys: Keys = SAMPLE_KEYS) -> DataFrame:
+    """Stop a bronze run between two entities and again inside a stream's batch, and finish it.
+
+    One row per entity gives its outcome, the first run that finished it, and the files and rows of its
+    target, which must be those of an unbroken run.
+    """
+    work = Workspace(spark, data_dir)
+    deliver(work.inputs.read("landing_files"), work.landing_root)
+    config, dying = work.copy_configuration(), BatchLosingStore(spark, work.bronze.database)
+    first_run, results = {}, {}
+
+    def report(run_no: int, entity: Row, ending: Outcome) -> None:
+        if run_no == 2 and dying.has_died:
+            raise Stopped
+        figures = None, None, None
+        if ending.outcome == LOADED:
+            rows = work.bronze.read(entity.target_table_name)
+            files = rows.select(rows[0]).distinct().count() if entity.route == FILE_ROUTE else None
+            figures = first_run.setdefault(entity.job_id, run_no), files, ending.target_rows
+            if run_no == 1 and entity.route == FILE_ROUTE:
+                raise Stopped
+        results[entity.job_id] = entity.job_id, entity.target_table_name, ending.outcome, *figures
+
+    for run_no, bronze in enumerate([work.bronze, dying, work.bronze], start=1):
+        options = {"data_group": "CORE", "landing_root": work.landing_root, "report": partial(report, run_no)}
+        with suppress(Stopped):
+            run_bronze_layer(config, bronze, work.inputs.read, work.progress_root, keys, parallel_loads=1, **options)
+    columns = "job_id bigint, target_table_name string, outcome string, run_no int"
+    return literal_rows(spark, results.values(), f"{columns}, files_loaded bigint, target_rows bigint")
+
+
 def _some_payments() -> Column:
     """The payments that a torn write happens to store: about half, scattered."""
     return F.xxhash64("payment_id") < 0

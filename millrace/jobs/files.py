@@ -14,7 +14,7 @@ from millrace.sources import landing
 from millrace.sources.archives import PLAIN, ZIP, aes_zip, inventory
 from millrace.sources.delimited import LINE, numbered_lines, rejected_lines
 from millrace.sources.tables import ParquetFolder
-from millrace.streaming.files import FileFeed, file_records, load_checked_files, load_files
+from millrace.streaming.files import FileFeed, load_checked_files, load_files
 
 CLAIM_FOLDER, CLAIM_PATTERN = "/landing/claims", "CLAIM"
 TYPED_CLAIM = StructType(
@@ -91,7 +91,7 @@ def file_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, arrivals in enumerate([early, ~early, None], start=1):
         if arrivals is not None:
             _deliver_claims(work, arrivals)
-        sink.append_available(file_records(spark, claim_feed(work)).withColumn("run_no", F.lit(run_no)))
+        load_files(claim_feed(work), sink, labels={"run_no": F.lit(run_no)})
     return sink.read().groupBy("file_path", "run_no").agg(F.count("*").alias("rows_loaded"))
 
 

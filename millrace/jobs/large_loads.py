@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.crypto import Keys, decrypt
@@ -10,11 +10,12 @@ from millrace.jobs.loads import ORDER_LINES, PAYMENTS
 from millrace.jobs.probes import BATCH_NUMBERS_SQL, chunked_cte
 from millrace.jobs.workspace import SAMPLE_KEYS, STAMPS, Workspace
 from millrace.loads.backfill import backfill
-from millrace.loads.loader import Loader
+from millrace.loads.log import Write
 from millrace.loads.spec import LoadSpec, Split
 from millrace.operators.columns import MONTH, in_load_order
-from millrace.operators.ordering import with_batch_numbers
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
+from millrace.sources.tables import FrameSource
+from millrace.tables.literal import literal_rows
 
 BATCHED_ORDER_LINES = replace(ORDER_LINES, batch_order=("insert_dt", *ORDER_LINES.key), batch_from_rows=0)
 
@@ -84,17 +85,8 @@ def batched_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, spec = Workspace(spark, data_dir), replace(BATCHED_ORDER_LINES, mode=OVERWRITE)
     work.copy_target(spec.target, by_month=False)
-    loader = work.loader()
-    loader.load("order lines", work.source("src_order_lines"), spec)
-    spans = (
-        with_batch_numbers(work.raw.read(spec.target).select("insert_dt"), ["insert_dt"], spec.batch_count)
-        .groupBy("batch_no")
-        .agg(F.min("insert_dt").alias("first_insert_dt"), F.max("insert_dt").alias("last_insert_dt"))
-    )
-    batches = _audited_batches(loader, spec).withColumnRenamed("insert_record_count", "rows_written")
-    return batches.join(spans, "batch_no").select(
-        "batch_no", "action_type", "rows_written", "first_insert_dt", "last_insert_dt", "target_rows"
-    )
+    batches = _measured_batches(work, spec).withColumnRenamed("insert_record_count", "rows_written")
+    return batches.select("batch_no", "action_type", "rows_written", "first_insert_dt", "last_insert_dt", "target_rows")
 
 
 BATCHED_OVERWRITE_LOAD_SQL = f"""
@@ -112,10 +104,8 @@ def batched_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     work.copy_target(BATCHED_ORDER_LINES.target)
-    loader = work.loader()
-    loader.load("order lines", work.source("src_order_lines"), BATCHED_ORDER_LINES)
     counts = ["source_records_count", "insert_record_count", "update_record_count"]
-    return _audited_batches(loader, BATCHED_ORDER_LINES).select("batch_no", *counts, "overall_health", "target_rows")
+    return _measured_batches(work, BATCHED_ORDER_LINES).select("batch_no", *counts, "overall_health", "target_rows")
 
 
 BATCHED_MERGE_LOAD_SQL = f"""
@@ -150,13 +140,15 @@ def batched_protected_load(spark: SparkSession, data_dir: str, keys: Keys = SAMP
     )
 
 
-def _audited_batches(loader: Loader, spec: LoadSpec) -> DataFrame:
-    """A load's audit rows, each with the target's final size less what later batches inserted."""
-    later = Window.partitionBy("load_id").orderBy("step_no").rowsBetween(1, Window.unboundedFollowing)
-    final_rows = loader.targets.read(spec.target).count()
-    return (
-        loader.log.audit_rows()
-        .where("source_records_count > 0")
-        .withColumn("target_rows", final_rows - F.zeroifnull(F.sum("insert_record_count").over(later)))
-        .withColumnRenamed("step_no", "batch_no")
-    )
+def _measured_batches(work: Workspace, spec: LoadSpec) -> DataFrame:
+    """Load the order lines; each batch's audit row comes with its time span and the target's size right after it."""
+    measured = []
+
+    def measure(write: Write, rows: DataFrame) -> None:
+        measured.append((write.number, *FrameSource(rows).time_range("insert_dt"), work.raw.read(spec.target).count()))
+
+    loader = work.loader(after_write=measure)
+    loader.load("order lines", work.source("src_order_lines"), spec)
+    columns = "batch_no int, first_insert_dt timestamp, last_insert_dt timestamp, target_rows bigint"
+    audit = loader.log.audit_rows().where("source_records_count > 0").withColumnRenamed("step_no", "batch_no")
+    return audit.join(literal_rows(work.spark, measured, columns), "batch_no")

@@ -95,8 +95,9 @@ def first_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, runs = Workspace(spark, data_dir), []
     loader, source = work.loader(), work.source("src_order_lines")
+    spec = replace(ORDER_LINES, batch_order=("insert_dt", *ORDER_LINES.key))
     for run_no in (1, 2):
-        result = loader.load(f"run {run_no}", source, ORDER_LINES, ORDER_LINE_CHANGES)
+        result = loader.load(f"run {run_no}", source, spec, ORDER_LINE_CHANGES)
         stored = work.raw.read(ORDER_LINES.target).count(), loader.log.audit_rows().count()
         runs.append((run_no, result.rows_read, result.inserted, result.updated, *stored))
     columns = "run_no int, rows_read bigint, inserted bigint, updated bigint, target_rows bigint, audit_rows bigint"
@@ -200,4 +201,4 @@ def _merge_extracts(loader: Loader, changes: DataFrame, spec: LoadSpec) -> DataF
     for (number,) in sorted(changes.select("extract_no").distinct().collect()):
         loader.load(f"extract {number}", FrameSource(changes.where(F.col("extract_no") == number)), spec)
     loader.targets.create(spec.target, loader.prepare(changes, spec).schema)
-    return loader.targets.read(spec.target)
+    return in_load_order(loader.targets.read(spec.target))

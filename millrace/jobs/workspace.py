@@ -46,10 +46,7 @@ class Workspace(Lake):
 
     def copy_target(self, table: str, name: str | None = None, *, by_month: bool = True) -> None:
         """Put a copy of an input table into the raw layer, as the target that earlier loads left."""
-        rows = self.inputs.read(table)
-        # A partition folder would turn an empty month code, which no load writes, into null.
-        by_month = by_month and rows.where(rows[MONTH] == "").isEmpty()
-        self.raw.stage(name or table, rows, MONTH if by_month else None)
+        self.raw.stage(name or table, self.inputs.read(table), MONTH if by_month else None)
 
     def copy_configuration(self, *tables: str) -> Configuration:
         """Store copies of the named configuration tables, or of both."""
@@ -57,9 +54,9 @@ class Workspace(Lake):
             self.control.stage(table, self.inputs.read(table))
         return Configuration(self.control)
 
-    def loader(self, keys: Keys = Keys(), targets: TableStore | None = None) -> Loader:
+    def loader(self, keys: Keys = Keys(), targets: TableStore | None = None, **options) -> Loader:
         """A loader for the raw layer that knows only what is stored, as after a restart."""
-        return Loader(targets or self.raw, LoadLog(self.control, NIGHT_RUN), keys)
+        return Loader(targets or self.raw, LoadLog(self.control, NIGHT_RUN), keys, **options)
 
     def sink(self, table: str) -> StreamSink:
         """A bronze table for a stream to fill."""

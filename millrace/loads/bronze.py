@@ -1,13 +1,14 @@
 """The bronze run: publish the tables and stream the landing files of every ready flow."""
 
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Row
 
 from millrace.functions.crypto import Keys
 from millrace.loads import settings
 from millrace.loads.configuration import Configuration
-from millrace.loads.turns import OUTCOME_COLUMNS, take_turns
+from millrace.loads.turns import OUTCOME_COLUMNS, Outcome, take_turns
 from millrace.plans.flows import matching
 from millrace.plans.runs import FILE_ROUTE, bronze_turns
 from millrace.sources.archives import Packaging, aes_zip
@@ -35,11 +36,14 @@ def run_bronze_layer(
     landing_root: str = "",
     encrypted: Packaging | None = None,
     parallel_loads: int = 8,
+    report: Callable[[Row, Outcome], None] | None = None,
 ) -> DataFrame:
     """Load the entities of the ready bronze flows, of one data group or all, and return the outcomes.
 
     Entities do not wait for each other, so several load at once; those that share a target take
-    turns. Streams keep their progress under ``progress_root``, so another run loads only new files.
+    turns. Each entity keeps its progress under ``progress_root``, so another run loads only new files.
+    ``read_table`` finds a source by name; ``CatalogStore.read`` takes any table or view of the catalog.
+    ``report`` is told of each entity as soon as its turn has ended.
     ``encrypted`` says how encrypted deliveries are opened; by default with AES and the file key.
     Flow statuses are left alone: ``Configuration.complete_bronze`` closes the flows.
     """
@@ -49,9 +53,15 @@ def run_bronze_layer(
         if entity.route != FILE_ROUTE:
             return None, publish_table(read_table, settings.required(entity, "source_table_name"), bronze, target)
         feed = settings.file_feed(entity, landing_root, lambda: encrypted or aes_zip(keys.file))
-        load_files(feed, StreamSink(bronze, target, progress_root), keys.column)
+        stream = f"job_{entity.job_id}".replace("-", "minus_")
+        load_files(feed, StreamSink(bronze, target, progress_root, stream), keys.column)
         return None, bronze.read(target).count()
 
     entities = bronze_turns(config.flows().where(matching(data_group)), config.entities())
-    outcomes = [outcome for _, outcome in take_turns(entities, load, parallel_loads)]
+    outcomes = []
+    with closing(take_turns(entities, load, parallel_loads)) as turns:
+        for entity, outcome in turns:
+            outcomes.append(outcome)
+            if report:
+                report(entity, outcome)
     return literal_rows(bronze.spark, outcomes, OUTCOME_COLUMNS).drop("rows_read")

@@ -1,14 +1,16 @@
 """One load from a source into a target: prepare, stage, plan, write and audit.
 
 The source is fetched once and staged, already protected. The steps to write and their counts are
-then journalled. From there on a load that is started again with the same id and load time ignores
-the source and the watermark, and only carries out its unfinished steps.
+then journalled. From there on the load needs neither its source nor the watermark: it is finished
+when it is started again, or else by the next load of its target, whatever that one's load time.
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -17,8 +19,8 @@ from millrace.functions.crypto import Keys
 from millrace.loads.log import LoadLog, Write
 from millrace.loads.spec import Increment, LoadSpec
 from millrace.loads.staging import Staging
-from millrace.loads.steps import Step, as_one, write_groups
-from millrace.operators.columns import ENRICHMENTS, Enrichments, enrich, stamp
+from millrace.loads.steps import Step
+from millrace.operators.columns import ENRICHMENTS, KEY_BUCKET, Enrichments, enrich, stamp, with_key_bucket
 from millrace.operators.merge import one_row_per_key
 from millrace.operators.ordering import POSITION, in_order
 from millrace.operators.protection import encrypt_columns, tokenize_columns
@@ -26,12 +28,15 @@ from millrace.plans.entities import OVERWRITE
 from millrace.session import shuffle_width
 from millrace.sources.tables import Source
 from millrace.tables.schema import conform, require_columns
-from millrace.tables.store import TableStore, short_name
+from millrace.tables.store import STAGING_SUFFIX, TableStore
 
 Tokenizer = Callable[[DataFrame, Mapping[str, str]], DataFrame]
 
 # Fewer rows are not worth a task and a file.
 MIN_SLICE_ROWS = 16_000
+# The journal event that holds a load's plan, and how a staging table's name tells whose journal that is.
+PLANNED = "planned from step"
+TIME_IN_NAME = "%Y%m%d%H%M%S%f"
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,8 @@ class Loader:
     """Loads tables of ``targets`` at the load time of ``log``. Different targets may load at once.
 
     Tokens are computed from the token key, unless a ``tokenizer`` gets them from a vault or a
-    service. ``enrichments`` are the ones that a load's settings may name.
+    service. ``enrichments`` are the ones that a load's settings may name. ``after_write`` is shown
+    each step of a load and its rows, before the next step begins.
     """
 
     def __init__(
@@ -64,12 +70,14 @@ class Loader:
         *,
         tokenizer: Tokenizer | None = None,
         enrichments: Enrichments = ENRICHMENTS,
+        after_write: Callable[[Write, DataFrame], None] | None = None,
     ):
         self.targets = targets
         self.log = log
         self._keys = keys
         self._tokenizer = tokenizer
         self._enrichments = enrichments
+        self._after_write = after_write
 
     def load(
         self, load_id: str, source: Source, spec: LoadSpec, increment: Increment | None = None, *, first_step: int = 1
@@ -79,24 +87,46 @@ class Loader:
         With an ``increment``, only the rows that are new to an existing target are read.
         ``first_step`` numbers the audit rows of a load that is one part of a longer one.
         """
-        staging, steps = self._staging(load_id, first_step, spec), self.planned_steps(load_id, first_step)
-        resumed = bool(steps)
-        if not resumed:
-            if increment and self.targets.exists(spec.target):
-                spec.require_clear(increment.column)
-                source = increment.narrow(source, self.targets.read(spec.target), self.log.load_time)
-            steps = self._plan(staging, source, spec, first_step)
-            self.log.remember(load_id, f"planned from step {first_step}", [step.to_journal() for step in steps])
-        unfinished = [step for step in steps if step.number not in self.log.finished(load_id)]
-        for index, group in enumerate(write_groups(unfinished)):
-            staging.write(as_one(group), maybe_begun=resumed and index == 0)
-            self.log.finish(load_id, spec.target, group)
-        staging.discard()
-        return LoadResult.of(steps)
-
-    def planned_steps(self, load_id: str, first_step: int = 1) -> list[Step]:
-        """The journalled steps of a load; none if it has not got as far as changing its target."""
-        return list(map(Step.from_journal, self.log.recall(load_id, f"planned from step {first_step}") or []))
+        if resumed := self.resume(load_id, first_step):
+            return resumed
+        self.finish_abandoned(spec.target)
+        if increment and self.targets.exists(spec.target):
+            spec.require_clear(increment.column)
+            source = increment.narrow(source, self.targets.read(spec.target), self.log.load_time)
+        staging = self._staging(load_id, first_step, spec)
+        steps = self._plan(staging, source, spec, first_step)
+        plan = {"spec": asdict(spec), "first_step": first_step, "steps": [step.to_journal() for step in steps]}
+        self.log.remember(load_id, f"{PLANNED} {first_step}", plan)
+        return self._carry_out(load_id, staging, spec, steps, resumed=False)
+
+    def resume(self, load_id: str, first_step: int = 1) -> LoadResult | None:
+        """Finish a load from its journal alone; None if it has not got as far as changing its target."""
+        plan = self.log.recall(load_id, f"{PLANNED} {first_step}")
+        if plan is None:
+            return None
+        spec, steps = LoadSpec(**plan["spec"]), list(map(Step.from_journal, plan["steps"]))
+        return self._carry_out(load_id, self._staging(load_id, first_step, spec), spec, steps, resumed=True)
+
+    def finish_abandoned(self, target: str) -> None:
+        """Finish the loads that were stopped while writing to a target, each at its own load time.
+
+        A torn write may have moved the target's watermark past rows that only its staging table still has.
+        """
+        left = self.targets.beside(target, STAGING_SUFFIX)
+        for moment in sorted({table.rpartition(STAGING_SUFFIX)[2].partition("_")[0] for table in left}):
+            earlier = copy(self)
+            earlier.log = self.log.at(datetime.strptime(moment, TIME_IN_NAME).replace(tzinfo=UTC))
+            for load_id, plan in earlier.log.recall_all(PLANNED):
+                if self.targets.qualified(plan["spec"]["target"]).lower() == self.targets.qualified(target).lower():
+                    earlier.resume(load_id, plan["first_step"])
+        # What is still there was staged by a load that never touched the target.
+        if left:
+            self.discard_staging(target)
+
+    def discard_staging(self, target: str) -> None:
+        """Drop the working tables of all loads of a target."""
+        for table in self.targets.beside(target, STAGING_SUFFIX):
+            self.targets.drop(table)
 
     def prepare(self, rows: DataFrame, spec: LoadSpec, sorted_slices: int = 0) -> DataFrame:
         """Rows as the target stores them: enriched, tokenised, encrypted, stamped and checked.
@@ -117,8 +147,10 @@ class Loader:
             rows = tokenize_columns(rows, spec.tokenize, self._keys.token)
         rows = stamp(encrypt_columns(rows, spec.encrypt, self._keys.column), self.log.load_time, spec.month_from)
         if spec.mode == OVERWRITE or not self.targets.exists(spec.target):
-            return rows
+            return with_key_bucket(rows, spec.key, spec.key_buckets) if spec.partition == KEY_BUCKET else rows
         stored = self.targets.read(spec.target).schema
+        if spec.key and KEY_BUCKET in stored.names:
+            rows = with_key_bucket(rows, spec.key, spec.key_buckets)
         return conform(rows, StructType([*stored, rows.schema[POSITION]]) if sorted_slices else stored)
 
     @contextmanager
@@ -128,6 +160,19 @@ class Loader:
         with source.held() if scanned_again else nullcontext(source.read()) as rows:
             yield self.prepare(rows, spec, sorted_slices)
 
+    def _carry_out(
+        self, load_id: str, staging: Staging, spec: LoadSpec, steps: list[Step], resumed: bool
+    ) -> LoadResult:
+        unfinished = [step for step in steps if step.number not in self.log.finished(load_id)]
+        for index, step in enumerate(unfinished):
+            written = staging.write(step, maybe_begun=resumed and index == 0)
+            self.log.finish(load_id, spec.target, [written])
+            if self._after_write:
+                self._after_write(written, staging.rows_of(step))
+        staging.discard()
+        finished = self.log.finished(load_id)
+        return LoadResult.of(finished[step.number] for step in steps)
+
     def _plan(self, staging: Staging, source: Source, spec: LoadSpec, first_step: int) -> list[Step]:
         try:
             with self.fetch(source, spec, self._slices_for_batches(source, spec)) as rows:
@@ -146,5 +191,6 @@ class Loader:
         return min(size // MIN_SLICE_ROWS + 1, shuffle_width(self.targets.spark) * spec.batch_count)
 
     def _staging(self, load_id: str, first_step: int, spec: LoadSpec) -> Staging:
-        identity = hashlib.sha256(f"{self.log.load_time.isoformat()} {first_step} {load_id}".encode()).hexdigest()
-        return Staging(self.targets, f"{short_name(spec.target)}__staging_{identity[:16]}", spec, self.log.load_time)
+        identity = hashlib.sha256(f"{first_step} {load_id}".encode()).hexdigest()
+        name = f"{spec.target}{STAGING_SUFFIX}{self.log.load_time:{TIME_IN_NAME}}_{identity[:12]}"
+        return Staging(self.targets, name, spec, self.log.load_time)

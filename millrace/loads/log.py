@@ -73,6 +73,20 @@ class LoadLog:
         """The detail that this run journalled for an event, or None."""
         return self._journal.get((subject, event))
 
+    def recall_all(self, start: str) -> list[tuple[str, Any]]:
+        """The subject and detail of each journalled event of this run whose name starts so."""
+        entries = list(self._journal.items())
+        return [(subject, detail) for (subject, event), detail in entries if event.startswith(start)]
+
+    def at(self, load_time: datetime) -> "LoadLog":
+        """The record of any run in the same tables, which takes turns with this one at writing them."""
+        if load_time == self.load_time:
+            return self
+        with self._writing[AUDIT_TABLE], self._writing[JOURNAL_TABLE]:
+            other = LoadLog(self.store, load_time)
+        other._writing = self._writing
+        return other
+
     def remember(self, subject: str, event: str, detail: Any = True) -> None:
         """Journal an event with a detail that JSON can hold."""
         self._append(JOURNAL_TABLE, [(subject, event, json.dumps(detail), self.load_time, self.load_time.date())])
@@ -90,7 +104,7 @@ class LoadLog:
         """Record that writes have reached their target."""
         for write in writes:
             if write.mode == CREATE:
-                self.remember(load_id, CREATE, {"table": table, "number": write.number, "rows": write.rows_read})
+                self.remember(load_id, f"{CREATE} {write.number}", [table, write.rows_read, write.inserted])
         if audit_rows := [self._audit_row(load_id, table, write) for write in writes if write.mode != CREATE]:
             self._append(AUDIT_TABLE, audit_rows)
         for write in writes:
@@ -104,9 +118,10 @@ class LoadLog:
     def _read_back(self) -> None:
         for entry in self._own_rows(JOURNAL_TABLE):
             detail = self._journal[entry.subject, entry.event] = json.loads(entry.detail)
-            if entry.event == CREATE:
-                creation = Write(detail["number"], CREATE, detail["rows"], detail["rows"])
-                self._note(entry.subject, detail["table"], creation)
+            event, _, number = entry.event.partition(" ")
+            if event == CREATE:
+                table, *counts = detail
+                self._note(entry.subject, table, Write(int(number), CREATE, *counts))
         modes = {action: mode for mode, action in ACTION_TYPES.items()}
         for row in self._own_rows(AUDIT_TABLE):
             counts = row.source_records_count, row.insert_record_count, row.update_record_count

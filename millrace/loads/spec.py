@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import SettingError
 from millrace.operators.chunks import MONTHS_PER_CHUNK
-from millrace.operators.columns import MONTH
+from millrace.operators.columns import KEY_BUCKET, KEY_BUCKETS, MONTH
 from millrace.operators.watermark import watermark
 from millrace.plans.entities import MERGE, WRITE_MODES
 from millrace.sources.tables import Source
@@ -36,6 +36,7 @@ class LoadSpec:
         batch_order: The order in which a large load is cut into batches; without it there are none.
         batch_from_rows: The size from which a load is large; 0 forces batches.
         batch_count: The number of batches.
+        key_buckets: The partitions of a new merge target without months. The number may be changed later.
     """
 
     target: str
@@ -49,6 +50,7 @@ class LoadSpec:
     batch_order: tuple[str, ...] = ()
     batch_from_rows: int = BATCH_FROM_ROWS
     batch_count: int = BATCH_COUNT
+    key_buckets: int = KEY_BUCKETS
 
     def __post_init__(self):
         if not self.target:
@@ -62,7 +64,9 @@ class LoadSpec:
     @property
     def partition(self) -> str | None:
         """The column by which a target that this load creates is partitioned."""
-        return MONTH if self.month_from else None
+        if self.month_from:
+            return MONTH
+        return KEY_BUCKET if self.mode == MERGE else None
 
     def require_clear(self, *columns: str | None) -> None:
         """Refuse to match, order or date rows by ciphertext, which differs each time it is made."""
@@ -95,12 +99,20 @@ class Increment:
 
 @dataclass(frozen=True)
 class Split:
-    """How a backfill is cut: by which time column, into which chunks, and how many go in one write."""
+    """How a backfill is cut: by which time column, into which chunks, and how many months go in one write.
+
+    A write is what a stop can lose. It has at least one chunk.
+    """
 
     column: str
     recurrence: str
-    chunks_per_write: int = 24
+    months_per_write: int = 12
 
     def __post_init__(self):
-        if not self.column or self.recurrence not in MONTHS_PER_CHUNK or self.chunks_per_write < 1:
+        if not self.column or self.recurrence not in MONTHS_PER_CHUNK:
             raise SettingError(f"a backfill needs a column and a recurrence of {tuple(MONTHS_PER_CHUNK)}: {self}")
+
+    @property
+    def chunks_per_write(self) -> int:
+        """The number of chunks in one write."""
+        return max(self.months_per_write // MONTHS_PER_CHUNK[self.recurrence], 1)

@@ -58,13 +58,19 @@ class Staging:
         rows = self._with_own_load_time()
         self._store.stage(self._lookalikes, rows.where(~has_key(self._spec.key)) if self._spec.mode == MERGE else rows)
 
-    def write(self, step: Step, maybe_begun: bool) -> None:
-        """Bring a step's rows into the target. If it was ``maybe_begun``, any part may be there already."""
+    def write(self, step: Step, maybe_begun: bool) -> Step:
+        """Bring a step's rows into the target, and return it with the rows that were seen to be inserted.
+
+        If it was ``maybe_begun``, any part may be there already, and the planned counts stand.
+        """
         store, spec = self._store, self._spec
-        if step.mode in REPLACING:
-            self._replace_target(step)
-            return
-        rows = step.part_of(store.read(self._rows))
+        if step.mode in REPLACING and not step.batch:
+            if store.exists(self._rows):
+                store.swap_in(self._rows, spec.target)
+            return step
+        rows = self.rows_of(step)
+        if step.mode in REPLACING and step.batch.number == 1:
+            return replace(step, inserted=store.overwrite(spec.target, rows, spec.partition))
         store.create(spec.target, rows.schema, spec.partition)
         if maybe_begun:
             store.settle(spec.target)
@@ -74,7 +80,12 @@ class Staging:
             store.append(spec.target, self._not_yet_written(step))
         elif step.rows_read:
             sorted_by_month = step.batch is not None and spec.batch_order[0] == spec.month_from
-            store.append(spec.target, rows, clustered=sorted_by_month)
+            return replace(step, inserted=store.append(spec.target, rows, clustered=sorted_by_month))
+        return step
+
+    def rows_of(self, step: Step) -> DataFrame:
+        """A step's prepared rows; once they have been renamed to be the whole target, that."""
+        return step.part_of(self._store.read(self._rows if self._store.exists(self._rows) else self._spec.target))
 
     def discard(self) -> None:
         """Drop the working tables."""
@@ -95,13 +106,6 @@ class Staging:
             for step, (_, effect) in zip(steps, sorted(effects.items()), strict=True)
         ]
 
-    def _replace_target(self, step: Step) -> None:
-        store, spec = self._store, self._spec
-        if step.batch:
-            store.overwrite(spec.target, step.part_of(store.read(self._rows)), spec.partition)
-        elif store.exists(self._rows):
-            store.swap_in(self._rows, spec.target)
-
     def _merge(self, step: Step, rows: DataFrame, maybe_begun: bool) -> None:
         key, matches = list(self._spec.key), step.part_of(self._store.read(self._matches))
         if maybe_begun:

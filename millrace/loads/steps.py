@@ -1,6 +1,5 @@
 """The steps that a load is cut into."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -18,11 +17,6 @@ class Step(Write):
     batch: Batch | None = None
     effect: MergeEffect | None = None
 
-    @property
-    def rewritten(self) -> set:
-        """The target partitions that the step writes anew."""
-        return set(self.effect.partitions) if self.updated else set()
-
     def part_of(self, staged: DataFrame) -> DataFrame:
         """This step's rows. Staged files are sorted by position, so the scan skips all others."""
         if self.batch is None:
@@ -41,38 +35,7 @@ class Step(Write):
 
 
 def step_mode(mode: str, is_first: bool, target_existed: bool) -> str:
-    """Only a load's first step overwrites its target, or creates it for a merge."""
+    """Only a load's first step overwrites its target, but all steps of a merge without a target create it."""
     if mode == OVERWRITE and not is_first:
         return APPEND
-    return CREATE if mode == MERGE and is_first and not target_existed else mode
-
-
-def write_groups(steps: Iterable[Step]) -> list[list[Step]]:
-    """Runs of steps to write at once: a merge batch joins those that rewrite most of its partitions anyway.
-
-    Otherwise ten batches could rewrite one large month, or a whole unpartitioned table, ten times.
-    """
-    groups, rewritten = [], set()
-    for step in steps:
-        if not step.rewritten or 2 * len(step.rewritten & rewritten) < len(step.rewritten):
-            groups.append([])
-            rewritten = set()
-        groups[-1].append(step)
-        rewritten |= step.rewritten
-    return groups
-
-
-def as_one(group: Sequence[Step]) -> Step:
-    """One of the ``write_groups`` as a single step."""
-    first, last = group[0], group[-1]
-    if first is last:
-        return first
-    rows = sum(step.rows_read for step in group)
-    effect = MergeEffect(
-        matched=sum(step.effect.matched for step in group),
-        updated=sum(step.updated for step in group),
-        most_copies=max(step.effect.most_copies for step in group),
-        partitions=list(set().union(*(step.rewritten for step in group))),
-    )
-    batch = Batch(first.batch.number, rows, first.batch.first, last.batch.last)
-    return Step(first.number, MERGE, rows, rows - effect.matched, effect.updated, batch, effect)
+    return CREATE if mode == MERGE and not target_existed else mode

@@ -1,6 +1,6 @@
 """The columns that a load adds to its source: enrichments, month code and load time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ from millrace.tables.schema import require_columns
 
 MONTH = "year_month_code"
 LOAD_TIME = "delta_insert_timestamp"
+# A keyed table without months is partitioned by this column, so that a merge rewrites only the buckets of its keys.
+KEY_BUCKET = "key_bucket"
+KEY_BUCKETS = 16
 
 Enrichments = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -43,6 +46,11 @@ def with_month_code(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(MONTH, month_code(named(time_column)))
 
 
+def with_key_bucket(rows: DataFrame, key: Sequence[str], buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Add the hash bucket of each row's key."""
+    return rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*map(named, key)), F.lit(buckets)).cast("int"))
+
+
 def stamp(rows: DataFrame, load_time: datetime, month_from: str | None = None) -> DataFrame:
     """Add the month code of ``month_from``, if given, and one load time for all rows."""
     if month_from:
@@ -52,4 +60,4 @@ def stamp(rows: DataFrame, load_time: datetime, month_from: str | None = None) -
 
 def in_load_order(target: DataFrame) -> DataFrame:
     """A target with its columns as they were loaded; the catalog lists the month code last."""
-    return target.select(*map(named, sorted(target.columns, key=LOAD_TIME.__eq__)))
+    return target.select(*map(named, sorted(target.drop(KEY_BUCKET).columns, key=LOAD_TIME.__eq__)))

@@ -1,4 +1,4 @@
-"""Keyed merges into Parquet tables, with the meaning of SQL's MERGE.
+"""Keyed merges into tables, with the meaning of SQL's MERGE.
 
 Every target row whose key is in the source takes all of the source row's values; other source
 rows are inserted. A null in a key matches nothing.
@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 from millrace.errors import AmbiguousMergeError
 from millrace.functions.names import named, only, quoted
 from millrace.operators.skew import latest_per_key, repeat_rows
-from millrace.tables.store import TableStore, in_partitions
+from millrace.tables.store import TRANSACTIONAL_FORMATS, TableStore, in_partitions
 
 # The most source rows whose key hashes, of eight bytes each, are sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -121,11 +121,20 @@ def apply_merge(
     """Replace the matched rows of a table by ``source``.
 
     ``matches`` must have been stored before any change. Matched rows may then be written any
-    number of times, whichever partitions a stopped attempt had already replaced.
+    number of times, whichever partitions a stopped attempt had already replaced. A format with
+    transactions is left to merge by itself, in one commit.
     """
+    if store.table_format(table) in TRANSACTIONAL_FORMATS:
+        same_key = " AND ".join(f"stored.{quoted(column)} = offered.{quoted(column)}" for column in key)
+        actions = "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        statement = f"MERGE INTO {store.qualified(table)} stored USING {{source}} offered ON {same_key} {actions}"
+        source.sparkSession.sql(statement, source=source)
+        return
     target, partition = store.read(table), store.partition_column(table)
     touched = target.where(in_partitions(partition, effect.partitions)) if partition else target
-    merged = source.unionByName(touched.join(only(matches, key), list(key), "left_anti"))
+    # Rows without a key match nothing, and in the join they would all meet in one task.
+    unmatched = touched.where(has_key(key)).join(only(matches, key), list(key), "left_anti")
+    merged = source.unionByName(unmatched).unionByName(touched.where(~has_key(key)))
     if effect.most_copies > 1:
         repeated = only(matches.where("_target_rows > 1"), key, "_target_rows - 1 AS _more")
         merged = merged.unionByName(repeat_rows(source.join(repeated, list(key)), "_more", effect.most_copies))
@@ -163,11 +172,16 @@ def upsert_latest(store: TableStore, table: str, rows: DataFrame, key: Sequence[
     """Keep in a table the row with the greatest ``version`` of each (non-null) key.
 
     An older row never replaces a newer one, so rows may come in any order and any number of times.
+    If the table is partitioned, by a function of the key, only the partitions of ``rows`` are rewritten.
     """
-    target, changed = store.read(table), only(rows, key).distinct()
+    target, partition, changed = store.read(table), store.partition_column(table), only(rows, key).distinct()
+    if partition:
+        touched = {value for (value,) in only(rows, [partition]).distinct().collect()}
+        target = target.where(in_partitions(partition, touched))
     rivals = rows.unionByName(target.join(changed, list(key), "left_semi"))
     untouched = target.join(changed, list(key), "left_anti")
-    store.overwrite(table, latest_per_key(rivals, key, version).unionByName(untouched))
+    replace = store.replace_partitions if partition else store.overwrite
+    replace(table, latest_per_key(rivals, key, version).unionByName(untouched))
 
 
 def one_row_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

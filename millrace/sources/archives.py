@@ -1,7 +1,8 @@
 """Zip archives, decrypted and unpacked on the executors.
 
-Archives are rows of ``file_path`` and ``file_bytes``; null bytes mean that decryption failed.
-Members are inflated a block at a time, so none has to fit in memory unpacked.
+Archives are rows of ``file_path`` and either ``file_bytes``, which are null if decryption failed, or
+the ``location`` at which a task opens them. Members are inflated a block at a time, so none has to
+fit in memory unpacked.
 """
 
 import io
@@ -10,7 +11,9 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.functions.crypto import try_decrypt_file
+from millrace.sources.delimited import BLOCK_BYTES, block_batches
+from millrace.tables.files import open_in_task
 
-BLOCK_BYTES = 4 << 20
-UNREADABLE = ("undecryptable", "corrupt")
+# An encrypted archive is authenticated as a whole, as one Spark value; a larger one is recorded as oversize.
+MAX_ENCRYPTED_BYTES = 1 << 30
+UNREADABLE = ("undecryptable", "corrupt", "oversize", "missing")
 
 MEMBERS = pa.schema(
     {
@@ -55,7 +61,7 @@ class Packaging:
 
     suffix: str
     zipped: bool = False
-    decrypt: Callable[[DataFrame], DataFrame] = lambda files: files
+    decrypt: Callable[[DataFrame], DataFrame] | None = None
 
 
 PLAIN = Packaging(".dat")
@@ -70,7 +76,25 @@ def aes_zip(key: bytes | None) -> Packaging:
     return Packaging(AES_ZIP_SUFFIX, zipped=True, decrypt=lambda files: files.withColumn("file_bytes", payload))
 
 
-def list_members(archives: DataFrame) -> DataFrame:
+def opened(files: DataFrame, packaging: Packaging) -> DataFrame:
+    """Files that have a ``location`` as archives: unchanged, or with their bytes read and decrypted."""
+    if not packaging.decrypt:
+        return files
+
+    def content(location: str) -> bytes | None:
+        with suppress(FileNotFoundError), open_in_task(location) as file:
+            return file.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = ({**file, "block": content(file["location"]) or b""} for file in batch.to_pylist())
+            yield from block_batches(rows, batch.schema.append(pa.field("block", pa.binary())))
+
+    whole = files.mapInArrow(read, files.schema.toNullable().add("block", "binary"))
+    return packaging.decrypt(whole.withColumnRenamed("block", "file_bytes"))
+
+
+def list_members(archives: DataFrame, count_records: bool = True) -> DataFrame:
     """One row per member of each archive that unpacks wholly, and one row for any other archive."""
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,11 +102,11 @@ def list_members(archives: DataFrame) -> DataFrame:
             rows = [
                 dict(zip(MEMBERS.names, (path.as_py(), *member)))
                 for path, content in zip(*batch.columns)
-                for member in _inspect(content.as_py())
+                for member in _inspect(content.as_py(), count_records)
             ]
             yield pa.RecordBatch.from_pylist(rows, MEMBERS)
 
-    return archives.select("file_path", "file_bytes").mapInArrow(list_batches, from_arrow_schema(MEMBERS))
+    return archives.select("file_path", _content(archives)).mapInArrow(list_batches, from_arrow_schema(MEMBERS))
 
 
 def inventory(archives: DataFrame) -> DataFrame:
@@ -101,36 +125,40 @@ def member_blocks(archives: DataFrame) -> DataFrame:
     """The members numbered in each sound archive's ``member_nos``, in blocks of whole lines."""
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for batch in batches:
-            for content, numbers in zip(*batch.columns):
-                for row in _unpack(content.as_py(), numbers.as_py()):
-                    rows.append(row)
-                    held += len(row["block"])
-                    if held >= BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, BLOCKS)
-                        rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, BLOCKS)
+        asked = (pair for batch in batches for pair in zip(*batch.columns))
+        return block_batches((row for file, numbers in asked for row in _unpack(file.as_py(), numbers.as_py())), BLOCKS)
+
+    return archives.select(_content(archives), "member_nos").mapInArrow(unpack_batches, from_arrow_schema(BLOCKS))
+
+
+def _content(archives: DataFrame) -> str:
+    return "file_bytes" if "file_bytes" in archives.columns else "location"
+
 
-    return archives.select("file_bytes", "member_nos").mapInArrow(unpack_batches, from_arrow_schema(BLOCKS))
+def _open(content: bytes | str) -> BinaryIO:
+    return io.BytesIO(content) if isinstance(content, bytes) else open_in_task(content)
 
 
-def _inspect(content: bytes | None) -> list[tuple]:
+def _inspect(content: bytes | str | None, count_records: bool) -> list[tuple]:
     if content is None:
         return [("undecryptable",)]
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with _open(content) as file, zipfile.ZipFile(file) as archive:
             members = [
-                ("ok", number, entry.filename, *_measure(archive, entry))
+                ("ok", number, entry.filename, *_measure(archive, entry, count_records))
                 for number, entry in enumerate(archive.infolist())
                 if not entry.is_dir()
             ]
+    except FileNotFoundError:
+        return [("missing",)]
     except DAMAGE:
         return [("corrupt",)]
     return members or [("empty",)]
 
 
-def _measure(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, int]:
+def _measure(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, count_records: bool) -> tuple[int, int | None]:
+    if not count_records:
+        return sum(map(len, _blocks(archive, entry))), None
     size = records = 0
     for block in _blocks(archive, entry):
         lines = block.replace(b"\r\n", b"\n").split(b"\n")
@@ -138,8 +166,8 @@ def _measure(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, int
     return size, records
 
 
-def _unpack(content: bytes, numbers: list[int]) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _unpack(content: bytes | str, numbers: list[int]) -> Iterator[dict]:
+    with _open(content) as file, zipfile.ZipFile(file) as archive:
         entries = archive.infolist()
         for number in numbers:
             for block_no, block in enumerate(_blocks(archive, entries[number])):

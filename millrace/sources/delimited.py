@@ -1,5 +1,8 @@
 """Delimited records: UTF-8 lines without header or quoting, whose fields are never trimmed."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType, TimestampType
@@ -9,6 +12,7 @@ from millrace.functions.text import matches_whole
 
 FIELD_SEPARATOR = "\x1c"
 LINE = "line_text"
+BLOCK_BYTES = 4 << 20
 
 # How dates and times are written: yyyy-MM-dd and HH:mm:ss.
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -20,6 +24,23 @@ def split_lines(content: Column) -> Column:
     return F.split(F.make_valid_utf8(content.cast("string")), "\r?\n")
 
 
+def block_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows that each have a ``block`` of bytes, in batches of about ``BLOCK_BYTES``."""
+    batch, held = [], 0
+    for row in rows:
+        batch.append(row)
+        held += len(row["block"])
+        if held >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, held = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def block_lines(blocks: DataFrame, origin: str) -> DataFrame:
+    """The non-empty lines of each ``block`` of whole lines, with the column that names their ``origin``."""
+    return blocks.select(origin, F.explode(split_lines(F.col("block"))).alias(LINE)).where(F.col(LINE) != "")
+
+
 def numbered_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines of ``file_bytes``; ``line_no`` counts all of a file's lines from 1."""
     lines = files.select("file_path", F.posexplode(split_lines(F.col("file_bytes"))).alias("line_no", LINE))

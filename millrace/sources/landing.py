@@ -6,16 +6,15 @@ Files are rows of ``file_path``, ``modified_at`` and ``file_bytes``.
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import after_last, before_last, is_yes
 from millrace.operators.skew import lookup_join
 from millrace.sources.archives import AES_ZIP_SUFFIX, PLAIN, ZIP
+from millrace.tables.files import task_file_system
 from millrace.tables.scratch import pin
 
 SUFFIX_BY_HANDLING = {"decrypt": AES_ZIP_SUFFIX, "unzip": ZIP.suffix, "plain": PLAIN.suffix}
@@ -62,13 +61,12 @@ def files_by_entity(entities: DataFrame, files: DataFrame) -> DataFrame:
     ).where(F.col("handling").isNotNull())
     name, width = F.col("name"), F.col("width")
     pieces = F.transform(F.sequence(F.lit(1), F.length(name) - width + 1), lambda start: F.substr(name, start, width))
-    return (
+    cut = pin(
         lookup_join(listed, widths, place, "inner")
         .where(width <= F.length(name))
-        .withColumn("pattern", F.explode(F.array_distinct(pieces)))
-        .join(rules, [*place, "pattern"])
-        .select("job_id", "file_path", "handling", "size_bytes")
+        .select("file_path", *place, "size_bytes", F.explode(F.array_distinct(pieces)).alias("pattern"))
     )
+    return lookup_join(cut, rules, [*place, "pattern"], "inner").select("job_id", "file_path", "handling", "size_bytes")
 
 
 def redeliveries(payloads: DataFrame) -> DataFrame:
@@ -98,12 +96,12 @@ def redeliveries(payloads: DataFrame) -> DataFrame:
 def deliver(files: DataFrame, root: str) -> int:
     """Write files that are kept as rows to ``root`` + their path, and return how many there were.
 
-    The executors do the writing. Each file is written under a hidden name and then renamed, so
-    neither a stream nor a rerun task ever sees a part of one.
+    The executors do the writing. Each file is written under a name without a suffix and then
+    renamed, so neither a stream nor a rerun task ever sees a part of one.
     """
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(root)
+        system, base = task_file_system(root)
         for batch in batches:
             for path, content in zip(*batch.columns):
                 # Normalised from the top, so that no '..' leads out of the root.
@@ -118,10 +116,3 @@ def deliver(files: DataFrame, root: str) -> int:
 
     written = files.select("file_path", "file_bytes").mapInArrow(write_batches, "files bigint")
     return written.agg(F.zeroifnull(F.sum("files"))).first()[0]
-
-
-def _file_system(root: str) -> tuple[FileSystem, str]:
-    scheme = urlsplit(root).scheme
-    if scheme in ("", "file"):
-        return LocalFileSystem(), posixpath.normpath(root.removeprefix("file:"))
-    return FileSystem.from_uri(root.replace("s3a://", "s3://", 1).rstrip("/"))

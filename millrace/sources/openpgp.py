@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingError
-from millrace.sources.archives import Packaging
+from millrace.sources.archives import MAX_ENCRYPTED_BYTES, Packaging
 
 # Packet tags, algorithm numbers and sizes of RFC 4880.
 SESSION_KEY, SECRET_KEY, SECRET_SUBKEY, COMPRESSED, LITERAL, PROTECTED_DATA = 1, 5, 7, 8, 11, 18
 RSA = (1, 2)
 AES_KEY_BYTES = {7: 16, 8: 24, 9: 32}
 HASHES = {2: "sha1", 8: "sha256", 9: "sha384", 10: "sha512", 11: "sha224"}
-INFLATE = {0: bytes, 1: lambda data: zlib.decompress(data, -15), 2: zlib.decompress, 3: bz2.decompress}
+INFLATERS = {1: lambda: zlib.decompressobj(-15), 2: zlib.decompressobj, 3: bz2.BZ2Decompressor}
 UNPROTECTED, PROTECTED_WITH_SHA1, ITERATED_AND_SALTED = 0, 254, 3
 AES_BLOCK, SHA1_BYTES = 16, 20
 ANY_RECIPIENT = bytes(8)
@@ -123,7 +123,7 @@ def _payload(ciphertext: bytes | None, keystream: bytes | None) -> bytes | None:
         # A random block and two check bytes come first; the digest's two-byte header comes last.
         packets = dict(_packets(_unmask(ciphertext, keystream)[AES_BLOCK + 2 : -2]))
         if COMPRESSED in packets:
-            packets = dict(_packets(INFLATE[packets[COMPRESSED][0]](packets[COMPRESSED][1:])))
+            packets = dict(_packets(_inflated(packets[COMPRESSED][0], packets[COMPRESSED][1:])))
         literal = packets[LITERAL]
         # The data follow a format byte, a counted file name and a four-byte time.
         return literal[2 + literal[1] + 4 :]
@@ -131,6 +131,16 @@ def _payload(ciphertext: bytes | None, keystream: bytes | None) -> bytes | None:
         return None
 
 
+def _inflated(method: int, data: bytes) -> bytes:
+    if method == 0:
+        return data
+    inflater = INFLATERS[method]()
+    content = inflater.decompress(data, MAX_ENCRYPTED_BYTES)
+    if not inflater.eof:
+        raise ValueError("cut off, or too large to hold")
+    return content
+
+
 def _unlock(spark: SparkSession, packet: bytes, passphrase: str) -> RsaKey:
     stream = io.BytesIO(packet)
     # The public part: version, time and algorithm, then the modulus and the exponent.

@@ -1,5 +1,6 @@
 """What a load asks of its source, and the sources that Spark reads by itself."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
@@ -41,8 +42,11 @@ class Source(Protocol):
     def changed_since(self, condition: str, watermark: datetime) -> "Source":
         """The rows that meet a SQL condition, in which each ``{}`` stands for the watermark."""
 
-    def between(self, column: str, start: datetime, end: datetime | None) -> "Source":
-        """The rows whose time is at or after ``start`` and, if there is an ``end``, before it."""
+    def between(self, column: str, start: datetime, end: datetime | None, cuts: Sequence[datetime] = ()) -> "Source":
+        """The rows whose time is at or after ``start`` and, if there is an ``end``, before it.
+
+        A database is asked separately for the periods between any ``cuts``.
+        """
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class FrameSource:
         except AnalysisException as error:
             raise SettingError(f"unusable change condition {condition!r}") from error
 
-    def between(self, column: str, start: datetime, end: datetime | None) -> "FrameSource":
+    def between(self, column: str, start: datetime, end: datetime | None, cuts: Sequence[datetime] = ()) -> Source:
         rows = self.rows.where(named(column) >= start)
         return FrameSource(rows if end is None else rows.where(named(column) < end))
 

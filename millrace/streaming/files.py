@@ -4,32 +4,30 @@ Files are read where they land. Nothing is copied, and decrypted content is stor
 protected rows of the table.
 """
 
-import re
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.errors import SettingError
+from millrace.errors import SchemaMismatchError, SettingError
+from millrace.functions.text import after_last
 from millrace.operators.protection import encrypt_columns
 from millrace.session import shuffle_width
-from millrace.sources.archives import PLAIN, UNREADABLE, Packaging, list_members, member_blocks
-from millrace.sources.delimited import LINE, parse_lines, rejected_lines, split_lines, valid_records
-from millrace.sources.tables import escape_glob, exact_glob
+from millrace.sources import archives
+from millrace.sources.archives import PLAIN, UNREADABLE, Packaging, list_members, member_blocks, opened
+from millrace.sources.delimited import LINE, block_lines, parse_lines, rejected_lines, valid_records
+from millrace.sources.plain_files import columnar_records, line_blocks
+from millrace.streaming.arrivals import new_files
 from millrace.streaming.sinks import BATCH, StreamSink
-from millrace.tables.files import HadoopPath
-from millrace.tables.scratch import cached
 
 DELIMITED = "csv"
 LINE_FORMATS = (DELIMITED, "json")
 FILE_FORMATS = (*LINE_FORMATS, "parquet", "orc")
 
-URI_HEAD = "^[a-z][a-z0-9]*:(//[^/]*)?"
-BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark would otherwise skip a late delivery that keeps a modification time over a week old.
-MAX_FILE_AGE = "36500d"
+# More fields than this in a feed without declared columns are data mistaken for names.
+MAX_LEARNT_COLUMNS = 2_000
 # Once an archive unpacks to more than this, its lines are parsed by many tasks.
 LARGE_ARCHIVE_BYTES = 128 << 20
 
@@ -38,9 +36,9 @@ LARGE_ARCHIVE_BYTES = 128 << 20
 class FileFeed:
     """The files in ``root`` + ``folder`` whose name has the pattern and the packaging's suffix.
 
-    Names that start with '.' or '_' are uploads in progress and are never read, and ``subfolders``
-    only on request. ``encrypt`` names the columns to store as ciphertext, and ``files_per_batch``
-    bounds the work that a stop loses.
+    Every such file is read, so a sender must upload under another suffix and rename. ``subfolders``
+    are read only on request. ``encrypt`` names the columns to store as ciphertext, and
+    ``files_per_batch`` bounds the work that a stop loses.
     """
 
     root: str
@@ -59,28 +57,33 @@ class FileFeed:
             raise SettingError(f"the file format is {self.file_format!r}, not one of {formats}")
 
 
-def load_files(feed: FileFeed, sink: StreamSink, column_key: bytes | None = None) -> None:
-    """Append the records of a feed's new files, each with its ``file_path`` or ``member_name``."""
-    if feed.packaging.zipped:
-        _load_archives(feed, sink, column_key)
-    else:
-        sink.append_available(file_records(sink.store.spark, feed, column_key))
+def load_files(
+    feed: FileFeed, sink: StreamSink, column_key: bytes | None = None, labels: Mapping[str, Column] | None = None
+) -> None:
+    """Append the records of a feed's new files, each with its ``file_path`` or ``member_name``.
 
+    ``labels`` are further columns to add to the rows.
+    """
 
-def file_records(spark: SparkSession, feed: FileFeed, column_key: bytes | None = None) -> DataFrame:
-    """The protected records of a feed's plain files as a stream. Large files are read in splits."""
-    if feed.file_format == DELIMITED:
-        records = parse_lines(_lines(spark, feed), feed.schema)
+    def finished(rows: DataFrame) -> DataFrame:
+        return encrypt_columns(rows, feed.encrypt, column_key).withColumns(dict(labels or {}))
+
+    def records(files: DataFrame) -> DataFrame:
+        if feed.file_format in LINE_FORMATS:
+            return finished(_parse(_lines(files), feed))
+        return finished(columnar_records(files, feed.file_format, feed.schema))
+
+    if feed.packaging.zipped:
+        _load_archives(feed, sink, finished)
     else:
-        records = _open(spark.readStream.format(feed.file_format).schema(feed.schema), feed)
-    return encrypt_columns(records, feed.encrypt, column_key)
+        sink.append_available(_arrivals(feed, sink), records)
 
 
 def load_checked_files(feed: FileFeed, sink: StreamSink, column_key: bytes | None = None) -> None:
     """Load plain delimited files strictly: lines that break the schema go to the ``quarantine``."""
     if feed.packaging.zipped or feed.file_format != DELIMITED:
         raise SettingError("only plain delimited files can be checked line by line")
-    lines, rejects = _lines(sink.store.spark, feed), quarantine(sink)
+    files, rejects = _arrivals(feed, sink), quarantine(sink)
 
     def accepted(rows: DataFrame) -> DataFrame:
         return encrypt_columns(valid_records(rows, feed.schema), feed.encrypt, column_key)
@@ -90,13 +93,45 @@ def load_checked_files(feed: FileFeed, sink: StreamSink, column_key: bytes | Non
         return encrypt_columns(rejected_lines(rows, feed.schema), [LINE] if feed.encrypt else [], column_key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sink.put_batch(accepted(batch), batch_id)
-            rejects.put_batch(rejected(batch), batch_id)
+        # Reading the files twice keeps their clear lines off the executors' disks.
+        sink.put_batch(accepted(_lines(batch)), batch_id)
+        rejects.put_batch(rejected(_lines(batch)), batch_id)
+
+    sink.create_for_batches(accepted(_lines(files)).schema)
+    rejects.create_for_batches(rejected(_lines(files)).schema)
+    sink.process_available(files, write)
 
-    sink.create_for_batches(accepted(lines).schema)
-    rejects.create_for_batches(rejected(lines).schema)
-    sink.process_available(lines, write)
+
+def load_undeclared_files(
+    feed: FileFeed, sink: StreamSink, column_key: bytes | None = None, labels: Mapping[str, Column] | None = None
+) -> None:
+    """Load plain JSON lines whose fields nobody has declared, following the sender's changes.
+
+    Each field becomes a text column when it first arrives, and is null in rows delivered without it. The
+    table remembers the columns. Only those to encrypt must be in the feed's schema. ``labels`` are
+    further columns to add to the rows.
+    """
+    if feed.packaging.zipped or feed.file_format != "json":
+        raise SettingError("only plain JSON lines name their own fields")
+    files, labels = _arrivals(feed, sink), dict(labels or {})
+
+    def records(lines: DataFrame, names: list[str]) -> DataFrame:
+        as_text = replace(feed, schema=StructType([StructField(name, StringType()) for name in names]))
+        return encrypt_columns(_parse(lines, as_text), feed.encrypt, column_key).withColumns(labels)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines, known = _lines(batch), sink.read().drop("file_path", *labels).columns
+        fields = lines.select(F.explode(F.json_object_keys(LINE))).distinct().limit(MAX_LEARNT_COLUMNS + 1)
+        new = sorted({name for (name,) in fields.collect()} - set(known))
+        names = [name.lower() for name in (*sink.store.read(sink.table).columns, *new)]
+        if len(known + new) > MAX_LEARNT_COLUMNS or len(set(names)) < len(names):
+            raise SchemaMismatchError(new, "the new fields are too many, or one has the name of another column")
+        sink.store.add_text_columns(sink.table, new)
+        batch.sparkSession.catalog.refreshTable(sink.store.qualified(sink.table))
+        sink.put_batch(records(lines, known + new), batch_id)
+
+    sink.create_for_batches(records(_lines(files), feed.schema.names).schema)
+    sink.process_available(files, write)
 
 
 def quarantine(sink: StreamSink) -> StreamSink:
@@ -105,45 +140,50 @@ def quarantine(sink: StreamSink) -> StreamSink:
 
 
 def unreadable_archives(sink: StreamSink) -> DataFrame:
-    """The archives that gave a table no rows because they were undecryptable or corrupt."""
+    """The archives that gave a table no rows: undecryptable, corrupt, oversize, or gone when their turn came."""
     return _ledger(sink).read().where(F.col("archive_state").isin(*UNREADABLE)).select("file_path", "archive_state")
 
 
-def _load_archives(feed: FileFeed, sink: StreamSink, column_key: bytes | None) -> None:
+def _load_archives(feed: FileFeed, sink: StreamSink, finished: Callable[[DataFrame], DataFrame]) -> None:
     """Per batch: test and list every archive in a ledger, then unpack the members that are new."""
-    reader = sink.store.spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS)
-    files, ledger = _open(reader, feed).select("file_path", F.col("content").alias("file_bytes")), _ledger(sink)
+    files, ledger, width = _arrivals(feed, sink), _ledger(sink), shuffle_width(sink.store.spark)
+    is_oversize = (F.col("size") > archives.MAX_ENCRYPTED_BYTES) & F.lit(bool(feed.packaging.decrypt))
 
     def records(blocks: DataFrame) -> DataFrame:
-        lines = blocks.select("member_name", F.explode(split_lines(F.col("block"))).alias(LINE))
-        return encrypt_columns(_parse(lines.where(F.col(LINE) != ""), feed), feed.encrypt, column_key)
+        return finished(_parse(block_lines(blocks, "member_name"), feed))
+
+    def spread(paths: DataFrame) -> DataFrame:
+        return opened(paths.repartition(width, "location"), feed.packaging)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ledger.put_batch(list_members(feed.packaging.decrypt(batch)), batch_id)
-        wanted = _new_members(ledger.store.read(ledger.table), batch_id)
-        blocks = member_blocks(feed.packaging.decrypt(batch.join(wanted, "file_path")))
+        listed = list_members(spread(batch.where(~is_oversize)), count_records=False)
+        oversize = batch.where(is_oversize).selectExpr("file_path", "'oversize' AS archive_state")
+        ledger.put_batch(listed.unionByName(oversize, allowMissingColumns=True), batch_id)
+        wanted = _new_members(ledger, batch_id)
+        blocks = member_blocks(spread(batch.join(wanted, "file_path")))
         if not wanted.where(F.col("unpacked_bytes") > LARGE_ARCHIVE_BYTES).isEmpty():
-            blocks = blocks.repartition(shuffle_width(blocks.sparkSession), "member_name", "block_no")
+            blocks = blocks.repartition(width, "member_name", "block_no")
         sink.put_batch(records(blocks), batch_id)
 
-    sink.create_for_batches(records(files.toDF("member_name", "block")).schema)
+    sink.create_for_batches(records(files.selectExpr("file_path AS member_name", "X'' AS block")).schema)
     ledger.create_for_batches(list_members(files).schema)
     sink.process_available(files, write)
 
 
 def _ledger(sink: StreamSink) -> StreamSink:
-    return sink.beside("archives")
+    return sink.beside(f"{sink.stream}_archives")
 
 
-def _new_members(ledger: DataFrame, batch_id: int) -> DataFrame:
+def _new_members(ledger: StreamSink, batch_id: int) -> DataFrame:
     """Per archive of a batch, the members that are the first ever seen with their name."""
-    first_seen = F.min(F.struct(BATCH, "file_path", "member_no", "unpacked_bytes"))
+    members = ledger.store.read(ledger.table).where(F.col("member_name").isNotNull())
+    in_batch = F.col(BATCH) == ledger.batch_name(batch_id)
     return (
-        ledger.where(F.col("member_name").isNotNull())
+        members.where(in_batch)
         .groupBy("member_name")
-        .agg(first_seen.alias("first"))
+        .agg(F.min(F.struct("file_path", "member_no", "unpacked_bytes")).alias("first"))
+        .join(members.where(~in_batch), "member_name", "left_anti")
         .select("first.*")
-        .where(F.col(BATCH) == batch_id)
         .groupBy("file_path")
         .agg(F.collect_list("member_no").alias("member_nos"), F.sum("unpacked_bytes").alias("unpacked_bytes"))
     )
@@ -152,43 +192,16 @@ def _new_members(ledger: DataFrame, batch_id: int) -> DataFrame:
 def _parse(lines: DataFrame, feed: FileFeed) -> DataFrame:
     if feed.file_format == DELIMITED:
         return parse_lines(lines, feed.schema)
-    return lines.select("member_name", F.inline(F.array(F.from_json(LINE, feed.schema))))
+    fields = [F.inline(F.array(F.from_json(LINE, feed.schema)))] if feed.schema.names else []
+    return lines.select(*lines.drop(LINE).columns, *fields)
 
 
-def _lines(spark: SparkSession, feed: FileFeed) -> DataFrame:
-    # Only LF ends a line. Left to itself, the reader would also break lines at a lone CR.
-    raw = _open(spark.readStream.format("text").option("lineSep", "\n"), feed)
-    text = F.make_valid_utf8("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return raw.where(~F.col("value").isin("", "\r")).select("file_path", line.alias(LINE))
+def _lines(files: DataFrame) -> DataFrame:
+    return block_lines(line_blocks(files), "file_path")
 
 
-def _open(reader: DataStreamReader, feed: FileFeed) -> DataFrame:
-    # Without the recursive lookup, Spark reads a batch once more for each name like 'claims[1].dat'.
-    files = reader.load(
-        exact_glob(feed.root + feed.folder),
-        pathGlobFilter=_name_glob(feed.pattern, feed.packaging.suffix),
-        maxFilesPerTrigger=feed.files_per_batch,
-        maxFileAge=MAX_FILE_AGE,
-        recursiveFileLookup=True,
-    )
-    folder = feed.folder.rstrip("/")
-    below = _path_below(HadoopPath(files.sparkSession, feed.root + feed.folder).qualified())
-    chosen = files if feed.subfolders else files.where(~below.contains("/"))
-    return chosen.select(F.concat(F.lit(f"{folder}/"), below).alias("file_path"), "*")
-
-
-def _name_glob(pattern: str, suffix: str) -> str:
-    """Names that contain the pattern and end in the suffix, also where the two overlap."""
-    if pattern in suffix:
-        return f"*{escape_glob(suffix)}"
-    overlapping = [pattern + suffix[cut:] for cut in range(1, len(suffix) + 1) if pattern.endswith(suffix[:cut])]
-    endings = [f"{escape_glob(pattern)}*{escape_glob(suffix)}", *map(escape_glob, overlapping)]
-    return f"*{{{','.join(endings)}}}"
-
-
-def _path_below(folder: str) -> Column:
-    """A file's path within a folder. Spark reports it as a URI, in which '+' stands for itself."""
-    encoded = F.regexp_replace("_metadata.file_path", URI_HEAD, "")
-    skipped = len(re.sub(URI_HEAD, "", folder).rstrip("/") + "/")
-    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(skipped + 1))
+def _arrivals(feed: FileFeed, sink: StreamSink) -> DataFrame:
+    name, manifest = after_last(F.col("file_path"), "/"), f"{sink.progress}/manifest"
+    chosen = name.contains(feed.pattern) & name.endswith(feed.packaging.suffix)
+    limits = {"subfolders": feed.subfolders, "per_batch": feed.files_per_batch}
+    return new_files(sink.store.spark, feed.root, feed.folder, chosen, manifest, **limits)

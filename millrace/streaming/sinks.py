@@ -7,10 +7,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.operators.columns import KEY_BUCKET
 from millrace.session import preferring
-from millrace.tables.schema import conform
 from millrace.tables.store import TableStore, short_name
 
 BATCH = "ingest_batch"
@@ -20,11 +20,24 @@ ProcessBatch = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class StreamSink:
-    """A table that a stream fills. It belongs with its saved progress: keep or discard both."""
+    """A table that a stream fills. It belongs with its saved progress: keep or discard both.
+
+    Streams that take turns at one table each need their own ``stream`` name.
+    """
 
     store: TableStore
     table: str
     progress_root: str
+    stream: str = "main"
+
+    @property
+    def progress(self) -> str:
+        """The folder of this stream's saved progress."""
+        return f"{self.progress_root}/{short_name(self.table).lower()}/{self.stream}"
+
+    def batch_name(self, batch_id: int | str) -> str:
+        """The partition that holds one of this stream's batches."""
+        return f"{self.stream}-{batch_id}"
 
     def beside(self, purpose: str) -> "StreamSink":
         """A further table that the same stream fills, such as its quarantine."""
@@ -32,15 +45,12 @@ class StreamSink:
 
     def read(self) -> DataFrame:
         """The rows loaded so far."""
-        return self.store.read(self.table).drop(BATCH)
+        return self.store.read(self.table).drop(BATCH, KEY_BUCKET)
 
-    def append_available(self, stream: DataFrame) -> None:
-        """Append a stream's new rows through Spark's file sink, which commits each batch once."""
-        self.store.create(self.table, stream.schema)
-        rows = conform(stream, self.store.read(self.table).schema)
-        with self._tuned_for_small_files():
-            self._writer(rows).format("parquet").toTable(self.store.qualified(self.table)).awaitTermination()
-        self.store.refresh(self.table)
+    def append_available(self, stream: DataFrame, records: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the ``records`` of each new batch of a stream, once."""
+        self.create_for_batches(records(stream).schema)
+        self.process_available(stream, lambda batch, batch_id: self.put_batch(records(batch), batch_id))
 
     def process_available(self, stream: DataFrame, process: ProcessBatch, mode: str = "append") -> None:
         """Hand each new batch to ``process``, which a restart may give the last batch again."""
@@ -49,11 +59,11 @@ class StreamSink:
 
     def create_for_batches(self, schema: StructType) -> None:
         """Create the table that ``put_batch`` writes, with a partition per batch."""
-        self.store.create(self.table, StructType([*schema, StructField(BATCH, LongType())]), partition_by=BATCH)
+        self.store.create(self.table, StructType([*schema, StructField(BATCH, StringType())]), partition_by=BATCH)
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch as its own partition, so that writing it again doubles nothing."""
-        numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        numbered = rows.withColumn(BATCH, F.lit(self.batch_name(batch_id)))
         self.store.replace_partitions(self.table, numbered, clustered=True)
 
     def _tuned_for_small_files(self) -> AbstractContextManager[None]:
@@ -66,5 +76,4 @@ class StreamSink:
         return preferring(spark, settings)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        progress = f"{self.progress_root}/{short_name(self.table).lower()}"
-        return stream.writeStream.option("checkpointLocation", progress).trigger(availableNow=True)
+        return stream.writeStream.option("checkpointLocation", f"{self.progress}/checkpoint").trigger(availableNow=True)

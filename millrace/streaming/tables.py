@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from millrace.monitoring.audit import daily_totals
-from millrace.operators.columns import with_month_code
+from millrace.operators.columns import KEY_BUCKET, KEY_BUCKETS, with_key_bucket, with_month_code
 from millrace.operators.merge import has_key, upsert_latest
 from millrace.operators.protection import encrypt_columns
 from millrace.operators.vault import attach_tokens
@@ -37,15 +37,20 @@ def load_protected(
     sink.process_available(stream, lambda batch, batch_id: sink.put_batch(protect(batch), batch_id))
 
 
-def keep_current(changes: DataFrame, sink: StreamSink, key: Sequence[str], version: Sequence[str]) -> None:
-    """Keep a table at the greatest ``version`` of each key, however changes repeat or are ordered."""
+def keep_current(
+    changes: DataFrame, sink: StreamSink, key: Sequence[str], version: Sequence[str], buckets: int = KEY_BUCKETS
+) -> None:
+    """Keep a table at the greatest ``version`` of each key, however changes repeat or are ordered.
+
+    A batch rewrites only the key ``buckets`` that it touches; their number must not change once the table exists.
+    """
     aside = keyless_rows(sink)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         aside.put_batch(batch.where(~has_key(key)), batch_id)
-        upsert_latest(sink.store, sink.table, batch.where(has_key(key)), key, version)
+        upsert_latest(sink.store, sink.table, with_key_bucket(batch.where(has_key(key)), key, buckets), key, version)
 
-    sink.store.create(sink.table, changes.schema)
+    sink.store.create(sink.table, with_key_bucket(changes, key).schema, KEY_BUCKET)
     aside.create_for_batches(changes.schema)
     sink.process_available(changes, merge)
 

@@ -1,5 +1,10 @@
 """The little that Spark's own API cannot ask of a file system."""
 
+import io
+import posixpath
+from urllib.parse import quote, urlsplit
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +24,42 @@ class HadoopPath:
         return {status.getPath().getName() for status in self._system.listStatus(self._path)}
 
     def rename_child(self, old: str, new: str) -> None:
-        """Give something in the folder another name."""
+        """Give something in or below the folder another name."""
         if not self._system.rename(self._path.suffix(f"/{old}"), self._path.suffix(f"/{new}")):
             raise OSError(f"cannot rename {old} to {new} in {self.qualified()}")
 
     def qualified(self) -> str:
         """The whole path with its scheme and host."""
         return self._system.makeQualified(self._path).toString()
+
+
+class StorageError(Exception):
+    """The file system failed to hand over bytes, which says nothing about the file's content."""
+
+
+class _StoredFile(io.RawIOBase):
+    """An Arrow file whose read errors cannot be mistaken for a decompressor's, which are ``OSError`` too."""
+
+    def __init__(self, file):
+        self._file = file
+        self.seek, self.tell, self.close = file.seek, file.tell, file.close
+        self.readable, self.seekable = file.readable, file.seekable
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """The Arrow file system through which a Python task reaches a location, and the path within it."""
+    if urlsplit(location).scheme in ("", "file"):
+        return LocalFileSystem(), posixpath.normpath(location.removeprefix("file:"))
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1).rstrip("/"), safe="/:@"))
+
+
+def open_in_task(location: str) -> io.BufferedReader:
+    """A file as a seekable stream, so that none has to fit in memory."""
+    system, path = task_file_system(location)
+    return io.BufferedReader(_StoredFile(system.open_input_file(path)), 1 << 18)

@@ -32,5 +32,9 @@ class Lake:
         """Published tables and the targets of file streams."""
         return self._layer("bronze")
 
+    def schema(self, name: str) -> str:
+        """The catalog name of a further database of the lake, which is created unless it exists."""
+        return self._layer(name).database
+
     def _layer(self, layer: str) -> TableStore:
         return TableStore.at(self.spark, f"{self.name}_{layer}", f"{self.folder}/{layer}")

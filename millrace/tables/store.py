@@ -1,9 +1,10 @@
-"""Reading and writing the managed Parquet tables of one catalog database."""
+"""Reading and writing catalog tables: those of one layer of the lake, or any by their whole name."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,12 @@ from millrace.tables.files import HadoopPath
 from millrace.tables.schema import conform
 
 DRAFT_SUFFIX = "__draft"
+STAGING_SUFFIX = "__staging_"
 RETIRED_SUFFIX = "__retired"
+# A folder name cannot tell empty text from null, so the empty partition is stored under this value.
+EMPTY_PARTITION = "__EMPTY__"
+# The table formats whose MERGE is one commit.
+TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
 
 
 def short_name(name: str) -> str:
@@ -70,7 +76,21 @@ class TableStore:
         """The table's rows; a partition column comes last."""
         if not self.exists(name):
             raise MissingTableError(f"there is no table {self.qualified(name)}")
-        return self.spark.table(self.qualified(name))
+        rows = self.spark.table(self.qualified(name))
+        last, kind = rows.dtypes[-1]
+        if kind == "string" and last == self.partition_column(name):
+            return rows.withColumn(last, F.when(named(last) == EMPTY_PARTITION, "").otherwise(named(last)))
+        return rows
+
+    def beside(self, name: str, suffix: str) -> list[str]:
+        """The tables whose name is ``name`` followed by ``suffix`` and anything else."""
+        start, database = short_name(name).lower() + suffix, self.qualified(name).rpartition(".")[0]
+        shown = self.spark.sql(f"SHOW TABLES {database and f'IN {database}'} LIKE '*{suffix}*'").collect()
+        return sorted(name + suffix + row.tableName[len(start) :] for row in shown if row.tableName.startswith(start))
+
+    def table_format(self, name: str) -> str:
+        """The format that a table has, or would be created in."""
+        return "parquet"
 
     def definition(self, name: str) -> str:
         """The statement that would create the table."""
@@ -85,12 +105,19 @@ class TableStore:
         if not self.exists(name):
             columns = schema.toNullable().toDDL()
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout}")
+            using = f"USING {quoted(self.table_format(name))}"
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) {using} {layout}")
+
+    def add_text_columns(self, name: str, columns: Sequence[str]) -> None:
+        """Widen a table; its present rows have null in the new columns."""
+        if columns:
+            added = ", ".join(f"{quoted(column)} string" for column in columns)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
 
     def append(self, name: str, rows: DataFrame, *, clustered: bool = False) -> int:
         """Add rows to a table, matching columns by name, and return how many they were."""
         written = Observation()
-        rows = self._laid_out(name, rows, None if clustered else self.partition_column(name))
+        rows = self._laid_out(name, rows, self.partition_column(name), clustered)
         with nullcontext() if clustered else _evenly_spread(rows.sparkSession):
             rows.observe(written, F.expr("count(*) AS total")).write.insertInto(self.qualified(name))
         self.refresh(name)
@@ -127,15 +154,15 @@ class TableStore:
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and drop the ``outdated`` ones that get no row."""
         table, column, written = self.qualified(name), self.partition_column(name), Observation()
-        rows = self._laid_out(name, rows, None if clustered else column)
+        rows = self._laid_out(name, rows, column, clustered)
         if outdated:
             # Wrapped in arrays, because a set would leave out null.
             rows = rows.observe(written, F.flatten(F.collect_set(F.array(named(column)))).alias("filled"))
         with nullcontext() if clustered else _evenly_spread(rows.sparkSession):
             statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=rows)
-        emptied = set(outdated) - set(written.get["filled"]) if outdated else set()
-        for value in emptied:
+        outdated = {EMPTY_PARTITION if value == "" else value for value in outdated}
+        for value in outdated and outdated - set(written.get["filled"]):
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({quoted(column)} = ?)", args=[value])
         self.refresh(name)
 
@@ -158,9 +185,15 @@ class TableStore:
         if self.partition_column(name):
             known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
             location = self._description(name)["location"]
-            stored = {child for child in HadoopPath(self.spark, location).child_names() if "=" in child}
-            if lost := sorted(known - stored):
-                raise DamagedTableError(f"{lost} were being replaced; move them back from {location}/.spark-staging-*")
+            children = HadoopPath(self.spark, location).child_names()
+            stored = {child for child in children if "=" in child}
+            for lost in sorted(known - stored):
+                # Spark removes a partition only once its replacement is complete, in a folder beside it.
+                places = (f"{child}/{lost}" for child in children if child.startswith(".spark-staging-"))
+                waiting = [place for place in places if HadoopPath(self.spark, f"{location}/{place}").exists()]
+                if len(waiting) != 1:
+                    raise DamagedTableError(f"{lost} is gone from {location}, which has {len(waiting)} replacements")
+                HadoopPath(self.spark, location).rename_child(waiting[0], lost)
             if stored != known:
                 self.spark.sql(f"REPAIR TABLE {self.qualified(name)}")
         self.refresh(name)
@@ -182,12 +215,17 @@ class TableStore:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def _description(self, name: str) -> dict:
+        if not self.exists(name):
+            raise MissingTableError(f"there is no table {self.qualified(name)}")
         [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").collect()
         return json.loads(description)
 
-    def _laid_out(self, name: str, rows: DataFrame, rebalance_by: str | None) -> DataFrame:
-        rows = conform(rows, self.read(name).schema)
-        return rows.hint("rebalance", rebalance_by) if rebalance_by else rows
+    def _laid_out(self, name: str, rows: DataFrame, partition: str | None, clustered: bool) -> DataFrame:
+        rows = conform(rows, self.spark.table(self.qualified(name)).schema)
+        if (partition, "string") in rows.dtypes:
+            value = named(partition)
+            rows = rows.withColumn(partition, F.when(value == "", EMPTY_PARTITION).otherwise(value))
+        return rows.hint("rebalance", partition) if partition and not clustered else rows
 
     def _undo_cut_renames(self, location: HadoopPath) -> None:
         """A metastore moves a folder before it records the table's new name, and may die in between."""
@@ -204,6 +242,35 @@ class TableStore:
             self.spark.sql(f"REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
 
 
+@dataclass
+class CatalogStore(TableStore):
+    """The caller's own tables and views, each found by its whole name, such as 'catalog.schema.table'.
+
+    A table keeps its format, and its working tables share it. A new one gets that of ``formats`` under
+    its name, or Parquet.
+    """
+
+    database: str = ""
+    formats: Mapping[str, str] = field(default_factory=dict)
+
+    def qualified(self, name: str) -> str:
+        return ".".join(map(quoted, name.split(".")))
+
+    def table_format(self, name: str) -> str:
+        for table in (name, name.removesuffix(DRAFT_SUFFIX).partition(STAGING_SUFFIX)[0]):
+            if self._in_catalog(table):
+                described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+                return {row.col_name: row.data_type for row in described}["Provider"].lower()
+            if table in self.formats:
+                return self.formats[table]
+        return super().table_format(name)
+
+    def partition_column(self, name: str) -> str | None:
+        columns = self.spark.sql(f"DESCRIBE {self.qualified(name)}").collect()
+        # The partition columns are listed once more, under a heading.
+        return next((below.col_name for row, below in pairwise(columns) if row.col_name == "# col_name"), None)
+
+
 def _evenly_spread(spark: SparkSession) -> AbstractContextManager[None]:
     """Size a rebalanced write's tasks: a few cores should all get work, and a cluster write large files."""
     megabytes = min(max(spark.sparkContext.defaultParallelism, 8), 256)

@@ -5,11 +5,11 @@ from millrace.operators.columns import MONTH
 from tests.support import bag
 
 
-@pytest.mark.parametrize("odd_code, partition", [(None, MONTH), (" a/b%", MONTH), ("", None)])
-def test_a_copied_target_keeps_every_month_code(spark, frame, tmp_path, odd_code, partition):
+@pytest.mark.parametrize("odd_code", [None, " a/b%", ""])
+def test_a_copied_target_keeps_every_month_code(spark, frame, tmp_path, odd_code):
     rows = [(1, "202401"), (2, odd_code)]
     frame(rows, f"id int, {MONTH} string").write.parquet(str(tmp_path / "t.parquet"))
     work = Workspace(spark, str(tmp_path))
     work.copy_target("t")
     assert bag(work.raw.read("t")) == bag(rows)
-    assert work.raw.partition_column("t") == partition
+    assert work.raw.partition_column("t") == MONTH

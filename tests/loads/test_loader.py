@@ -11,6 +11,7 @@ from millrace.loads.log import Write
 from millrace.loads.spec import Increment, LoadSpec
 from millrace.operators.columns import MONTH, stamp
 from millrace.operators.vault import attach_tokens
+from millrace.tables.store import TableStore
 from tests.support import KEYS, LOAD_TIME, bag, table_names, utc
 
 JAN, FEB, MARCH = utc("2024-01-15"), utc("2024-02-15 12:00"), utc("2024-03-15")
@@ -115,3 +116,28 @@ def test_a_refused_load_leaves_no_trace(target, lake, new_loader, source, loaded
 def test_settings_that_contradict_themselves_are_refused(changes):
     with pytest.raises(SettingError):
         replace(MERGING, **changes)
+
+
+def test_a_first_merge_in_batches_is_not_audited_either(new_loader, source, loaded, audited):
+    spec = replace(MERGING, batch_order=("id",), batch_from_rows=0, batch_count=2)
+    for _ in range(2):
+        assert new_loader().load("a", source(OLD), spec) == LoadResult(3, 3, 0)
+    assert (bag(loaded()), audited()) == (bag(OLD), [])
+
+
+def test_a_merge_without_months_leaves_the_files_of_other_buckets(store, new_loader, source, loaded):
+    rows, spec = [(n, "old", None) for n in range(200)], replace(MERGING, month_from=None)
+    new_loader().load("a", source(rows), spec)
+    before = set(store.read("t").inputFiles())
+    new_loader().load("b", source([(0, "new", None)]), spec)
+    assert bag(loaded()) == bag([(0, "new", None), *rows[1:]])
+    assert len(before & set(store.read("t").inputFiles())) == spec.key_buckets - 1
+
+
+def test_a_row_that_the_store_drops_shows_in_the_audit(store, new_loader, source, audited):
+    class Leaking(TableStore):
+        def append(self, name, rows, **options):
+            return super().append(name, rows.where("id = 1") if name == "t" else rows, **options)
+
+    new_loader(targets=Leaking(store.spark, store.database)).load("a", source(OLD), replace(MERGING, mode="append"))
+    assert audited() == [(1, "append", 3, 2, 0)]

@@ -97,8 +97,8 @@ def test_a_merge_stopped_between_two_months(target, store, new_loader, source, l
         ("overwrite", ("insert_dt",), 3, NEW),
         ("append", ("insert_dt",), 3, OLD + NEW),
         ("merge", ("id",), 3, MERGED),
-        # In this order the first two batches both rewrite February, and so share a write.
-        ("merge", ("note", "id"), 2, MERGED),
+        # In this order the first two batches both rewrite February.
+        ("merge", ("note", "id"), 3, MERGED),
     ],
 )
 def test_a_stop_before_each_batch_audit(target, lake, new_loader, source, loaded, audited, mode, order, writes, rows):
@@ -184,3 +184,14 @@ def test_a_task_that_is_lost_halfway_doubles_no_row_and_no_count(new_loader, sou
     new_loader().load("a", FrameSource(rows.mapInArrow(fail_once, rows.schema)), APPENDING)
     assert bag(loaded()) == bag(NEW)
     assert audited() == [(1, "append", 5, 5, 0)]
+
+
+def test_a_torn_append_is_finished_by_a_load_with_a_later_clock(store, new_loader, source, loaded, audited):
+    rows = [(1, "a", JAN), (2, "b", FEB), (3, "c", MARCH)]
+    stopping = new_loader(targets=StoppingStore.over(store, "t", 0, torn=F.col("id") == 3))
+    with pytest.raises(Stopped):
+        stopping.load("a", source(rows), APPENDING, SINCE)
+    new_loader(utc("2024-07-02")).load("a", source(rows), APPENDING, SINCE)
+    assert bag(loaded()) == bag([*rows, rows[2]])
+    assert audited() == [(1, "append", 1, 1, 0), (1, "append", 3, 3, 0)]
+    assert table_names(store) == {"t"}

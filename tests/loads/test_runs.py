@@ -98,7 +98,11 @@ def test_a_restarted_run_repeats_nothing_but_the_next_day_is_a_new_run(lake, con
     assert statuses(config) == {1: "Completed", 2: "Running", 3: "Running"}
     assert (table_names(lake.raw), flow_statuses(config)[1]) == ({"t1", "t2"}, "Completed")
 
-    restarted = run_raw_layer(config, lake.raw, open_source, LOAD_TIME)
+    def down_if_finished(entity):
+        assert entity.job_id == 3
+        return open_source(entity)
+
+    restarted = run_raw_layer(config, lake.raw, down_if_finished, LOAD_TIME)
     assert bag(restarted.select("rows_read", "target_rows")) == bag([(3, 3)] * 3)
     assert audited() == [(1, "append", 3, 3, 0)] * 3
     assert COMPLETIONS_TABLE not in table_names(lake.control)
@@ -107,6 +111,14 @@ def test_a_restarted_run_repeats_nothing_but_the_next_day_is_a_new_run(lake, con
     assert bag(next_day.select("rows_read", "target_rows")) == bag([(1, 4)] * 3)
 
 
+def test_an_entity_names_its_month_column_or_none(lake, configure, open_source):
+    properties = [{"tablesize": "small", "month_column": name} for name in ("insert_dt", "NA", "no_such_time")]
+    config = configure(RAW_FLOWS, [entity(n, table_properties=own, **INCREMENTAL) for n, own in enumerate(properties)])
+    run_raw_layer(config, lake.raw, open_source, LOAD_TIME)
+    layouts = {table: lake.raw.partition_column(table) for table in table_names(lake.raw)}
+    assert layouts == {"t0": "year_month_code", "t1": None}
+
+
 def test_a_later_update_overrides_a_completion(configure):
     config = configure(RAW_FLOWS, [entity(1, status=None), entity(2, status=None, data_flow_fk="other")])
     for job_id in (1, 2, 2):

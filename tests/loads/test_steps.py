@@ -1,6 +1,6 @@
 import json
 
-from millrace.loads.steps import Step, as_one, write_groups
+from millrace.loads.steps import Step
 from millrace.operators.merge import MergeEffect
 from millrace.operators.ordering import Batch
 
@@ -11,17 +11,6 @@ def merge_batch(number, partitions, updated=2):
     return Step(number, "merge", 10, 10 - effect.matched, updated, batch, effect)
 
 
-def test_only_batches_that_mostly_rewrite_the_same_partitions_go_together():
-    months = ["abc", "cde", "e", "ef", "e", "e"]
-    steps = [merge_batch(n, partitions, updated=0 if n == 4 else 2) for n, partitions in enumerate(months)]
-    assert [[step.number for step in group] for group in write_groups(steps)] == [[0], [1, 2, 3], [4], [5]]
-
-
-def test_batches_into_an_unpartitioned_table_are_one_write():
-    (group,) = write_groups([merge_batch(1, [None]), merge_batch(2, [None], updated=5)])
-    assert as_one(group) == Step(1, "merge", 20, 18, 7, Batch(1, 20, 10, 29), MergeEffect(2, 7, 5, [None]))
-
-
 def test_a_step_comes_back_from_the_journal_unchanged():
     for step in (merge_batch(1, ["a", None]), Step(1, "append", 0, 0)):
         assert Step.from_journal(json.loads(json.dumps(step.to_journal()))) == step

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 from millrace.errors import SettingError
 from millrace.functions.crypto import decrypt
 from millrace.session import preferring
-from millrace.sources.archives import ZIP, Packaging
+from millrace.sources import archives
+from millrace.sources.archives import ZIP, Packaging, aes_zip
+from millrace.sources.delimited import numbered_lines, rejected_lines
 from millrace.sources.openpgp import openpgp_zip
 from millrace.streaming import files
 from millrace.streaming.files import FileFeed, load_checked_files, load_files, quarantine, unreadable_archives
@@ -120,3 +122,56 @@ def test_a_pattern_may_overlap_the_suffix(feed, sink, arrive):
 def test_an_unknown_format_is_refused(feed):
     with pytest.raises(SettingError):
         replace(feed, file_format="xlsx")
+
+
+@pytest.mark.parametrize("suffix", [".dat", ".zip"])
+def test_names_that_spark_hides_load_once_across_a_restart(feed, sink, arrive, stop_before_commit, suffix):
+    feed = replace(feed, packaging=Packaging(suffix, zipped=suffix == ".zip"))
+    for number, name in enumerate(["_A*", ".A*", "A*: 12:00"]):
+        arrive(name + suffix, zipped({name: str(number)}) if suffix == ".zip" else str(number))
+    stop_before_commit(lambda: load_files(feed, sink))
+    load_files(feed, sink)
+    assert bag(sink.read().select("id")) == bag([(0,), (1,), (2,)])
+
+
+def test_an_archive_without_bytes_is_recorded_and_one_over_the_limit_of_spark_loads(spark, feed, sink, arrive):
+    arrive("A*1.zip", b"")
+    arrive("A*2.zip", zipped({"m": "1"}))
+    with preferring(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        load_files(replace(feed, packaging=ZIP), sink)
+    assert bag(sink.read()) == bag([("m", 1, None)])
+    assert bag(unreadable_archives(sink)) == bag([("/in [1]/A*1.zip", "corrupt")])
+
+
+def test_an_encrypted_archive_that_is_too_large_is_recorded(feed, sink, arrive, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_ENCRYPTED_BYTES", 10)
+    arrive("A*.zip.aes", bytes(11))
+    load_files(replace(feed, packaging=aes_zip(KEYS.file)), sink)
+    assert bag(unreadable_archives(sink)) == bag([("/in [1]/A*.zip.aes", "oversize")])
+
+
+def test_the_stream_and_the_report_reject_the_same_lines(feed, sink, arrive, frame):
+    content = "\ufeff1\x1ca\n2\x1cb\r\n3\x1cc\r".encode()
+    arrive("A*.dat", content)
+    load_checked_files(feed, sink)
+    delivered = frame([("", content)], "file_path string, file_bytes binary")
+    reported = rejected_lines(numbered_lines(delivered), feed.schema)
+    assert bag(sink.read().drop("file_path")) == bag([(2, "b"), (3, "c\r")])
+    assert bag(quarantine(sink).read().drop("file_path")) == bag(reported.drop("file_path", "line_no"))
+
+
+def test_two_streams_into_one_table_keep_their_own_progress(feed, sink, arrive):
+    arrive("A*.zip", zipped({"m": "1"}))
+    for stream in ("first", "second", "first"):
+        load_files(replace(feed, packaging=ZIP), replace(sink, stream=stream))
+    assert bag(sink.read()) == bag([("m", 1, None)] * 2)
+
+
+def test_undeclared_fields_become_columns_as_they_arrive(feed, sink, arrive, stop_before_commit):
+    feed = replace(feed, schema=StructType(), file_format="json")
+    arrive("A*1.dat", '{"id": 1, "old": ""}')
+    files.load_undeclared_files(feed, sink)
+    arrive("A*2.dat", '{"id": 2, "new": "x"}')
+    stop_before_commit(lambda: files.load_undeclared_files(feed, sink))
+    files.load_undeclared_files(feed, sink)
+    assert bag(sink.read().select("id", "old", "new")) == bag([("1", "", None), ("2", None, "x")])

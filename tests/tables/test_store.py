@@ -99,6 +99,22 @@ def test_a_month_that_a_killed_write_took_away_is_reported(store, frame):
         store.settle("t")
 
 
+def test_a_swap_of_months_that_was_cut_short_is_finished(store, frame):
+    store.stage("t", frame(ROWS, COLUMNS), "month")
+    table = Path(store.read("t").inputFiles()[0].removeprefix("file://")).parents[1]
+    (table / ".spark-staging-1").mkdir()
+    (table / "month=02").rename(table / ".spark-staging-1/month=02")
+    store.settle("t")
+    assert bag(store.read("t")) == bag(ROWS)
+
+
+def test_the_empty_partition_is_not_the_null_one(store, frame):
+    store.stage("t", frame([*ROWS, (4, "d", "")], COLUMNS), "month")
+    assert bag(store.read("t").where(in_partitions("month", {""}))) == bag([(4, "d", "")])
+    store.delete_where("t", F.col("id") == 4)
+    assert bag(store.read("t")) == bag(ROWS)
+
+
 def test_a_partition_filter_prunes_the_scan(store, frame):
     store.stage("t", frame(ROWS, COLUMNS), "month")
     chosen = store.read("t").where(in_partitions("month", {"02", None}))
