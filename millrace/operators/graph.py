@@ -8,8 +8,8 @@ the open paths. It also closes the paths to parents that have no open path, and
 parents that have just one. That halves every chain without adding a row, so a chain of n nodes
 takes about log n passes.
 
-Each pass is stored, which cuts its lineage and tells Spark its true size. Adaptive execution
-splits the paths to a parent on which very many nodes depend.
+Each pass is stored, which cuts its lineage and tells Spark its true size. The paths to a parent on
+which very many nodes depend are salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import lookup_join
 from millrace.tables.scratch import pin
 
 # Paths on a cycle would double in length for ever; no path without a cycle is this long.
@@ -122,11 +123,8 @@ def _passes(
         offers = known.selectExpr("node AS via", "parent", "origin", "length AS further").union(
             unfinished.groupBy("node").agg(*onward)
         )
-        followed = (
-            unfinished.selectExpr("node", "parent AS via", "length")
-            .join(offers, "via")
-            .selectExpr("node", "parent", "origin", f"least(length + further, {LONGEST_PATH})", "true")
-        )
+        followed = lookup_join(unfinished.selectExpr("node", "parent AS via", "length"), offers, ["via"], "inner")
+        followed = followed.selectExpr("node", "parent", "origin", f"least(length + further, {LONGEST_PATH})", "true")
         observed = Observation()
         paths = pin(
             known.selectExpr("node", "parent", "origin", "length", "false AS is_new")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import after_last, before_last, comma_items, is_yes
 from millrace.operators import graph
 from millrace.operators.ordering import running
+from millrace.operators.skew import lookup_join
 from millrace.plans.flows import flow_key
 
 # Values of the entities table: statuses and write modes.
@@ -26,7 +27,7 @@ def table_size() -> Column:
 def with_flow(entities: DataFrame, flows: DataFrame, how: str = "inner") -> DataFrame:
     """Entities with their flow's group, layer, source format and connection settings."""
     settings = ["data_flow_group", "target_layer", "source_format", "source_connection_details"]
-    return entities.join(flows.select(flow_key().alias("data_flow_fk"), *settings), "data_flow_fk", how)
+    return lookup_join(entities, flows.select(flow_key().alias("data_flow_fk"), *settings), ["data_flow_fk"], how)
 
 
 def resolve(entities: DataFrame, flows: DataFrame) -> DataFrame:
