@@ -16,12 +16,14 @@ from millrace.loads.bronze import run_bronze_layer
 from millrace.loads.configuration import ENTITIES_TABLE, FLOWS_TABLE, Configuration
 from millrace.loads.raw import run_raw_layer
 from millrace.loads.turns import FAILED
+from millrace.operators.vault import StoredVault
 from millrace.plans.flows import matching, ready, start_of_schedule_hour
 from millrace.session import build_session
 from millrace.sources.openpgp import openpgp_zip
 from millrace.sources.tables import FrameSource, ParquetFolder
 from millrace.tables.lake import Lake
 from millrace.tables.scratch import release
+from millrace.tables.store import CatalogStore, TableStore
 
 # A lake outlives the process, so its tables are kept in the metastore.
 LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
@@ -68,6 +70,8 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
         run.add_argument("--secrets", type=SecretsFile.read, default=SecretsFile(), help="a JSON file of secrets")
         run.add_argument("--sources", help="read source tables from this Parquet folder")
         run.add_argument("--parallel-loads", type=int, default=8, help="entities that load at once (default: 8)")
+        run.add_argument("--catalog", action="store_true", help="raw tables are catalog tables under their whole name")
+    raw.add_argument("--vault", help="take tokens from this table of the control database, and add new ones to it")
     raw.add_argument("--clock", type=datetime.fromisoformat, help="the run's time (default: this schedule hour)")
     bronze.add_argument("--data-group", help="load only this data group")
     bronze.add_argument("--landing-root", default="", help="what to put before each entity's working_dir")
@@ -104,12 +108,14 @@ def raw_run(spark: SparkSession, options: argparse.Namespace) -> int:
         return FrameSource(ParquetFolder(spark, options.sources).read(settings.required(entity, "source_table_name")))
 
     lake, secrets = _lake(spark, options), options.secrets
+    clock = options.clock or start_of_schedule_hour(datetime.now(UTC))
     outcomes = run_raw_layer(
         Configuration(lake.control),
-        lake.raw,
+        _raw_layer(lake, options),
         from_folder if options.sources else partial(settings.database_source, spark, secrets.databases.__getitem__),
-        options.clock or start_of_schedule_hour(datetime.now(UTC)),
+        clock,
         secrets.keys,
+        tokenizer=options.vault and StoredVault(lake.control, options.vault, secrets.keys.token, clock),
         parallel_loads=options.parallel_loads,
     )
     return _report(outcomes)
@@ -122,7 +128,7 @@ def bronze_run(spark: SparkSession, options: argparse.Namespace) -> int:
     outcomes = run_bronze_layer(
         config,
         lake.bronze,
-        ParquetFolder(spark, options.sources).read if options.sources else lake.raw.read,
+        ParquetFolder(spark, options.sources).read if options.sources else _raw_layer(lake, options).read,
         lake.progress_root,
         secrets.keys,
         data_group=options.data_group,
@@ -150,6 +156,10 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.name, options.lake)
 
 
+def _raw_layer(lake: Lake, options: argparse.Namespace) -> TableStore:
+    return CatalogStore(lake.spark) if options.catalog else lake.raw
+
+
 def _report(outcomes: DataFrame) -> int:
     outcomes.show(outcomes.count(), truncate=False)
     return int(not outcomes.where(F.col("outcome") == FAILED).isEmpty())

@@ -5,18 +5,23 @@ data, so it is joined like any large table.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.crypto import token
 from millrace.functions.names import named
 from millrace.operators.protection import TOKEN_SUFFIX, require_data_classes
 from millrace.operators.skew import lookup_join
 from millrace.tables.scratch import pin
+from millrace.tables.store import TableStore
 
+VAULT_COLUMNS = "token_value string, data_class string, clear_value string, issued_at timestamp"
 ENTRY = ["data_class", "clear_value"]
 
 # A client of a token service: given a data class and values, it returns their tokens in order.
@@ -86,6 +91,26 @@ def tokenize_by_service(
     return attach_tokens(rows, classes, issue_by_service(value_counts([(rows, classes)]), connect))
 
 
+class StoredVault:
+    """A vault table as the source of a run's tokens: it reuses those issued and stores the missing ones.
+
+    Loads in several threads may share it; they take turns at issuing.
+    """
+
+    def __init__(self, store: TableStore, table: str, key: bytes | None, issued_at: datetime):
+        self._store, self._table, self._key, self._issued_at = store, table, key, issued_at
+        self._issuing = Lock()
+        store.create(table, StructType.fromDDL(VAULT_COLUMNS))
+
+    def __call__(self, rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
+        """Add ``<column>_tokenized``; every token is in the vault before a row has it."""
+        with self._issuing:
+            missing = missing_entries(value_counts([(rows, classes)]), self._store.read(self._table))
+            issued = issue_by_key(missing, set(classes.values()), self._key)
+            self._store.append(self._table, issued.withColumn("issued_at", F.lit(self._issued_at)))
+            return attach_tokens(rows, classes, self._store.read(self._table))
+
+
 def _classed_values(rows: DataFrame, classes: Mapping[str, str]) -> DataFrame:
     require_data_classes(rows, classes)
     entries = [

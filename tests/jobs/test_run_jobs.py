@@ -46,3 +46,22 @@ def test_bronze_run(spark, data_dir):
     sizes |= {211 + n: len(by_hand.claims(files, suffix)) for n, suffix in enumerate([".dat", ".zip", ".zip.aes"])}
     expected = [(113, "failed", None), *[(job_id, "loaded", size) for job_id, size in sizes.items()]]
     assert bag(runs.bronze_run(spark, data_dir).drop("target_table_name")) == bag(expected)
+
+
+def test_bronze_run_restart(spark, data_dir):
+    rows = {row.job_id: row for row in drills.bronze_run_restart(spark, data_dir).collect()}
+    runs_that_finished = {111: 1, 112: 1, 113: None, 211: 1, 212: 3, 213: 3, 221: 3}
+    assert {job_id: row.run_no for job_id, row in rows.items()} == runs_that_finished
+    for job_id, suffix in enumerate([".dat", ".zip", ".zip.aes"], start=211):
+        claims = by_hand.claims(by_hand.deliveries(spark, data_dir), suffix)
+        assert rows[job_id][-2:] == (len({claim[0] for claim in claims}), len(claims))
+
+
+def test_a_raw_run_reuses_the_vault_and_issues_the_rest(spark, data_dir):
+    least = "SELECT data_class, clear_value, min(token_value) FROM token_vault GROUP BY ALL"
+    vault = {(data_class, value): token for data_class, value, token in sql_over(data_dir).sql(least).fetchall()}
+    rows = runs.raw_run_vault_tokens(spark, data_dir).collect()
+    tokens = {(row.data_class, row.clear_value, row.token_value) for row in rows if row.clear_value is not None}
+    assert len(tokens) == len({entry[:2] for entry in tokens}) == len({entry[2] for entry in tokens} - {None})
+    assert all(row.known_token == vault.get((row.data_class, row.clear_value)) for row in rows)
+    assert 0 < sum(row.known_token is not None for row in rows) < len(rows)
