@@ -11,8 +11,8 @@ from millrace.operators.skew import lookup_join
 HELD_OUT_EVERY = 4
 # A language with fewer held-out texts takes the threshold of all languages together.
 MIN_HELD_OUT = 20
-# Quantiles are sketched over all held-out texts, to within one part in this many of their rank.
-QUANTILE_ACCURACY = 10_000
+# Quantiles are exact over a histogram of log-perplexities, which so few decimals keep small.
+LOG_DECIMALS = 3
 
 
 def quality_scores(
@@ -39,7 +39,7 @@ def quality_scores(
     scores = stored(model.perplexities(rows, keep=("doc_id", "text_hash", "lang")))
 
     held_out = matching(scores.where(is_held_out & F.col("perplexity").isNotNull()), [F.col("doc_id")], trusted_ids)
-    limit = (tolerance * F.percentile_approx("perplexity", quantile, QUANTILE_ACCURACY)).alias("limit")
+    limit = (tolerance * F.exp(F.percentile(F.round(F.log("perplexity"), LOG_DECIMALS), quantile))).alias("limit")
     overall = F.lit(held_out.agg(limit).first().limit).cast("double")
     language = F.struct("lang").alias("language")
     limits = held_out.groupBy(language).agg(limit, F.count("*").alias("texts")).where(f"texts >= {MIN_HELD_OUT}")
