@@ -122,3 +122,28 @@ def test_lineage_reaches_folders_and_survives_cycles(spark):
     assert bag(lineage(tables(spark, [], rows)[1])) == bag(
         [("raw.a", "erp.a", 1), ("gold", "erp.a", 2), ("raw.b", "/in", 1), ("gold", "/in", 2), ("raw.a", "/in", 3)]
     )
+
+
+def test_a_bronze_plan_has_the_entities_of_ready_table_and_file_flows(spark):
+    ready = {"target_layer": "Bronze", "data_flow_status": "Ready for DLT"}
+    flows = [
+        flow("G-SALES-1", is_active="N", **ready),
+        flow("G-F-2", source_format="Files", **ready),
+        flow("G-K-3", source_format="Kafka", **ready),
+        flow("G-LATER-4", target_layer="Bronze"),
+    ]
+    volume = {"working_dir": "/in", "file_pattern": "A", "is_encrypted": "Y", "is_zipped": "y"}
+    entities = [
+        entity(1, is_active="N", volume_details=volume),
+        entity(2, data_flow_fk="G-F-2", volume_details=volume, encrypted_col="note"),
+        entity(3, data_flow_fk="G-F-2"),
+        entity(4, data_flow_fk="G-K-3"),
+        entity(5, data_flow_fk="G-LATER-4"),
+    ]
+    assert bag(runs.bronze_plan(*tables(spark, flows, entities)).drop("data_flow_fk", "target_table_name")) == bag(
+        [
+            (1, "table", "erp.items", None, False, False, None),
+            (2, "files", "/in", "A", True, False, "note"),
+            (3, "files", None, None, False, False, "NA"),
+        ]
+    )
