@@ -153,7 +153,7 @@ def _suspects(ranked: DataFrame, distinct: DataFrame) -> DataFrame:
     holders = matching(ranked, [F.col(name) for name in _DOCUMENT], places.select(*_DOCUMENT))
     suspects = matching(_lines(holders), [F.col(name) for name in _PLACE], places)
     # Numbered after they are stored, the lines get the same ids from every attempt of a task.
-    unnumbered = stored(suspects.select(F.struct(*_PLACE).alias("place"), "line"))
+    unnumbered = stored(suspects.select(F.struct(*_PLACE).alias("place"), "line").distinct())
     return stored(unnumbered.withColumn("id", F.monotonically_increasing_id()))
 
 

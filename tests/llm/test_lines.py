@@ -76,5 +76,10 @@ def test_of_documents_that_share_an_id_one_keeps_the_line(documents):
     assert sorted(row.n_removed for row in result.collect()) == [0, 1]
 
 
+def test_a_repeated_row_is_not_a_near_repeat_of_itself(documents):
+    docs = [(1, "a first line"), (1, "a first line"), (2, "a first lime")]
+    assert bag(deduplicate_lines(documents(docs)).select("doc_id", "text")) == bag([*docs[:2], (2, "")])
+
+
 def test_an_empty_table(documents):
     assert deduplicate_lines(documents([])).isEmpty()
