@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from millrace.errors import SettingError
 
 # Everything that this process stores lies in one folder of its own.
 _OWN_FOLDER = f"millrace_{uuid.uuid4().hex}"
+# The folder that ``pin`` made for each of its results.
+_pinned_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_noted_pins: ContextVar[list[DataFrame]] = ContextVar("noted_pins")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,7 +37,28 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "pinned")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    pinned = spark.read.schema(rows.schema).parquet(folder)
+    _pinned_folders[pinned] = folder
+    _noted_pins.get([]).append(pinned)
+    return pinned
+
+
+def unpin(*pinned: DataFrame) -> None:
+    """Remove the files of results of ``pin`` that nothing will read again; any other rows are left alone."""
+    for rows in pinned:
+        if folder := _pinned_folders.pop(rows, None):
+            _remove(rows.sparkSession, folder)
+
+
+@contextmanager
+def noting_pins() -> Iterator[list[DataFrame]]:
+    """Gather what this thread pins within the block, except within an inner one."""
+    noted = []
+    outer = _noted_pins.set(noted)
+    try:
+        yield noted
+    finally:
+        _noted_pins.reset(outer)
 
 
 @contextmanager
@@ -46,8 +72,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def release(spark: SparkSession) -> None:
     """Remove the working files that this process made, once no DataFrame needs them any more."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(_own_root(spark))
-    root.getFileSystem(spark._jsc.hadoopConfiguration()).delete(root, True)
+    _remove(spark, _own_root(spark))
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _own_root(spark: SparkSession) -> str:

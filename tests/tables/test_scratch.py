@@ -3,7 +3,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from millrace.session import preferring
-from millrace.tables.scratch import pin, release
+from millrace.tables.scratch import noting_pins, pin, release, unpin
 from tests.support import bag
 
 
@@ -23,6 +23,23 @@ def test_release_removes_only_the_own_files(spark):
     assert (shared / "someone_else").read_text() == "keep"
 
 
+def test_unpinning_removes_only_what_pin_returned(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, done, in_use = spark.read.parquet(f"{tmp_path}/given"), pin(spark.range(3)), pin(spark.range(3))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (given, done, in_use)]
+    unpin(given, done, done, in_use.select("id"))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
+def test_a_pin_is_noted_by_the_innermost_block(spark):
+    with noting_pins() as outer:
+        with noting_pins() as inner:
+            first = pin(spark.range(1))
+        second = pin(first)
+    pin(second)
+    assert (inner, outer) == ([first], [second])
+
+
 def test_preferred_settings_yield_to_the_owner_and_do_not_last(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with preferring(spark, {chosen: "99", unset: "7"}):
