@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.names import named
+from millrace.functions.names import named, only
 from millrace.functions.times import utc_day
 from millrace.operators.columns import LOAD_TIME, MONTH
+from millrace.operators.merge import has_key
 from millrace.operators.skew import lookup_join
 from millrace.operators.watermark import watermark
 
@@ -17,30 +18,28 @@ def compare_by_key(source: DataFrame, target: DataFrame, key: Sequence[str], car
     """One row per key of either side; the source holds each key once.
 
     It tells whether the key is ``in_source``, its ``target_rows``, the sorted ``changed_columns``
-    in which any of those differs from the source, and the source's ``carry`` columns.
+    in which any of those differs from the source, and the source's ``carry`` columns. Rows with a null
+    in their key are counted but not compared.
+
+    A column has changed exactly if the rows of both sides together hold more than one value of it. So one
+    aggregation takes the place of a join, and a key that is repeated very often is reduced before the shuffle.
     """
-    keys = [named(column) for column in key]
-    compared = sorted(set(source.columns) - set(key))
-    flags = {column: f"_differs_{index}" for index, column in enumerate(compared)}
-    current = F.col("_current")
+    in_source, target_rows = F.bool_or("_in_source"), F.count_if(~F.col("_in_source"))
 
-    def differs(column: str) -> Column:
-        return current.isNotNull() & ~named(column).eqNullSafe(current[column])
+    def varies(column: Column) -> Column:
+        return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
-    lookup = source.select(*keys, F.struct(*map(named, source.columns)).alias("_current"))
-    stored = lookup_join(target.select(*map(named, source.columns)), lookup, key).select(
-        *keys, F.lit(False).alias("_in_source"), *[differs(column).alias(flag) for column, flag in flags.items()]
-    )
-    offered = source.select(*keys, F.lit(True).alias("_in_source"), *map(named, carry))
-    changed = F.array(*[F.when(F.bool_or(flag), column) for column, flag in flags.items()]).cast("array<string>")
+    is_paired = in_source & (target_rows > 0) & has_key(key)
+    changed = [F.when(is_paired & varies(named(column)), column) for column in sorted(set(source.columns) - set(key))]
     return (
-        stored.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*keys)
+        only(source, source.columns, "true AS _in_source")
+        .union(only(target, source.columns, "false"))
+        .groupBy(*map(named, key))
         .agg(
-            F.bool_or("_in_source").alias("in_source"),
-            F.count_if(~F.col("_in_source")).alias("target_rows"),
-            F.array_compact(changed).alias("changed_columns"),
-            *[F.max(named(column)).alias(column) for column in carry],
+            in_source.alias("in_source"),
+            target_rows.alias("target_rows"),
+            F.array_compact(F.array(*changed).cast("array<string>")).alias("changed_columns"),
+            *[F.max(F.when(F.col("_in_source"), named(column))).alias(column) for column in carry],
         )
     )
 

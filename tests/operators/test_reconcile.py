@@ -1,5 +1,5 @@
 from millrace.operators import reconcile
-from tests.support import bag, utc
+from tests.support import bag, plan_of, utc
 
 COLUMNS = "id int, note string, added timestamp, changed timestamp"
 MAY, JUNE = utc("2024-05-01 12:00"), utc("2024-06-10 12:00")
@@ -13,6 +13,14 @@ def test_each_key_gets_the_first_finding_that_applies(frame):
     )
 
 
+def test_keys_are_compared_in_one_shuffle_and_null_keys_only_counted(frame):
+    source = frame([(None, "a", MAY, None), (1, None, MAY, None)], COLUMNS)
+    target = frame([(None, "b", MAY, None), (1, None, MAY, JUNE), *[(1, None, MAY, None)] * 999], COLUMNS)
+    compared = reconcile.compare_by_key(source, target, ["id"])
+    assert plan_of(compared).count(") Exchange") == 1
+    assert bag(compared) == bag([(None, True, 1, []), (1, True, 1000, ["changed"])])
+
+
 def test_only_wrong_rows_before_the_watermark_are_missed(frame):
     stored = [(1, "old", MAY, None), (2, "old", MAY, None), (3, "same", MAY, None), (4, "x", JUNE, None)]
     target = frame(stored, COLUMNS)
