@@ -21,7 +21,7 @@ COMPLETIONS_TABLE = "load_completions"
 class Configuration:
     """The flows and entities in ``store``. An update replaces its table, so read again after one.
 
-    A run completes its entities one by one. Rewriting the table each time would be quadratic, so
+    A run completes its entities a few at a time. Rewriting the table each time would be quadratic, so
     completions are appended to a side table, which readers see at once and the run folds in at its end.
     """
 
@@ -53,11 +53,12 @@ class Configuration:
         self.fold_completions()
         self.store.overwrite(ENTITIES_TABLE, _updated(self.entities(), "status", status, chosen))
 
-    def complete_job(self, job_id: int) -> None:
-        """Turn one entity 'Completed'."""
-        completion = literal_rows(self.store.spark, [(job_id,)], "job_id bigint")
-        self.store.create(COMPLETIONS_TABLE, completion.schema)
-        self.store.append(COMPLETIONS_TABLE, completion, clustered=True)
+    def complete_jobs(self, job_ids: Sequence[int]) -> None:
+        """Turn some entities 'Completed', all of them or none."""
+        if job_ids:
+            completions = literal_rows(self.store.spark, zip(job_ids), "job_id bigint").coalesce(1)
+            self.store.create(COMPLETIONS_TABLE, completions.schema)
+            self.store.append(COMPLETIONS_TABLE, completions, clustered=True)
 
     def fold_completions(self) -> None:
         """Write the completions into the entities table, which changes nothing for readers."""

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from threading import Lock
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import in_utc
+from millrace.loads.group_commit import GroupCommit
 from millrace.plans.entities import APPEND, MERGE, OVERWRITE
 from millrace.tables.literal import literal_rows
 from millrace.tables.store import TableStore, short_name
@@ -57,13 +58,13 @@ class Write:
 class LoadLog:
     """The record of the run that has this ``load_time``, kept in the tables of ``store``.
 
-    Loads in several threads may share it.
+    Loads in several threads may share it; the entries that they make at the same time go in one write.
     """
 
     def __init__(self, store: TableStore, load_time: datetime):
         self.store = store
         self.load_time = in_utc(load_time)
-        self._writing = {table: Lock() for table in COLUMNS}
+        self._commits = {table: GroupCommit(partial(self._append, table)) for table in COLUMNS}
         self._journal: dict[tuple[str, str], Any] = {}
         self._finished: dict[str, dict[int, Write]] = defaultdict(dict)
         self._written_tables: set[str] = set()
@@ -82,14 +83,14 @@ class LoadLog:
         """The record of any run in the same tables, which takes turns with this one at writing them."""
         if load_time == self.load_time:
             return self
-        with self._writing[AUDIT_TABLE], self._writing[JOURNAL_TABLE]:
+        with self._commits[AUDIT_TABLE].lock, self._commits[JOURNAL_TABLE].lock:
             other = LoadLog(self.store, load_time)
-        other._writing = self._writing
+        other._commits = self._commits
         return other
 
     def remember(self, subject: str, event: str, detail: Any = True) -> None:
         """Journal an event with a detail that JSON can hold."""
-        self._append(JOURNAL_TABLE, [(subject, event, json.dumps(detail), self.load_time, self.load_time.date())])
+        self._commits[JOURNAL_TABLE].add([(subject, event, json.dumps(detail), self.load_time, self.load_time.date())])
         self._journal[subject, event] = detail
 
     def finished(self, load_id: str) -> dict[int, Write]:
@@ -106,7 +107,7 @@ class LoadLog:
             if write.mode == CREATE:
                 self.remember(load_id, f"{CREATE} {write.number}", [table, write.rows_read, write.inserted])
         if audit_rows := [self._audit_row(load_id, table, write) for write in writes if write.mode != CREATE]:
-            self._append(AUDIT_TABLE, audit_rows)
+            self._commits[AUDIT_TABLE].add(audit_rows)
         for write in writes:
             self._note(load_id, table, write)
 
@@ -149,6 +150,5 @@ class LoadLog:
     def _append(self, table: str, rows: Sequence[tuple]) -> None:
         # In one file, these few rows appear together or not at all.
         entries = literal_rows(self.store.spark, rows, COLUMNS[table]).coalesce(1)
-        with self._writing[table]:
-            self._create(table)
-            self.store.append(table, entries, clustered=True)
+        self._create(table)
+        self.store.append(table, entries, clustered=True)

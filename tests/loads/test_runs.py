@@ -1,5 +1,5 @@
 from datetime import timedelta
-from threading import Barrier
+from threading import Barrier, Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from millrace.jobs.drills import Stopped, StoppingStore
 from millrace.loads.bronze import run_bronze_layer
 from millrace.loads.configuration import COMPLETIONS_TABLE, Configuration
 from millrace.loads.raw import run_raw_layer
-from millrace.loads.turns import take_turns
+from millrace.loads.turns import ended_turns, take_turns
 from millrace.sources.tables import FrameSource
 from tests.configuration import entity, flow, tables
 from tests.support import KEYS, LOAD_TIME, bag, table_names, utc, zipped
@@ -122,7 +122,7 @@ def test_an_entity_names_its_month_column_or_none(lake, configure, open_source):
 def test_a_later_update_overrides_a_completion(configure):
     config = configure(RAW_FLOWS, [entity(1, status=None), entity(2, status=None, data_flow_fk="other")])
     for job_id in (1, 2, 2):
-        config.complete_job(job_id)
+        config.complete_jobs([job_id])
     config.start_flows(config.flows())
     assert bag(config.entities().select("job_id", "status")) == bag([(1, "Running"), (2, "Completed")])
 
@@ -141,6 +141,20 @@ def test_independent_entities_load_side_by_side_and_others_wait(frame):
     assert [job_id for job_id in finished if job_id != 2] == [1, 3, 4]
 
 
+def test_turns_that_end_during_a_long_one_are_reported_with_it(frame):
+    entities, last_has_begun = frame([(job_id, f"t{job_id}", True, []) for job_id in range(4)], TURNS), Event()
+
+    def load(entity):
+        if entity.job_id == 0:
+            last_has_begun.wait(30)
+        if entity.job_id == 3:
+            last_has_begun.set()
+        return 0, 0
+
+    groups = [[entity.job_id for entity, _ in ended] for ended in ended_turns(entities, load, parallel_loads=2)]
+    assert groups in ([[0, 1, 2, 3]], [[0, 1, 2], [3]])
+
+
 def test_an_unforeseen_error_fails_only_its_entity(frame):
     turns = take_turns(frame([(0, "a", True, []), (1, "a", True, [])], TURNS), lambda row: (1 // row.job_id, 1), 2)
     first, second = (outcome for _, outcome in turns)
