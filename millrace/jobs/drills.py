@@ -69,11 +69,12 @@ class BatchLosingStore(TableStore):
 
     has_died: bool = False
 
-    def replace_partitions(self, name: str, rows: DataFrame, *outdated, **options) -> None:
-        super().replace_partitions(name, rows, *outdated, **options)
+    def replace_partitions(self, name: str, rows: DataFrame, *outdated, **options) -> int | None:
+        written = super().replace_partitions(name, rows, *outdated, **options)
         if "archive_state" not in rows.columns and not self.read(name).isEmpty():
             self.has_died = True
             raise OSError("stopped for the drill")
+        return written
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:

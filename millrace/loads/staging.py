@@ -75,8 +75,8 @@ class Staging:
         if maybe_begun:
             store.settle(spec.target)
         if step.updated:
-            self._merge(step, rows, maybe_begun)
-        elif maybe_begun:
+            return self._merge(step, rows, maybe_begun)
+        if maybe_begun:
             store.append(spec.target, self._not_yet_written(step))
         elif step.rows_read:
             sorted_by_month = step.batch is not None and spec.batch_order[0] == spec.month_from
@@ -106,14 +106,15 @@ class Staging:
             for step, (_, effect) in zip(steps, sorted(effects.items()), strict=True)
         ]
 
-    def _merge(self, step: Step, rows: DataFrame, maybe_begun: bool) -> None:
+    def _merge(self, step: Step, rows: DataFrame, maybe_begun: bool) -> Step:
         key, matches = list(self._spec.key), step.part_of(self._store.read(self._matches))
         if maybe_begun:
             # Updates can simply be made again, but inserts must not be.
             matched = only(matches, key)
             inserts = self._not_yet_written(step).join(matched, key, "left_anti")
             rows = rows.join(matched, key, "left_semi").unionByName(inserts)
-        apply_merge(self._store, self._spec.target, rows, matches, key, step.effect)
+        gained = apply_merge(self._store, self._spec.target, rows, matches, key, step.effect)
+        return step if maybe_begun else replace(step, inserted=gained)
 
     def _not_yet_written(self, step: Step) -> DataFrame:
         """The rows of a step that a stopped attempt did not get into the target."""

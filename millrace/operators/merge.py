@@ -117,20 +117,22 @@ def merge_effects(source: DataFrame, matches: DataFrame, partition: str | None,
 
 def apply_merge(
     store: TableStore, table: str, source: DataFrame, matches: DataFrame, key: Sequence[str], effect: MergeEffect
-) -> None:
-    """Replace the matched rows of a table by ``source``.
+) -> int:
+    """Replace the matched rows of a table by ``source``, and return by how many rows the table was seen to grow.
 
     ``matches`` must have been stored before any change. Matched rows may then be written any
     number of times, whichever partitions a stopped attempt had already replaced. A format with
     transactions is left to merge by itself, in one commit.
     """
+    target = store.read(table)
     if store.table_format(table) in TRANSACTIONAL_FORMATS:
         same_key = " AND ".join(f"stored.{quoted(column)} = offered.{quoted(column)}" for column in key)
         actions = "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
         statement = f"MERGE INTO {store.qualified(table)} stored USING {{source}} offered ON {same_key} {actions}"
+        rows_before = target.count()
         source.sparkSession.sql(statement, source=source)
-        return
-    target, partition = store.read(table), store.partition_column(table)
+        return store.read(table).count() - rows_before
+    partition = store.partition_column(table)
     touched = target.where(in_partitions(partition, effect.partitions)) if partition else target
     # Rows without a key match nothing, and in the join they would all meet in one task.
     unmatched = touched.where(has_key(key)).join(only(matches, key), list(key), "left_anti")
@@ -138,10 +140,10 @@ def apply_merge(
     if effect.most_copies > 1:
         repeated = only(matches.where("_target_rows > 1"), key, "_target_rows - 1 AS _more")
         merged = merged.unionByName(repeat_rows(source.join(repeated, list(key)), "_more", effect.most_copies))
+    rows_before = touched.count()
     if partition:
-        store.replace_partitions(table, merged, outdated=effect.partitions)
-    else:
-        store.overwrite(table, only(merged, target.columns))
+        return store.replace_partitions(table, merged, outdated=effect.partitions) - rows_before
+    return store.overwrite(table, only(merged, target.columns)) - rows_before
 
 
 def partition_changes(source: DataFrame, target: DataFrame, key: Sequence[str], partition: str) -> DataFrame:

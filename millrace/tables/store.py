@@ -151,13 +151,17 @@ class TableStore:
 
     def replace_partitions(
         self, name: str, rows: DataFrame, outdated: Collection = (), *, clustered: bool = False
-    ) -> None:
-        """Replace the partitions that ``rows`` fall in, and drop the ``outdated`` ones that get no row."""
+    ) -> int | None:
+        """Replace the partitions that ``rows`` fall in, and drop the ``outdated`` ones that get no row.
+
+        With ``outdated`` partitions the write is observed, and the number of rows written is returned.
+        """
         table, column, written = self.qualified(name), self.partition_column(name), Observation()
         rows = self._laid_out(name, rows, column, clustered)
         if outdated:
             # Wrapped in arrays, because a set would leave out null.
-            rows = rows.observe(written, F.flatten(F.collect_set(F.array(named(column)))).alias("filled"))
+            filled = F.flatten(F.collect_set(F.array(named(column)))).alias("filled")
+            rows = rows.observe(written, filled, F.expr("count(*) AS total"))
         with nullcontext() if clustered else _evenly_spread(rows.sparkSession):
             statement = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=rows)
@@ -165,6 +169,7 @@ class TableStore:
         for value in outdated and outdated - set(written.get["filled"]):
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({quoted(column)} = ?)", args=[value])
         self.refresh(name)
+        return written.get["total"] if outdated else None
 
     def delete_where(self, name: str, condition: Column) -> None:
         """Delete the rows that meet a condition, rewriting only the partitions that hold any."""

@@ -141,3 +141,12 @@ def test_a_row_that_the_store_drops_shows_in_the_audit(store, new_loader, source
 
     new_loader(targets=Leaking(store.spark, store.database)).load("a", source(OLD), replace(MERGING, mode="append"))
     assert audited() == [(1, "append", 3, 2, 0)]
+
+
+def test_a_row_that_a_merge_drops_shows_in_the_audit(store, target, new_loader, source, audited):
+    class Leaking(TableStore):
+        def replace_partitions(self, name, rows, **options):
+            return super().replace_partitions(name, rows.where("id != 3"), **options)
+
+    new_loader(targets=Leaking(store.spark, store.database)).load("a", source(NEW), MERGING)
+    assert audited() == [(1, "Merge", 2, 0, 2)]

@@ -46,10 +46,10 @@ def prepare(store, frame, target, source, partition):
 @example(target=[], source=SOURCE)
 def test_a_merge_equals_one_done_by_hand(store, frame, as_if_large, partition, target, source):
     rows, matches, effect = prepare(store, frame, target, source, partition)
-    merge.apply_merge(store, "t", rows, matches, KEY, effect)
+    gained = merge.apply_merge(store, "t", rows, matches, KEY, effect)
     expected = merged_by_hand(target, source)
     assert bag(store.read("t")) == bag(expected)
-    assert len(source) - effect.matched == len(expected) - len(target)
+    assert len(source) - effect.matched == len(expected) - len(target) == gained
     assert effect.updated == sum(row[0] is not None and row[:2] in {s[:2] for s in source} for row in target)
 
 
