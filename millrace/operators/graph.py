@@ -8,8 +8,10 @@ the open paths. It also closes the paths to parents that have no open path, and
 parents that have just one. That halves every chain without adding a row, so a chain of n nodes
 takes about log n passes.
 
-Each pass is stored, which cuts its lineage and tells Spark its true size. The paths to a parent on
-which very many nodes depend are salted.
+Each pass is stored, which cuts its lineage and tells Spark its true size, and is freed by the next.
+Once the labels far outnumber the open paths, the pass is kept instead, and only the labels at the
+ends of open paths go on. So a deep corner of a large graph costs passes over that corner alone.
+Joins on a node with very many edges are salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,13 +23,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup_join
-from millrace.tables.scratch import pin
+from millrace.tables.scratch import pin, unpin
 
 # Paths on a cycle would double in length for ever; no path without a cycle is this long.
 LONGEST_PATH = 2**31 - 1
+# With more labels than this for each open path, most are at the end of none.
+LABELS_PER_OPEN_PATH = 4
 
 
 class _Pass(NamedTuple):
+    """The open paths and all labels so far, among which may be some that have since been bettered."""
+
     paths: DataFrame
     open_paths: int
     better_labels: int
@@ -77,11 +83,11 @@ def cycles(edges: DataFrame) -> DataFrame:
         rank = f"xxhash64({attempt}, node)" if attempt & 1 else "bigint(node)"
         upward = edges.selectExpr("parent AS node", "node AS parent")
         colours = _least_labels(edges.selectExpr("node", f"{rank} AS origin").distinct(), upward)
-        edges, may_hold_cycle = _pin_edges(edges.join(colours, "node").join(_as_parents(colours), ["parent", "origin"]))
+        edges, may_hold_cycle = _pin_edges(_labelled(edges, colours).where("origin = parent_origin"))
         if may_hold_cycle:
             found = _least_labels(colours.where(f"origin = {rank}"), edges)
             members.append(found.selectExpr("node", f"{attempt} AS attempt", "origin"))
-            outside = edges.join(found, "node", "left_anti").join(_as_parents(found), "parent", "left_anti")
+            outside = _labelled(edges, found).where("origin IS NULL AND parent_origin IS NULL")
             edges, may_hold_cycle = _pin_edges(outside)
     placed = pin(
         reduce(DataFrame.unionByName, members)
@@ -93,7 +99,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("least_node"), F.count("*").alias("size"), F.bool_or("has_loop").alias("has_loop"))
         .where("size > 1 OR has_loop")
     )
-    return placed.join(components, "component").select("node", "least_node", "size")
+    return lookup_join(placed, components, ["component"], "inner").select("node", "least_node", "size")
 
 
 def _least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -104,7 +110,9 @@ def _least_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
 def _shortest(labels: DataFrame, edges: DataFrame, step: int, per_origin: bool) -> DataFrame:
     passes = _passes(labels, edges.where("node != parent"), step, F.min, per_origin)
     last = next(done for done in passes if done.open_paths == 0 or done.better_labels == 0)
-    return last.paths.where("parent IS NULL").selectExpr("node", "origin", "int(length) AS distance")
+    rivals = last.paths.where("parent IS NULL").groupBy(["node", "origin"] if per_origin else ["node"])
+    nearest = rivals.agg(F.min(F.struct("length", "origin")).alias("best"))
+    return nearest.selectExpr("node", "best.origin", "int(best.length) AS distance")
 
 
 def _passes(
@@ -118,23 +126,32 @@ def _passes(
     groups = ["node", "parent", "origin"] if per_origin else ["node", "parent"]
     winner = best(F.struct("length", "origin", "is_new")).alias("winner")
     figures = F.expr("count(parent) AS open_paths"), F.expr("count_if(parent IS NULL AND is_new) AS better_labels")
+    left_behind, is_mostly_finished = [], False
     while True:
         known, unfinished = paths.where("parent IS NULL"), paths.where("parent IS NOT NULL")
+        if is_mostly_finished:
+            left_behind.append(known)
+            ends = unfinished.selectExpr("explode(array(node, parent)) AS node").distinct()
+            known = known.join(ends, "node", "left_semi")
         offers = known.selectExpr("node AS via", "parent", "origin", "length AS further").union(
             unfinished.groupBy("node").agg(*onward)
         )
         followed = lookup_join(unfinished.selectExpr("node", "parent AS via", "length"), offers, ["via"], "inner")
         followed = followed.selectExpr("node", "parent", "origin", f"least(length + further, {LONGEST_PATH})", "true")
-        observed = Observation()
+        earlier, observed = paths, Observation()
         paths = pin(
             known.selectExpr("node", "parent", "origin", "length", "false AS is_new")
             .union(followed)
             .groupBy(groups)
             .agg(winner)
             .selectExpr("node", "parent", "winner.*")
-            .observe(observed, *figures)
+            .observe(observed, *figures, F.expr("count_if(parent IS NULL) AS labels"))
         )
-        yield _Pass(paths, **observed.get)
+        if not is_mostly_finished:
+            unpin(earlier)
+        counts = observed.get
+        is_mostly_finished = counts["labels"] > LABELS_PER_OPEN_PATH * counts["open_paths"]
+        yield _Pass(reduce(DataFrame.union, left_behind, paths), counts["open_paths"], counts["better_labels"])
 
 
 def _pin_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
@@ -144,5 +161,7 @@ def _pin_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
     return pin(edges.select("node", "parent").observe(observed, both_ways)), bool(observed.get["both_ways"])
 
 
-def _as_parents(labels: DataFrame) -> DataFrame:
-    return labels.withColumnRenamed("node", "parent")
+def _labelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each edge with the ``origin`` of its node and its ``parent_origin``, null for an end without a label."""
+    with_own = lookup_join(edges, labels, ["node"])
+    return lookup_join(with_own, labels.toDF("parent", "parent_origin"), ["parent"], probe=edges)

@@ -1,9 +1,11 @@
 import random
 from functools import cache
+from pathlib import Path
 
 import pytest
 
 from millrace.operators import graph
+from millrace.tables.scratch import noting_pins
 from tests.support import bag
 
 NODES, EDGES = "node bigint", "node bigint, parent bigint"
@@ -104,3 +106,33 @@ def test_a_node_with_very_many_parents_makes_no_pairs(spark):
     star = spark.range(1, 100_000).selectExpr("0L AS node", "id AS parent")
     edges = star.union(spark.range(1).selectExpr("7L", "0L"))
     assert bag(graph.cycles(edges)) == bag([(0, 0, 2), (7, 0, 2)])
+
+
+def test_a_deep_corner_is_finished_without_rewriting_the_rest(spark, frame, monkeypatch):
+    written, pin = [], graph.pin
+
+    def counting_pin(rows):
+        written.append((pinned := pin(rows)).count())
+        return pinned
+
+    monkeypatch.setattr(graph, "pin", counting_pin)
+    edges = spark.range(9, 5_000).selectExpr("id AS node", "0L AS parent").union(frame(LADDER, EDGES))
+    levels = graph.levels(spark.range(5_000).toDF("node"), edges)
+    assert bag(levels) == bag((node, max(node - 1, 0) if node < 9 else 1) for node in range(5_000))
+    assert max(written[1:]) < 30
+    nearest = graph.nearest_origins(frame([(0,)], NODES), edges)
+    assert bag(nearest) == bag((node, 0, (node + 1) // 2 if node < 9 else 1) for node in range(5_000) if node != 1)
+
+
+def test_a_pass_that_was_carried_on_whole_is_freed(spark):
+    nodes = spark.range(64).toDF("node")
+    with noting_pins() as passes:
+        graph.levels(nodes, nodes.where("node > 0").selectExpr("node", "node - 1 AS parent"))
+    *earlier, last = [Path(done.inputFiles()[0].removeprefix("file://")).exists() for done in passes]
+    assert last and len(earlier) > 4 and not any(earlier)
+
+
+def test_the_edges_of_a_hub_are_labelled_by_several_tasks(spark, as_if_large):
+    edges = spark.range(1, 20_000, 1, 16).selectExpr("id AS node", "0L AS parent")
+    labelled = graph._labelled(edges, spark.range(20_000).selectExpr("id AS node", "id AS origin"))
+    assert max(bag(labelled.selectExpr("spark_partition_id()")).values()) < 0.8 * 20_000
