@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.corpus import stored
 from millrace.operators.skew import lookup_join
+from millrace.tables.scratch import unpin
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     while idle_steps < 2:
         observed = Observation()
         stepped = next(steps)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges = stored(stepped.observe(observed, F.count_if("moved").alias("moved"))).drop("moved")
+        earlier, edges = edges, stored(stepped.observe(observed, F.count_if("moved").alias("moved")).drop("moved"))
+        unpin(earlier)
         idle_steps = 0 if observed.get["moved"] else idle_steps + 1
     return edges.selectExpr("high AS id", "low AS component")
 

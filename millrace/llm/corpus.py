@@ -1,13 +1,14 @@
 """What all the text operators ask of Spark: a plain view of documents, stored steps, and counts."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import preferring
-from millrace.tables.scratch import pin
+from millrace.tables.scratch import noting_pins, pin, unpin
 
 # The most keys that are broadcast; a key is one or two numbers.
 BROADCAST_KEYS = 1_000_000
@@ -42,6 +43,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return pin(rows)
 
 
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its rows ``stored``, and free all that it stored on the way to them."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        with noting_pins() as on_the_way:
+            rows = step(*arguments, **options)
+        result = stored(rows)
+        unpin(*on_the_way)
+        return result
+
+    return run
+
+
 def matching(rows: DataFrame, on: Sequence[Column], keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose values ``on`` are a row of ``keys`` ('left_semi') or are not ('left_anti').
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.collisions import shared_keys
-from millrace.llm.corpus import stored
+from millrace.llm.corpus import stored, stored_step
 from millrace.llm.words import Batches, blocks, flat_bytes, mixed
 from millrace.operators.skew import lookup_join
 
@@ -131,6 +131,7 @@ class HammingJoin:
         return tiles.groupBy("pivot", "tile").applyInArrow(compare, "a long, b long").distinct()
 
 
+@stored_step
 def _neighbourhoods(rows: DataFrame, index: MultiIndex) -> DataFrame:
     """Each ``id`` with the ``pivot`` of each bucket that it shares with others.
 
@@ -146,7 +147,7 @@ def _neighbourhoods(rows: DataFrame, index: MultiIndex) -> DataFrame:
     held = stored(held.groupBy("id").agg(F.collect_set("key").alias("keys")))
     members = held.selectExpr("id", "size(keys) AS centrality", "explode(keys) AS key")
     pivots = stored(members.groupBy("key").agg(F.expr("max(struct(centrality, id)).id AS pivot")))
-    return stored(lookup_join(members, pivots, ["key"], "inner").select("id", "pivot").distinct())
+    return lookup_join(members, pivots, ["key"], "inner").select("id", "pivot").distinct()
 
 
 def _tiles(neighbourhoods: DataFrame, known: DataFrame) -> DataFrame:

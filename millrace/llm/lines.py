@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.collisions import shared_keys
-from millrace.llm.corpus import matching, readable, stored, text_hash
+from millrace.llm.corpus import matching, readable, stored, stored_step, text_hash
 from millrace.llm.words import Batches, blocks, mixed
 from millrace.operators.skew import lookup_join
 from millrace.session import shuffle_width
@@ -82,6 +82,22 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
     """Each input ``row`` with its new ``text``, ``n_lines`` and ``n_removed``."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID_RANK)).alias("rank")
     ranked = docs.select(rank, text_hash(), F.struct("*").alias("row"))
+    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
+    return (
+        ranked.join(_verdicts(ranked, max_edits), _DOCUMENT, "left")
+        .withColumn("lines", F.when(F.size("removed") > 0, _split(F.col("row.text"))))
+        .selectExpr(
+            "row",
+            f"if(lines IS NULL, row.text, array_join({remaining}, '\\n')) AS text",
+            "coalesce(n_lines, 0) AS n_lines",
+            "bigint(coalesce(array_size(removed), 0)) AS n_removed",
+        )
+    )
+
+
+@stored_step
+def _verdicts(ranked: DataFrame, max_edits: int) -> DataFrame:
+    """For each document with lines: ``n_lines``, and the numbers of those that are ``removed``."""
     lines = stored(
         _lines(ranked).select(*_PLACE, F.unhex(F.md5("line")).alias("digest"), _piece_keys(max_edits).alias("pieces"))
     )
@@ -92,24 +108,13 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
     if max_edits:
         marks = marks.union(_near_repeats(_suspects(ranked, distinct), max_edits).select(*_PLACE, F.lit(_NEAR_REPEAT)))
     removed = F.collect_list(F.when(F.col("mark") != _FIRST, F.col("line_no")))
-    verdicts = stored(
+    return (
         marks.repartition(*_DOCUMENT)
         .groupBy(*_PLACE)
         .agg(F.max("mark").alias("mark"))
         .groupBy(*_DOCUMENT)
         .agg(F.count("*").alias("n_lines"), removed.alias("removed"))
     )
-    remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
-    return (
-        ranked.join(verdicts, _DOCUMENT, "left")
-        .withColumn("lines", F.when(F.size("removed") > 0, _split(F.col("row.text"))))
-        .selectExpr(
-            "row",
-            f"if(lines IS NULL, row.text, array_join({remaining}, '\\n')) AS text",
-            "coalesce(n_lines, 0) AS n_lines",
-            "bigint(coalesce(array_size(removed), 0)) AS n_removed",
-        )
-    )
 
 
 def _split(text: Column) -> Column:
@@ -140,6 +145,7 @@ def _piece_keys(max_edits: int) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+@stored_step
 def _suspects(ranked: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines that share a piece with another: a new ``id``, the ``place`` and the ``line``."""
 
@@ -154,7 +160,7 @@ def _suspects(ranked: DataFrame, distinct: DataFrame) -> DataFrame:
     suspects = matching(_lines(holders), [F.col(name) for name in _PLACE], places)
     # Numbered after they are stored, the lines get the same ids from every attempt of a task.
     unnumbered = stored(suspects.select(F.struct(*_PLACE).alias("place"), "line").distinct())
-    return stored(unnumbered.withColumn("id", F.monotonically_increasing_id()))
+    return unnumbered.withColumn("id", F.monotonically_increasing_id())
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:

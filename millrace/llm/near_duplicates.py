@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
-from millrace.llm.corpus import matching, stored, text_hash, texts, texts_of
+from millrace.llm.corpus import matching, stored, stored_step, text_hash, texts, texts_of
 from millrace.llm.hamming import Columns, HammingJoin, MultiIndex
 from millrace.llm.words import (
     Batches,
@@ -39,6 +39,7 @@ from millrace.operators.skew import lookup_join
 PARITY_BITS = 2048
 
 
+@stored_step
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, bits: int = 8, miss_rate: float = 1e-5
 ) -> DataFrame:
@@ -135,6 +136,7 @@ def _may_reach(left: Columns, right: Columns, threshold: Fraction) -> np.ndarray
     return both - unshared >= np.floor(float(threshold) * (both + unshared))
 
 
+@stored_step
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -55,3 +56,16 @@ def test_keys_are_broadcast_only_within_their_bound(frame, monkeypatch, bound):
     matched = corpus.matching(rows, [F.col("id")], keys)
     assert ("Broadcast" in plan_of(matched)) == (bound == 2)
     assert bag(matched) == bag(keys)
+
+
+def test_a_stored_step_frees_its_own_files_and_keeps_its_input(spark):
+    @corpus.stored_step
+    def doubled(rows, times):
+        rows = corpus.stored(rows.selectExpr("2 * id AS id"))
+        return doubled(rows, times - 1) if times > 1 else rows
+
+    given, shared = corpus.stored(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = doubled(given, times=3)
+    assert len(set(shared.glob("*/*")) ^ before) == 1
+    assert (bag(given), bag(result)) == (bag(zip([0, 1, 2])), bag(zip([0, 8, 16])))
