@@ -2,10 +2,12 @@
 
 Similarity joins emit hundreds of small records per document. As Spark rows these would cost several
 times the text itself, so they cross the shuffle packed by hash bucket, and only those with a
-partner become rows.
+partner become rows. A pack holds the first byte of each record, then the second, and so on, which
+lets the shuffle's compression remove the high bytes of ids and places.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.words import Batches, binary_column, mixed, run_starts
+from millrace.llm.words import Batches, mixed, run_starts
 from millrace.session import shuffle_width
 
 PROBE_FRACTION = 0.01
@@ -42,11 +44,14 @@ def shared_keys(rows: DataFrame, emit: Callable[[Batches], Batches], columns: st
             bucket = (mixed(spread) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
             starts = run_starts(bucket[order])
-            packed = binary_column(records.take(order), np.append(starts, len(order)))
+            as_bytes = records.take(order).view(np.uint8).reshape(-1, layout.itemsize)
+            bounds = pairwise([*starts.tolist(), len(order)])
+            packed = pa.array([as_bytes[start:end].T.tobytes() for start, end in bounds], pa.binary())
             yield pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), "records": packed})
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(bucket["records"].to_pylist()), layout)
+        packs = [np.frombuffer(data, np.uint8).reshape(layout.itemsize, -1) for data in bucket["records"].to_pylist()]
+        records = np.ascontiguousarray(np.hstack(packs).T).view(layout).ravel()
         order = np.argsort(records["key"])
         keys = records["key"][order]
         sizes = np.diff(run_starts(keys), append=len(keys))
