@@ -5,25 +5,32 @@ Items are therefore partitioned by size, and for each partition the documents ar
 of its upper bound. Between sets of such like sizes, a containment threshold converts into a Jaccard
 threshold, and that tells the partition how many min-hashes it needs.
 
+Items are often written to a template. A document with that template would be a candidate for all of
+them, so items are sketched without the shingles that many share, as far as the threshold allows.
+
 The items go to the documents, a bounded block at a time, so no document is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import groupby
-from math import ceil, log
+from math import ceil, floor, log
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import matching, readable, stored, text_hash, texts
-from millrace.llm.words import Batches, Shingles, blocks, permutations, plain_words, ranges, shingle_set
+from millrace.llm.words import Batches, Shingles, blocks, offsets, permutations, plain_words, ranges, shingle_set
 
 # The items of one block, with their min-hashes, take about this much; each block costs a scan of the documents.
 ITEM_BLOCK_BYTES = 32 << 20
+# A shingle that the items use more often than this is part of a template; only the commonest are known as such.
+TEMPLATE_USES = 64
+MAX_TEMPLATE_SHINGLES = 100_000
 _SKETCH = "item_id long, words string, size int, bound int, minima array<long>"
 _LEAK = "doc_id long, text_hash long, item_id long, item_shingles int, shared_shingles int"
 
@@ -67,8 +74,32 @@ def hashes_needed(bound: int, containment: float, miss_rate: float) -> int:
     return ceil(log(miss_rate) / log(1 - jaccard))
 
 
+def _template_shingles(items: DataFrame, width: int) -> dict[int, int]:
+    """How often the items use each of their commonest shingles. One that is not listed only costs more candidates."""
+
+    def emit(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            yield pa.record_batch({"shingle": plain_words(block["text"]).shingles(width).hashes.view(np.int64)})
+
+    uses = items.mapInArrow(emit, "shingle long").groupBy("shingle").count().where(f"count > {TEMPLATE_USES}")
+    return dict(uses.orderBy(F.desc("count"), "shingle").limit(MAX_TEMPLATE_SHINGLES).collect())
+
+
+def _telling_shingles(hashes: np.ndarray, template: Mapping[int, int], containment: float) -> tuple[list[int], float]:
+    """The shingles by which to look for an item, and the share of them that every leak of it holds.
+
+    The commonest are left out, but enough stay that what a leak may lack leaves half of ``containment``.
+    """
+    ordered = sorted(set(hashes.view(np.int64).tolist()), key=lambda shingle: (template.get(shingle, 0), shingle))
+    may_lack = len(ordered) - floor(containment * len(ordered))
+    count = max(sum(shingle not in template for shingle in ordered), ceil(may_lack / (1 - containment / 2)), 1)
+    return ordered[:count], containment if count >= len(ordered) else containment / 2
+
+
 def _sketches(items: DataFrame, containment: float, width: int, miss_rate: float) -> DataFrame:
-    """Each item's ``words``, number of shingles, partition ``bound`` and min-hashes."""
+    """Each item's ``words`` and number of shingles, and the partition ``bound`` and min-hashes of the telling ones."""
+    plain = items.select(F.col("item_id").cast("long").alias("item_id"), readable("text").alias("text"))
+    template = _template_shingles(plain, width)
 
     def sketch(batches: Batches) -> Batches:
         for block in blocks(batches):
@@ -76,30 +107,30 @@ def _sketches(items: DataFrame, containment: float, width: int, miss_rate: float
             hashes, starts = words.shingles(width)
             filled = np.flatnonzero(np.diff(starts))
             spelt = [words.of_text(item) for item in filled]
-            sizes = [len(shingle_set(item, width)) for item in spelt]
-            bounds = [1 << (size - 1).bit_length() for size in sizes]
-            needed = [hashes_needed(bound, containment, miss_rate) for bound in bounds]
-            orders = permutations(hashes, max(needed, default=0))
-            minima = np.array([np.minimum.reduceat(ranks, starts[filled]) for ranks in orders], np.int64).T
+            telling = [_telling_shingles(hashes[starts[n] : starts[n + 1]], template, containment) for n in filled]
+            bounds = [1 << (len(own) - 1).bit_length() for own, _ in telling]
+            needed = [hashes_needed(bound, share, miss_rate) for bound, (_, share) in zip(bounds, telling)]
+            sought = np.array([shingle for own, _ in telling for shingle in own], np.int64)
+            firsts = offsets([len(own) for own, _ in telling])[:-1]
+            orders = permutations(sought, max(needed, default=0))
+            minima = np.array([np.minimum.reduceat(ranks, firsts) for ranks in orders], np.int64).T
             yield pa.record_batch(
                 {
                     "item_id": block["item_id"].take(filled),
                     "words": pa.array(map(" ".join, spelt), pa.string()),
-                    "size": pa.array(sizes, pa.int32()),
+                    "size": pa.array([len(shingle_set(item, width)) for item in spelt], pa.int32()),
                     "bound": pa.array(bounds, pa.int32()),
                     "minima": pa.array([row[:count] for row, count in zip(minima, needed)], pa.list_(pa.int64())),
                 }
             )
 
-    distinct = items.select(F.col("item_id").cast("long").alias("item_id"), readable("text").alias("text")).distinct()
-    return distinct.mapInArrow(sketch, _SKETCH)
+    return plain.distinct().mapInArrow(sketch, _SKETCH)
 
 
 class _Partition:
-    """The items of one size, indexed by each of their min-hashes."""
+    """The items of one size and number of min-hashes, indexed by each of those."""
 
-    def __init__(self, sketches: pa.Table, bound: int):
-        members = np.flatnonzero(sketches["bound"].to_numpy() == bound)
+    def __init__(self, sketches: pa.Table, bound: int, members: np.ndarray):
         minima = np.stack(sketches["minima"].take(members).to_numpy(), axis=1).astype(np.uint32)
         order = np.argsort(minima, axis=1)
         self.bound, self.hash_count = bound, len(minima)
@@ -117,6 +148,13 @@ class _Partition:
         return np.repeat(windows, counts), self._items[number][ranges(firsts, counts)]
 
 
+def _partitions(sketches: pa.Table) -> list[_Partition]:
+    """The partitions of some items, smallest first."""
+    bounds, counts = sketches["bound"].to_numpy(), pc.list_value_length(sketches["minima"]).to_numpy()
+    kinds = sorted(set(zip(bounds.tolist(), counts.tolist())))
+    return [_Partition(sketches, bound, np.flatnonzero((bounds == bound) & (counts == n))) for bound, n in kinds]
+
+
 def _candidates(shingles: Shingles, partitions: list[_Partition]) -> Iterator[tuple[int, int]]:
     """``(document, item)`` wherever a window and an item share a min-hash; partitions come smallest first."""
     hashes = np.pad(shingles.hashes, (0, -len(shingles.hashes) % partitions[-1].bound))
@@ -137,7 +175,7 @@ def _search(docs: DataFrame, item_block: DataFrame, containment: float, width: i
 
     def search(batches: Batches) -> Batches:
         items = shared.value
-        partitions = [_Partition(items, bound) for bound in sorted(items["bound"].unique().to_pylist())]
+        partitions = _partitions(items)
         for block in blocks(batches) if partitions else ():
             words, leaks = plain_words(block["text"]), []
             candidates = sorted(set(_candidates(words.shingles(width), partitions)))

@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
 
 from millrace.llm import decontamination, jobs
 from millrace.llm.decontamination import benchmark_leaks, without_benchmark_leaks
+from millrace.llm.words import plain_words
 from tests.llm.made_up import altered, plain, prose, shingles
 from tests.support import bag, sql_over
 
@@ -35,6 +37,24 @@ def test_leaks_of_all_sizes_equal_brute_force_in_one_block_or_several(documents,
     assert bag(benchmark_leaks(documents(docs), documents(items, ITEM)).drop("text_hash")) == expected
 
 
+def test_a_template_alone_makes_no_candidates(documents):
+    template = prose(0, 30)
+    items = [(n, f"{template} question{n} {prose(n, 20)}") for n in range(1, 300)]
+    sketches = decontamination._sketches(documents(items, ITEM), 0.8, 5, 1e-6).toArrow().sort_by("item_id")
+    docs = plain_words(pa.array([f"{template} {prose(1000, 50)}", items[7][1]]))
+    assert set(decontamination._candidates(docs.shingles(5), decontamination._partitions(sketches))) == {(1, 7)}
+
+
+def test_leaks_of_items_with_a_template_equal_brute_force(documents):
+    template = prose(0, 30)
+    items = [(n, f"{template} {prose(n + 1, n % 50)}") for n in range(150)]
+    # Each document lacks the end of its item, which is what tells the items apart.
+    docs = [(n, " ".join(text.split()[: -len(text.split()) // 5 + n % 4 or None])) for n, text in items]
+    expected = bag(brute_force(docs, items))
+    assert any(row[-1] == 0.8 for row in expected) and {(n, n) for n, _ in docs} - {row[:2] for row in expected}
+    assert bag(benchmark_leaks(documents(docs), documents(items, ITEM)).drop("text_hash")) == expected
+
+
 def test_only_leaking_rows_are_dropped_whatever_their_ids(documents):
     item = prose(1, 20)
     clean = [(1, prose(2, 50)), (None, "clean"), (2, None), (2, None)]
