@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import bpe
-from millrace.llm.corpus import stored
+from millrace.llm.corpus import stored_step
 from millrace.llm.decontamination import without_benchmark_leaks
 from millrace.llm.jobs import default_ranks, trusted_ids
 from millrace.llm.lines import without_repeated_lines
 from millrace.llm.near_duplicates import without_near_duplicates
 from millrace.llm.quality import without_low_quality
 from millrace.sources.tables import ParquetFolder
+from millrace.tables.scratch import unpin
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each one's result is written as Parquet to the shared folder."""
+    """Apply the stages to ``documents``; each one's result is written as Parquet to the shared folder.
+
+    A stage's working files and its predecessor's result are then freed, so only the token ids stay there.
+    """
     docs = ParquetFolder(spark, sf_dir).read("documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stored_step(stage)(spark, docs, sf_dir)
+        unpin(earlier)
     return docs
