@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -41,6 +43,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_copes_with_odd_rows(spar
     assert bag(decoded.drop("ids")) == bag((clean | {204: own_line}).items())
 
 
-def test_empty_tables(spark, folder):
-    result = corpus_pipeline.run(spark, folder([], [], []))
+def test_empty_tables_give_an_empty_result_and_no_other_files(spark, folder):
+    sf_dir, shared = folder([], [], []), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    result = corpus_pipeline.run(spark, sf_dir)
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens"], 0)
+    assert len(set(shared.glob("*/*")) ^ before) == 1
+    assert Path(sf_dir, "documents.parquet").exists()
