@@ -74,13 +74,15 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the least id of each of the ``near_duplicate_groups``.
 
-    A repeated row stays once, and so does each text without an id.
+    A repeated row stays once, and so does each text without an id. Only those are shuffled to that end.
     """
-    later = stored(near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id"))
-    kept = matching(docs, [F.col("doc_id")], later, "left_anti")
-    kept = kept.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    per_id = near_duplicate_groups(docs, **options).groupBy("doc_id", "kept").count()
+    exceptions, doc_id = stored(per_id.where("NOT kept OR count > 1")), [F.col("doc_id")]
+    sharing_an_id = matching(docs, doc_id, exceptions.where("kept").select("doc_id"))
+    rivals = sharing_an_id.select("doc_id", text_hash(), F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.xxhash64(F.to_json("row"))))
-    return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    firsts = rivals.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    return matching(docs, doc_id, exceptions.select("doc_id"), "left_anti").union(firsts)
 
 
 def _sketches(docs: DataFrame, width: int, symbols: int, bits: int) -> DataFrame:
