@@ -4,6 +4,7 @@ import io
 import posixpath
 from urllib.parse import quote, urlsplit
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,15 @@ def task_file_system(location: str) -> tuple[FileSystem, str]:
 
 
 def open_in_task(location: str) -> io.BufferedReader:
-    """A file as a seekable stream, so that none has to fit in memory."""
-    system, path = task_file_system(location)
-    return io.BufferedReader(_StoredFile(system.open_input_file(path)), 1 << 18)
+    """A file as a seekable stream, so that none has to fit in memory.
+
+    Raises ``FileNotFoundError`` if it is gone, and ``StorageError`` for a fault that may pass, such as a timeout.
+    """
+    try:
+        system, path = task_file_system(location)
+        file = system.open_input_file(path)
+    except FileNotFoundError:
+        raise
+    except (OSError, ArrowException) as error:
+        raise StorageError(str(error)) from error
+    return io.BufferedReader(_StoredFile(file), 1 << 18)

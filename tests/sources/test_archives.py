@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from millrace.errors import SettingError
@@ -39,6 +40,18 @@ def test_no_damaged_byte_fails_the_job(frame):
     assert archives.inventory(files).count() == len(SOUND)
 
 
+def test_an_archive_that_storage_fails_to_open_is_not_called_corrupt(frame, tmp_path):
+    def state(name):
+        files = frame([(name, str(tmp_path / name))], "file_path string, location string")
+        return archives.inventory(files).first().archive_state
+
+    (tmp_path / "sound").write_bytes(SOUND)
+    (tmp_path / "unreachable").symlink_to(tmp_path / "unreachable")
+    assert (state("sound"), state("gone")) == ("ok", "missing")
+    with pytest.raises(PythonException, match="StorageError"):
+        state("unreachable")
+
+
 def test_only_authentic_files_are_decrypted(spark, frame):
     (sealed,) = spark.range(1).select(F.aes_encrypt(F.lit(SOUND), F.lit(KEYS.file))).first()
     files = {"a.zip.aes": sealed, "bad.zip.aes": flipped(sealed, 20), "short.zip.aes": sealed[:5], "plain.zip": SOUND}
