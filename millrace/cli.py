@@ -27,6 +27,8 @@ from millrace.tables.store import CatalogStore, TableStore
 
 # A lake outlives the process, so its tables are kept in the metastore.
 LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+# Rows may be sorted, joined or cached before their columns are protected, which puts them on executors' disks.
+ENCRYPTED_WORKING_FILES = {"spark.io.encryption.enabled": "true"}
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -38,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in all_jobs().items():
             print(f"{name:32}{_summary(job)}")
         return 0
-    spark = build_session(options.local, LASTING_CATALOG if "lake" in options else {})
+    spark = build_session(options.local, session_settings(options))
     try:
         return options.command(spark, options)
     finally:
@@ -46,6 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark.stop()
 
 
+def session_settings(options: argparse.Namespace) -> dict[str, str]:
+    """The Spark settings that a command needs beyond the usual ones."""
+    return (LASTING_CATALOG if "lake" in options else {}) | (ENCRYPTED_WORKING_FILES if "secrets" in options else {})
+
+
 def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     """The options of a command line, with the ``command`` that carries it out."""
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)

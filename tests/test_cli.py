@@ -47,6 +47,11 @@ def test_a_table_goes_from_its_source_to_bronze(spark, frame, run, lake, tmp_pat
     assert bag(Configuration(lake.control).flows().select("data_flow_status")) == bag([(None,), ("Completed",)])
 
 
+@pytest.mark.parametrize("command, encrypted", [("raw-run", "true"), ("bronze-run", "true"), ("inspect", None)])
+def test_runs_have_spark_encrypt_its_working_files(command, encrypted):
+    assert cli.session_settings(cli.parse([command, "lake"])).get("spark.io.encryption.enabled") == encrypted
+
+
 def test_jobs_are_listed_and_run_by_name(spark, run, data_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
     assert "due_flows" in capsys.readouterr().out
