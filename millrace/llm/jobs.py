@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import bpe, decontamination, language, lines, near_duplicates, passages, quality, quotations, simhash
-from millrace.llm.corpus import stored
+from millrace.llm.corpus import stored, text_hash
 from millrace.llm.toxicity import ToxicityModel
 from millrace.sources.tables import ParquetFolder
 
@@ -106,8 +106,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash, the number of others within three bits of it, and its class of such."""
-    return simhash.fingerprint_classes(stored(simhash.fingerprints(ParquetFolder(spark, data_dir).read("documents"))))
+    """Each document's SimHash, the number of others that are near enough to be its copies, and its class of such."""
+    docs = ParquetFolder(spark, data_dir).read("documents").select("doc_id", "text", text_hash())
+    prints = stored(simhash.fingerprints(docs, keep=["doc_id", "text_hash"]))
+    return simhash.fingerprint_classes(simhash.with_second_fingerprints(prints, docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,31 +13,37 @@ from millrace.functions.names import named
 from millrace.llm.components import components
 from millrace.llm.corpus import readable, stored, text_hash
 from millrace.operators.skew import lookup_join
+from millrace.session import shuffle_width
 
 BITS = 64
+# Texts with 80% of their five-word terms in common differ in about 10 bits, and 19 times in 20 in at most this many.
+RADIUS = 14
+# Where one block leads a table there are no more than this, so that a key is long enough to tell texts apart.
+MAX_BLOCKS = 5
 # No term outvotes the rest of a text merely by being very long.
 MAX_TERM_WEIGHT = 64
 # A table's bucket is compared in tiles of about this many fingerprints a side.
 TILE_ROWS = 2048
 
 
-def fingerprints(docs: DataFrame, width: int = 5, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def fingerprints(docs: DataFrame, width: int = 5, keep: Sequence[str] = ("doc_id",), salt: int = 0) -> DataFrame:
     """The columns to ``keep`` and a 64-bit ``fingerprint`` that depends on the text alone.
 
     Terms are runs of ``width`` words of letters and digits, in lower case; at both ends of a text they
     are shorter, so that every word is in equally many. Each occurrence of a term votes for the set bits
     of its hash and against the others, weighted by its length, as longer terms are rarer. A bit is set
-    if its votes are positive, so a text without words has fingerprint 0.
+    if its votes are positive, so a text without words has fingerprint 0. Each ``salt`` gives other hashes.
 
     Ids may be null or shared. Rows that are equal in ``keep`` and text come back as one.
     """
     words = F.regexp_extract_all(F.lower(readable("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
     term = [f"get(words, last - {back})" for back in range(width)]
     length = " + ".join(f"coalesce(octet_length({word}), 0)" for word in term)
+    hashed = ", ".join([str(salt), *term] if salt else term)
     terms = (
         docs.select(*(named(name).alias(f"kept_{place}") for place, name in enumerate(keep)), text_hash(), words)
         .withColumn("last", F.explode(F.expr(f"sequence(0, greatest(size(words) + {width - 2}, 0))")))
-        .selectExpr("*", f"xxhash64({', '.join(term)}) AS hash", f"least({length}, {MAX_TERM_WEIGHT}) AS weight")
+        .selectExpr("*", f"xxhash64({hashed}) AS hash", f"least({length}, {MAX_TERM_WEIGHT}) AS weight")
     )
     votes = (f"2 * sum((shiftright(hash, {bit}) & 1) * weight) - sum(weight)" for bit in range(BITS))
     fingerprint = " | ".join(f"shiftleft(bigint({vote} > 0), {bit})" for bit, vote in enumerate(votes))
@@ -45,56 +51,82 @@ def fingerprints(docs: DataFrame, width: int = 5, keep: Sequence[str] = ("doc_id
     return voted.drop("text_hash").toDF(*keep, "fingerprint")
 
 
+def with_second_fingerprints(prints: DataFrame, docs: DataFrame, width: int = 5) -> DataFrame:
+    """Stored ``prints``, each with the ``text_hash`` of one of ``docs``, and an independent ``second`` fingerprint."""
+    seconds = fingerprints(docs.select("text", text_hash()), width, ["text_hash"], salt=1).toDF("text_hash", "second")
+    return stored(lookup_join(prints, seconds, ["text_hash"]))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of bits in which two fingerprints agree: 1 for equal texts, about a half for unrelated ones."""
     return 1 - F.bit_count(left.bitwiseXOR(right)) / BITS
 
 
-def near_pairs(prints: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFrame:
+def near_pairs(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) -> DataFrame:
     """Every two different values ``a < b`` of ``fingerprint`` that differ in at most ``radius`` bits, once.
 
-    A fingerprint is cut into ``radius + key_blocks`` blocks, of which such a pair has ``key_blocks``
-    or more in common. There is a table for each choice of that many blocks to lead its order, and the
-    pair is reported by the first table in which it meets. Null fingerprints are ignored.
+    A fingerprint is cut into so many blocks that such a pair has ``key_blocks`` or more in common. There
+    is a table for each choice of that many blocks to lead its order, and the pair is reported by the first
+    table in which it meets. A wide radius would leave single blocks too short, so these may differ in a
+    few bits, and a bucket also meets those whose keys are that near. Null fingerprints are ignored.
     """
-    masks = _table_masks(radius, key_blocks)
-    keys = ", ".join(f"fingerprint & {mask}L" for mask in masks)
+    slack = radius // MAX_BLOCKS if key_blocks == 1 else 0
+    masks = _table_masks(radius // (slack + 1) + key_blocks, key_blocks)
+    keys, bucket = ", ".join(f"fingerprint & {mask}L" for mask in masks), ["table_no", "key"]
     distinct = stored(prints.select("fingerprint").dropna().distinct())
     entries = distinct.selectExpr("fingerprint", f"posexplode(array({keys})) AS (table_no, key)")
-    sizes = entries.groupBy("table_no", "key").count().where("count > 1")
-    buckets = sizes.selectExpr("table_no", "key", f"ceil(count / {TILE_ROWS}) AS parts")
-    members = stored(lookup_join(entries, buckets, ["table_no", "key"], "inner"))
-    tiled = members.selectExpr(
-        "table_no", "key", "fingerprint", "pmod(xxhash64(fingerprint), parts)", "explode(sequence(0, parts - 1))"
+    buckets = stored(entries.groupBy(bucket).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")))
+    tiles = stored(
+        lookup_join(entries, buckets, bucket, "inner")
+        .groupBy(*bucket, F.expr("pmod(xxhash64(fingerprint), parts)").alias("part"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
+    flips = ", ".join(f"array({', '.join(f'{flip}L' for flip in _flips(mask, slack))})" for mask in masks)
+    visits = (
+        tiles.repartition(shuffle_width(prints.sparkSession), *bucket, "part")
+        .selectExpr("table_no", "key AS home", "members AS guests", f"explode(array({flips})[table_no]) AS flip")
+        .withColumn("key", F.expr("home ^ flip"))
+        .where("home <= key")
+        .join(buckets, bucket)
+        .selectExpr(*bucket, "guests", "flip", "explode(sequence(0, parts - 1)) AS part")
     )
-    left = tiled.toDF("table_no", "key", "a", "part_a", "part_b")
-    right = tiled.toDF("table_no", "key", "b", "part_b", "part_a")
-    first_table = " ".join(f"WHEN (a ^ b) & {mask}L = 0 THEN {number}" for number, mask in enumerate(masks))
+    first_table = " ".join(f"WHEN bit_count((a ^ b) & {mask}L) <= {slack} THEN {n}" for n, mask in enumerate(masks))
     return (
-        left.join(right, ["table_no", "key", "part_a", "part_b"])
-        .where(f"a < b AND bit_count(a ^ b) <= {radius} AND table_no = CASE {first_table} END")
-        .select("a", "b")
+        visits.join(tiles, [*bucket, "part"])
+        .selectExpr("table_no", "flip", "members", "explode(guests) AS a")
+        .selectExpr("table_no", "flip", "a", "explode(members) AS b")
+        .where(f"bit_count(a ^ b) <= {radius} AND (flip != 0 OR a < b) AND table_no = CASE {first_table} END")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
-def fingerprint_classes(prints: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFrame:
+def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) -> DataFrame:
     """For each stored row ``(doc_id, fingerprint)``: both, its ``n_links`` and its ``class_id``.
 
     Rows are linked if their fingerprints are within ``radius`` bits, and a class is named by the least
     id that links lead to. Equal fingerprints are counted, not paired. A row without an id or a
     fingerprint has no links and is its own class.
+
+    One pair of unrelated texts in 300,000 is within 14 bits, which would chain a large corpus into one
+    class. So rows ``with_second_fingerprints`` must also be within twice the radius over both together.
     """
-    prints = prints.select("doc_id", "fingerprint")
-    groups = stored(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("size")))
-    pairs = near_pairs(groups, radius, key_blocks)
-    links = stored(pairs.join(groups.toDF("a", "id_a", "size_a"), "a").join(groups.toDF("b", "id_b", "size_b"), "b"))
-    around = links.selectExpr("stack(2, a, size_b, b, size_a) AS (fingerprint, others)")
+    both = ["fingerprint", "second"]
+    prints = prints.selectExpr("doc_id", "fingerprint", "second" if "second" in prints.columns else "0L AS second")
+    groups = stored(prints.dropna().groupBy(both).agg(F.min("doc_id").alias("id"), F.count("*").alias("size")))
+    twins = groups.groupBy("fingerprint").count().where("count > 1").select("fingerprint", "fingerprint")
+    links = stored(
+        stored(near_pairs(groups, radius, key_blocks).union(twins))
+        .join(groups.toDF("a", "second_a", "id_a", "size_a"), "a")
+        .join(groups.toDF("b", "second_b", "id_b", "size_b"), "b")
+        .where(f"(a < b OR second_a < second_b) AND bit_count(a ^ b) + bit_count(second_a ^ second_b) <= {2 * radius}")
+    )
+    around = links.selectExpr("stack(2, a, second_a, size_b, b, second_b, size_a) AS (fingerprint, second, others)")
     classes = (
-        groups.join(around.groupBy("fingerprint").agg(F.sum("others").alias("others")), "fingerprint", "left")
+        groups.join(around.groupBy(both).agg(F.sum("others").alias("others")), both, "left")
         .join(components(links.selectExpr("id_a AS a", "id_b AS b")), "id", "left")
-        .selectExpr("fingerprint", "size - 1 + coalesce(others, 0) AS links", "coalesce(component, id) AS least_id")
+        .selectExpr(*both, "size - 1 + coalesce(others, 0) AS links", "coalesce(component, id) AS least_id")
     )
-    return lookup_join(prints, classes, ["fingerprint"]).selectExpr(
+    return lookup_join(prints, classes, both).selectExpr(
         "doc_id",
         "fingerprint",
         "if(doc_id IS NULL, 0, coalesce(links, 0)) AS n_links",
@@ -102,8 +134,17 @@ def fingerprint_classes(prints: DataFrame, radius: int = 3, key_blocks: int = 3)
     )
 
 
-def _table_masks(radius: int, key_blocks: int) -> list[int]:
-    """The leading bits of each table, as signed numbers."""
-    count = radius + key_blocks
+def _table_masks(count: int, key_blocks: int) -> list[int]:
+    """The leading bits of each table over ``count`` blocks, as signed numbers."""
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(BITS * cut // count for cut in range(count + 1))]
-    return [int.from_bytes(sum(chosen).to_bytes(8), signed=True) for chosen in combinations(blocks, key_blocks)]
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, key_blocks)]
+
+
+def _flips(mask: int, slack: int) -> list[int]:
+    """Every choice of at most ``slack`` bits of ``mask``, as signed numbers."""
+    bits = [1 << bit for bit in range(BITS) if mask >> bit & 1]
+    return [_signed(sum(chosen)) for count in range(slack + 1) for chosen in combinations(bits, count)]
+
+
+def _signed(bits: int) -> int:
+    return int.from_bytes(bits.to_bytes(8), signed=True)

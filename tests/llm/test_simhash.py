@@ -4,8 +4,8 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from millrace.llm import simhash
-from tests.llm.made_up import altered, least_reachable, prose
+from millrace.llm import jobs, simhash
+from tests.llm.made_up import altered, least_reachable, prose, shingles
 from tests.support import bag, plan_of
 
 PRINTS = "doc_id long, fingerprint long"
@@ -46,7 +46,7 @@ def test_a_slightly_edited_long_text_is_near_and_another_is_far(documents):
     assert apart(prints[0], prints[1]) <= 3 < 16 < apart(prints[0], prints[2])
 
 
-@pytest.mark.parametrize("radius, key_blocks", [(3, 3), (5, 1), (0, 1)])
+@pytest.mark.parametrize("radius, key_blocks", [(3, 3), (5, 1), (0, 1), (14, 1)])
 def test_classes_and_links_equal_brute_force_also_across_tiles(frame, monkeypatch, as_if_large, radius, key_blocks):
     monkeypatch.setattr(simhash, "TILE_ROWS", 8)
     chance = random.Random(radius)
@@ -62,5 +62,25 @@ def test_classes_and_links_equal_brute_force_also_across_tiles(frame, monkeypatc
     assert bag(classes) == bag([*expected, (None, prints[0], 0, None), (999, None, 0, 999)])
 
 
+def test_copies_with_four_fifths_of_their_terms_in_common_are_linked_and_no_others(spark, documents, tmp_path):
+    docs = {doc: prose(doc, 200) for doc in range(2000)}
+    for doc in range(200):
+        docs[2000 + doc] = altered(docs[doc], 30, 70, 110, 150)
+        ours, theirs = shingles(docs[doc].split()), shingles(docs[2000 + doc].split())
+        assert 0.8 <= len(ours & theirs) / len(ours | theirs) < 0.82
+    documents(docs.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.document_fingerprints(spark, str(tmp_path)).collect()
+    linked = [row for row in rows if row.class_id != row.doc_id]
+    assert len(linked) >= 0.93 * 200
+    assert all(row.class_id == row.doc_id - 2000 for row in linked)
+    assert sum(row.n_links for row in rows) == 2 * len(linked)
+
+
+def test_second_fingerprints_confirm_or_refute_a_link(frame):
+    rows = [(1, 0, 0), (2, 0, 1), (3, 2**14 - 1, 2**15 - 1), (4, 1, -1), (5, 0, 0)]
+    classes = simhash.fingerprint_classes(frame(rows, f"{PRINTS}, second long"))
+    assert bag(classes.drop("fingerprint")) == bag([(1, 2, 1), (2, 3, 1), (3, 1, 1), (4, 0, 4), (5, 2, 1)])
+
+
 def test_an_empty_table(documents):
     assert simhash.fingerprint_classes(simhash.fingerprints(documents([]))).isEmpty()
