@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from millrace.llm import collisions
 from millrace.llm.collisions import shared_by_holder
 
 
@@ -18,3 +19,20 @@ def test_holders_learn_the_count_and_least_record_of_rare_and_frequent_keys(fram
         frame(records, columns), lambda rows: rows, columns, ["doc_id"], needs, lambda own: own[needs].astype(layout)
     )
     assert {doc: sorted(np.frombuffer(shared, layout).tolist()) for doc, shared in held.collect()} == expected
+
+
+def test_packs_do_not_grow_with_the_square_of_the_shuffle_width(spark, monkeypatch):
+    sizes, store = [], collisions.stored
+
+    def counting(rows):
+        sizes.append((rows := store(rows)).count())
+        return rows
+
+    monkeypatch.setattr(collisions, "stored", counting)
+    monkeypatch.setattr(collisions, "shuffle_width", lambda _: 200)
+    records = spark.range(50_000).selectExpr("id DIV 2 AS key", "id AS doc_id")
+    held = shared_by_holder(
+        records, lambda rows: rows, "key long, doc_id long", ["doc_id"], ["key"], lambda own: own["key"]
+    )
+    assert dict(held.collect()) == {doc: np.int64(doc // 2).tobytes() for doc in range(50_000)}
+    assert max(sizes) <= 5000
