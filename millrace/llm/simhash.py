@@ -1,17 +1,22 @@
 """SimHash fingerprints (Charikar, 2002) and their search by permuted block tables (Manku and others, 2007).
 
-Everything here is Spark SQL: no Python runs on the executors.
+Fingerprints are made in Spark SQL. Spark also cuts the tables into tiles, and a task compares the two sides of each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.functions.names import named
 from millrace.llm.components import components
 from millrace.llm.corpus import readable, stored, text_hash
+from millrace.llm.words import Batches, run_starts
 from millrace.operators.skew import lookup_join
 from millrace.session import shuffle_width
 
@@ -22,8 +27,16 @@ RADIUS = 14
 MAX_BLOCKS = 5
 # No term outvotes the rest of a text merely by being very long.
 MAX_TERM_WEIGHT = 64
-# A table's bucket is compared in tiles of about this many fingerprints a side.
-TILE_ROWS = 2048
+# A table is compared in tiles of up to about this many fingerprints a side.
+TILE_ROWS = 16_384
+# However small a table is, this many bits of its keys spread it over the cluster.
+MIN_CELL_BITS = 5
+# A task compares about this many pairs at a time.
+BLOCK_PAIRS = 1 << 17
+
+Members = dict[str, np.ndarray]
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+Report = Callable[[Members, Pairs], Batches]
 
 
 def fingerprints(docs: DataFrame, width: int = 5, keep: Sequence[str] = ("doc_id",), salt: int = 0) -> DataFrame:
@@ -70,34 +83,14 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) ->
     table in which it meets. A wide radius would leave single blocks too short, so these may differ in a
     few bits, and a bucket also meets those whose keys are that near. Null fingerprints are ignored.
     """
-    slack = radius // MAX_BLOCKS if key_blocks == 1 else 0
-    masks = _table_masks(radius // (slack + 1) + key_blocks, key_blocks)
-    keys, bucket = ", ".join(f"fingerprint & {mask}L" for mask in masks), ["table_no", "key"]
-    distinct = stored(prints.select("fingerprint").dropna().distinct())
-    entries = distinct.selectExpr("fingerprint", f"posexplode(array({keys})) AS (table_no, key)")
-    buckets = stored(entries.groupBy(bucket).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")))
-    tiles = stored(
-        lookup_join(entries, buckets, bucket, "inner")
-        .groupBy(*bucket, F.expr("pmod(xxhash64(fingerprint), parts)").alias("part"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    flips = ", ".join(f"array({', '.join(f'{flip}L' for flip in _flips(mask, slack))})" for mask in masks)
-    visits = (
-        tiles.repartition(shuffle_width(prints.sparkSession), *bucket, "part")
-        .selectExpr("table_no", "key AS home", "members AS guests", f"explode(array({flips})[table_no]) AS flip")
-        .withColumn("key", F.expr("home ^ flip"))
-        .where("home <= key")
-        .join(buckets, bucket)
-        .selectExpr(*bucket, "guests", "flip", "explode(sequence(0, parts - 1)) AS part")
-    )
-    first_table = " ".join(f"WHEN bit_count((a ^ b) & {mask}L) <= {slack} THEN {n}" for n, mask in enumerate(masks))
-    return (
-        visits.join(tiles, [*bucket, "part"])
-        .selectExpr("table_no", "flip", "members", "explode(guests) AS a")
-        .selectExpr("table_no", "flip", "a", "explode(members) AS b")
-        .where(f"bit_count(a ^ b) <= {radius} AND (flip != 0 OR a < b) AND table_no = CASE {first_table} END")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )
+
+    def spell_out(members: Members, pairs: Pairs) -> Batches:
+        for left, right in pairs:
+            a, b = members["fingerprint"][left], members["fingerprint"][right]
+            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    distinct = stored(prints.selectExpr("fingerprint", "0L AS second").dropna().distinct())
+    return _search(distinct, radius, key_blocks, spell_out, "a long, b long")
 
 
 def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) -> DataFrame:
@@ -109,21 +102,35 @@ def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int
 
     One pair of unrelated texts in 300,000 is within 14 bits, which would chain a large corpus into one
     class. So rows ``with_second_fingerprints`` must also be within twice the radius over both together.
+
+    Links never become rows. A tile gives each of its linked members once, with the number of ``others`` that it is
+    linked to and the ``least`` id that it is connected with there.
     """
+
+    def sum_up(members: Members, pairs: Pairs) -> Batches:
+        ids, sizes = members["id"], members["size"]
+        others, roots = np.zeros_like(sizes), np.arange(len(ids))
+        for a, b in pairs:
+            confirmed = sum(_bits_set(members[name][a] ^ members[name][b]) for name in both) <= 2 * radius
+            a, b = a[confirmed], b[confirmed]
+            np.add.at(others, a, sizes[b])
+            np.add.at(others, b, sizes[a])
+            roots = _united(roots, a, b)
+        linked = np.flatnonzero(others)
+        linked = linked[np.argsort(ids[linked])]
+        _, first, tree = np.unique(roots[linked], return_index=True, return_inverse=True)
+        summary = {name: members[name][linked] for name in (*both, "id")}
+        yield pa.record_batch(summary | {"others": others[linked], "least": summary["id"][first[tree]]}, fields)
+
     both = ["fingerprint", "second"]
     prints = prints.selectExpr("doc_id", "fingerprint", "second" if "second" in prints.columns else "0L AS second")
     groups = stored(prints.dropna().groupBy(both).agg(F.min("doc_id").alias("id"), F.count("*").alias("size")))
-    twins = groups.groupBy("fingerprint").count().where("count > 1").select("fingerprint", "fingerprint")
-    links = stored(
-        stored(near_pairs(groups, radius, key_blocks).union(twins))
-        .join(groups.toDF("a", "second_a", "id_a", "size_a"), "a")
-        .join(groups.toDF("b", "second_b", "id_b", "size_b"), "b")
-        .where(f"(a < b OR second_a < second_b) AND bit_count(a ^ b) + bit_count(second_a ^ second_b) <= {2 * radius}")
-    )
-    around = links.selectExpr("stack(2, a, second_a, size_b, b, second_b, size_a) AS (fingerprint, second, others)")
+    columns = groups.selectExpr(*both, "id", "size AS others", "id AS least").schema.toNullable()
+    fields = to_arrow_schema(columns)
+    around = stored(_search(groups, radius, key_blocks, sum_up, columns))
     classes = (
         groups.join(around.groupBy(both).agg(F.sum("others").alias("others")), both, "left")
-        .join(components(links.selectExpr("id_a AS a", "id_b AS b")), "id", "left")
+        .join(components(around.selectExpr("id AS a", "least AS b").distinct()), "id", "left")
         .selectExpr(*both, "size - 1 + coalesce(others, 0) AS links", "coalesce(component, id) AS least_id")
     )
     return lookup_join(prints, classes, both).selectExpr(
@@ -134,6 +141,87 @@ def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int
     )
 
 
+def _search(rows: DataFrame, radius: int, key_blocks: int, report: Report, columns: StructType | str) -> DataFrame:
+    """What ``report`` makes of each tile of stored, distinct rows ``(fingerprint, second, ...)``.
+
+    It gets the members of both sides, and the places among them of the pairs that this tile is the first to find.
+    """
+    slack = radius // MAX_BLOCKS if key_blocks == 1 else 0
+    masks = _table_masks(radius // (slack + 1) + key_blocks, key_blocks)
+
+    def pairs(members: Members, guests: int, table_no: int, one_cell: bool) -> Pairs:
+        values, second = members["fingerprint"].astype(np.int64), members["second"]
+        keys = values & masks[table_no]
+        order = np.argsort(keys[:guests])
+        for start, end in pairwise([*run_starts(keys[order]), guests]):
+            hosts = guests + np.flatnonzero(_bits_set(keys[guests:] ^ keys[order[start]]) <= slack)
+            step = BLOCK_PAIRS // (len(hosts) + 1) + 1
+            for block in (order[first : min(first + step, end)] for first in range(start, end, step)):
+                near = np.flatnonzero(_bits_set(values[block, None] ^ values[hosts]) <= radius)
+                if len(near):
+                    a, b = block[near // len(hosts)], hosts[near % len(hosts)]
+                    new = np.where(values[a] == values[b], second[a] < second[b], values[a] < values[b])
+                    new |= not one_cell
+                    for mask in masks[:table_no]:
+                        new &= _bits_set((values[a] ^ values[b]) & mask) > slack
+                    yield a[new], b[new]
+
+    def compare(batches: Batches) -> Batches:
+        for batch in batches:
+            for table_no, flip, guests, hosts in zip(*batch.columns):
+                sides = {name: pa.concat_arrays([guests[name].values, hosts[name].values]) for name in guests}
+                members = {name: values.to_numpy(zero_copy_only=False) for name, values in sides.items()}
+                found = pairs(members, len(guests["fingerprint"]), table_no.as_py(), flip.as_py() == 0)
+                yield from report(members, found)
+
+    return _tiles(rows, masks, slack).mapInArrow(compare, columns)
+
+
+def _tiles(rows: DataFrame, masks: list[int], slack: int) -> DataFrame:
+    """In each ``table_no``, the ``guests`` and ``hosts`` of every two cells that are a ``flip`` of few bits apart.
+
+    A cell holds the buckets whose keys agree in some bits: the more rows there are, the more bits. One that is
+    overfull all the same is cut into parts. Each side of a tile has one list for each column of ``rows``.
+    """
+    bits = max(MIN_CELL_BITS, (rows.count() // TILE_ROWS).bit_length())
+    masks, cell = [_signed(sum(_bits(mask)[:bits])) for mask in masks], ["table_no", "key"]
+    keys = ", ".join(f"fingerprint & {mask}L" for mask in masks)
+    entries = rows.selectExpr("struct(*) AS member", f"posexplode(array({keys})) AS (table_no, key)")
+    cells = stored(entries.groupBy(cell).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")))
+    sides = (
+        lookup_join(entries, cells, cell, "inner")
+        .withColumn("part", F.expr("pmod(xxhash64(member), parts)"))
+        .repartition(shuffle_width(rows.sparkSession), *cell, "part")
+        .groupBy(*cell, "part")
+        .agg(F.collect_list("member").alias("members"))
+        .select(*cell, "part", F.struct([F.col("members")[name].alias(name) for name in rows.columns]).alias("hosts"))
+    )
+    flips = ", ".join(f"array({', '.join(f'{flip}L' for flip in _flips(mask, slack))})" for mask in masks)
+    visits = (
+        sides.selectExpr("table_no", "key AS home", "hosts AS guests", f"explode(array({flips})[table_no]) AS flip")
+        .withColumn("key", F.expr("home ^ flip"))
+        .where("home <= key")
+        .join(cells, cell)
+        .selectExpr(*cell, "guests", "flip", "explode(sequence(0, parts - 1)) AS part")
+    )
+    # Spark takes a list to be short, and would broadcast a whole table.
+    return visits.join(sides.hint("merge"), [*cell, "part"]).select("table_no", "flip", "guests", "hosts")
+
+
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The root of each node's tree, once the trees of each ``a`` and its ``b`` are one."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _bits_set(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(values.view(np.uint64))
+
+
 def _table_masks(count: int, key_blocks: int) -> list[int]:
     """The leading bits of each table over ``count`` blocks, as signed numbers."""
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(BITS * cut // count for cut in range(count + 1))]
@@ -142,8 +230,11 @@ def _table_masks(count: int, key_blocks: int) -> list[int]:
 
 def _flips(mask: int, slack: int) -> list[int]:
     """Every choice of at most ``slack`` bits of ``mask``, as signed numbers."""
-    bits = [1 << bit for bit in range(BITS) if mask >> bit & 1]
-    return [_signed(sum(chosen)) for count in range(slack + 1) for chosen in combinations(bits, count)]
+    return [_signed(sum(chosen)) for count in range(slack + 1) for chosen in combinations(_bits(mask), count)]
+
+
+def _bits(mask: int) -> list[int]:
+    return [1 << bit for bit in range(BITS) if mask >> bit & 1]
 
 
 def _signed(bits: int) -> int:

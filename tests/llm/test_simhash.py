@@ -62,6 +62,28 @@ def test_classes_and_links_equal_brute_force_also_across_tiles(frame, monkeypatc
     assert bag(classes) == bag([*expected, (None, prints[0], 0, None), (999, None, 0, 999)])
 
 
+def test_the_links_of_a_large_group_of_near_copies_are_counted_without_a_row_for_each(frame, monkeypatch):
+    chance, sizes, store = random.Random(0), [], simhash.stored
+
+    def counting(rows):
+        sizes.append((rows := store(rows)).count())
+        return rows
+
+    values = {signed(sum(1 << bit for bit in chance.sample(range(64), 5))) for _ in range(1500)}
+    monkeypatch.setattr(simhash, "stored", counting)
+    classes = simhash.fingerprint_classes(frame(list(enumerate(values)), PRINTS))
+    assert bag(classes) == bag((doc, value, len(values) - 1, 0) for doc, value in enumerate(values))
+    assert max(sizes) <= 50 * len(values)
+
+
+def test_near_pairs_equal_brute_force_also_across_blocks(frame, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_PAIRS", 50)
+    chance = random.Random(0)
+    values = sorted({signed(sum(1 << bit for bit in chance.sample(range(64), 9))) for _ in range(200)})
+    pairs = simhash.near_pairs(frame(list(enumerate([*values, values[0], None])), PRINTS))
+    assert bag(pairs) == bag((a, b) for a, b in combinations(values, 2) if apart(a, b) <= simhash.RADIUS)
+
+
 def test_copies_with_four_fifths_of_their_terms_in_common_are_linked_and_no_others(spark, documents, tmp_path):
     docs = {doc: prose(doc, 200) for doc in range(2000)}
     for doc in range(200):
