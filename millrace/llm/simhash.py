@@ -1,22 +1,17 @@
 """SimHash fingerprints (Charikar, 2002) and their search by permuted block tables (Manku and others, 2007).
 
-Fingerprints are made in Spark SQL. Spark also cuts the tables into tiles, and a task compares the two sides of each.
+All of it is Spark SQL: making fingerprints, cutting the tables into tiles, and comparing the two sides of each.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations, pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from millrace.functions.names import named
 from millrace.llm.components import components
 from millrace.llm.corpus import readable, stored, text_hash
-from millrace.llm.words import Batches, run_starts
 from millrace.operators.skew import lookup_join
 from millrace.session import shuffle_width
 
@@ -31,12 +26,10 @@ MAX_TERM_WEIGHT = 64
 TILE_ROWS = 16_384
 # However small a table is, this many bits of its keys spread it over the cluster.
 MIN_CELL_BITS = 5
-# A task compares about this many pairs at a time.
-BLOCK_PAIRS = 1 << 17
-
-Members = dict[str, np.ndarray]
-Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
-Report = Callable[[Members, Pairs], Batches]
+# Within a cell, up to this many further bits of a key tell the buckets apart.
+SLOT_BITS = 8
+# A fingerprint is compared with this many others at a time, which generated code holds in variables.
+BLOCK_PAIRS = 32
 
 
 def fingerprints(docs: DataFrame, width: int = 5, keep: Sequence[str] = ("doc_id",), salt: int = 0) -> DataFrame:
@@ -83,14 +76,9 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) ->
     table in which it meets. A wide radius would leave single blocks too short, so these may differ in a
     few bits, and a bucket also meets those whose keys are that near. Null fingerprints are ignored.
     """
-
-    def spell_out(members: Members, pairs: Pairs) -> Batches:
-        for left, right in pairs:
-            a, b = members["fingerprint"][left], members["fingerprint"][right]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    distinct = stored(prints.selectExpr("fingerprint", "0L AS second").dropna().distinct())
-    return _search(distinct, radius, key_blocks, spell_out, "a long, b long")
+    distinct = stored(prints.select("fingerprint").dropna().distinct())
+    met, near = _search(distinct, radius, key_blocks, "fingerprint < other.fingerprint")
+    return met.select(F.col("fingerprint").alias("a"), F.explode(near["fingerprint"]).alias("b"))
 
 
 def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int = 1) -> DataFrame:
@@ -103,35 +91,30 @@ def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int
     One pair of unrelated texts in 300,000 is within 14 bits, which would chain a large corpus into one
     class. So rows ``with_second_fingerprints`` must also be within twice the radius over both together.
 
-    Links never become rows. A tile gives each of its linked members once, with the number of ``others`` that it is
-    linked to and the ``least`` id that it is connected with there.
+    Links never become rows. A first search counts those of each fingerprint and follows only the one to the least
+    id. That leaves a class in few parts, and a second search, of the linked fingerprints alone, finds which touch.
     """
-
-    def sum_up(members: Members, pairs: Pairs) -> Batches:
-        ids, sizes = members["id"], members["size"]
-        others, roots = np.zeros_like(sizes), np.arange(len(ids))
-        for a, b in pairs:
-            confirmed = sum(_bits_set(members[name][a] ^ members[name][b]) for name in both) <= 2 * radius
-            a, b = a[confirmed], b[confirmed]
-            np.add.at(others, a, sizes[b])
-            np.add.at(others, b, sizes[a])
-            roots = _united(roots, a, b)
-        linked = np.flatnonzero(others)
-        linked = linked[np.argsort(ids[linked])]
-        _, first, tree = np.unique(roots[linked], return_index=True, return_inverse=True)
-        summary = {name: members[name][linked] for name in (*both, "id")}
-        yield pa.record_batch(summary | {"others": others[linked], "least": summary["id"][first[tree]]}, fields)
-
     both = ["fingerprint", "second"]
+    apart = " + ".join(f"bit_count({name} ^ other.{name})" for name in both)
     prints = prints.selectExpr("doc_id", "fingerprint", "second" if "second" in prints.columns else "0L AS second")
     groups = stored(prints.dropna().groupBy(both).agg(F.min("doc_id").alias("id"), F.count("*").alias("size")))
-    columns = groups.selectExpr(*both, "id", "size AS others", "id AS least").schema.toNullable()
-    fields = to_arrow_schema(columns)
-    around = stored(_search(groups, radius, key_blocks, sum_up, columns))
-    classes = (
-        groups.join(around.groupBy(both).agg(F.sum("others").alias("others")), both, "left")
-        .join(components(around.selectExpr("id AS a", "least AS b").distinct()), "id", "left")
-        .selectExpr(*both, "size - 1 + coalesce(others, 0) AS links", "coalesce(component, id) AS least_id")
+
+    met, near = _search(groups, radius, key_blocks, f"{apart} BETWEEN 1 AND {2 * radius}")
+    around = stored(
+        met.select(*both, "id", near.alias("near"))
+        .selectExpr(*both, "id", "aggregate(near.size, 0L, (a, b) -> a + b) AS others", "array_min(near.id) AS least")
+        .groupBy(*both, "id")
+        .agg(F.sum("others").alias("others"), F.min("least").alias("least"))
+        .where("others > 0")
+    )
+    parts = around.join(components(around.selectExpr("id AS a", "least AS b")), "id", "left")
+    linked = stored(parts.selectExpr(*both, "others", "coalesce(component, id) AS root"))
+
+    met, near = _search(linked.drop("others"), radius, key_blocks, f"other.root < root AND {apart} <= {2 * radius}")
+    touching = met.select(F.col("root").alias("a"), F.explode(F.array_distinct(near["root"])).alias("b")).distinct()
+    united = lookup_join(linked, components(touching).withColumnRenamed("id", "root"), ["root"])
+    classes = groups.join(united, both, "left").selectExpr(
+        *both, "size - 1 + coalesce(others, 0) AS links", "coalesce(component, root, id) AS least_id"
     )
     return lookup_join(prints, classes, both).selectExpr(
         "doc_id",
@@ -141,85 +124,86 @@ def fingerprint_classes(prints: DataFrame, radius: int = RADIUS, key_blocks: int
     )
 
 
-def _search(rows: DataFrame, radius: int, key_blocks: int, report: Report, columns: StructType | str) -> DataFrame:
-    """What ``report`` makes of each tile of stored, distinct rows ``(fingerprint, second, ...)``.
+def _search(rows: DataFrame, radius: int, key_blocks: int, condition: str) -> tuple[DataFrame, Column]:
+    """Stored ``rows``, each once for every block with a fingerprint near its own, and the list of its matches there.
 
-    It gets the members of both sides, and the places among them of the pairs that this tile is the first to find.
+    A match is a row ``other`` within the radius for which the ``condition`` holds. It is in one of a row's lists only.
     """
     slack = radius // MAX_BLOCKS if key_blocks == 1 else 0
     masks = _table_masks(radius // (slack + 1) + key_blocks, key_blocks)
+    others = {f"other_{place}": F.get("block", place)["fingerprint"] for place in range(BLOCK_PAIRS)}
+    # Functions of lists are interpreted, so plain comparisons first rule out the many blocks without a match.
+    met = (
+        _meetings(rows, masks, slack)
+        .withColumns(others)
+        .select("table_no", "block", *others, F.inline("guests"))
+        .where(" OR ".join(f"bit_count(fingerprint ^ {other}) <= {radius}" for other in others))
+    )
+    differing = "(fingerprint ^ other.fingerprint)"
+    first = " ".join(f"WHEN bit_count({differing} & {mask}L) <= {slack} THEN {n}" for n, mask in enumerate(masks))
+    matches = f"bit_count({differing}) <= {radius} AND {condition} AND table_no = CASE {first} END"
+    return met.drop(*others), F.expr(f"filter(block, other -> {matches})")
+
 
-    def pairs(members: Members, guests: int, table_no: int, one_cell: bool) -> Pairs:
-        values, second = members["fingerprint"].astype(np.int64), members["second"]
-        keys = values & masks[table_no]
-        order = np.argsort(keys[:guests])
-        for start, end in pairwise([*run_starts(keys[order]), guests]):
-            hosts = guests + np.flatnonzero(_bits_set(keys[guests:] ^ keys[order[start]]) <= slack)
-            step = BLOCK_PAIRS // (len(hosts) + 1) + 1
-            for block in (order[first : min(first + step, end)] for first in range(start, end, step)):
-                near = np.flatnonzero(_bits_set(values[block, None] ^ values[hosts]) <= radius)
-                if len(near):
-                    a, b = block[near // len(hosts)], hosts[near % len(hosts)]
-                    new = np.where(values[a] == values[b], second[a] < second[b], values[a] < values[b])
-                    new |= not one_cell
-                    for mask in masks[:table_no]:
-                        new &= _bits_set((values[a] ^ values[b]) & mask) > slack
-                    yield a[new], b[new]
-
-    def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            for table_no, flip, guests, hosts in zip(*batch.columns):
-                sides = {name: pa.concat_arrays([guests[name].values, hosts[name].values]) for name in guests}
-                members = {name: values.to_numpy(zero_copy_only=False) for name, values in sides.items()}
-                found = pairs(members, len(guests["fingerprint"]), table_no.as_py(), flip.as_py() == 0)
-                yield from report(members, found)
-
-    return _tiles(rows, masks, slack).mapInArrow(compare, columns)
-
-
-def _tiles(rows: DataFrame, masks: list[int], slack: int) -> DataFrame:
-    """In each ``table_no``, the ``guests`` and ``hosts`` of every two cells that are a ``flip`` of few bits apart.
-
-    A cell holds the buckets whose keys agree in some bits: the more rows there are, the more bits. One that is
-    overfull all the same is cut into parts. Each side of a tile has one list for each column of ``rows``.
+def _meetings(rows: DataFrame, masks: list[int], slack: int) -> DataFrame:
+    """In each ``table_no``, the ``guests`` of a bucket with every ``block`` of the buckets ``slack`` bits around it.
+
+    The first bits of a key name its cell: the more rows there are, the more bits. The next name its bucket's slot
+    there. Two cells make a tile, and only tiles are shuffled; their buckets meet where the tile is.
     """
-    bits = max(MIN_CELL_BITS, (rows.count() // TILE_ROWS).bit_length())
-    masks, cell = [_signed(sum(_bits(mask)[:bits])) for mask in masks], ["table_no", "key"]
-    keys = ", ".join(f"fingerprint & {mask}L" for mask in masks)
-    entries = rows.selectExpr("struct(*) AS member", f"posexplode(array({keys})) AS (table_no, key)")
-    cells = stored(entries.groupBy(cell).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")))
-    sides = (
-        lookup_join(entries, cells, cell, "inner")
-        .withColumn("part", F.expr("pmod(xxhash64(member), parts)"))
-        .repartition(shuffle_width(rows.sparkSession), *cell, "part")
-        .groupBy(*cell, "part")
-        .agg(F.collect_list("member").alias("members"))
-        .select(*cell, "part", F.struct([F.col("members")[name].alias(name) for name in rows.columns]).alias("hosts"))
-    )
-    flips = ", ".join(f"array({', '.join(f'{flip}L' for flip in _flips(mask, slack))})" for mask in masks)
+    width = max(len(_bits(mask)) for mask in masks)
+    cell_bits = min(max(MIN_CELL_BITS, (rows.count() // TILE_ROWS).bit_length()), width)
+    slot_bits, cell = min(SLOT_BITS, width - cell_bits), ["table_no", "key"]
+    cells, sides = _sides(rows, masks, cell_bits, slot_bits)
+    flips = _array(_flips(cell_bits, slack))
     visits = (
-        sides.selectExpr("table_no", "key AS home", "hosts AS guests", f"explode(array({flips})[table_no]) AS flip")
+        sides.selectExpr("table_no", "key AS home", "hosts AS guests", f"explode({flips}) AS flip")
         .withColumn("key", F.expr("home ^ flip"))
         .where("home <= key")
         .join(cells, cell)
         .selectExpr(*cell, "guests", "flip", "explode(sequence(0, parts - 1)) AS part")
     )
     # Spark takes a list to be short, and would broadcast a whole table.
-    return visits.join(sides.hint("merge"), [*cell, "part"]).select("table_no", "flip", "guests", "hosts")
+    tiles = visits.join(sides.hint("merge"), [*cell, "part"])
+    further = _array(_array(_flips(slot_bits, slack - spent)) for spent in range(slack + 1))
+    return (
+        tiles.selectExpr("*", "explode(if(flip = 0, array(false), array(false, true))) AS back")
+        .selectExpr("table_no", "flip", "if(back, hosts, guests) AS guests", "if(back, guests, hosts) AS hosts")
+        .selectExpr("table_no", "flip", "hosts", "posexplode(guests) AS (slot, guests)")
+        .selectExpr("table_no", "hosts", "slot", "guests", f"explode({further}[bit_count(flip)]) AS further")
+        .selectExpr("table_no", "guests", "explode(hosts[slot ^ further]) AS block")
+        .selectExpr("table_no", "block", "explode(guests) AS guests")
+    )
+
+
+def _sides(rows: DataFrame, masks: list[int], cell_bits: int, slot_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The number of ``parts`` that each cell is cut into, and the ``hosts`` of each part: by slot, blocks of rows."""
+    keys = _array(_number(_bits(mask)[: cell_bits + slot_bits]) for mask in masks)
+    entries = rows.selectExpr("struct(*) AS member", f"posexplode({keys}) AS (table_no, key)").selectExpr(
+        "member", "table_no", f"key % {1 << cell_bits} AS key", f"int(shiftright(key, {cell_bits})) AS slot"
+    )
+    cell, last_block = ["table_no", "key"], f"int((size(members) - 1) DIV {BLOCK_PAIRS})"
+    cells = stored(entries.groupBy(cell).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS parts")))
+    blocks = f"transform(sequence(0, {last_block}), n -> slice(members, n * {BLOCK_PAIRS} + 1, {BLOCK_PAIRS}))"
+    return cells, (
+        lookup_join(entries, cells, cell, "inner")
+        .withColumn("part", F.expr("pmod(xxhash64(member), parts)"))
+        .repartition(shuffle_width(rows.sparkSession), *cell, "part")
+        .groupBy(*cell, "part", "slot")
+        .agg(F.collect_list("member").alias("members"))
+        .groupBy(*cell, "part")
+        .agg(F.expr(f"map_from_entries(collect_list(struct(slot, {blocks}))) AS buckets"))
+        .selectExpr(*cell, "part", f"transform(sequence(0, {(1 << slot_bits) - 1}), slot -> buckets[slot]) AS hosts")
+    )
 
 
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The root of each node's tree, once the trees of each ``a`` and its ``b`` are one."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+def _number(bits: list[int]) -> str:
+    """SQL for the number that some bits of ``fingerprint`` spell."""
+    return " | ".join(f"shiftleft(shiftright(fingerprint, {bit}) & 1, {n})" for n, bit in enumerate(bits)) or "0L"
 
 
-def _bits_set(values: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(values.view(np.uint64))
+def _array(items: Iterable) -> str:
+    return f"array({', '.join(map(str, items))})"
 
 
 def _table_masks(count: int, key_blocks: int) -> list[int]:
@@ -228,13 +212,13 @@ def _table_masks(count: int, key_blocks: int) -> list[int]:
     return [_signed(sum(chosen)) for chosen in combinations(blocks, key_blocks)]
 
 
-def _flips(mask: int, slack: int) -> list[int]:
-    """Every choice of at most ``slack`` bits of ``mask``, as signed numbers."""
-    return [_signed(sum(chosen)) for count in range(slack + 1) for chosen in combinations(_bits(mask), count)]
+def _flips(bits: int, slack: int) -> list[int]:
+    """Every number of so many ``bits`` in which at most ``slack`` are set."""
+    return [sum(1 << bit for bit in some) for count in range(slack + 1) for some in combinations(range(bits), count)]
 
 
 def _bits(mask: int) -> list[int]:
-    return [1 << bit for bit in range(BITS) if mask >> bit & 1]
+    return [bit for bit in range(BITS) if mask >> bit & 1]
 
 
 def _signed(bits: int) -> int:

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 import xxhash
@@ -84,6 +84,18 @@ def test_near_pairs_equal_brute_force_also_across_blocks(frame, monkeypatch):
     assert bag(pairs) == bag((a, b) for a, b in combinations(values, 2) if apart(a, b) <= simhash.RADIUS)
 
 
+def test_the_search_runs_without_python_and_unites_parts_that_touch_at_their_last_ids(frame, monkeypatch):
+    plans, store = [], simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    monkeypatch.setattr(simhash, "BLOCK_PAIRS", 2)
+    chain = [(doc, 2 ** (10 * step) - 1) for step, doc in enumerate([1, 5, 6, 2, 7, 8, 3])]
+    classes, pairs = simhash.fingerprint_classes(frame(chain, PRINTS)), simhash.near_pairs(frame(chain, PRINTS))
+    assert bag(classes) == bag((doc, value, 1 if doc in (1, 3) else 2, 1) for doc, value in chain)
+    assert bag(pairs) == bag(pairwise(value for _, value in chain))
+    plans += [plan_of(classes), plan_of(pairs)]
+    assert not any(node in plan for plan in plans for node in ("Python", "Pandas", "Arrow"))
+
+
 def test_copies_with_four_fifths_of_their_terms_in_common_are_linked_and_no_others(spark, documents, tmp_path):
     docs = {doc: prose(doc, 200) for doc in range(2000)}
     for doc in range(200):
